@@ -110,8 +110,11 @@ def open_orders_daily(warehouse: Warehouse) -> DataFrame:
     )
     return (
         levels.where("changed_on <= holds_until")
-        .withColumn("day", F.expr("explode(sequence(changed_on, holds_until))"))
+        .withColumn("since", F.expr("explode(sequence(0, datediff(holds_until, changed_on)))"))
         .selectExpr(
-            "day", "IF(day = changed_on, purchased, 0) AS nb_purchased", "nb_open", "nb_overdue"
+            "changed_on + since AS day",
+            "IF(since = 0, purchased, 0) AS nb_purchased",
+            "nb_open",
+            "nb_overdue",
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.times import hours_between, month_start
+from cartload.functions.times import days_between, month_start
 from cartload.models.orders import is_delivered, with_customer
 from cartload.models.warehouse import Warehouse
 from cartload.operators.frames import union_all
@@ -54,7 +54,7 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 
 def delivery_quantiles(warehouse: Warehouse) -> DataFrame:
     """The median and the slow tail of delivery times per customer state, in days of 24 hours."""
-    days = hours_between("order_purchased_at", "order_delivered_customer_at") / 24
+    days = days_between("order_purchased_at", "order_delivered_customer_at")
     delivered = warehouse["stg_orders"].where(is_delivered() & days.isNotNull())
     quantiles = F.percentile_approx(days, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (

@@ -13,7 +13,8 @@ def as_column(value: Column | str) -> Column:
 
 def cents(amount: Column | str) -> Column:
     """An amount in whole cents, so that the order in which doubles were added decides no tie."""
-    return F.round(as_column(amount) * 100).try_cast("bigint")
+    # Adding a half and truncating is far cheaper per row than round(), which goes through text.
+    return (as_column(amount) * 100 + F.signum(amount) / 2).try_cast("bigint")
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cartload.functions.numbers import as_column
 
 
-def instant(moment: dt.date | str) -> Column:
+def instant(moment: dt.date | str | None) -> Column:
     """A zoneless timestamp literal; a date stands for its midnight."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
+    return F.lit(moment and str(moment)).cast("timestamp_ntz")
 
 
 def month_start(time: Column | str) -> Column:
@@ -27,5 +27,13 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Unrounded hours from start to end."""
-    seconds = (as_column(end) - as_column(start)).cast("decimal(18, 6)")
-    return seconds.cast("double") / 3600
+    return _seconds_between(start, end) / 3600
+
+
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """Unrounded days of 24 hours from start to end."""
+    return _seconds_between(start, end) / 86400
+
+
+def _seconds_between(start: Column | str, end: Column | str) -> Column:
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")

@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.functions.times import calendar_days, hours_between, instant
+from cartload.functions.times import calendar_days, days_between, instant
 from cartload.learning.quality import estimate_quality, ranking_quality
 from cartload.models.geography import located, shipping_distance_km, zip_locations
 from cartload.models.orders import is_delivered, with_customer
@@ -155,7 +155,7 @@ def describe_shipments(orders: DataFrame, warehouse: Warehouse, locations: DataF
         how="left",
         keys_like=warehouse["stg_order_items"],
     )
-    promised_days = hours_between("order_purchased_at", "order_estimated_delivery_at") / 24
+    promised_days = days_between("order_purchased_at", "order_estimated_delivery_at")
     delivery_days = calendar_days("order_purchased_at", "order_delivered_customer_at")
     return (
         with_customer(orders, customers, "left")

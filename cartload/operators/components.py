@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simplified(edges))
     merges = []
     while not edges.isEmpty():
-        merged_into = materialize(_choose_neighbours(edges, seed=len(merges)))
+        merged_into = materialize(_choose_neighbours(edges, step=len(merges)))
         edges = materialize(_simplified(_renamed(edges, merged_into)))
         merges.append(merged_into)
 
@@ -38,15 +38,24 @@ def _simplified(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """Each node picks, among itself and its neighbours, the one with the smallest hash.
 
-    A new hash in every pass keeps a chain of ascending ids from shrinking one node at a time.
+    A new hash in every pass keeps a chain of ascending ids from shrinking one node at a time. In
+    every other pass a node with a single neighbour picks that one, which collapses a hub with all
+    its leaves at once. It can't always do so: the ends of a lone edge would swap names forever.
     """
-    end = "named_struct('priority', xxhash64({0}, {1}), 'name', {0})"
-    smaller_end = f"least({end.format('`left`', seed)}, {end.format('`right`', seed)})"
-    offers = edges.selectExpr("explode(array(`left`, `right`)) AS node", f"{smaller_end} AS offer")
-    return offers.groupBy("node").agg(F.expr("min(offer).name AS component"))
+    left, right = (
+        f"struct(xxhash64({end}, {step}) AS priority, {end} AS name)" for end in ("`left`", "`right`")
+    )
+    offers = edges.selectExpr(
+        "stack(2, `left`, `right`, `right`, `left`) AS (node, neighbour)",
+        f"least({left}, {right}) AS offer",
+    )
+    choice = "min(offer).name"
+    if step % 2:
+        choice = f"IF(count(*) = 1, min(neighbour), {choice})"
+    return offers.groupBy("node").agg(F.expr(choice).alias("component"))
 
 
 def _renamed(edges: DataFrame, merged_into: DataFrame) -> DataFrame:

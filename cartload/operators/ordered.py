@@ -54,7 +54,7 @@ def running_totals(
             corrected[f"total_{name}"] = F.col(f"_total_{name}")
         summaries = sliced.groupBy(*keys).agg(*(sums.alias(name) for name, sums in carried.items()))
         joined = _with_summaries(within(sliced, keys), summaries, keys)
-        return joined.withColumns(corrected).drop(*carried)
+        return joined.withColumns(corrected).drop(_SLICE, *carried)
 
     return _by_group_size(
         rows, group_by, order_by, lambda part: within(part, group_by), across_slices

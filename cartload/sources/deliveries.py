@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from cartload.operators.frames import literal_frame, union_all
+from cartload.operators.frames import union_all
 from cartload.sources.exports import export_path, read_export
-from cartload.sources.schemas import COLUMNS, SOURCES, schema_of
+from cartload.sources.schemas import COLUMNS, SOURCES
 from cartload.storage.files import FileSystem
 
 RECORDS_PER_BLOCK = 1024
@@ -62,14 +63,12 @@ class PackedDelivery:
             # Splitting is cheap and typing is not, so a huge file is shared out before that.
             .repartition("file_name", F.expr(f"position DIV {RECORDS_PER_BLOCK}"))
         )
-        fields = F.from_csv("text", _text_schema(source), _DIALECT)
-        # A generator keeps the optimizer from repeating the parse in every column that uses it.
-        return _checked(records.select("file_name", F.inline(F.array(fields))), source)
+        return _checked(records, F.from_csv("text", _text_schema(source), _DIALECT), source)
 
 
 @dataclass(frozen=True)
 class FolderDelivery:
-    """Files on disk, as ``<folder>/<source>/*.csv``. A source without a subfolder is empty.
+    """Files on disk: ``<folder>/<source>/*.csv``, or else ``<folder>/*<source>*.csv``.
 
     A file whose values may hold line breaks is read by one task. Sources named in
     ``single_line`` are known to have none, which lets Spark split their files.
@@ -81,40 +80,44 @@ class FolderDelivery:
 
     def arrivals(self) -> DataFrame:
         """One row per file: ``file_name``, ``source_name``, ``landed_at``."""
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-        listings = [
-            _as_packed(reader.load(f"{self.folder}/{source}"), source)
-            for source in SOURCES
-            if self._has(source)
-        ]
-        return PackedDelivery(union_all([self._no_files(), *listings])).arrivals()
+        listings = (self._whole_files(self.spark.read, source) for source in SOURCES)
+        return PackedDelivery(union_all(listings)).arrivals()
 
     def records(self, source: str) -> DataFrame:
         """The checked records of one source."""
-        if not self._has(source):
-            return PackedDelivery(self._no_files()).records(source)
-        options = {"header": True, "pathGlobFilter": "*.csv", **_DIALECT}
-        if source not in self.single_line:
-            # With CRLF as the separator a lone LF ends a record too, so files may mix the two.
-            options |= {"multiLine": True, "lineSep": "\r\n"}
-        reader = self.spark.read.schema(_text_schema(source)).options(**options)
-        fields = reader.csv(f"{self.folder}/{source}")
-        return _checked(fields.withColumn("file_name", _file_name(source)), source)
+        reader = self.spark.read.format("csv").schema(_text_schema(source)).options(**_DIALECT)
+        reader.options(header=True, lineSep="\n", multiLine=source not in self.single_line)
+        # Records are split at LF, so that a file may mix line ends. That leaves the CR of a CRLF
+        # in the last field, and makes an empty line look like a misshapen record.
+        *leading, last = COLUMNS[f"raw_{source}"]
+        misshapen = F.btrim("_misshapen", F.lit("\r\n"))
+        fields = F.struct(
+            *leading, F.regexp_replace(last, r"\r\z", "").alias(last), misshapen.alias("_misshapen")
+        )
+        return _checked(self._load(reader, source).where(~misshapen.eqNullSafe("")), fields, source)
 
     def watch(self, source: str, files_per_batch: int = 1000) -> DataFrame:
         """A stream of the files of one source as they land, in the form of a packed delivery."""
-        reader = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return self._whole_files(reader, source)
+
+    def _whole_files(self, reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return self._load(reader.format("binaryFile").schema(schema), source).select(
+            "file_name",
+            F.lit(source).alias("source_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+            F.col("content").cast("string"),
         )
-        return _as_packed(reader.load(f"{self.folder}/{source}"), source)
-
-    def _has(self, source: str) -> bool:
-        return FileSystem(self.spark, self.folder).exists(f"{self.folder}/{source}")
 
-    def _no_files(self) -> DataFrame:
-        return literal_frame(self.spark, [], schema_of("source_files"))
+    def _load(self, reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+        """Read a source's files, and add each row's ``file_name`` relative to the folder."""
+        has_subfolder = FileSystem(self.spark, self.folder).exists(f"{self.folder}/{source}")
+        subfolder, pattern = (f"{source}/", "*.csv") if has_subfolder else ("", f"*{source}*.csv")
+        rows = reader.option("pathGlobFilter", pattern).load(f"{self.folder}/{subfolder}")
+        # Spark reports the name as part of a URI, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        return rows.withColumn("file_name", F.concat(F.lit(subfolder), name))
 
 
 Delivery = PackedDelivery | FolderDelivery
@@ -140,38 +143,27 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").select("file_name", "reason", "record")
 
 
-def _checked(fields: DataFrame, source: str) -> DataFrame:
+def _checked(records: DataFrame, fields: Column, source: str) -> DataFrame:
+    """Type a struct of text ``fields``, and name the first thing that is wrong with a record."""
     columns = COLUMNS[f"raw_{source}"]
     values, faults = [], [f"WHEN _misshapen IS NOT NULL THEN 'not {len(columns)} fields'"]
     for name, kind in columns.items():
         if kind == "string":
-            values.append(f"nullif({name}, '') AS {name}")
+            values.append(f"IF({name} = '', NULL, {name}) AS typed_{name}")
         else:
             well_spelled = rf"{name} RLIKE r'\A{_SPELLINGS[kind]}\z'"
-            values.append(f"IF({well_spelled}, try_cast({name} AS {kind}), NULL) AS {name}")
-            faults.append(f"WHEN {name} != '' AND typed.{name} IS NULL THEN '{name} is no {kind}'")
+            values.append(f"IF({well_spelled}, try_cast({name} AS {kind}), NULL) AS typed_{name}")
+            faults.append(f"WHEN {name} != '' AND typed_{name} IS NULL THEN '{name} is no {kind}'")
     text = F.coalesce("_misshapen", F.to_csv(F.struct(*columns), _AS_WRITTEN))
     return (
-        fields.withColumn("typed", F.expr(f"struct({', '.join(values)})"))
+        # Behind a generator every record is parsed once and in full, whichever columns are used.
+        records.select("file_name", F.inline(F.array(fields)))
+        .selectExpr("*", *values)
         .withColumn("reason", F.expr(f"CASE {' '.join(faults)} END"))
-        .select("file_name", "typed.*", "reason", F.when(F.isnotnull("reason"), text).alias("record"))
+        .withColumn("record", F.when(F.isnotnull("reason"), text))
+        .selectExpr("file_name", *(f"typed_{name} AS {name}" for name in columns), "reason", "record")
     )
 
 
 def _text_schema(source: str) -> str:
     return ", ".join(f"{name} string" for name in [*COLUMNS[f"raw_{source}"], "_misshapen"])
-
-
-def _file_name(source: str) -> Column:
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit(f"{source}/"), name)
-
-
-def _as_packed(binary_files: DataFrame, source: str) -> DataFrame:
-    return binary_files.select(
-        _file_name(source).alias("file_name"),
-        F.lit(source).alias("source_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("string"),
-    )

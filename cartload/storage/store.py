@@ -71,9 +71,9 @@ class Store:
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._tables[name] = {"schema": struct.jsonValue(), "parts": []}
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, **write_options: Any) -> DataFrame:
         """Make ``rows`` the whole table. Like all writes, returns the rows as written."""
-        part = self._write(name, rows)
+        part = self._write(name, rows, **write_options)
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part]}
         return self._scan([part], rows.schema)
 
@@ -119,9 +119,9 @@ class Store:
             raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}")
         return self._tables[name]
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, **options: Any) -> str:
         part = self.new_part(name)
-        rows.write.parquet(f"{self.root}/{part}")
+        rows.write.options(**options).parquet(f"{self.root}/{part}")
         return part
 
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:

@@ -11,7 +11,6 @@ from cartload.storage.files import FileSystem
 from cartload.storage.store import Store
 
 DEFAULT_BATCHES = 3
-FILE_BYTES = 32 << 20
 
 
 def stream_export(
@@ -29,10 +28,9 @@ def stream_export(
     if not files.is_folder(folder):
         pieces = f"backfill_{table}"
         if pieces not in store:
-            per_batch = math.ceil(files.size(folder) / nb_batches / FILE_BYTES)
-            store.replace(pieces, rows.repartition(nb_batches * per_batch))
+            store.replace(pieces, rows, maxRecordsPerFile=math.ceil(rows.count() / nb_batches))
             store.publish()
         [folder] = store.paths(pieces)
     nb_files = FileSystem(spark, folder).count_matches(f"{folder}/[^_.]*")
-    reader = spark.readStream.option("maxFilesPerTrigger", max(1, nb_files // nb_batches))
+    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(nb_files / nb_batches) or 1)
     return reader.schema(rows.schema).parquet(folder)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartload.functions.times import calendar_days, hours_between, month_start
+from cartload.functions.times import calendar_days, hours_between, instant, month_start
 from cartload.models.orders import DELIVERED, LOST_STATUSES, is_sale
-from cartload.operators.frames import cached
 from cartload.operators.skew import lookup
 from cartload.plans.changes import newest_updates, record_newer
 from cartload.sources.exports import read_export
@@ -98,37 +97,31 @@ def keep_overdue_orders(
     """Keep ``overdue_orders`` current: undelivered orders past their promised date.
 
     The clock is the latest ``updated_at`` seen, so an order falls overdue without an update of
-    its own. The stream's state remembers every order's newest update, while the stored
-    ``waiting_orders`` hold only the open ones, which are all that a tick has to look at.
+    its own. The stream's state remembers every order's newest update. The stored
+    ``watched_orders`` drop an order once it is closed, so a tick only looks at the open ones.
     """
     table, estimate = "overdue_orders", "order_estimated_delivery_date"
-    waiting_columns = f"order_id string, order_status string, {estimate} timestamp_ntz"
-    store.declare("waiting_orders", waiting_columns)
-    store.declare("feed_clock", "updated_at timestamp_ntz")
-    store.declare(table, f"{waiting_columns}, days_overdue int")
-
-    def apply_batch(batch: DataFrame) -> None:
-        is_closed = F.col("order_status").isin(DELIVERED, *LOST_STATUSES).eqNullSafe(True)
-        is_waiting = F.isnull("order_delivered_customer_date") & ~is_closed
-        with cached(batch) as changed:
-            untouched = store.read("waiting_orders").join(changed, "order_id", "left_anti")
-            still_open = changed.where(is_waiting).select(untouched.columns)
-            times = store.read("feed_clock").union(changed.select("updated_at"))
-            clock = store.replace("feed_clock", times.agg(F.max("updated_at").alias("updated_at")))
-            waiting = store.replace("waiting_orders", untouched.union(still_open))
-        now = clock.scalar()
-        overdue = waiting.where(F.col(estimate) < now)
-        store.replace(table, overdue.withColumn("days_overdue", calendar_days(estimate, now)))
-
-    needed = updates.select(
-        "order_id",
-        "updated_at",
-        "update_id",
-        "order_status",
-        "order_delivered_customer_date",
-        estimate,
-    )
-    return publish_batches(newest_updates(needed), store, table, apply_batch, interval)
+    needed = ("order_id", "order_status", estimate, "order_delivered_customer_date")
+    changes = newest_updates(updates.select(*needed, "updated_at", "update_id"))
+    is_closed = F.col("order_status").isin(DELIVERED, *LOST_STATUSES).eqNullSafe(True)
+    is_open = F.isnull("order_delivered_customer_date") & ~is_closed
+
+    def overdue() -> DataFrame:
+        now = instant(store.progress.get("feed_clock"))
+        due = store.read("watched_orders").where(is_open & (F.col(estimate) < now))
+        days = calendar_days(estimate, now).alias("days_overdue")
+        return due.select("order_id", "order_status", estimate, days)
+
+    def apply_batch(changed: DataFrame) -> None:
+        still_open = store.read("watched_orders").where(is_open)
+        watched = store.replace("watched_orders", newest_updates(still_open.unionByName(changed)))
+        clock = F.greatest(F.max("updated_at"), instant(store.progress.get("feed_clock")))
+        store.progress["feed_clock"] = watched.agg(clock.cast("string")).first()[0]
+        store.replace(table, overdue())
+
+    store.declare("watched_orders", changes.schema)
+    store.declare(table, overdue().schema)
+    return publish_batches(changes, store, table, apply_batch, interval)
 
 
 def stream_monthly_revenue(
