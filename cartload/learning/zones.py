@@ -47,13 +47,15 @@ def delivery_zones(spark: SparkSession, source_dir: str, nb_zones: int = NB_ZONE
 
 
 def _grid_centres(points: DataFrame, nb_zones: int) -> list[Centre]:
-    cell = (F.floor(F.col(axis) / CELL_DEGREES) for axis in points.columns)
-    cells = points.groupBy(*cell).agg(
+    grid = (F.floor(F.col(axis) / CELL_DEGREES) for axis in points.columns)
+    cells = points.groupBy(*grid).agg(
         array_to_vector(F.array(F.avg("latitude"), F.avg("longitude"))).alias("features"),
         F.count("*").alias("points"),
     )
     kmeans = KMeans(k=nb_zones, weightCol="points", tol=TOLERANCE_DEGREES, maxIter=100, seed=0)
     with cached(cells):
+        if cells.count() <= nb_zones:
+            return sorted(tuple(cell.features.toArray().tolist()) for cell in cells.collect())
         return [tuple(centre.tolist()) for centre in kmeans.fit(cells).clusterCenters()]
 
 
