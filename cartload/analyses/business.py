@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartload.functions.numbers import cents, percent, two_decimals
 from cartload.functions.times import month_start
 from cartload.models.marts import customer_type, person_attributes
-from cartload.models.orders import is_delivered, is_sale, with_customer, with_details
+from cartload.models.orders import count_orders, is_delivered, is_sale, with_customer, with_details
 from cartload.models.warehouse import Warehouse
 from cartload.operators.ranking import greatest_first, top
 
@@ -18,23 +18,23 @@ MIN_CATEGORY_ORDERS = 100
 
 def monthly_revenue(warehouse: Warehouse) -> DataFrame:
     """Orders, revenue and mean basket per purchase month, without orders that brought nothing."""
-    return sales_by_month(warehouse["fct_orders"])
+    return sales_by_month(warehouse["fct_orders"], warehouse.unique_keys)
 
 
-def sales_by_month(orders: DataFrame, *more_figures: Column) -> DataFrame:
+def sales_by_month(orders: DataFrame, unique_keys: bool, *more_figures: Column) -> DataFrame:
     """The sales among some order facts, per purchase month. Undated ones form a null month."""
     return (
         orders.where(is_sale())
         .groupBy(month_start("order_purchased_at").alias("month"))
-        .agg(*sales_figures(), *more_figures)
+        .agg(*sales_figures(unique_keys), *more_figures)
         .orderBy(F.asc_nulls_last("month"))
     )
 
 
-def sales_figures() -> list[Column]:
+def sales_figures(unique_keys: bool) -> list[Column]:
     """Aggregates over order facts: ``nb_orders``, ``revenue`` and ``avg_basket``."""
     return [
-        F.expr("count(DISTINCT order_id) AS nb_orders"),
+        count_orders(unique_keys).alias("nb_orders"),
         F.expr("sum(total_payment_value) AS revenue"),
         two_decimals(F.avg("total_payment_value")).alias("avg_basket"),
     ]
@@ -67,7 +67,11 @@ def spending_per_person(warehouse: Warehouse, taken: Column | None = None) -> Da
         with_customer(warehouse["fct_orders"], warehouse["stg_customers"])
         .where("customer_unique_id IS NOT NULL")
         .groupBy("customer_unique_id")
-        .agg(*person_attributes(), F.count(paid).alias("nb_taken"), F.sum(paid).alias("revenue"))
+        .agg(
+            *person_attributes(warehouse.unique_keys),
+            F.count(paid).alias("nb_taken"),
+            F.sum(paid).alias("revenue"),
+        )
         .where("nb_taken > 0")
         .withColumn("customer_type", customer_type())
     )
@@ -134,14 +138,15 @@ def category_lateness(warehouse: Warehouse, min_orders: int = MIN_CATEGORY_ORDER
         .groupBy("order_id", "product_category_name")
         .agg(F.count("*").alias("units"))
     )
+    nb_orders = count_orders(warehouse.unique_keys)
     late_units = F.expr("sum(IF(is_late_delivery, units, 0))")
     mean_score = F.expr("sum(avg_review_score * units) / sum(nvl2(avg_review_score, units, NULL))")
     return (
         baskets.join(warehouse["fct_orders"].where(is_delivered()), "order_id")
         .groupBy("product_category_name")
         .agg(
-            F.count_distinct("order_id").alias("nb_orders"),
-            two_decimals(percent(late_units, F.count_distinct("order_id"))).alias("pct_late"),
+            nb_orders.alias("nb_orders"),
+            two_decimals(percent(late_units, nb_orders)).alias("pct_late"),
             two_decimals(mean_score).alias("avg_score"),
         )
         .where(F.col("nb_orders") > min_orders)

@@ -82,7 +82,12 @@ def rfm_scores(warehouse: Warehouse) -> DataFrame:
 def address_history(warehouse: Warehouse) -> DataFrame:
     """Every address a person has ordered from, numbered, with the period it was in use."""
     runs = collapse_runs(
-        _dated_orders(warehouse), "customer_unique_id", "order_purchased_at", "order_id", ADDRESS
+        _dated_orders(warehouse),
+        group="customer_unique_id",
+        time="order_purchased_at",
+        tie_break="order_id",
+        values=ADDRESS,
+        keys_like=warehouse["stg_customers"],
     )
     return runs.selectExpr(
         "customer_unique_id",

@@ -22,7 +22,7 @@ def by_distance(warehouse: Warehouse) -> DataFrame:
 
     ``band_km`` is the band's lower end, and null where seller or customer can't be located.
     """
-    locations = materialize(zip_locations(warehouse["stg_geolocation"]))
+    locations = materialize(zip_locations(warehouse))
     customers = located(warehouse["stg_customers"], locations, "customer")
     sellers = located(warehouse["stg_sellers"], locations, "seller")
     delivered = warehouse["fct_orders"].where(is_delivered()).where("delivery_days IS NOT NULL")

@@ -21,20 +21,23 @@ def linked_orders(warehouse: Warehouse) -> DataFrame:
     only, so a review of n orders makes n - 1 edges. Only linked orders enter the graph.
     """
     links = warehouse["stg_reviews"].select("review_id", "order_id").dropna()
-    reviews = materialize(
-        links.groupBy("review_id").agg(
-            F.expr("min(order_id) AS anchor"), F.expr("min(order_id) < max(order_id) AS is_shared")
-        )
+    recurring = links.groupBy("review_id").count().where("count > 1")
+    shared = materialize(
+        lookup(links, recurring, "review_id", spread_by=["order_id"], how="left_semi")
+        .groupBy("review_id", "order_id")
+        .agg(F.count("*").alias("copies"))
     )
-    shared = lookup(links, reviews.where("is_shared"), "review_id", spread_by=["order_id"])
-    components = connected_components(shared.select("anchor", "order_id").toDF("left", "right"))
+    anchors = shared.groupBy("review_id").agg(F.min("order_id").alias("anchor"))
+    edges = lookup(shared, anchors, "review_id", spread_by=["order_id"]).select("anchor", "order_id")
+    components = connected_components(edges.toDF("left", "right"))
 
-    # A review is counted at its anchor alone, so the counts of a group's orders add up.
+    # A review that recurs is counted at its anchor alone, so the counts of a group's orders add up.
     orders = materialize(
-        links.selectExpr("order_id", "0 AS anchored")
-        .union(reviews.selectExpr("anchor", "1"))
+        links.selectExpr("order_id", "1L AS reviews")
+        .union(shared.selectExpr("order_id", "-copies"))
+        .union(anchors.selectExpr("anchor", "1L"))
         .groupBy("order_id")
-        .agg(F.sum("anchored").alias("nb_reviews"))
+        .agg(F.sum("reviews").alias("nb_reviews"))
         .join(components.toDF("order_id", "component"), "order_id", "left")
     )
     alone = orders.where("component IS NULL").selectExpr(

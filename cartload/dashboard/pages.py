@@ -68,12 +68,12 @@ def kpis(warehouse: Warehouse, selections: Mapping[str, Selection]) -> DataFrame
         customers = warehouse["stg_customers"].where(F.col("customer_state").isin(*sorted(states)))
         orders = with_customer(orders, customers.groupBy("customer_id").agg(*regional), "left")
 
-    late_rate = percent(F.count_if("is_late_delivery"), F.count_if(is_delivered()))
+    late_rate = two_decimals(percent(F.count_if("is_late_delivery"), F.count_if(is_delivered())))
     figures = (
         orders.withColumn("selection", F.explode(F.array(*memberships)))
         .where("selection IS NOT NULL")
         .groupBy("selection")
-        .agg(*business.sales_figures(), two_decimals(late_rate).alias("pct_late"))
+        .agg(*business.sales_figures(warehouse.unique_keys), late_rate.alias("pct_late"))
     )
     names = literal_frame(orders.sparkSession, zip(selections), "selection string")
     return names.join(figures, "selection", "left").fillna({"nb_orders": 0})
@@ -81,7 +81,8 @@ def kpis(warehouse: Warehouse, selections: Mapping[str, Selection]) -> DataFrame
 
 def monthly(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Overview: orders and revenue per month."""
-    return business.sales_by_month(selection.orders(warehouse)).drop("avg_basket")
+    months = business.sales_by_month(selection.orders(warehouse), warehouse.unique_keys)
+    return months.drop("avg_basket")
 
 
 def statuses(warehouse: Warehouse, selection: Selection) -> DataFrame:

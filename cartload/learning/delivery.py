@@ -223,7 +223,7 @@ def _train_and_score(
     store: Store, source_dir: str, target: Target, usable: str, learn_before: dt.date
 ) -> DataFrame:
     warehouse = Warehouse.from_exports(store.spark, source_dir)
-    locations = store.replace("zip_locations", zip_locations(warehouse["stg_geolocation"]))
+    locations = store.replace("zip_locations", zip_locations(warehouse))
     orders = warehouse["stg_orders"].where(is_delivered()).where(usable)
     shipments = materialize(describe_shipments(orders, warehouse, locations))
     is_earlier = F.col("order_purchased_at") < instant(learn_before)

@@ -41,12 +41,12 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
 def train(examples: DataFrame, store: Store) -> None:
     """Learn from rows with ``features`` and ``is_negative``, and save the model in the store."""
     if examples.isEmpty():
-        store.progress[MODEL] = None
+        store.properties[MODEL] = None
         return
     learner = LogisticRegression(family="binomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
     model = learner.fit(examples.selectExpr("features", "double(is_negative) AS label"))
-    store.progress[MODEL] = store.new_part(MODEL)
-    model.save(f"{store.root}/{store.progress[MODEL]}")
+    store.properties[MODEL] = store.new_part(MODEL)
+    model.save(f"{store.root}/{store.properties[MODEL]}")
 
 
 def score(reviews: DataFrame, store: Store) -> DataFrame:
@@ -54,9 +54,9 @@ def score(reviews: DataFrame, store: Store) -> DataFrame:
 
     If there was nothing to learn from, every review gets one half.
     """
-    if store.progress[MODEL] is None:
+    if store.properties[MODEL] is None:
         return reviews.withColumn("negative_probability", F.lit(0.5))
-    model = LogisticRegressionModel.load(f"{store.root}/{store.progress[MODEL]}")
+    model = LogisticRegressionModel.load(f"{store.root}/{store.properties[MODEL]}")
     probability = vector_to_array("probability")[1].alias("negative_probability")
     return model.transform(reviews).select(*reviews.columns, probability)
 

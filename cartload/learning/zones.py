@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cartload.functions.geo import is_on_globe
 from cartload.models.staging import rename_geolocation
-from cartload.operators.frames import cached
 from cartload.sources.exports import read_export
 from cartload.storage.scratch import materialize
 
@@ -48,15 +47,13 @@ def delivery_zones(spark: SparkSession, source_dir: str, nb_zones: int = NB_ZONE
 
 def _grid_centres(points: DataFrame, nb_zones: int) -> list[Centre]:
     grid = (F.floor(F.col(axis) / CELL_DEGREES) for axis in points.columns)
-    cells = points.groupBy(*grid).agg(
-        array_to_vector(F.array(F.avg("latitude"), F.avg("longitude"))).alias("features"),
-        F.count("*").alias("points"),
-    )
+    mean = array_to_vector(F.array(F.avg("latitude"), F.avg("longitude")))
+    cells = points.groupBy(*grid).agg(mean.alias("features"), F.count("*").alias("points"))
+    cells = materialize(cells.select("features", "points"))
+    if len(first := cells.take(nb_zones + 1)) <= nb_zones:
+        return sorted(tuple(cell.features.toArray().tolist()) for cell in first)
     kmeans = KMeans(k=nb_zones, weightCol="points", tol=TOLERANCE_DEGREES, maxIter=100, seed=0)
-    with cached(cells):
-        if cells.count() <= nb_zones:
-            return sorted(tuple(cell.features.toArray().tolist()) for cell in cells.collect())
-        return [tuple(centre.tolist()) for centre in kmeans.fit(cells).clusterCenters()]
+    return [tuple(centre.tolist()) for centre in kmeans.fit(cells).clusterCenters()]
 
 
 def _settled(points: DataFrame, centres: list[Centre], nb_zones: int) -> list[Centre]:

@@ -6,29 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.geo import great_circle_km, is_on_globe
+from cartload.models.staging import rename_geolocation
+from cartload.models.warehouse import Warehouse
 from cartload.operators.ordered import exact_medians
 from cartload.operators.skew import lookup
 
 
-def zip_locations(points: DataFrame) -> DataFrame:
+def zip_locations(warehouse: Warehouse) -> DataFrame:
     """The median latitude and longitude of each prefix.
 
     Medians are used because single points are often far off: swapped, mirrored, or at 0,0.
     """
+    points = warehouse["stg_geolocation"]
     usable = points.where("zip_code_prefix IS NOT NULL").where(is_on_globe())
-    return exact_medians(usable, "zip_code_prefix", ["latitude", "longitude"])
+    # Hot prefixes show in the raw rows too, which can be read without a shuffle.
+    if not warehouse.holds("stg_geolocation"):
+        points = rename_geolocation(warehouse["raw_geolocation"])
+    return exact_medians(usable, "zip_code_prefix", ["latitude", "longitude"], keys_like=points)
 
 
-def dim_zip_prefixes(points: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+def dim_zip_prefixes(warehouse: Warehouse) -> DataFrame:
     """One row per prefix: its location, usual city and state, and who is based there."""
+    customers, sellers = warehouse["stg_customers"], warehouse["stg_sellers"]
     residents = customers.groupBy(F.expr("customer_zip_code_prefix AS zip_code_prefix")).agg(
         F.expr("count(DISTINCT customer_unique_id) AS nb_customers")
     )
     shops = sellers.groupBy(F.expr("seller_zip_code_prefix AS zip_code_prefix")).agg(
         F.expr("count(*) AS nb_sellers")
     )
-    prefixes = _usual_names(points)
-    for details in (zip_locations(points), residents, shops):
+    prefixes = _usual_names(warehouse["stg_geolocation"])
+    for details in (zip_locations(warehouse), residents, shops):
         prefixes = prefixes.join(details, "zip_code_prefix", "left")
     return prefixes.selectExpr(
         "zip_code_prefix",

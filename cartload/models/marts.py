@@ -11,22 +11,22 @@ from pyspark.sql import functions as F
 
 from cartload.functions.aggregates import latest_known
 from cartload.functions.times import calendar_days
-from cartload.models.orders import with_customer, with_details
+from cartload.models.orders import count_orders, with_customer, with_details
 
 
-def dim_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def dim_customers(customers: DataFrame, orders: DataFrame, unique_keys: bool = False) -> DataFrame:
     """One row per person who has ordered: order count and dates, latest address, segment."""
     persons = with_customer(orders, customers).groupBy("customer_unique_id")
-    return persons.agg(*person_attributes()).withColumn("customer_type", customer_type())
+    return persons.agg(*person_attributes(unique_keys)).withColumn("customer_type", customer_type())
 
 
-def person_attributes(distinct_orders: bool = True) -> list[Column]:
+def person_attributes(unique_keys: bool) -> list[Column]:
     """Aggregates over a person's orders: their count, first and last time, and latest address.
 
     City and state are each the latest one known, so they may come from different orders.
     """
     return [
-        F.expr("count(DISTINCT order_id)" if distinct_orders else "count(*)").alias("nb_orders"),
+        count_orders(unique_keys).alias("nb_orders"),
         F.expr("min(order_purchased_at) AS first_order_at"),
         F.expr("max(order_purchased_at) AS last_order_at"),
         *(

@@ -21,6 +21,11 @@ def is_delivered() -> Column:
     return F.col("order_status") == DELIVERED
 
 
+def count_orders(unique_keys: bool) -> Column:
+    """The number of distinct orders, among rows that hold each order once if keys are unique."""
+    return F.expr("count(*)" if unique_keys else "count(DISTINCT order_id)")
+
+
 def with_customer(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Orders with the person who placed them and the address they gave for that order."""
     return lookup(orders, customers, "customer_id", spread_by=["order_id"], how=how)

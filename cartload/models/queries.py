@@ -83,14 +83,12 @@ def dim_zip_prefixes(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the zip dimension: one location, city and state per prefix."""
-    warehouse = Warehouse.from_exports(spark, source_dir)
-    prefixes = geography.dim_zip_prefixes(
-        warehouse["stg_geolocation"], warehouse["stg_customers"], warehouse["stg_sellers"]
-    )
+    prefixes = geography.dim_zip_prefixes(Warehouse.from_exports(spark, source_dir))
     return publish_table("dim_zip_prefixes", prefixes, output_dir)
 
 
 def _publish_mart(
     spark: SparkSession, source_dir: str, output_dir: str | None, name: str
 ) -> DataFrame:
-    return publish_table(name, Warehouse.from_exports(spark, source_dir)[name], output_dir)
+    mart = Warehouse.from_exports(spark, source_dir).for_storage(name)
+    return publish_table(name, mart, output_dir)

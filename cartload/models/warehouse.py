@@ -18,6 +18,10 @@ class Model(NamedTuple):
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    counts_orders: bool = False
+    """Whether the function takes ``unique_keys``."""
+    stored_by: str | None = None
+    """The column that files are sorted by, so that a filter on it skips most Parquet pages."""
 
 
 STAGING = {
@@ -32,13 +36,19 @@ STAGING = {
 }
 
 MARTS = {
-    "dim_customers": Model(marts.dim_customers, ("stg_customers", "stg_orders")),
+    "dim_customers": Model(
+        marts.dim_customers, ("stg_customers", "stg_orders"), counts_orders=True
+    ),
     "dim_products": Model(marts.dim_products, ("stg_products", "stg_order_items")),
     "dim_sellers": Model(marts.dim_sellers, ("stg_sellers", "stg_order_items")),
     "fct_orders": Model(
-        marts.fct_orders, ("stg_orders", "stg_order_items", "stg_payments", "stg_reviews")
+        marts.fct_orders,
+        ("stg_orders", "stg_order_items", "stg_payments", "stg_reviews"),
+        stored_by="order_purchased_at",
+    ),
+    "fct_order_items": Model(
+        marts.fct_order_items, ("stg_order_items", "stg_orders"), stored_by="order_purchased_at"
     ),
-    "fct_order_items": Model(marts.fct_order_items, ("stg_order_items", "stg_orders")),
 }
 
 MODELS = STAGING | MARTS
@@ -49,22 +59,30 @@ class Warehouse:
 
     A table that the warehouse holds is read; any other model is derived from its inputs as part
     of the caller's plan. So the same analysis runs on raw exports and on a built warehouse.
+
+    ``unique_keys`` says that every order id and customer id occurs once in its table. Orders are
+    then counted as rows, which saves the shuffle of a distinct count.
     """
 
-    def __init__(self, names: Iterable[str], read: Callable[[str], DataFrame]):
+    def __init__(
+        self, names: Iterable[str], read: Callable[[str], DataFrame], unique_keys: bool = False
+    ):
+        self.unique_keys = unique_keys
         self._held = frozenset(names)
         self._read = read
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_exports(cls, spark: SparkSession, source_dir: str) -> Warehouse:
-        """Derive everything from a folder of Parquet exports."""
-        return cls(COLUMNS, lambda name: read_export(spark, source_dir, name))
+    def from_exports(
+        cls, spark: SparkSession, source_dir: str, unique_keys: bool = True
+    ) -> Warehouse:
+        """Derive everything from a folder of Parquet exports, which are of keyed tables."""
+        return cls(COLUMNS, lambda name: read_export(spark, source_dir, name), unique_keys)
 
     @classmethod
     def from_store(cls, store: Store) -> Warehouse:
         """Read the tables of one published build, even while the next one is being written."""
-        return cls(store.names(), store.read)
+        return cls(store.names(), store.read, store.properties.get("unique_keys", False))
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Warehouse:
@@ -76,6 +94,7 @@ class Warehouse:
         return Warehouse(
             self._held | set(frames),
             lambda name: frames[name] if name in frames else self._read(name),
+            self.unique_keys,
         )
 
     def holds(self, name: str) -> bool:
@@ -85,7 +104,13 @@ class Warehouse:
     def derive(self, name: str) -> DataFrame:
         """Build a model from its inputs, even if the warehouse holds a version of it."""
         model = MODELS[name]
-        return model.build(*(self[table] for table in model.inputs))
+        options = {"unique_keys": self.unique_keys} if model.counts_orders else {}
+        return model.build(*(self[table] for table in model.inputs), **options)
+
+    def for_storage(self, name: str) -> DataFrame:
+        """A freshly derived model, with its rows in the order they are best stored in."""
+        rows, column = self.derive(name), MODELS[name].stored_by
+        return rows.sortWithinPartitions(column) if column else rows
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -9,20 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartload.operators.frames import join_null_safe
 from cartload.operators.skew import find_hot_keys, is_small
 from cartload.storage.scratch import materialize
 
+Order = Sequence[Column | str]
+
 _SLICE = "_slice"
 
 
 def running_totals(
     rows: DataFrame,
     group_by: Sequence[str],
-    order_by: Sequence[Column | str],
+    order_by: Order,
     amounts: Mapping[str, Column],
 ) -> DataFrame:
     """Add, per amount, its sum up to and including each row, and its sum over the row's group.
@@ -32,88 +34,113 @@ def running_totals(
     the whole frame is one group.
     """
 
-    def within(part: DataFrame, keys: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy(*order_by)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = {}
-        for name, amount in amounts.items():
-            sums[f"running_{name}"] = F.sum(amount).over(so_far)
-            sums[f"total_{name}"] = F.sum(amount).over(whole)
-        return part.withColumns(sums)
-
-    def across_slices(sliced: DataFrame) -> DataFrame:
-        keys = [*group_by, _SLICE]
-        group = Window.partitionBy(*group_by)
-        earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried, corrected = {}, {}
-        for name, amount in amounts.items():
-            carried[f"_before_{name}"] = F.zeroifnull(F.sum(F.sum(amount)).over(earlier))
-            carried[f"_total_{name}"] = F.sum(F.sum(amount)).over(group)
-            corrected[f"running_{name}"] = F.col(f"running_{name}") + F.col(f"_before_{name}")
-            corrected[f"total_{name}"] = F.col(f"_total_{name}")
-        summaries = sliced.groupBy(*keys).agg(*(sums.alias(name) for name, sums in carried.items()))
-        joined = _with_summaries(within(sliced, keys), summaries, keys)
-        return joined.withColumns(corrected).drop(_SLICE, *carried)
-
-    return _by_group_size(
-        rows, group_by, order_by, lambda part: within(part, group_by), across_slices
-    )
+    def windowed(part: DataFrame) -> DataFrame:
+        return _windowed_totals(part, group_by, order_by, amounts)
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        return _sliced_totals(part, group_by, order_by, amounts)
 
+    return _by_group_size(rows, group_by, windowed, in_slices) if group_by else in_slices(rows)
 
-def exact_medians(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+
+def exact_medians(
+    rows: DataFrame, group: str, columns: Sequence[str], keys_like: DataFrame | None = None
+) -> DataFrame:
     """Per group, the exact median of each column's non-null values.
 
-    The built-in ``median`` holds all values of a group in the memory of one task.
+    The built-in ``median`` holds all values of a group in the memory of one task. ``keys_like``
+    is a frame with the same hot groups as ``rows`` that is cheaper to read.
     """
-    values = (
-        rows.withColumn("_tie_break", F.xxhash64(*rows.columns))
-        .unpivot([group, "_tie_break"], list(columns), "_column", "_value")
-        .where("_value IS NOT NULL")
-    )
-    placed = running_totals(
-        values, [group, "_column"], ["_value", "_tie_break"], {"count": F.lit(1)}
-    )
-    middle = placed.where("2 * running_count BETWEEN total_count AND total_count + 2")
-    return middle.groupBy(group).agg(
-        *(F.avg(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in columns)
-    )
+
+    def is_middle(place: Column, count: Column) -> Column:
+        return (2 * place).between(count, count + 2)
+
+    def windowed(part: DataFrame) -> DataFrame:
+        middles = []
+        for name in columns:
+            in_order = Window.partitionBy(group).orderBy(F.asc_nulls_last(name))
+            place, count = F.row_number().over(in_order), F.count(name).over(_whole(in_order))
+            middles.append(F.when(is_middle(place, count), F.col(name)).alias(name))
+        return part.select(group, *middles)
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        values = (
+            part.withColumn("_tie_break", F.xxhash64(*part.columns))
+            .unpivot([group, "_tie_break"], list(columns), "_column", "_value")
+            .where("_value IS NOT NULL")
+        )
+        placed = _sliced_totals(values, [group, "_column"], ["_value", "_tie_break"], {"n": F.lit(1)})
+        middles = (F.expr(f"IF(_column = '{name}', _value, NULL)").alias(name) for name in columns)
+        return placed.where(is_middle(F.col("running_n"), F.col("total_n"))).select(group, *middles)
+
+    middle_values = _by_group_size(rows, [group], windowed, in_slices, keys_like)
+    return middle_values.groupBy(group).agg(*(F.avg(name).alias(name) for name in columns))
 
 
 def collapse_runs(
-    rows: DataFrame, group: str, time: str, tie_break: str, values: Sequence[str]
+    rows: DataFrame,
+    group: str,
+    time: str,
+    tie_break: str,
+    values: Sequence[str],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Turn a log into a history: one row per unbroken run of equal ``values`` within a group.
 
     Rows are ordered by the non-null ``time`` and then ``tie_break``; null values are equal.
     Returns the group, ``run`` (from 1), the values, ``valid_from``, ``valid_to`` (the start of
-    the next run, null for the last) and ``nb_rows``.
+    the next run, null for the last) and ``nb_rows``. ``keys_like`` is as in ``exact_medians``.
     """
-    order_by = [time, tie_break]
     state = F.struct(*values)
 
-    def within(part: DataFrame, keys: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy(*order_by)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        runs = (
+    def windowed(part: DataFrame, *more_keys: str) -> DataFrame:
+        within = Window.partitionBy(group, *more_keys)
+        in_order = within.orderBy(time, tie_break)
+        return (
             part.withColumn("_starts", ~state.eqNullSafe(F.lag(state).over(in_order)))
-            .withColumn("run", F.count_if("_starts").over(so_far))
-            .groupBy(*keys, "run", *values)
+            .withColumn("run", F.count_if("_starts").over(_so_far(in_order)))
+            .groupBy(group, *more_keys, "run", *values)
             .agg(F.min(time).alias("valid_from"), F.count("*").alias("nb_rows"))
+            .withColumn("valid_to", F.lead("valid_from").over(within.orderBy("run")))
         )
-        next_start = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("run"))
-        return runs.withColumn("valid_to", next_start)
 
-    def across_slices(sliced: DataFrame) -> DataFrame:
-        return _join_up_runs(within(sliced, [group, _SLICE]), group, values)
+    def in_slices(part: DataFrame) -> DataFrame:
+        pieces = windowed(_sliced(part, [group, time, tie_break]), _SLICE)
+        return _join_up_runs(pieces, group, values)
 
-    needed = rows.select(group, *order_by, *values)
-    runs = _by_group_size(
-        needed, [group], order_by, lambda part: within(part, [group]), across_slices
-    )
+    needed = rows.select(group, time, tie_break, *values)
+    runs = _by_group_size(needed, [group], windowed, in_slices, keys_like)
     return runs.select(group, "run", *values, "valid_from", "valid_to", "nb_rows")
 
 
+def _windowed_totals(
+    rows: DataFrame, keys: Sequence[str], order_by: Order, amounts: Mapping[str, Column]
+) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order_by)
+    sums = {}
+    for name, amount in amounts.items():
+        sums[f"running_{name}"] = F.sum(amount).over(_so_far(in_order))
+        sums[f"total_{name}"] = F.sum(amount).over(_whole(in_order))
+    return rows.withColumns(sums)
+
+
+def _sliced_totals(
+    rows: DataFrame, group_by: Sequence[str], order_by: Order, amounts: Mapping[str, Column]
+) -> DataFrame:
+    sliced, keys = _sliced(rows, [*group_by, *order_by]), [*group_by, _SLICE]
+    slices = Window.partitionBy(*group_by).orderBy(_SLICE)
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    carried, corrected = {}, {}
+    for name, amount in amounts.items():
+        carried[f"_before_{name}"] = F.zeroifnull(F.sum(F.sum(amount)).over(earlier))
+        carried[f"_total_{name}"] = F.sum(F.sum(amount)).over(_whole(slices))
+        corrected[f"running_{name}"] = F.col(f"running_{name}") + F.col(f"_before_{name}")
+        corrected[f"total_{name}"] = F.col(f"_total_{name}")
+    summaries = sliced.groupBy(*keys).agg(*(sums.alias(name) for name, sums in carried.items()))
+    joined = _with_summaries(_windowed_totals(sliced, keys, order_by, amounts), summaries, keys)
+    return joined.withColumns(corrected).drop(_SLICE, *carried)
+
+
 def _join_up_runs(pieces: DataFrame, group: str, values: Sequence[str]) -> DataFrame:
     """Renumber the runs found per slice, and merge those that a slice border cut in two."""
     state = F.struct(*values)
@@ -149,25 +176,28 @@ def _join_up_runs(pieces: DataFrame, group: str, values: Sequence[str]) -> DataF
 def _by_group_size(
     rows: DataFrame,
     group_by: Sequence[str],
-    order_by: Sequence[Column | str],
     for_ordinary: Callable[[DataFrame], DataFrame],
-    for_sliced: Callable[[DataFrame], DataFrame],
+    for_hot: Callable[[DataFrame], DataFrame],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    if not group_by:
-        return for_sliced(_sliced(rows, order_by))
-    if is_small(rows):
-        return for_ordinary(rows)
-    rows = materialize(rows)
-    hot = find_hot_keys(rows, group_by)
+    hot = find_hot_keys(rows if keys_like is None else keys_like, group_by)
     if not hot:
         return for_ordinary(rows)
-    sliced = _sliced(rows.where(hot.is_hot()), [*group_by, *order_by])
-    return for_ordinary(rows.where(~hot.is_hot())).unionByName(for_sliced(sliced))
+    return for_ordinary(rows.where(~hot.is_hot())).unionByName(for_hot(rows.where(hot.is_hot())))
 
 
-def _sliced(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def _sliced(rows: DataFrame, order_by: Order) -> DataFrame:
     # Range borders differ between evaluations, so the slices are fixed by writing them.
-    return materialize(rows.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order_by)
+    return materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _with_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

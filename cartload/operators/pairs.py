@@ -24,10 +24,9 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     one lookup settles that.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = lookup(members, sizes, "basket", spread_by=["item"])
+    sized = materialize(lookup(members, sizes, "basket", spread_by=["item"]))
     largest = sized.groupBy("item").agg(F.expr("max(struct(size, basket)) AS set_aside"))
-    kept = lookup(sized, largest, "item", spread_by=["basket"], keys_like=members)
-    kept = materialize(kept.where("basket != set_aside.basket"))
+    kept = lookup(sized, largest, "item", spread_by=["basket"]).where("basket != set_aside.basket")
 
     candidates = materialize(
         _meetings(kept, block_size)
@@ -39,7 +38,7 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
         )
         .agg(F.count("*").alias("nb_meetings"))
     )
-    membership = members.selectExpr("basket AS open_basket", "item AS open_item", "1 AS missed")
+    membership = sized.selectExpr("basket AS open_basket", "item AS open_item", "1 AS missed")
     settled = lookup(
         candidates,
         membership,

@@ -91,14 +91,19 @@ class Build:
 
 def write_models(warehouse: Warehouse, store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
     """Write models that don't depend on each other, side by side; returns them as written."""
-    return for_each(store.spark, names, lambda name: store.replace(name, warehouse.derive(name)))
+
+    def write(name: str) -> DataFrame:
+        return store.replace(name, warehouse.for_storage(name))
+
+    store.properties["unique_keys"] = warehouse.unique_keys
+    return for_each(store.spark, names, write)
 
 
 def build_all(sources: Warehouse, store: Store) -> Build:
     """Build and publish every table with its check results. Failed checks stop nothing."""
     staged = write_models(sources, store, STAGING)
-    tables = staged | write_models(Warehouse.from_frames(staged), store, MARTS)
-    return _publish(store, tables, run_checks(Warehouse.from_frames(tables), ALL_CHECKS))
+    tables = staged | write_models(sources.with_tables(staged), store, MARTS)
+    return _publish(store, tables, run_checks(sources.with_tables(tables), ALL_CHECKS))
 
 
 def build_gated(sources: Warehouse, store: Store) -> Build:
@@ -108,7 +113,7 @@ def build_gated(sources: Warehouse, store: Store) -> Build:
     version then stays in place, and the checks that need it don't run.
     """
     staged = write_models(sources, store, STAGING)
-    results = materialize(run_checks(Warehouse.from_frames(staged), STAGING_CHECKS))
+    results = materialize(run_checks(sources.with_tables(staged), STAGING_CHECKS))
     failed = results.where("status = 'fail'").collect()
     suspect = [{check.model, check.parent or check.model} for check in failed]
     cleared = [
@@ -116,9 +121,9 @@ def build_gated(sources: Warehouse, store: Store) -> Build:
         for name, mart in MARTS.items()
         if not any(involved <= set(mart.inputs) for involved in suspect)
     ]
-    tables = staged | write_models(Warehouse.from_frames(staged), store, cleared)
+    tables = staged | write_models(sources.with_tables(staged), store, cleared)
     if runnable := [check for check in MART_CHECKS if check.tables <= set(tables)]:
-        results = results.unionByName(run_checks(Warehouse.from_frames(tables), runnable))
+        results = results.unionByName(run_checks(sources.with_tables(tables), runnable))
     return _publish(store, tables, results)
 
 
@@ -162,9 +167,10 @@ def warehouse_from_csv(
 ) -> DataFrame:
     """Load a CSV delivery, build and check the warehouse from it, and return monthly sales."""
     store = Store(spark, output_dir)
-    build = build_all(loaded_delivery(source_dir, store), store)
+    sources = loaded_delivery(source_dir, store)
+    orders = build_all(sources, store).tables["fct_orders"]
     volumes = (F.sum(name).alias(name) for name in ("nb_items", "nb_reviews"))
-    return sales_by_month(build.tables["fct_orders"], *volumes).drop("avg_basket")
+    return sales_by_month(orders, sources.unique_keys, *volumes).drop("avg_basket")
 
 
 def _publish(store: Store, tables: Mapping[str, DataFrame], check_results: DataFrame) -> Build:

@@ -141,7 +141,7 @@ def fct_orders_incremental(
     facts = _catch_up(
         store,
         "fct_orders",
-        lambda: warehouse["fct_orders"],
+        lambda: warehouse.for_storage("fct_orders"),
         lambda batch: merge_into_order_fact(store, warehouse, batch),
         warehouse["order_updates"],
         nb_batches,
@@ -160,7 +160,7 @@ def fct_orders_incremental(
 def status_history(updates: DataFrame) -> DataFrame:
     """The statuses each order went through, with the hours spent in each; repeats count once."""
     distinct = updates.select("update_id", "order_id", "updated_at", "order_status").distinct()
-    runs = collapse_runs(distinct, "order_id", "updated_at", "update_id", ["order_status"])
+    runs = collapse_runs(distinct, "order_id", "updated_at", "update_id", ["order_status"], updates)
     return runs.select(
         "order_id",
         F.expr("int(run) AS step"),
@@ -192,7 +192,7 @@ def _catch_up(
     if table not in store:
         store.replace(table, initial_rows())
         store.publish()
-    for batch, loaded_until in pending_batches(updates, store.progress.get(table), nb_batches):
+    for batch, loaded_until in pending_batches(updates, store.properties.get(table), nb_batches):
         apply_batch(batch)
         store.publish({table: loaded_until})
     return store.read(table)

@@ -7,29 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.operators.frames import cached, union_all
+from cartload.operators.frames import union_all
 from cartload.operators.profile import profile_columns
 from cartload.session import for_each
-from cartload.sources.deliveries import Delivery, accepted, open_delivery, rejected
-from cartload.sources.schemas import SOURCES
+from cartload.sources.deliveries import Delivery, open_delivery
+from cartload.sources.schemas import SOURCES, schema_of
 from cartload.storage.store import Store
 
 
-def load_sources(
-    delivery: Delivery, store: Store, sources: Sequence[str] = SOURCES
-) -> dict[str, DataFrame]:
-    """Write each source's good records as ``raw_<source>`` and its bad ones as ``rejected_<source>``.
+def source_tables(source: str) -> dict[str, str]:
+    """The names and schemas of a source's two tables: its good records and its rejected ones."""
+    return {
+        f"raw_{source}": f"file_name string, {schema_of(f'raw_{source}')}",
+        f"rejected_{source}": "file_name string, reason string, record string",
+    }
 
-    Both keep the name of the file a record came from. Returns the raw tables by name; the caller
-    publishes the store.
-    """
 
-    def load(source: str) -> DataFrame:
-        with cached(delivery.records(source)) as records:
-            store.replace(f"rejected_{source}", rejected(records))
-            return store.replace(f"raw_{source}", accepted(records))
+def append_records(delivery: Delivery, source: str, store: Store) -> None:
+    """Parse a source's files once, and add every record to one of the source's two tables."""
+    good, bad = source_tables(source)
+    destination = F.when(F.isnull("reason"), good).otherwise(bad)
+    store.append_routed(delivery.records(source), destination, [good, bad])
 
-    return {f"raw_{source}": rows for source, rows in for_each(store.spark, sources, load).items()}
+
+def load_sources(
+    delivery: Delivery, store: Store, sources: Sequence[str] = SOURCES
+) -> dict[str, DataFrame]:
+    """Replace the tables of some sources, and return the good ones; the caller publishes them."""
+    for source in sources:
+        for name, schema in source_tables(source).items():
+            store.drop(name)
+            store.declare(name, schema)
+    for_each(store.spark, sources, lambda source: append_records(delivery, source, store))
+    return {f"raw_{source}": store.read(f"raw_{source}") for source in sources}
 
 
 def csv_sources_load(

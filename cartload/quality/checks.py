@@ -83,7 +83,7 @@ def accepted_values(
     model: str, column: str, values: Sequence[str | int], severity: str = ERROR
 ) -> Check:
     """Every value is listed or null. Failures are distinct unlisted values."""
-    unlisted = f"`{column}` NOT IN ({', '.join(map(_sql_literal, values))})"
+    unlisted = " AND ".join(f"`{column}` != {_sql_literal(value)}" for value in values)
     return Check("accepted_values", model, (column,), severity, unlisted)
 
 
@@ -139,20 +139,21 @@ def all_passed(results: DataFrame) -> bool:
 def _keys_to_count(
     warehouse: Warehouse, table: str, checks: Sequence[Check], keys: Sequence[str]
 ) -> DataFrame:
-    def entry(check_id: int, check: Check, applies_to: str, tolerated: int) -> str:
-        values = [f"string(`{column}`)" for column in check.columns]
-        padding = ["string(NULL)"] * (len(keys) - len(values))
-        return ", ".join([f"({applies_to})", str(check_id), f"{tolerated}L", *values, *padding])
-
+    """The keys that one table contributes to its own checks, and as a parent to those of others."""
     entries = []
     for check_id, check in enumerate(checks):
+        values = [f"string(`{column}`)" for column in check.columns]
+        values += ["string(NULL)"] * (len(keys) - len(values))
         if check.model == table:
-            entries.append(entry(check_id, check, check.applies_to, check.tolerated))
+            entries.append([f"({check.applies_to})", str(check_id), f"{check.tolerated}L", *values])
         if check.parent == table:
-            entries.append(entry(check_id, check, "true", _ANY_NUMBER))
+            entries.append(["true", str(check_id), f"{_ANY_NUMBER}L", *values])
+    # Filtering first lets Parquet statistics rule out nulls without reading the column.
+    concerned = warehouse[table].where(" OR ".join(entry[0] for entry in entries))
+    cells = ", ".join(cell for entry in entries for cell in entry)
     columns = ", ".join(["applies", "check_id", "tolerated", *keys])
-    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS ({columns})"
-    return warehouse[table].selectExpr(stacked).where("applies").drop("applies")
+    stacked = concerned.selectExpr(f"stack({len(entries)}, {cells}) AS ({columns})")
+    return stacked.where("applies").drop("applies")
 
 
 def _sql_literal(value: str | int) -> str:

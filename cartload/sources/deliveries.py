@@ -133,16 +133,6 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     return FolderDelivery(spark, folder)
 
 
-def accepted(records: DataFrame) -> DataFrame:
-    """The file name and typed columns of the records that passed."""
-    return records.where("reason IS NULL").drop("reason", "record")
-
-
-def rejected(records: DataFrame) -> DataFrame:
-    """The file name, reason and text of the records that did not pass."""
-    return records.where("reason IS NOT NULL").select("file_name", "reason", "record")
-
-
 def _checked(records: DataFrame, fields: Column, source: str) -> DataFrame:
     """Type a struct of text ``fields``, and name the first thing that is wrong with a record."""
     columns = COLUMNS[f"raw_{source}"]

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -32,7 +32,8 @@ class Store:
     """The tables under ``root`` as published when this object was made, plus its own writes.
 
     One job at a time may write to a store. Without a ``root``, a new folder in the cluster's
-    shared folder is used.
+    shared folder is used. ``properties`` holds small JSON values that are published with the
+    tables, such as how far a feed has been applied.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -42,7 +43,7 @@ class Store:
         latest = self._files.last_match(f"{self.root}/_manifests/*.json")
         manifest = json.loads(self._files.read_text(latest)) if latest else {}
         self.version: int = manifest.get("version", 0)
-        self.progress: dict[str, Any] = manifest.get("progress", {})
+        self.properties: dict[str, Any] = manifest.get("properties", {})
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
 
     def __contains__(self, name: str) -> bool:
@@ -53,7 +54,7 @@ class Store:
 
     def paths(self, name: str) -> list[str]:
         """The folders that make up a table now. Its other subfolders are no longer needed."""
-        return [f"{self.root}/{part}" for part in self._table(name)["parts"]]
+        return [self._path(part) for part in self._table(name)["parts"]]
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -71,6 +72,10 @@ class Store:
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._tables[name] = {"schema": struct.jsonValue(), "parts": []}
 
+    def drop(self, name: str) -> None:
+        """Leave a table, if it exists, out of the next version. Its files stay."""
+        self._tables.pop(name, None)
+
     def replace(self, name: str, rows: DataFrame, **write_options: Any) -> DataFrame:
         """Make ``rows`` the whole table. Like all writes, returns the rows as written."""
         part = self._write(name, rows, **write_options)
@@ -83,6 +88,17 @@ class Store:
         table["parts"].append(self._write(name, rows))
         return self._scan(table["parts"][-1:], rows.schema)
 
+    def append_routed(self, rows: DataFrame, destination: Column, names: Sequence[str]) -> None:
+        """Append each row to the declared table that ``destination`` names, in a single pass.
+
+        ``rows`` has the columns of all these tables, and each table shows its own.
+        """
+        part = self.new_part(names[0])
+        rows.withColumn("table", destination).write.parquet(self._path(part), partitionBy="table")
+        for name in names:
+            if self._files.exists(self._path(f"{part}/table={name}")):
+                self._table(name)["parts"].append(f"{part}/table={name}")
+
     def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Insert or replace rows by a non-null key that is unique among them.
 
@@ -99,14 +115,17 @@ class Store:
         """An unused folder, relative to the root, for a table's next files or a saved model."""
         return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def publish(self, progress: Mapping[str, Any] | None = None) -> None:
-        """Make all writes so far visible at once, together with a job's progress marks."""
-        self.progress.update(progress or {})
+    def publish(self, properties: Mapping[str, Any] | None = None) -> None:
+        """Make all writes so far visible at once, together with any new ``properties``."""
+        self.properties.update(properties or {})
         version = self.version + 1
-        manifest = {"version": version, "progress": self.progress, "tables": self._tables}
+        manifest = {"version": version, "properties": self.properties, "tables": self._tables}
         self._files.create_text(f"{self.root}/_manifests/{version:010d}.json", json.dumps(manifest))
         self.version = version
 
+    def _path(self, part: str) -> str:
+        return f"{self.root}/{part}"
+
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self._tables:
             raise KeyError(f"No table {name} in {self.root}")
@@ -121,13 +140,13 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, **options: Any) -> str:
         part = self.new_part(name)
-        rows.write.options(**options).parquet(f"{self.root}/{part}")
+        rows.write.options(**options).parquet(self._path(part))
         return part
 
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
         if not parts:
             return literal_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part}" for part in parts))
+        return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
     def _latest_changes(self, table: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(table["schema"]).add(StructField(_SEQUENCE, LongType()))

@@ -107,7 +107,7 @@ def keep_overdue_orders(
     is_open = F.isnull("order_delivered_customer_date") & ~is_closed
 
     def overdue() -> DataFrame:
-        now = instant(store.progress.get("feed_clock"))
+        now = instant(store.properties.get("feed_clock"))
         due = store.read("watched_orders").where(is_open & (F.col(estimate) < now))
         days = calendar_days(estimate, now).alias("days_overdue")
         return due.select("order_id", "order_status", estimate, days)
@@ -115,8 +115,8 @@ def keep_overdue_orders(
     def apply_batch(changed: DataFrame) -> None:
         still_open = store.read("watched_orders").where(is_open)
         watched = store.replace("watched_orders", newest_updates(still_open.unionByName(changed)))
-        clock = F.greatest(F.max("updated_at"), instant(store.progress.get("feed_clock")))
-        store.progress["feed_clock"] = watched.agg(clock.cast("string")).first()[0]
+        clock = F.greatest(F.max("updated_at"), instant(store.properties.get("feed_clock")))
+        store.properties["feed_clock"] = watched.agg(clock.cast("string")).first()[0]
         store.replace(table, overdue())
 
     store.declare("watched_orders", changes.schema)

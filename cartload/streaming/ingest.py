@@ -7,15 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartload.models.staging import rename_geolocation
-from cartload.operators.frames import cached
-from cartload.sources.deliveries import (
-    FolderDelivery,
-    PackedDelivery,
-    accepted,
-    open_delivery,
-    rejected,
-)
-from cartload.sources.schemas import schema_of
+from cartload.plans.load import append_records, source_tables
+from cartload.sources.deliveries import FolderDelivery, PackedDelivery, open_delivery
 from cartload.storage.store import Store
 from cartload.streaming.backfill import stream_export
 from cartload.streaming.sink import first_arrivals, publish_batches
@@ -30,19 +23,17 @@ def keep_source_loaded(
     go to ``raw_<source>``, bad ones to ``rejected_<source>``, and every file, even an empty one,
     is logged in ``files_<source>``.
     """
-    good, bad, log = f"raw_{source}", f"rejected_{source}", f"files_{source}"
-    store.declare(good, f"file_name string, {schema_of(good)}")
-    store.declare(bad, "file_name string, reason string, record string")
+    log = f"files_{source}"
     store.declare(log, "file_name string, landed_at timestamp_ntz")
+    for name, schema in source_tables(source).items():
+        store.declare(name, schema)
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached(PackedDelivery(batch).records(source)) as records:
-            store.append(good, accepted(records))
-            store.append(bad, rejected(records))
+        append_records(PackedDelivery(batch), source, store)
         store.append(log, batch.select("file_name", "landed_at"))
 
     own_files = files.where(F.col("source_name") == source)
-    return publish_batches(own_files, store, good, apply_batch, interval)
+    return publish_batches(own_files, store, log, apply_batch, interval)
 
 
 def keep_geolocation_staged(

@@ -41,7 +41,7 @@ def keep_dim_customers(
         )
     persons = (
         placed.groupBy("customer_unique_id")
-        .agg(*person_attributes(distinct_orders=False))
+        .agg(*person_attributes(unique_keys=True))
         .withColumn("customer_type", customer_type())
     )
     store.declare(table, persons.schema)

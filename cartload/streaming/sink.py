@@ -40,7 +40,7 @@ def publish_batches(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.progress.get(job, -1):
+        if batch_id <= store.properties.get(job, -1):
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return

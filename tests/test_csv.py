@@ -11,7 +11,7 @@ import pytest
 
 from cartload.plans.build import warehouse_from_csv
 from cartload.plans.load import csv_reviews_load, csv_sources_load
-from cartload.sources.deliveries import FolderDelivery, accepted, open_delivery, rejected
+from cartload.sources.deliveries import FolderDelivery, open_delivery
 from cartload.sources.schemas import COLUMNS, SOURCES
 from cartload.storage.store import Store
 from cartload.streaming.ingest import stream_file_ingest
@@ -87,6 +87,14 @@ def parse(files, source):
     return good, bad
 
 
+def accepted(records):
+    return records.where("reason IS NULL").drop("reason", "record")
+
+
+def rejected(records):
+    return records.where("reason IS NOT NULL").select("file_name", "reason", "record")
+
+
 def as_table(folder, files):
     rows = [
         record("source_files", name, name.split("/")[0], at("2018-12-31"), content)

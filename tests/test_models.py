@@ -89,5 +89,4 @@ def test_a_prefix_lies_at_the_median_of_its_distinct_valid_points(spark):
     warehouse = warehouse_of(
         spark, raw_geolocation=[record("raw_geolocation", "01037", *point) for point in points]
     )
-    tables = (warehouse[name] for name in ("stg_geolocation", "stg_customers", "stg_sellers"))
-    assert dim_zip_prefixes(*tables).collect() == [("01037", 4, 1.5, 6.0, "a", None, 0, 0)]
+    assert dim_zip_prefixes(warehouse).collect() == [("01037", 4, 1.5, 6.0, "a", None, 0, 0)]

@@ -31,10 +31,10 @@ def test_stopping_just_after_and_just_before_publishing(
 ):
     publish, stops = Store.publish, ["after", "before"]
 
-    def publish_or_stop(store, progress=None):
-        stop = stops.pop(0) if progress and stops else None
+    def publish_or_stop(store, properties=None):
+        stop = stops.pop(0) if properties and stops else None
         if stop != "before":
-            publish(store, progress)
+            publish(store, properties)
         if stop:
             raise InterruptedError("stopped by the test")
 

@@ -22,7 +22,7 @@ def test_tables_appear_together_and_only_when_published(spark, output_dir):
     assert Store(spark, output_dir).names() == []
     writer.publish({"job": 4})
     reader = Store(spark, output_dir)
-    assert (reader.names(), reader.progress) == (["a", "b"], {"job": 4})
+    assert (reader.names(), reader.properties) == (["a", "b"], {"job": 4})
 
 
 def test_a_reader_keeps_its_version_while_the_next_is_published(spark, output_dir):
