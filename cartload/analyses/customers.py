@@ -139,9 +139,10 @@ def _dated_orders(warehouse: Warehouse) -> DataFrame:
 
 def _ends_of_fifths(persons: DataFrame, measures: list[str]) -> dict[str, list[int]]:
     """Per measure, the smallest values that one, two, … five fifths of the persons don't exceed."""
-    histogram = persons.unpivot([], measures, "measure", "value").groupBy("measure", "value").count()
+    values = persons.unpivot([], measures, "measure", "value").dropna()
+    histogram = values.groupBy("measure", "value").count()
     reached = (
-        running_totals(histogram.dropna(), ["measure"], ["value"], {"count": F.col("count")})
+        running_totals(histogram, ["measure"], ["value"], {"count": F.col("count")})
         .withColumn("fifth", F.explode(F.sequence(F.lit(1), F.lit(NB_SCORES))))
         .where(f"fifth * total_count > {NB_SCORES} * (running_count - count)")
         .where(f"fifth * total_count <= {NB_SCORES} * running_count")

@@ -68,10 +68,10 @@ def delivery_quantiles(warehouse: Warehouse) -> DataFrame:
 
 
 def heavy_keys(warehouse: Warehouse, min_share: float = HEAVY_SHARE) -> DataFrame:
-    """The zip prefixes, sellers and products that hold about ``min_share`` of their table or more."""
+    """The zip prefixes, sellers and products with about ``min_share`` of their table or more."""
     return union_all(
-        frequent_values(warehouse[table], column, min_share).selectExpr(f"'{kind}' AS key_kind", "*")
-        for kind, (table, column) in KEY_COLUMNS.items()
+        frequent_values(warehouse[table], key, min_share).selectExpr(f"'{kind}' AS key_kind", "*")
+        for kind, (table, key) in KEY_COLUMNS.items()
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +58,9 @@ def bought_together(warehouse: Warehouse) -> DataFrame:
     nb_baskets = members.select(F.count_distinct("basket")).scalar()
     popularity = members.groupBy("item").count()
 
-    pairs = recurring_pairs(members).selectExpr(
-        "stack(2, item, other_item, other_item, item) AS (product_id, other_product_id)",
-        "nb_baskets AS nb_orders",
-    )
+    pairs = recurring_pairs(members).toDF("product_id", "other_product_id", "nb_orders")
     rated = pairs
-    for side, other_side in (("product_id", "other_product_id"), ("other_product_id", "product_id")):
+    for side, other_side in itertools.permutations(["product_id", "other_product_id"]):
         baskets = popularity.toDF(side, f"baskets_of_{side}")
         rated = lookup(rated, baskets, side, spread_by=[other_side], keys_like=pairs)
     confidence = F.col("nb_orders") / F.col("baskets_of_product_id")

@@ -28,8 +28,8 @@ def linked_orders(warehouse: Warehouse) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     anchors = shared.groupBy("review_id").agg(F.min("order_id").alias("anchor"))
-    edges = lookup(shared, anchors, "review_id", spread_by=["order_id"]).select("anchor", "order_id")
-    components = connected_components(edges.toDF("left", "right"))
+    edges = lookup(shared, anchors, "review_id", spread_by=["order_id"])
+    components = connected_components(edges.select("anchor", "order_id").toDF("left", "right"))
 
     # A review that recurs is counted at its anchor alone, so the counts of a group's orders add up.
     orders = materialize(

@@ -161,7 +161,8 @@ def catalogue_totals(warehouse: Warehouse) -> DataFrame:
 
 def top_products(warehouse: Warehouse, size: int = 10) -> DataFrame:
     """Products: those with the most revenue, under a short id and a category label."""
-    best = top(warehouse["dim_products"], size, greatest_first(cents("total_revenue"), "product_id"))
+    order = greatest_first(cents("total_revenue"), "product_id")
+    best = top(warehouse["dim_products"], size, order)
     return _with_category_label(best, warehouse).select(
         "rank",
         short_id("product_id").alias("product_id_short"),
@@ -231,12 +232,13 @@ def review_scores(warehouse: Warehouse) -> DataFrame:
 
 def top_sellers(warehouse: Warehouse) -> DataFrame:
     """Sellers: the ten best under short ids, and the state where most of them are based."""
+    based_there = F.expr("count_if(seller_state = leading_state)")
     return (
         business.top_sellers(warehouse)
         .withColumn("seller_id", short_id("seller_id"))
         .withColumnRenamed("seller_id", "seller_id_short")
         .withColumn("leading_state", overall(F.mode("seller_state", deterministic=True)))
-        .withColumn("nb_in_leading_state", overall(F.expr("count_if(seller_state = leading_state)")))
+        .withColumn("nb_in_leading_state", overall(based_there))
     )
 
 
@@ -258,6 +260,8 @@ def _with_category_label(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     as_words = sentence_case("product_category_name")
     if not warehouse.holds("category_labels"):
         return rows.withColumn("label", as_words)
-    labels = warehouse["category_labels"].withColumnRenamed("category_name", "product_category_name")
+    labels = warehouse["category_labels"].selectExpr(
+        "category_name AS product_category_name", "label"
+    )
     listed = lookup(rows, labels, "product_category_name", spread_by=rows.columns, how="left")
     return listed.withColumn("label", F.coalesce("label", as_words))

@@ -1,74 +1,81 @@
 """Proposing a category for products that lack one.
 
-A multinomial regression turns a product's size, weight and price into category probabilities.
-Those are then weighed by what its seller is known to sell, and the likeliest category wins.
+A Gaussian naive Bayes classifier on a product's size, shape, weight and price, with what its
+seller is known to sell as the prior. Learning takes two aggregations and no iteration, and a
+missing measure simply doesn't vote.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.learning.quality import choice_quality
 from cartload.models.warehouse import Warehouse
+from cartload.operators.ranking import overall
 from cartload.operators.skew import lookup
 from cartload.storage.scratch import materialize
 from cartload.storage.store import Store
 
-MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm", "price")
-# Products whose id ends in one of these are kept from the learner, to measure its accuracy.
-HELD_OUT_ENDINGS = ("0", "1", "2")
+# Length, height, width and weight grow together. These ratios are close to independent.
+FEATURES = {
+    "size": "ln(volume)",
+    "slimness": "ln(try_divide(product_length_cm, product_width_cm))",
+    "tallness": "ln(try_divide(product_height_cm, cbrt(volume)))",
+    "heft": "ln(try_divide(product_weight_g, pow(cbrt(volume), 2)))",
+    "dearness": "IF(price < double('inf'), ln(price), NULL)",
+}
+MIN_VARIANCE = 1e-3
 # A seller's mix of categories is drawn towards the catalogue's as if by this many products.
 SELLER_PRIOR_PRODUCTS = 3
-REGULARIZATION = 1e-4
-MAX_ITERATIONS = 40
-MAX_CATEGORIES = 10_000
+# Products whose id ends in one of these are kept from the learner, to measure its accuracy.
+HELD_OUT_ENDINGS = ("0", "1", "2")
 
 
 def describe_products(warehouse: Warehouse) -> DataFrame:
-    """Every product with its ``known_category``, its measures, and one of its sellers."""
+    """Every product with its ``known_category``, its features, and one of its sellers."""
     sales = (
         warehouse["stg_order_items"]
         .groupBy("product_id")
         .agg(F.avg("price").alias("price"), F.min("seller_id").alias("seller_id"))
     )
-    products = warehouse["stg_products"].join(sales, "product_id", "left")
-    return products.selectExpr(
-        "product_id",
-        "product_category_name AS known_category",
-        "seller_id",
-        *(f"IF({name} < double('inf'), ln({name}), NULL) AS {name}" for name in MEASURES),
+    return (
+        warehouse["stg_products"]
+        .join(sales, "product_id", "left")
+        .selectExpr("*", "1D * product_length_cm * product_height_cm * product_width_cm AS volume")
+        .selectExpr(
+            "product_id",
+            "product_category_name AS known_category",
+            "seller_id",
+            *(f"{value} AS {name}" for name, value in FEATURES.items()),
+        )
     )
 
 
 def predict_categories(learning: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` to the ``wanted`` products; null only if none is there to learn."""
-    sizes = learning.groupBy("known_category").count().orderBy("known_category")
-    categories = dict(sizes.take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"One model can tell at most {MAX_CATEGORIES} categories apart")
-    if len(categories) < 2:
-        only = next(iter(categories), None)
-        return wanted.withColumn("predicted_category", F.lit(only).cast("string"))
-
-    names = F.lit(list(categories))
-    features = _standardized(learning).alias("features")
-    labelled = learning.withColumn("label", F.array_position(names, F.col("known_category")) - 1)
-    learner = LogisticRegression(family="multinomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-    model = learner.fit(labelled.select("label", features))
-
-    leanings = _seller_leanings(labelled, list(categories.values()))
-    with_seller = lookup(wanted, leanings, "seller_id", spread_by=["product_id"], how="left")
-    ranking = F.transform(
-        vector_to_array("probability"),
-        lambda probability, label: F.struct(
-            probability * (1 + F.zeroifnull(F.col("leaning")[label])), label.alias("label")
-        ),
+    """Add ``predicted_category`` to the ``wanted`` products; null if there is nothing to learn."""
+    # Both lists hold at most one entry per category.
+    profiles = _category_profiles(learning).agg(F.expr("collect_list(struct(*))")).scalar()
+    assortments = (
+        learning.groupBy("seller_id", "known_category")
+        .count()
+        .groupBy("seller_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(known_category, count))) AS assortment"))
+    )
+    prior = f"zeroifnull(assortment[profile.category]) + {SELLER_PRIOR_PRODUCTS} * profile.share"
+    misfit = " + ".join(
+        f"zeroifnull(pow({name} - profile.{name}, 2) / profile.{name}_variance)"
+        for name in FEATURES
+    )
+    likelihood = f"profile -> struct(ln({prior}) - ({misfit}) / 2, profile.category AS category)"
+    return (
+        lookup(wanted, assortments, "seller_id", spread_by=["product_id"], how="left")
+        .withColumn("profiles", profiles)
+        .selectExpr(
+            *wanted.columns,
+            f"array_max(transform(profiles, {likelihood})).category AS predicted_category",
+        )
     )
-    best = names[F.array_max(ranking)["label"]].alias("predicted_category")
-    return model.transform(with_seller.select("*", features)).select(*wanted.columns, best)
 
 
 def category_imputation(
@@ -92,25 +99,13 @@ def category_imputation(
     return proposals
 
 
-def _standardized(learning: DataFrame) -> Column:
-    """Each measure relative to its mean, which also stands in for it if missing, and a flag."""
-    means = learning.select(*(F.zeroifnull(F.avg(name)) for name in MEASURES)).first()
-    values = [F.zeroifnull(F.col(name) - mean) for name, mean in zip(MEASURES, means, strict=True)]
-    flags = [F.isnull(name).cast("double") for name in MEASURES]
-    return array_to_vector(F.array(*values, *flags))
-
-
-def _seller_leanings(labelled: DataFrame, category_sizes: list[int]) -> DataFrame:
-    """Per seller, a map from category to how far its products exceed the prior's share of them."""
-    total = sum(category_sizes)
-    expected = F.lit([SELLER_PRIOR_PRODUCTS * size / total for size in category_sizes])
-    label = F.col("label").cast("int")
-    # A seller has at most one entry per category.
-    entries = F.collect_list(F.struct(label, F.col("count") / expected[label]))
-    return (
-        labelled.where("seller_id IS NOT NULL")
-        .groupBy("seller_id", "label")
-        .count()
-        .groupBy("seller_id")
-        .agg(F.map_from_entries(entries).alias("leaning"))
-    )
+def _category_profiles(learning: DataFrame) -> DataFrame:
+    """Per category: its share, each feature's mean, and the variance pooled over categories."""
+    figures = [(F.count("*") / overall(F.sum(F.count("*")))).alias("share")]
+    for name in FEATURES:
+        squares = overall(F.sum(F.var_pop(name) * F.count(name)))
+        freedom = overall(F.sum(F.greatest(F.count(name) - 1, F.lit(0))))
+        variance = F.greatest(F.try_divide(squares, freedom), F.lit(MIN_VARIANCE))
+        mean = F.coalesce(F.avg(name), overall(F.avg(F.avg(name))))
+        figures += [mean.alias(name), variance.alias(f"{name}_variance")]
+    return learning.groupBy(F.col("known_category").alias("category")).agg(*figures)

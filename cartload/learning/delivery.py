@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.times import calendar_days, days_between, instant
-from cartload.learning.quality import estimate_quality, ranking_quality
+from cartload.learning.quality import LEARN_BEFORE, estimate_quality, ranking_quality
 from cartload.models.geography import located, shipping_distance_km, zip_locations
 from cartload.models.orders import is_delivered, with_customer
 from cartload.models.warehouse import Warehouse
@@ -31,8 +31,9 @@ from cartload.session import for_each
 from cartload.storage.scratch import materialize
 from cartload.storage.store import Store
 
-LEARN_BEFORE = dt.date(2018, 5, 1)
 REGULARIZATION = 1e-4
+# Digits beyond these depend on the order in which tasks finish.
+WEIGHT_DECIMALS = 6
 # A pace is drawn towards the overall one as if by this many average deliveries.
 PACE_PRIOR_ORDERS = 5
 PACE_KEYS = ("seller_id", "customer_state")
@@ -102,8 +103,9 @@ class DeliveryModel:
                 F.expr(f"double({self.target.label}) AS label"),
             )
             fitted = self.target.estimator().fit(examples)
-            weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
-            weights["intercept"] = fitted.intercept
+            slopes = fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
+            weights = dict(zip(FEATURES, slopes, strict=True))
+            weights["intercept"] = round(fitted.intercept, WEIGHT_DECIMALS)
         rows = literal_frame(self.store.spark, weights.items(), "feature string, weight double")
         self.store.replace(self._table("weights"), rows)
 
@@ -140,20 +142,14 @@ def describe_shipments(orders: DataFrame, warehouse: Warehouse, locations: DataF
 
     An order is taken to ship from the seller of its first item. Whatever is unknown stays null.
     """
-    contents = (
-        warehouse["stg_order_items"]
-        .groupBy("order_id")
-        .agg(F.expr("count(*) AS nb_items"), F.expr("min_by(seller_id, order_item_id) AS seller_id"))
+    items = warehouse["stg_order_items"]
+    contents = items.groupBy("order_id").agg(
+        F.expr("count(*) AS nb_items"), F.expr("min_by(seller_id, order_item_id) AS seller_id")
     )
     customers = located(warehouse["stg_customers"], locations, "customer")
     sellers = located(warehouse["stg_sellers"], locations, "seller")
     origins = lookup(
-        contents,
-        sellers,
-        "seller_id",
-        spread_by=["order_id"],
-        how="left",
-        keys_like=warehouse["stg_order_items"],
+        contents, sellers, "seller_id", spread_by=["order_id"], how="left", keys_like=items
     )
     promised_days = days_between("order_purchased_at", "order_estimated_delivery_at")
     delivery_days = calendar_days("order_purchased_at", "order_delivered_customer_at")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# By default, models learn from what happened before this day and are judged on the rest.
+LEARN_BEFORE = dt.date(2018, 5, 1)
 PROBABILITY_DECIMALS = 4
 
 

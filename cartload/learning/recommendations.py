@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.times import instant
+from cartload.learning.quality import LEARN_BEFORE
 from cartload.models.orders import is_sale, with_customer, with_details
 from cartload.models.warehouse import Warehouse
 from cartload.operators.pairs import recurring_pairs
-from cartload.operators.ranking import greatest_first, top_per_group
+from cartload.operators.ranking import greatest_first, top, top_per_group
 from cartload.operators.skew import lookup
 from cartload.storage.scratch import materialize
 from cartload.storage.store import Store
@@ -27,7 +28,7 @@ SHELF_SIZE = 10
 # The prior weighs as much as this many buyers, and this share of it comes from the category.
 PRIOR_BUYERS = 20
 CATEGORY_WEIGHT = 0.1
-LEARN_BEFORE = dt.date(2018, 5, 1)
+OFFER_COLUMNS = ("offer", "offer_buyers", "offer_category")
 
 
 def purchases(warehouse: Warehouse) -> DataFrame:
@@ -41,75 +42,86 @@ def purchases(warehouse: Warehouse) -> DataFrame:
 
 
 def build_shelves(owned: DataFrame, products: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
-    """Per sold ``product``, the ``size`` likeliest ``offer``s with their probability as ``score``.
+    """Per sold ``product``, its ``size`` likeliest offers: ``offer``, ``score`` and ``rank``.
 
     ``owned`` has distinct rows (``person``, ``product``). Shelves are exact without scoring all
     pairs: beyond the products bought together, only a best seller can score highest.
     """
     categories = products.selectExpr("product_id AS product", "product_category_name AS category")
-    counts = owned.groupBy("product").agg(F.count("*").alias("buyers"))
-    sold = materialize(counts.join(categories, "product"))
-
-    as_offer = "product AS offer, buyers AS offer_buyers, category AS offer_category"
-    by_buyers = greatest_first("buyers", "product")
-    listed = F.expr(f"collect_list(struct({as_offer}, 0L AS together))")
-    best_sellers = sold.orderBy(*by_buyers).limit(size + 1).agg(listed).scalar()
-    leaders = top_per_group(sold, "category", size + 1, by_buyers).groupBy("category")
-    from_prior = lookup(
-        sold, leaders.agg(listed.alias("leaders")), "category", spread_by=["product"], how="left"
-    ).select(*sold.columns, F.inline(F.concat(best_sellers, F.coalesce("leaders", F.array()))))
-
-    pairs = recurring_pairs(owned.toDF("basket", "item")).selectExpr(
-        "stack(2, item, other_item, other_item, item) AS (product, offer)", "nb_baskets AS together"
-    )
-    offers = sold.toDF("offer", "offer_buyers", "offer_category")
-    from_pairs = lookup(pairs, sold, "product", spread_by=["offer"])
-    from_pairs = lookup(from_pairs, offers, "offer", spread_by=["product"], keys_like=pairs)
+    sold = materialize(_buyers(owned).join(categories, "product"))
+    candidates = _popular_candidates(sold, size + 1).unionByName(_joint_candidates(sold, owned))
 
     category_totals = sold.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
-    candidates = lookup(
-        from_prior.unionByName(from_pairs).where("offer != product"),
-        category_totals,
-        "category",
-        spread_by=["product"],
-        how="left",
-        keys_like=sold,
-    )
     in_category = F.expr("IF(offer_category = category, offer_buyers / category_buyers, 0)")
     in_catalogue = F.col("offer_buyers") / sold.agg(F.sum("buyers")).scalar()
     prior = CATEGORY_WEIGHT * in_category + (1 - CATEGORY_WEIGHT) * in_catalogue
     score = (F.col("together") + PRIOR_BUYERS * prior) / (F.col("buyers") + PRIOR_BUYERS)
-    scored = candidates.withColumn("score", score).groupBy("product", "offer")
-    best = top_per_group(
-        scored.agg(F.max("score").alias("score")), "product", size, greatest_first("score", "offer")
+    scored = (
+        _by_category(candidates.where("offer != product"), category_totals, sold)
+        .withColumn("score", score)
+        .groupBy("product", "offer")
+        .agg(F.max("score").alias("score"))
     )
-    return best.drop("rank")
+    return top_per_group(scored, "product", size, greatest_first("score", "offer"))
 
 
 def recommend(owned: DataFrame, shelves: DataFrame, nb_offers: int = NB_OFFERS) -> DataFrame:
-    """Each person's best offers: ``person``, ``offer``, summed ``score`` and ``rank``."""
-    offered = lookup(owned, shelves, "product", spread_by=["person"])
-    # What a person has joins the offers without a score, and cancels them in the aggregation.
-    marked = offered.select("person", "offer", "score").union(
-        owned.selectExpr("person", "product", "double(NULL)")
-    )
-    new = (
-        marked.groupBy("person", "offer")
-        .agg(F.expr("IF(count(score) = count(*), round(sum(score), 12), NULL) AS score"))
+    """Each buyer's best offers: ``person``, ``offer``, ``score`` and ``rank``.
+
+    Most persons have one product, whose shelf is already their ranking. Only the others need
+    several shelves added up and ranked again.
+    """
+    has_several = owned.groupBy("person").count().where("count > 1")
+    marked = lookup(owned, has_several, "person", spread_by=["product"], how="left")
+    single, several = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
+
+    def offered(rows: DataFrame, on_show: DataFrame) -> DataFrame:
+        joined = lookup(rows, on_show, "product", spread_by=["person"], keys_like=owned)
+        return joined.select("person", "offer", "score", "rank")
+
+    # What a person has is added without a score, and cancels that offer in the aggregation.
+    combined = (
+        offered(several, shelves)
+        .unionByName(several.selectExpr("person", "product AS offer"), allowMissingColumns=True)
+        .groupBy("person", "offer")
+        .agg(F.expr("IF(count(score) = count(*), sum(score), NULL) AS score"))
         .where("score IS NOT NULL")
     )
-    return top_per_group(new, "person", nb_offers, greatest_first("score", "offer"))
+    # Comparing at float precision keeps the order of the additions from deciding ties.
+    best_first = greatest_first(F.expr("float(score)"), "offer")
+    return top_per_group(combined, "person", nb_offers, best_first).unionByName(
+        offered(single, shelves.where(F.col("rank") <= nb_offers))
+    )
+
+
+def best_seller_offers(
+    persons: DataFrame, owned: DataFrame, nb_offers: int = NB_OFFERS
+) -> DataFrame:
+    """The same offers for all ``persons``: the best sellers, scored by their share of purchases."""
+    best = top(_buyers(owned), nb_offers, greatest_first("buyers", "product")).select(
+        F.col("product").alias("offer"),
+        (F.col("buyers") / owned.agg(F.count("*")).scalar()).alias("score"),
+        F.col("rank").cast("int"),
+    )
+    return persons.select("person", F.inline(best.agg(F.expr("collect_list(struct(*))")).scalar()))
 
 
 def product_recommendations(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, nb_offers: int = NB_OFFERS
 ) -> DataFrame:
-    """Publish the shelves and every buyer's ranked offers, and return the offers."""
+    """Publish the shelves and every person's ranked offers, and return the offers.
+
+    Persons who have bought nothing from the catalogue are offered the best sellers.
+    """
     store, warehouse = Store(spark, output_dir), Warehouse.from_exports(spark, source_dir)
     owned = materialize(purchases(warehouse).select("person", "product").distinct())
     shelves = store.replace("product_shelves", build_shelves(owned, warehouse["stg_products"]))
-    offers = recommend(owned, shelves, nb_offers).selectExpr(
-        "person AS customer_unique_id", "rank", "offer AS product_id", "score"
+    everyone = warehouse["stg_customers"].selectExpr("customer_unique_id AS person").distinct()
+    newcomers = everyone.join(owned.select("person").distinct(), "person", "left_anti")
+    offers = (
+        recommend(owned, shelves, nb_offers)
+        .unionByName(best_seller_offers(newcomers, owned, nb_offers))
+        .selectExpr("person AS customer_unique_id", "rank", "offer AS product_id", "score")
     )
     recommendations = store.replace("product_recommendations", offers)
     store.publish()
@@ -119,10 +131,11 @@ def product_recommendations(
 def recommendation_backtest(
     spark: SparkSession, source_dir: str, learn_before: dt.date = LEARN_BEFORE
 ) -> DataFrame:
-    """One row: had offers been made on that day, how many returning buyers would have taken one.
+    """Had offers been made on that day, how many returning buyers would have taken one.
 
-    ``nb_returning`` counts earlier buyers who later bought something new to them, ``nb_hits``
-    those of them who bought an offered product, and ``hit_rate`` is the ratio.
+    One row: ``nb_returning`` counts earlier buyers who later bought something new to them,
+    ``nb_hits`` those of them who bought an offered product, and ``nb_best_seller_hits`` those
+    who would have if everyone had been offered the best sellers.
     """
     warehouse = Warehouse.from_exports(spark, source_dir)
     is_earlier = F.min("order_purchased_at") < instant(learn_before)
@@ -130,17 +143,47 @@ def recommendation_backtest(
         purchases(warehouse).groupBy("person", "product").agg(is_earlier.alias("is_earlier"))
     )
     owned = firsts.where("is_earlier").drop("is_earlier")
-    offers = recommend(owned, materialize(build_shelves(owned, warehouse["stg_products"])))
-    persons = (
-        firsts.join(offers.withColumnRenamed("offer", "product"), ["person", "product"], "left")
-        .groupBy("person")
-        .agg(
-            F.expr("bool_or(is_earlier) AND bool_or(NOT is_earlier) AS returned"),
-            F.expr("bool_or(NOT is_earlier AND rank IS NOT NULL) AS took_offer"),
-        )
+    later = firsts.where("NOT is_earlier").selectExpr("person", "product AS offer")
+    spans_the_day = F.expr("min(is_earlier) < max(is_earlier) AS returned")
+    returning = materialize(firsts.groupBy("person").agg(spans_the_day).where("returned"))
+
+    def takers(offers: DataFrame) -> Column:
+        return offers.join(later, ["person", "offer"]).agg(F.count_distinct("person")).scalar()
+
+    shelves = materialize(build_shelves(owned, warehouse["stg_products"]))
+    theirs = lookup(owned, returning, "person", spread_by=["product"], how="left_semi")
+    return returning.agg(F.count("*").alias("nb_returning")).withColumns(
+        {
+            "nb_hits": takers(recommend(theirs, shelves)),
+            "nb_best_seller_hits": takers(best_seller_offers(returning, owned)),
+        }
     )
-    return persons.where("returned").selectExpr(
-        "count(*) AS nb_returning",
-        "count_if(took_offer) AS nb_hits",
-        "avg(int(took_offer)) AS hit_rate",
+
+
+def _buyers(owned: DataFrame) -> DataFrame:
+    return owned.groupBy("product").agg(F.count("*").alias("buyers"))
+
+
+def _popular_candidates(sold: DataFrame, size: int) -> DataFrame:
+    """Each sold product with the ``size`` best sellers of its category and of the catalogue."""
+    by_buyers = greatest_first("buyers", "product")
+    listed = F.expr("collect_list(struct(product, buyers, category, 0L AS together))")
+    overall_leaders = sold.orderBy(*by_buyers).limit(size).agg(listed).scalar()
+    categories = top_per_group(sold, "category", size, by_buyers).groupBy("category")
+    offers = F.inline(F.concat(overall_leaders, F.coalesce("leaders", F.array())))
+    return _by_category(sold, categories.agg(listed.alias("leaders")), sold).select(
+        *sold.columns, offers.alias(*OFFER_COLUMNS, "together")
     )
+
+
+def _joint_candidates(sold: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each sold product with those that at least two of its buyers have too."""
+    pairs = recurring_pairs(owned.select("person", "product").toDF("basket", "item"))
+    pairs = materialize(pairs.toDF("product", "offer", "together"))
+    described = lookup(pairs, sold, "product", spread_by=["offer"])
+    offers = sold.toDF(*OFFER_COLUMNS)
+    return lookup(described, offers, "offer", spread_by=["product"], keys_like=pairs)
+
+
+def _by_category(rows: DataFrame, table: DataFrame, sold: DataFrame) -> DataFrame:
+    return lookup(rows, table, "category", spread_by=["product"], how="left", keys_like=sold)

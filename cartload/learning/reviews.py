@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from cartload.functions.text import fold
 from cartload.functions.times import instant
-from cartload.learning.quality import ranking_quality
+from cartload.learning.quality import LEARN_BEFORE, ranking_quality
 from cartload.models.warehouse import Warehouse
 from cartload.storage.scratch import materialize
 from cartload.storage.store import Store
 
-LEARN_BEFORE = dt.date(2018, 5, 1)
 HASH_BUCKETS = 1 << 16
 REGULARIZATION = 0.05
 MAX_ITERATIONS = 25
@@ -33,9 +32,10 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
     text = fold(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+|\p{So}"), 0)
     pairs = "transform(words, (word, index) -> concat_ws(' ', word, get(words, index + 1)))"
-    terms = reviews.withColumn("words", words).withColumn("terms", F.expr(f"concat(words, {pairs})"))
-    hashing = HashingTF(numFeatures=HASH_BUCKETS, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(terms).drop("words", "terms")
+    worded = reviews.withColumn("words", words)
+    terms = worded.selectExpr(*reviews.columns, f"concat(words, {pairs}) AS terms")
+    hashing = HashingTF(numFeatures=HASH_BUCKETS, binary=True)
+    return hashing.setInputCol("terms").setOutputCol("features").transform(terms).drop("terms")
 
 
 def train(examples: DataFrame, store: Store) -> None:
@@ -80,7 +80,11 @@ def review_text_model(
     )
     examples = materialize(
         with_text_features(commented).selectExpr(
-            "review_id", "order_id", "review_created_at", "review_score <= 2 AS is_negative", "features"
+            "review_id",
+            "order_id",
+            "review_created_at",
+            "review_score <= 2 AS is_negative",
+            "features",
         )
     )
     is_earlier = F.col("review_created_at") < instant(learn_before)

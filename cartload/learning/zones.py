@@ -31,7 +31,8 @@ def assign_zones(geolocation: DataFrame, nb_zones: int = NB_ZONES) -> DataFrame:
     No zone is empty, and each centre lies within the tolerance of the mean of its points. There
     are fewer zones only if there are fewer points.
     """
-    points = materialize(geolocation.where(is_on_globe()).select("latitude", "longitude").distinct())
+    valid = geolocation.where(is_on_globe())
+    points = materialize(valid.select("latitude", "longitude").distinct())
     first = points.take(nb_zones + 1)
     if len(first) <= nb_zones:
         centres = sorted(map(tuple, first)) or [(0.0, 0.0)]
@@ -42,7 +43,8 @@ def assign_zones(geolocation: DataFrame, nb_zones: int = NB_ZONES) -> DataFrame:
 
 def delivery_zones(spark: SparkSession, source_dir: str, nb_zones: int = NB_ZONES) -> DataFrame:
     """Cluster the exported GPS points into compact zones for regional delivery planning."""
-    return assign_zones(rename_geolocation(read_export(spark, source_dir, "raw_geolocation")), nb_zones)
+    geolocation = rename_geolocation(read_export(spark, source_dir, "raw_geolocation"))
+    return assign_zones(geolocation, nb_zones)
 
 
 def _grid_centres(points: DataFrame, nb_zones: int) -> list[Centre]:

@@ -67,7 +67,7 @@ def shipping_distance_km() -> Column:
 
 
 def _usual_names(points: DataFrame) -> DataFrame:
-    """Per prefix, the count of points and the most frequent city and state; ties to the smallest."""
+    """Per prefix, its points and its most frequent city and state; ties to the smallest."""
     votes = (
         points.where("zip_code_prefix IS NOT NULL")
         .unpivot("zip_code_prefix", ["city", "state"], "field", "name")

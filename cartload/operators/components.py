@@ -46,7 +46,8 @@ def _choose_neighbours(edges: DataFrame, step: int) -> DataFrame:
     its leaves at once. It can't always do so: the ends of a lone edge would swap names forever.
     """
     left, right = (
-        f"struct(xxhash64({end}, {step}) AS priority, {end} AS name)" for end in ("`left`", "`right`")
+        f"struct(xxhash64({end}, {step}) AS priority, {end} AS name)"
+        for end in ("`left`", "`right`")
     )
     offers = edges.selectExpr(
         "stack(2, `left`, `right`, `right`, `left`) AS (node, neighbour)",

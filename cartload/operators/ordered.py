@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartload.operators.frames import join_null_safe
-from cartload.operators.skew import find_hot_keys, is_small
+from cartload.operators.skew import find_hot_keys
 from cartload.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -69,7 +69,8 @@ def exact_medians(
             .unpivot([group, "_tie_break"], list(columns), "_column", "_value")
             .where("_value IS NOT NULL")
         )
-        placed = _sliced_totals(values, [group, "_column"], ["_value", "_tie_break"], {"n": F.lit(1)})
+        order_by = ["_value", "_tie_break"]
+        placed = _sliced_totals(values, [group, "_column"], order_by, {"n": F.lit(1)})
         middles = (F.expr(f"IF(_column = '{name}', _value, NULL)").alias(name) for name in columns)
         return placed.where(is_middle(F.col("running_n"), F.col("total_n"))).select(group, *middles)
 

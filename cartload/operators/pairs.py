@@ -15,7 +15,7 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     """Exactly the pairs of items that share at least two baskets.
 
     ``members`` has distinct rows (``basket``, ``item``) and is read several times. Returns
-    ``item`` < ``other_item`` and ``nb_baskets``.
+    ``item``, ``other_item`` and ``nb_baskets``, with every pair in both directions.
 
     Baskets are not expanded into all their pairs. They are ordered by size, and every item sets
     its largest basket aside. Two items that share two baskets still meet in the smaller one,
@@ -46,16 +46,17 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
         spread_by=["item", "other_item"],
         how="left",
     )
-    counted = settled.selectExpr(
-        "item", "other_item", "nb_meetings + zeroifnull(missed) AS nb_baskets"
+    counted = settled.withColumn("nb_baskets", F.expr("nb_meetings + zeroifnull(missed)"))
+    return counted.where("nb_baskets >= 2").selectExpr(
+        "stack(2, item, other_item, other_item, item) AS (item, other_item)", "nb_baskets"
     )
-    return counted.where("nb_baskets >= 2")
 
 
 def _meetings(kept: DataFrame, block_size: int) -> DataFrame:
     """Pair the kept items of each basket, in square blocks so that a large one spans many tasks."""
     blocks = f"ceil(size / {block_size})"
-    own_block, every_block = f"pmod(xxhash64(item), {blocks})", f"explode(sequence(0, {blocks} - 1))"
+    own_block = f"pmod(xxhash64(item), {blocks})"
+    every_block = f"explode(sequence(0, {blocks} - 1))"
     left = kept.selectExpr(
         "basket", "item", "set_aside", f"{own_block} AS block", f"{every_block} AS other_block"
     )

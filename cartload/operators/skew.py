@@ -48,13 +48,14 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Find the keys that would overload a task. There are fewer of them than shuffle partitions.
 
     The counts come from a sample of the key columns. They only steer how rows are spread over
-    tasks; no result depends on them.
+    tasks; no result depends on them. Input within the broadcast threshold is not even sampled.
     """
     keys = rows.selectExpr(f"{_key_hash(columns)} AS key")
-    if is_small(keys):
+    size = _input_bytes(keys)
+    if size <= _broadcast_threshold(keys):
         return HotKeys(tuple(columns), {})
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SHARES)
-    fraction = min(1.0, max(PROBE_FRACTION, MIN_PROBE_BYTES / max(_input_bytes(keys), 1)))
+    fraction = min(1.0, max(PROBE_FRACTION, MIN_PROBE_BYTES / max(size, 1)))
     # The rollup adds a row with the total, which sorts first.
     counts = keys.sample(fraction, seed=0).rollup("key").agg(F.count("*").alias("nb_rows"))
     heaviest = counts.orderBy(F.desc("nb_rows"), F.asc_nulls_first("key")).take(tasks)
@@ -97,11 +98,6 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that a frame reads is within the broadcast threshold, so skew cannot matter."""
-    return _input_bytes(frame) <= _broadcast_threshold(frame)
-
-
 def _is_broadcast(frame: DataFrame) -> bool:
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= _broadcast_threshold(frame)

@@ -2,15 +2,16 @@
 
 Updates arrive late, out of order and more than once. An order is described by its newest update:
 the one with the greatest ``updated_at``, and then the greatest ``update_id``. Each job keeps a
-ledger of the update it last applied per order, and only lets newer ones through. That makes
-applying a batch repeatable, and the split into batches irrelevant.
+log of the updates it has seen, and rewrites the orders that a batch touches from the newest entry
+in that log. That makes applying a batch repeatable, and the split into batches irrelevant.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.times import hours_between, instant
@@ -23,6 +24,7 @@ from cartload.sources.schemas import COLUMNS
 from cartload.storage.store import Store, publish_table
 
 DEFAULT_BATCHES = 3
+RECENCY = ("updated_at", "update_id")
 ORDER_COLUMNS = list(COLUMNS["raw_orders"])
 
 # Each table of order details, and the column that tells the rows of one order apart.
@@ -38,22 +40,31 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
     As an aggregate and not a window, it shrinks a much-updated order before the shuffle.
     """
-    details = F.struct(*(name for name in updates.columns if name != "order_id"))
-    newest = updates.groupBy("order_id").agg(F.max_by(details, _recency()).alias("newest"))
+    details = (name for name in updates.columns if name not in ("order_id", *RECENCY))
+    newest = updates.groupBy("order_id").agg(F.max(F.struct(*RECENCY, *details)).alias("newest"))
     return newest.select("order_id", "newest.*")
 
 
-def record_newer(store: Store, ledger: str, newest: DataFrame) -> DataFrame:
-    """Enter into a ledger the updates that are newer than its own, and return just those.
+class Revision(NamedTuple):
+    """The orders that a batch touches, with the newest update of each before and after it."""
 
-    ``newest`` has one update per order.
+    order_ids: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+
+def log_batch(store: Store, log: str, newest: DataFrame) -> Revision:
+    """Append a batch's newest update per order to a log, and tell what that revises.
+
+    The batch is written first, so Spark knows its size. If it is small it is broadcast, and
+    neither the log nor any other large table is shuffled for it.
     """
-    store.declare(ledger, newest.schema)
-    applied = store.read(ledger).select("order_id", _recency().alias("applied"))
-    newer = newest.join(applied, "order_id", "left").where(
-        F.isnull("applied") | (_recency() > F.col("applied"))
-    )
-    return store.upsert(ledger, newer.select(newest.columns), "order_id")
+    store.declare(log, newest.schema)
+    earlier = store.read(log)
+    logged = store.append(log, newest)
+    order_ids = logged.select("order_id")
+    history = earlier.join(order_ids, "order_id", "left_semi")
+    return Revision(order_ids, newest_updates(history), newest_updates(history.unionByName(logged)))
 
 
 def pending_batches(
@@ -80,29 +91,29 @@ def pending_batches(
 
 def merge_into_orders(store: Store, exported: DataFrame, batch: DataFrame) -> None:
     """Apply a batch to the stored ``orders``, noting how each now differs from the export."""
-    newer = record_newer(store, "orders_ledger", newest_updates(batch))
+    revision = log_batch(store, "orders_log", newest_updates(batch))
     row = F.struct(*ORDER_COLUMNS)
-    before = exported.join(newer, "order_id", "left_semi").select("order_id", row.alias("before"))
+    touched = exported.join(revision.order_ids, "order_id", "left_semi")
+    originals = touched.select("order_id", row.alias("original"))
     change = (
-        F.when(F.isnull("before"), "inserted")
-        .when(row.eqNullSafe(F.col("before")), "unchanged")
+        F.when(F.isnull("original"), "inserted")
+        .when(row.eqNullSafe(F.col("original")), "unchanged")
         .otherwise("updated")
     )
-    merged = newer.join(before, "order_id", "left").select(
+    merged = revision.after.join(originals, "order_id", "left").select(
         *ORDER_COLUMNS, F.col("update_id").alias("last_update_id"), change.alias("change")
     )
     store.upsert("orders", merged, "order_id")
 
 
 def merge_into_order_fact(store: Store, warehouse: Warehouse, batch: DataFrame) -> None:
-    """Recompute in the stored ``fct_orders`` the orders that a batch changes, and no others."""
-    newer = record_newer(store, "fct_orders_ledger", newest_updates(batch))
-    changed = newer.select("order_id")
+    """Recompute in the stored ``fct_orders`` the orders that a batch touches, and no others."""
+    order_ids, _, orders = log_batch(store, "fct_orders_log", newest_updates(batch))
     details = (
-        lookup(warehouse[table], changed, "order_id", spread_by=[line], how="left_semi")
+        lookup(warehouse[table], order_ids, "order_id", spread_by=[line], how="left_semi")
         for table, line in ORDER_DETAILS.items()
     )
-    store.upsert("fct_orders", marts.fct_orders(stage_orders(newer), *details), "order_id")
+    store.upsert("fct_orders", marts.fct_orders(stage_orders(orders), *details), "order_id")
 
 
 def orders_upsert(
@@ -196,7 +207,3 @@ def _catch_up(
         apply_batch(batch)
         store.publish({table: loaded_until})
     return store.read(table)
-
-
-def _recency() -> Column:
-    return F.struct("updated_at", "update_id")

@@ -121,7 +121,7 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
         "check_id int, model string, column_name string, kind string, severity string,"
         " parent string, counts_rows boolean",
     )
-    status = f"CASE WHEN failures = 0 THEN 'pass' WHEN severity = '{WARN}' THEN 'warn' ELSE 'fail' END"
+    status = f"IF(failures = 0, 'pass', IF(severity = '{WARN}', 'warn', 'fail'))"
     return (
         declared.join(offences, "check_id", "left")
         .fillna(0)

@@ -144,6 +144,7 @@ def _checked(records: DataFrame, fields: Column, source: str) -> DataFrame:
             well_spelled = rf"{name} RLIKE r'\A{_SPELLINGS[kind]}\z'"
             values.append(f"IF({well_spelled}, try_cast({name} AS {kind}), NULL) AS typed_{name}")
             faults.append(f"WHEN {name} != '' AND typed_{name} IS NULL THEN '{name} is no {kind}'")
+    typed = [f"typed_{name} AS {name}" for name in columns]
     text = F.coalesce("_misshapen", F.to_csv(F.struct(*columns), _AS_WRITTEN))
     return (
         # Behind a generator every record is parsed once and in full, whichever columns are used.
@@ -151,7 +152,7 @@ def _checked(records: DataFrame, fields: Column, source: str) -> DataFrame:
         .selectExpr("*", *values)
         .withColumn("reason", F.expr(f"CASE {' '.join(faults)} END"))
         .withColumn("record", F.when(F.isnotnull("reason"), text))
-        .selectExpr("file_name", *(f"typed_{name} AS {name}" for name in columns), "reason", "record")
+        .selectExpr("file_name", *typed, "reason", "record")
     )
 
 

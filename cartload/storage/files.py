@@ -18,9 +18,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.getFileStatus(self._path(path)).isDirectory()
-
     def size(self, path: str) -> int:
         """Bytes of a file, or of everything in a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartload.sources.exports import export_path, read_export
 from cartload.storage.files import FileSystem
@@ -18,19 +18,21 @@ def stream_export(
 ) -> DataFrame:
     """Stream an export in about ``nb_batches`` micro-batches, in no particular order.
 
-    An export that is a folder is streamed where it lies, so files added later are picked up too.
-    One that is a single file is cut into several once, and the pieces are kept in the store so
-    that a restarted job sees the same ones.
+    Spark makes micro-batches of whole files. An export with enough files is streamed where it
+    lies. Any other is cut into pieces once, and these are kept in the store so that a restarted
+    job sees the same ones. To follow a source that keeps growing, give the job a stream of it.
     """
-    spark = store.spark
+    spark, pieces = store.spark, f"backfill_{table}"
     rows, folder = read_export(spark, source_dir, table), export_path(source_dir, table)
-    files = FileSystem(spark, folder)
-    if not files.is_folder(folder):
-        pieces = f"backfill_{table}"
-        if pieces not in store:
-            store.replace(pieces, rows, maxRecordsPerFile=math.ceil(rows.count() / nb_batches))
-            store.publish()
+    if pieces not in store and _count_files(spark, folder) < nb_batches:
+        store.replace(pieces, rows, maxRecordsPerFile=math.ceil(rows.count() / nb_batches))
+        store.publish()
+    if pieces in store:
         [folder] = store.paths(pieces)
-    nb_files = FileSystem(spark, folder).count_matches(f"{folder}/[^_.]*")
-    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(nb_files / nb_batches) or 1)
+    files_per_batch = math.ceil(_count_files(spark, folder) / nb_batches)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(rows.schema).parquet(folder)
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return FileSystem(spark, folder).count_matches(f"{folder}/[^_.]*")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartload.functions.times import calendar_days, hours_between, instant, month_start
 from cartload.models.orders import DELIVERED, LOST_STATUSES, is_sale
 from cartload.operators.skew import lookup
-from cartload.plans.changes import newest_updates, record_newer
+from cartload.plans.changes import log_batch, newest_updates
 from cartload.sources.exports import read_export
 from cartload.storage.store import Store
 from cartload.streaming.backfill import stream_export
@@ -25,11 +25,10 @@ def keep_monthly_revenue(
 ) -> StreamingQuery:
     """Keep ``live_monthly_revenue`` current: orders and revenue per purchase month.
 
-    A ledger holds what each order contributes now. When a newer update arrives, the old
-    contribution is taken out and the new one added, so an order that is canceled or redated
-    stops counting where it did.
+    For each order in a micro-batch, what it contributed before is taken out and what it
+    contributes now is added. So an order that is canceled or redated stops counting where it did.
     """
-    table, ledger = "live_monthly_revenue", "live_monthly_revenue_ledger"
+    table = "live_monthly_revenue"
     store.declare(table, f"month timestamp_ntz, nb_orders bigint, revenue {EXACT_AMOUNT}")
 
     def contributions(orders: DataFrame, sign: int) -> DataFrame:
@@ -40,14 +39,11 @@ def keep_monthly_revenue(
     def apply_batch(batch: DataFrame) -> None:
         newest = newest_updates(batch)
         priced = newest.join(_paid_for(newest, payments), "order_id", "left")
-        store.declare(ledger, priced.schema)
-        before = store.read(ledger)
-        newer = record_newer(store, ledger, priced)
-        replaced = before.join(newer, "order_id", "left_semi")
+        revision = log_batch(store, f"{table}_log", priced)
         totals = (
             store.read(table)
-            .unionByName(contributions(newer, 1))
-            .unionByName(contributions(replaced, -1))
+            .unionByName(contributions(revision.after, 1))
+            .unionByName(contributions(revision.before, -1))
             .groupBy("month")
             .agg(
                 F.sum("nb_orders").alias("nb_orders"),
@@ -163,4 +159,5 @@ def _paid_for(orders: DataFrame, payments: DataFrame) -> DataFrame:
         spread_by=["payment_sequential"],
         how="left_semi",
     )
-    return theirs.groupBy("order_id").agg(F.sum("payment_value").try_cast(EXACT_AMOUNT).alias("paid"))
+    paid = F.sum("payment_value").try_cast(EXACT_AMOUNT)
+    return theirs.groupBy("order_id").agg(paid.alias("paid"))

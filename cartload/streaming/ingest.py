@@ -62,12 +62,12 @@ def stream_file_ingest(
         .groupBy("file_name")
         .agg(F.expr("count(*) AS nb_loaded"), F.expr("sum(payment_value) AS total_payment_value"))
     )
-    bad = store.read("rejected_payments").groupBy("file_name").agg(F.expr("count(*) AS nb_rejected"))
+    bad = store.read("rejected_payments").groupBy("file_name").count()
     return (
         store.read("files_payments")
         .join(loaded, "file_name", "left")
         .join(bad, "file_name", "left")
-        .select("file_name", "nb_loaded", "nb_rejected", "total_payment_value")
+        .selectExpr("file_name", "nb_loaded", "count AS nb_rejected", "total_payment_value")
         .fillna(0)
     )
 

@@ -14,7 +14,7 @@ from cartload.operators.skew import lookup
 from cartload.sources.exports import read_export
 from cartload.storage.store import Store
 from cartload.streaming.backfill import stream_export
-from cartload.streaming.sink import first_arrivals, publish_batches
+from cartload.streaming.sink import publish_batches
 
 REVIEW_WINDOW_HOURS = 14 * 24
 
@@ -59,7 +59,8 @@ def keep_delivery_reviews(
 
     Either side may arrive first, by any margin, which rules out a watermarked outer join. Both
     sides are kept in ``delivery_events``, and each micro-batch adds the pairs it completes: its
-    reviews with all deliveries, and its deliveries with the earlier reviews.
+    reviews with all deliveries, and its deliveries with the earlier reviews. A small micro-batch
+    is broadcast, so the history is scanned but not shuffled.
     """
     table, log = "delivery_reviews", "delivery_events"
     deliveries = orders.where(is_delivered()).selectExpr(
@@ -74,11 +75,13 @@ def keep_delivery_reviews(
 
     def apply_batch(batch: DataFrame) -> None:
         earlier = store.read(log)
-        new = store.append(log, batch)
+        order_ids = batch.select("order_id").distinct()
+        known = lookup(earlier, order_ids, "order_id", spread_by=["review_id"], how="left_semi")
+        new = store.append(log, batch.distinct().subtract(known))
         store.append(table, _pairs(store.read(log), new).union(_pairs(new, earlier)))
 
     timed = events.where("delivered_at IS NOT NULL OR answered_at IS NOT NULL")
-    return publish_batches(first_arrivals(timed), store, table, apply_batch, interval)
+    return publish_batches(timed, store, table, apply_batch, interval)
 
 
 def reviewed_deliveries(store: Store) -> DataFrame:

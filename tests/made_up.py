@@ -59,10 +59,9 @@ def record(table: str, *values: object) -> dict:
 def clean_marketplace() -> dict[str, list[dict]]:
     """One complete order that passes every check."""
     bought, delivered, promised = at("2017-03-01 10:00"), at("2017-03-05 12:00"), at("2017-03-10")
+    times = (bought, bought, bought, delivered, promised)
     return {
-        "raw_orders": [
-            record("raw_orders", "o1", "c1", "delivered", bought, bought, bought, delivered, promised)
-        ],
+        "raw_orders": [record("raw_orders", "o1", "c1", "delivered", *times)],
         "raw_customers": [record("raw_customers", "c1", "u1", "01037", "alfa", "LU")],
         "raw_order_items": [record("raw_order_items", "o1", 1, "p1", "s1", delivered, 90.0, 10.0)],
         "raw_payments": [record("raw_payments", "o1", 1, "boleto", 1, 100.0)],
@@ -75,7 +74,7 @@ def clean_marketplace() -> dict[str, list[dict]]:
 
 
 def messy_marketplace(seed: int = 7) -> dict[str, list[dict]]:
-    """A small marketplace with nulls, ties, orphans, repeats, and a third of the rows on one key."""
+    """A marketplace with nulls, ties, orphans, repeats, and a third of the rows on one key."""
     rng = random.Random(seed)
     tables: dict[str, list[dict]] = {table: [] for table in COLUMNS}
 
@@ -91,7 +90,8 @@ def messy_marketplace(seed: int = 7) -> dict[str, list[dict]]:
     def after(start: dt.datetime, *hours: int) -> object:
         return maybe(*(start + dt.timedelta(hours=offset) for offset in hours))
 
-    cities = ("São Brás", "SAO BRAS", "sa\u0303o  bra\u0301s, LU", " são\tbrás ", "Zeta", "zeta", "")
+    cities = ("São Brás", "SAO BRAS", "sa\u0303o  bra\u0301s, LU", " são\tbrás ")
+    cities += ("Zeta", "zeta", "")
     states = ("LU", "LU", "KE", "VK", "lu")
     statuses = ("delivered",) * 8 + ("canceled", "unavailable", "shipped", "DELIVERED", "lost")
     amounts = (10.0, 10.0, 20.5, 0.1, 0.2, 0.0, -5.25, 1234.56)
@@ -139,11 +139,13 @@ def messy_marketplace(seed: int = 7) -> dict[str, list[dict]]:
         kind = maybe("credit_card", "voucher", "Voucher", "not_defined", "")
         terms = (kind, maybe(0, 1, 3), maybe(*amounts))
         add("raw_payments", skewed("order", 940), line, *terms, repeat_chance=0.1)
-    for review, order in sorted({(skewed("review", 4000), skewed("order", 920)) for _ in range(500)}):
+    reviewed = {(skewed("review", 4000), skewed("order", 920)) for _ in range(500)}
+    for review, order in sorted(reviewed):
         bought = moments[int(order[-4:]) % len(moments)]
         text = (maybe("Ótimo", ""), maybe("não chegou", "muito BOM 🙂", " \n", ""))
         times = (maybe(bought), after(bought, 1, 96, 96 + 336, 96 + 337))
-        add("raw_reviews", review, order, maybe(0, 1, 2, 4, 5, 10), *text, *times, repeat_chance=0.1)
+        score = maybe(0, 1, 2, 4, 5, 10)
+        add("raw_reviews", review, order, score, *text, *times, repeat_chance=0.1)
     for update in rng.sample(range(700), 700):
         order = skewed("order", 150) if update % 9 else f"new{update % 40}"
         row = (order, "customer0007", *progress(rng.choice(moments)))

@@ -107,8 +107,8 @@ def test_a_filter_that_matches_nothing_gives_empty_pages(spark, built, output_di
     store, day = Store(spark, output_dir), dt.date(2001, 1, 1)
     tiles = reports.publish_dashboard(built, store, Selection(day, day, ("d'Or",)))
     shown = {row.tile: row.display for row in tiles.collect()}
-    assert [shown[tile] for tile in ("nb_orders", "revenue", "pct_customers")] == ["0", "n.d.", "n.d."]
-    assert shown["catalogue_size"] == "60"
+    assert shown["revenue"] == shown["pct_customers"] == "n.d."
+    assert (shown["nb_orders"], shown["catalogue_size"]) == ("0", "60")
     assert store.read("rpt_monthly").isEmpty()
 
 

@@ -21,6 +21,7 @@ from tests.made_up import at, record, write_exports
 REVIEW_HEADER = ",".join(COLUMNS["raw_reviews"])
 PAYMENT_HEADER = ",".join(COLUMNS["raw_payments"])
 TIMES = "2017-10-15 00:00:00,2018-02-28 23:59:59"
+AMOUNTS = ("-0.5", "7", '"12,50"', "n/a", "1e3", "NaN", "1d", "")
 
 # Made up for the test, with deliberately awkward and corrupted records.
 AWKWARD_FILES = {
@@ -48,8 +49,7 @@ AWKWARD_FILES = {
     ),
     "reviews/header.csv": REVIEW_HEADER,
     "reviews/nothing.csv": "",
-    "payments/numbers.csv": PAYMENT_HEADER
-    + "".join(f"\no,1,boleto,1,{n}" for n in ("-0.5", "7", '"12,50"', "n/a", "1e3", "NaN", "1d", "")),
+    "payments/numbers.csv": PAYMENT_HEADER + "".join(f"\no,1,boleto,1,{n}" for n in AMOUNTS),
     "payments/header.csv": PAYMENT_HEADER + "\r\n",
     "sellers/zeros.csv": "a,b,c,d\ns1,01037,,LU\ns1,01037,,LU\n",
     "returns/unknown.csv": "a\n1\n",
@@ -175,8 +175,9 @@ def test_loading_reviews_again_doubles_nothing(spark, sample_dir, sample_files,
 
 def test_monthly_sales_from_a_delivery_with_null_and_repeated_keys(spark, tmp_path, sample_files):
     twice = "twice,c,shipped,2015-01-31 10:00:00,,,,\n" * 2
+    nameless = ",c,shipped,2014-01-01 10:00:00,,,,\n"
     files = sample_files | {
-        "orders/odd.csv": f"header\n{twice},c,shipped,2014-01-01 10:00:00,,,,\nundated,c,shipped,,,,,",
+        "orders/odd.csv": f"header\n{twice}{nameless}undated,c,shipped,,,,,",
         "payments/odd.csv": "header\ntwice,1,boleto,1,5\n,1,boleto,1,7",
     }
     details = collections.defaultdict(lambda: [0.0, 0, 0])

@@ -23,7 +23,10 @@ def test_distinct_customers(spark, source_dir, output_dir):
         WHERE customer_state IS NOT NULL AND order_purchase_timestamp IS NOT NULL
         GROUP BY CUBE (1, 2)"""
     )
-    expected = {row[:2]: (row[2], pytest.approx(row[3], rel=0.05, abs=3)) for row in exact.fetchall()}
+    expected = {
+        (state, month): (orders, pytest.approx(persons, rel=0.05, abs=3))
+        for state, month, orders, persons in exact.fetchall()
+    }
     found = queries.approx_distinct_customers(spark, source_dir, output_dir).collect()
     assert {row[:2]: row[2:] for row in found} == expected
     assert Store(spark, output_dir).read("customer_sketches").count() == sum(map(all, expected))

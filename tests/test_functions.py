@@ -49,7 +49,8 @@ def test_fold_ignores_case_accents_unicode_form_and_spacing(spark):
 
 
 def test_latest_known_skips_nulls_and_breaks_ties(spark):
-    rows = [("old", 1, "a"), ("tied", 2, "b"), ("wins", 2, "c"), (None, 3, "d"), ("undated", None, "e")]
+    rows = [("old", 1, "a"), ("tied", 2, "b"), ("wins", 2, "c")]
+    rows += [(None, 3, "d"), ("undated", None, "e")]
     log = literal_frame(spark, rows, "city string, time int, id string")
     assert log.select(latest_known("city", "time", "id")).first()[0] == "wins"
 

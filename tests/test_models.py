@@ -47,7 +47,9 @@ def test_no_detail_table_multiplies_another(spark):
     warehouse = warehouse_of(
         spark,
         raw_orders=[order("full"), order("bare")],
-        raw_order_items=[record("raw_order_items", "full", n, "p", "s", None, 10.0) for n in (1, 2)],
+        raw_order_items=[
+            record("raw_order_items", "full", line, "p", "s", None, 10.0) for line in (1, 2)
+        ],
         raw_payments=[record("raw_payments", "full", 1, "boleto", 1, 7.0)] * 3,
         raw_reviews=[record("raw_reviews", f"r{score}", "full", score) for score in (2, 5, None)],
     )

@@ -159,7 +159,8 @@ class TestRecurringPairs:
             pair for basket in baskets for pair in itertools.combinations(basket, 2)
         )
         rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-        found = pairs.recurring_pairs(literal_frame(spark, rows, "basket int, item int"), block_size)
+        members = literal_frame(spark, rows, "basket int, item int")
+        found = pairs.recurring_pairs(members, block_size)
         assert_same_rows(found, [(*pair, count) for pair, count in counts.items() if count > 1])
 
     def test_a_giant_basket_is_not_expanded(self, spark, written_sizes):
@@ -171,9 +172,9 @@ class TestRecurringPairs:
 
 def test_top_breaks_ties_by_key_with_null_last(spark):
     rows = literal_frame(spark, [(None, 2), ("b", 2), ("a", 2), ("c", 3)], "key string, n int")
-    best = top(rows, 3, greatest_first("n", "key"))
-    assert best.collect() == [(1, "c", 3), (2, "a", 2), (3, "b", 2)]
-    assert_same_rows(top_per_group(rows, "n", 1, greatest_first("n", "key")), [("a", 2, 1), ("c", 3, 1)])
+    order = greatest_first("n", "key")
+    assert top(rows, 3, order).collect() == [(1, "c", 3), (2, "a", 2), (3, "b", 2)]
+    assert_same_rows(top_per_group(rows, "n", 1, order), [("a", 2, 1), ("c", 3, 1)])
 
 
 def test_profile_tells_empty_text_from_null_and_equates_zeros(spark):

@@ -35,7 +35,8 @@ def test_unused_totals_and_columns_of_a_mart_are_not_read(spark, sample_dir, pla
 
 
 def test_the_dashboard_filter_reaches_the_scans(spark, sample_dir, plan_of):
-    pushed = " ".join(re.findall("PushedFilters.*", plan_of(QUERIES["rpt_status"](spark, sample_dir))))
+    plan = plan_of(QUERIES["rpt_status"](spark, sample_dir))
+    pushed = " ".join(re.findall("PushedFilters.*", plan))
     assert "LessThan(order_purchase_timestamp,2018-09-01T00:00)" in pushed
     assert "In(customer_state, [KE,LU])" in pushed
 

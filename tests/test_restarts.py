@@ -1,4 +1,4 @@
-"""Incremental and streaming jobs are stopped at awkward moments, and must lose and double nothing."""
+"""Incremental and streaming jobs lose and double nothing, whenever they are stopped."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,7 +53,8 @@ def test_the_refreshed_fact_equals_a_full_build_even_if_the_feed_comes_again(
     store, exports = Store(spark, output_dir), Warehouse.from_exports(spark, messy_dir)
     changes.merge_into_order_fact(store, exports, exports["order_updates"])
 
-    assert spark.read.parquet(store.paths("fct_orders")[-1]).isEmpty()
+    rewritten = spark.read.parquet(store.paths("fct_orders")[-1]).select("order_id")
+    assert_same_rows(rewritten, exports["order_updates"].select("order_id").distinct())
     rebuilt = exports.with_tables({"raw_orders": merged})["fct_orders"]
     assert_same_rows(store.read("fct_orders"), rebuilt)
 

@@ -25,7 +25,7 @@ def test_empty_sources(spark, empty_dir, name):
     if name == "staging_build":
         assert [row[2:] for row in result.collect()] == [(0, 0, 0)] * 53
     elif name == "recommendation_backtest":
-        assert result.collect() == [(0, 0, None)]
+        assert result.collect() == [(0, 0, 0)]
     elif has_twin(name):
         assert_matches_twin(result, name, empty_dir)
     else:
