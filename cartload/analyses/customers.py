@@ -44,6 +44,27 @@ def cohort_retention(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def return_rate_by_first_delivery(warehouse: Warehouse) -> DataFrame:
+    """Whether a bad first experience costs repeat business.
+
+    Persons are grouped by the month of their first order, since newer ones have had less time to
+    return, and by how that order went: on_time, late or undelivered.
+    """
+    first_order = "min(struct(order_purchased_at, order_id, is_late_delivery)) AS first"
+    outcome = "decode(first.is_late_delivery, true, 'late', false, 'on_time', 'undelivered')"
+    return (
+        _dated_orders(warehouse)
+        .groupBy("customer_unique_id")
+        .agg(F.expr(first_order), F.expr("count(*) > 1 AS returned"))
+        .groupBy(
+            month_start("first.order_purchased_at").alias("cohort_month"),
+            F.expr(outcome).alias("first_delivery"),
+        )
+        .agg(F.count("*").alias("nb_customers"), F.count_if("returned").alias("nb_returned"))
+        .withColumn("pct_returned", percent("nb_returned", "nb_customers"))
+    )
+
+
 def rfm_scores(warehouse: Warehouse) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and revenue.
 
@@ -81,14 +102,10 @@ def rfm_scores(warehouse: Warehouse) -> DataFrame:
 
 def address_history(warehouse: Warehouse) -> DataFrame:
     """Every address a person has ordered from, numbered, with the period it was in use."""
-    runs = collapse_runs(
-        _dated_orders(warehouse),
-        group="customer_unique_id",
-        time="order_purchased_at",
-        tie_break="order_id",
-        values=ADDRESS,
-        keys_like=warehouse["stg_customers"],
-    )
+    keys = ("customer_unique_id", "order_purchased_at", "order_id")
+    # A person can be hot through either table, so it takes the joined rows to tell.
+    orders = materialize(_dated_orders(warehouse).select(*keys, *ADDRESS))
+    runs = collapse_runs(orders, *keys, ADDRESS)
     return runs.selectExpr(
         "customer_unique_id",
         "int(run) AS version",

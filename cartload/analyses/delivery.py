@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.numbers import percent
-from cartload.functions.times import calendar_days
+from cartload.functions.times import calendar_days, days_between, month_start
 from cartload.models.geography import located, shipping_distance_km, zip_locations
 from cartload.models.orders import is_delivered, is_sale, with_customer, with_details
 from cartload.models.warehouse import Warehouse
@@ -16,6 +16,12 @@ DISTANCE_BANDS_KM = (0, 50, 200, 500, 1000, 2000)
 MAX_DELAY_DAYS = 15
 NEGATIVE_SCORE = 2
 
+STAGES = {
+    "approval": ("order_purchased_at", "order_approved_at"),
+    "handling": ("order_approved_at", "order_delivered_carrier_at"),
+    "transit": ("order_delivered_carrier_at", "order_delivered_customer_at"),
+}
+
 
 def by_distance(warehouse: Warehouse) -> DataFrame:
     """Delivery time, late share and freight of delivered items, per band of shipping distance.
@@ -64,6 +70,21 @@ def score_by_delay(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def fulfilment_stages(warehouse: Warehouse) -> DataFrame:
+    """Where late orders lose their time: at the payment, at the seller or at the carrier.
+
+    Per purchase month, the mean days of each stage for late and for punctual deliveries. Only
+    delivered orders with all four times in order are used.
+    """
+    orders = warehouse["stg_orders"].where(is_delivered())
+    for start, end in STAGES.values():
+        orders = orders.where(f"{start} <= {end}")
+    return orders.groupBy(month_start("order_purchased_at").alias("month"), "is_late_delivery").agg(
+        F.count("*").alias("nb_orders"),
+        *(F.avg(days_between(*span)).alias(f"avg_{name}_days") for name, span in STAGES.items()),
+    )
+
+
 def open_orders_daily(warehouse: Warehouse) -> DataFrame:
     """For each day from the first purchase to the last: orders placed, waiting, and overdue.
 
@@ -94,7 +115,7 @@ def open_orders_daily(warehouse: Warehouse) -> DataFrame:
         ) AS (changed_on, purchased, waiting, overdue)"""
     )
     daily = (
-        changes.where("changed_on IS NOT NULL")
+        changes.where("changed_on IS NOT NULL AND (purchased, waiting, overdue) != (0, 0, 0)")
         .groupBy("changed_on")
         .agg(*(F.sum(name).alias(name) for name in ("purchased", "waiting", "overdue")))
     )

@@ -136,6 +136,11 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.cohort_retention(Warehouse.from_exports(spark, source_dir))
 
 
+def return_rate_by_first_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers order again after a punctual, a late or a failed first delivery."""
+    return customers.return_rate_by_first_delivery(Warehouse.from_exports(spark, source_dir))
+
+
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every buyer's recency, frequency and revenue score, to find VIP and lapsed customers."""
     return customers.rfm_scores(Warehouse.from_exports(spark, source_dir))
@@ -161,6 +166,11 @@ def score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.score_by_delay(Warehouse.from_exports(spark, source_dir))
 
 
+def fulfilment_stages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days that late and punctual orders spend in approval, at the seller and in transit."""
+    return delivery.fulfilment_stages(Warehouse.from_exports(spark, source_dir))
+
+
 def open_orders_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders waiting for delivery on each day, and how many of them were overdue."""
     return delivery.open_orders_daily(Warehouse.from_exports(spark, source_dir))

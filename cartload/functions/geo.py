@@ -13,10 +13,12 @@ def is_on_globe(latitude: str = "latitude", longitude: str = "longitude") -> Col
     return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180")
 
 
-def great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
+def great_circle_km(
+    lat1: Column | str, lng1: Column | str, lat2: Column | str, lng2: Column | str
+) -> Column:
     """Haversine distance between two points; null if a coordinate is missing."""
-    across = F.sin(F.radians(F.col(lat2) - F.col(lat1)) / 2) ** 2
-    along = F.sin(F.radians(F.col(lng2) - F.col(lng1)) / 2) ** 2
+    across = F.sin((F.radians(lat2) - F.radians(lat1)) / 2) ** 2
+    along = F.sin((F.radians(lng2) - F.radians(lng1)) / 2) ** 2
     haversine = across + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * along
     # Rounding can leave the haversine of opposite points a hair above 1, hence the abs.
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))

@@ -17,12 +17,17 @@ def zip_locations(warehouse: Warehouse) -> DataFrame:
 
     Medians are used because single points are often far off: swapped, mirrored, or at 0,0.
     """
-    points = warehouse["stg_geolocation"]
-    usable = points.where("zip_code_prefix IS NOT NULL").where(is_on_globe())
-    # Hot prefixes show in the raw rows too, which can be read without a shuffle.
-    if not warehouse.holds("stg_geolocation"):
-        points = rename_geolocation(warehouse["raw_geolocation"])
-    return exact_medians(usable, "zip_code_prefix", ["latitude", "longitude"], keys_like=points)
+    usable = warehouse["stg_geolocation"].where("zip_code_prefix IS NOT NULL").where(is_on_globe())
+    return exact_medians(
+        usable, "zip_code_prefix", ["latitude", "longitude"], raw_or_staged_points(warehouse)
+    )
+
+
+def raw_or_staged_points(warehouse: Warehouse) -> DataFrame:
+    """The GPS points that can be read without a shuffle, which is enough to find hot prefixes."""
+    if warehouse.holds("stg_geolocation"):
+        return warehouse["stg_geolocation"]
+    return rename_geolocation(warehouse["raw_geolocation"])
 
 
 def dim_zip_prefixes(warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartload.operators.skew import lookup
 from cartload.sources.schemas import COLUMNS
@@ -26,21 +25,18 @@ def stage_orders(orders: DataFrame) -> DataFrame:
         "order_delivered_customer_date::timestamp_ntz AS order_delivered_customer_at",
         "order_estimated_delivery_date::timestamp_ntz AS order_estimated_delivery_at",
     )
-    purchased, approved = F.col("order_purchased_at"), F.col("order_approved_at")
-    delivered = F.col("order_delivered_customer_at")
-    out_of_order = (approved < purchased) | (delivered < F.greatest(purchased, approved))
-    after_estimate = delivered > F.col("order_estimated_delivery_at")
-    return renamed.withColumns(
-        {
-            "has_date_anomaly": out_of_order.eqNullSafe(True),
-            "is_late_delivery": F.when(delivered.isNotNull(), after_estimate.eqNullSafe(True)),
-        }
+    out_of_order = """order_approved_at < order_purchased_at
+        OR order_delivered_customer_at < greatest(order_purchased_at, order_approved_at)"""
+    after_estimate = "(order_delivered_customer_at > order_estimated_delivery_at) IS TRUE"
+    return renamed.selectExpr(
+        "*",
+        f"({out_of_order}) IS TRUE AS has_date_anomaly",
+        f"nvl2(order_delivered_customer_at, {after_estimate}, NULL) AS is_late_delivery",
     )
 
 
 def stage_customers(customers: DataFrame) -> DataFrame:
-    """The buyer's side of each order. ``customer_id`` is new for every order, and
-    ``customer_unique_id`` is the person."""
+    """The buyer's side of each order: ``customer_unique_id`` is the person behind it."""
     return customers.selectExpr(*COLUMNS["raw_customers"])
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartload.functions.geo import great_circle_km, is_on_globe
 from cartload.functions.numbers import cents
 from cartload.functions.text import fold
 from cartload.functions.times import hours_between, instant
+from cartload.models.geography import raw_or_staged_points, zip_locations
 from cartload.models.warehouse import Warehouse
 from cartload.operators.frames import literal_frame, union_all
 from cartload.operators.skew import lookup
@@ -19,6 +21,9 @@ from cartload.storage.scratch import materialize
 FRESH_HOURS = 24
 STALE_HOURS = 168
 TOLERATED_CENTS = 1
+BASELINE_DAYS = 28
+UNUSUAL_DEVIATIONS = 4
+MISPLACED_KM = 100
 
 
 def broken_business_rules(warehouse: Warehouse) -> DataFrame:
@@ -117,6 +122,56 @@ def freshness(
     )
 
 
+def unusual_order_volumes(warehouse: Warehouse) -> DataFrame:
+    """The days with far more or fewer orders than usual: a promotion, a double load or a gap.
+
+    ``usual_orders`` is the median of the four weeks before, days without orders included.
+    ``deviations`` compares square roots, whose noise is the same for busy and for quiet periods.
+    """
+    daily = warehouse["stg_orders"].groupBy(F.expr("date(order_purchased_at) AS busy_day")).count()
+    # From here on there is at most one row per calendar day.
+    quiet_days = F.datediff(F.lead("busy_day").over(Window.orderBy("busy_day")), "busy_day") - 1
+    weeks_before = Window.orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
+    return (
+        daily.dropna()
+        .withColumn("quiet_days", F.zeroifnull(quiet_days))
+        .withColumn("since", F.expr("explode(sequence(0, quiet_days))"))
+        .selectExpr("busy_day + since AS day", "IF(since = 0, count, 0) AS nb_orders")
+        .withColumn("usual_orders", F.percentile("nb_orders", 0.5).over(weeks_before))
+        .withColumn("deviations", F.expr("2 * (sqrt(nb_orders) - sqrt(usual_orders))"))
+        .where(F.abs("deviations") > UNUSUAL_DEVIATIONS)
+    )
+
+
+def misplaced_points(warehouse: Warehouse) -> DataFrame:
+    """The GPS points that lie far from their zip prefix, with the likely ``fault``.
+
+    That is out_of_range, zero (the point is 0,0), swapped or wrong_sign (undoing that brings the
+    point home), or else unexplained.
+    """
+
+    def is_far(latitude: Column, longitude: Column) -> Column:
+        return great_circle_km(latitude, longitude, "zip_latitude", "zip_longitude") > MISPLACED_KM
+
+    lat, lng = F.col("latitude"), F.col("longitude")
+    fault = (
+        F.when(~is_on_globe(), "out_of_range")
+        .when((lat == 0) & (lng == 0), "zero")
+        .when(~is_far(lng, lat), "swapped")
+        .when(~(is_far(-lat, lng) & is_far(lat, -lng) & is_far(-lat, -lng)), "wrong_sign")
+        .otherwise("unexplained")
+    )
+    homes = zip_locations(warehouse).toDF("zip_code_prefix", "zip_latitude", "zip_longitude")
+    points = lookup(
+        warehouse["stg_geolocation"].where("latitude IS NOT NULL AND longitude IS NOT NULL"),
+        materialize(homes),
+        "zip_code_prefix",
+        spread_by=["latitude", "longitude"],
+        keys_like=raw_or_staged_points(warehouse),
+    )
+    return points.where(~is_on_globe() | is_far(lat, lng)).withColumn("fault", fault)
+
+
 def city_spellings(warehouse: Warehouse) -> DataFrame:
     """Map each stored spelling of a city to the most frequent spelling of it in its state.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.models.warehouse import Warehouse
@@ -102,28 +102,12 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     their distinct keys as ``nb_rows`` and ``nb_keys``, ``failures``, and ``status``: pass, or
     else warn or fail according to the severity.
     """
-    keys = [f"key_{index}" for index in range(max(len(check.columns) for check in checks))]
-    tables = sorted(set().union(*(check.tables for check in checks)))
-    offences = (
-        union_all(_keys_to_count(warehouse, table, checks, keys) for table in tables)
-        .groupBy("check_id", *keys)
-        .agg(F.expr("count(*) AS occurrences"), F.expr("max(tolerated) AS tolerated"))
-        .where("occurrences > tolerated")
-        .groupBy("check_id")
-        .agg(F.expr("sum(occurrences) AS nb_rows"), F.expr("count(*) AS nb_keys"))
-    )
-    declared = literal_frame(
-        offences.sparkSession,
-        [
-            (index, c.model, c.column_name, c.kind, c.severity, c.parent, c.counts_rows)
-            for index, c in enumerate(checks)
-        ],
-        "check_id int, model string, column_name string, kind string, severity string,"
-        " parent string, counts_rows boolean",
-    )
+    findings = _offences(warehouse, checks).groupBy("check_id")
+    totals = findings.agg(F.expr("sum(nb_rows) AS nb_rows"), F.expr("count(*) AS nb_keys"))
     status = f"IF(failures = 0, 'pass', IF(severity = '{WARN}', 'warn', 'fail'))"
     return (
-        declared.join(offences, "check_id", "left")
+        _declared(totals.sparkSession, checks)
+        .join(totals, "check_id", "left")
         .fillna(0)
         .withColumn("failures", F.expr("IF(counts_rows, nb_rows, nb_keys)"))
         .withColumn("status", F.expr(status))
@@ -131,11 +115,48 @@ def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def offending_keys(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """What to repair: each check's repeated, unlisted or orphaned values, and their rows.
+
+    Returns ``model``, ``column_name``, ``kind``, ``key_value`` and ``nb_rows``. The parts of a
+    composite key are joined with commas, and the nulls of a column are one key with no text.
+    """
+    offences = _offences(warehouse, checks)
+    key_value = F.concat_ws(",", *(name for name in offences.columns if name.startswith("key_")))
+    # The broadcast side has one row per declared check.
+    named = offences.join(F.broadcast(_declared(offences.sparkSession, checks)), "check_id")
+    return named.select("model", "column_name", "kind", key_value.alias("key_value"), "nb_rows")
+
+
 def all_passed(results: DataFrame) -> bool:
     """Whether no check failed. Warnings are no failure."""
     return results.where("status = 'fail'").isEmpty()
 
 
+def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    return literal_frame(
+        spark,
+        [
+            (index, c.model, c.column_name, c.kind, c.severity, c.parent, c.counts_rows)
+            for index, c in enumerate(checks)
+        ],
+        "check_id int, model string, column_name string, kind string, severity string,"
+        " parent string, counts_rows boolean",
+    )
+
+
+def _offences(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """The keys that occur more often than their check tolerates."""
+    keys = [f"key_{index}" for index in range(max(len(check.columns) for check in checks))]
+    tables = sorted(set().union(*(check.tables for check in checks)))
+    return (
+        union_all(_keys_to_count(warehouse, table, checks, keys) for table in tables)
+        .groupBy("check_id", *keys)
+        .agg(F.expr("count(*) AS nb_rows"), F.expr("max(tolerated) AS tolerated"))
+        .where("nb_rows > tolerated")
+    )
+
+
 def _keys_to_count(
     warehouse: Warehouse, table: str, checks: Sequence[Check], keys: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartload.models.warehouse import Warehouse
 from cartload.quality import audits
-from cartload.quality.checks import ChecksFailed, all_passed, run_checks
+from cartload.quality.checks import ChecksFailed, all_passed, offending_keys, run_checks
 from cartload.quality.suite import ALL_CHECKS
 from cartload.sources.deliveries import open_delivery
 from cartload.sources.exports import read_export
@@ -60,6 +60,14 @@ def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def dq_offending_keys(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the values behind every failed or warning check, as a list of what to repair."""
+    offences = offending_keys(Warehouse.from_exports(spark, source_dir), ALL_CHECKS)
+    return publish_table("offending_keys", offences, output_dir)
+
+
 def dq_business_rules(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,6 +93,16 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.payment_mismatches(Warehouse.from_exports(spark, source_dir))
 
 
+def unusual_order_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days whose number of orders points to a promotion, a double load or missing data."""
+    return audits.unusual_order_volumes(Warehouse.from_exports(spark, source_dir))
+
+
+def misplaced_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The GPS points far from their zip prefix, and what probably went wrong with each."""
+    return audits.misplaced_points(Warehouse.from_exports(spark, source_dir))
+
+
 def city_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stored spelling of a city, with the standard spelling to use in its place."""
     return audits.city_spellings(Warehouse.from_exports(spark, source_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import threading
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def publish_batches(
     changes: DataFrame,
@@ -54,7 +57,7 @@ def publish_batches(
         .option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
         .trigger(**trigger)
     )
-    with _state_defaults(store.spark):
+    with _STARTING, _state_defaults(store.spark):
         return writer.start()
 
 

@@ -8,26 +8,12 @@ from pyspark.sql import SparkSession
 
 from cartload.session import create_session
 from tests.made_up import messy_marketplace, write_exports
-
-# Nothing is broadcast or coalesced, so small tables take the routes that large ones take. The
-# time zone skips midnight on 2017-10-15, which exposes any use of zoned timestamps.
-AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.session.timeZone": "America/Sao_Paulo",
-}
+from tests.settings import SESSION, as_if_large
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = create_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+    session = create_session(SESSION)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -35,12 +21,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in AT_SCALE}
-    for name, value in AT_SCALE.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

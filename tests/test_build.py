@@ -127,3 +127,10 @@ def test_sql_checks_and_listings_from_the_command_line(built_dir, capsys):
 def test_any_query_can_be_published_from_the_command_line(spark, messy_dir, output_dir, name):
     assert main(["run", name, messy_dir, output_dir]) == 0
     assert_matches_twin(Store(spark, output_dir).read(name), name, messy_dir)
+
+
+@pytest.mark.parametrize("fact", ["fct_orders", "fct_order_items"])
+def test_fact_files_are_sorted_by_purchase_time(built, fact):
+    for path in built[fact].inputFiles():
+        times = pq.read_table(path)["order_purchased_at"].drop_null().to_pylist()
+        assert times == sorted(times)

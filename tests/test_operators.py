@@ -156,7 +156,7 @@ class TestRecurringPairs:
         sizes = [60, 60, 45, *(rng.randint(1, 5) for _ in range(150))]
         baskets = [sorted({*rng.sample(range(80), size), rng.randrange(2)}) for size in sizes]
         counts = collections.Counter(
-            pair for basket in baskets for pair in itertools.combinations(basket, 2)
+            pair for basket in baskets for pair in itertools.permutations(basket, 2)
         )
         rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
         members = literal_frame(spark, rows, "basket int, item int")
@@ -166,8 +166,9 @@ class TestRecurringPairs:
     def test_a_giant_basket_is_not_expanded(self, spark, written_sizes):
         rows = [(0, item) for item in range(50_000)] + [(1, 3), (1, 4), (2, 4), (2, -1)]
         found = pairs.recurring_pairs(literal_frame(spark, rows, "basket int, item int"))
-        assert found.collect() == [(3, 4, 2)]
-        assert max(written_sizes) < 10
+        assert_same_rows(found, [(3, 4, 2), (4, 3, 2)])
+        nb_members, nb_candidates = written_sizes
+        assert (nb_members, nb_candidates) == (len(rows), 1)
 
 
 def test_top_breaks_ties_by_key_with_null_last(spark):

@@ -5,12 +5,13 @@ import pytest
 from cartload.models.warehouse import Warehouse
 from cartload.operators.frames import literal_frame
 from cartload.quality import checks
-from cartload.quality.audits import payment_mismatches
-from cartload.quality.queries import quality_suite
+from cartload.quality.audits import misplaced_points, payment_mismatches, unusual_order_volumes
+from cartload.quality.queries import dq_offending_keys, quality_suite
 from cartload.quality.suite import ALL_CHECKS
+from cartload.sql_twins import twin_sql
 from cartload.storage.store import Store
-from tests.comparison import assert_same_rows
-from tests.made_up import record, warehouse_of
+from tests.comparison import assert_same_rows, connect
+from tests.made_up import at, record, warehouse_of
 
 
 @pytest.fixture
@@ -44,6 +45,32 @@ def test_each_kind_counts_its_own_failures(warehouse):
     )
 
 
+def test_offending_keys_name_what_to_repair(warehouse):
+    declared = [
+        *checks.not_null("child", "code"),
+        checks.unique_combination("child", "id", "code"),
+        checks.relationship("child", "id", "parent"),
+    ]
+    assert_same_rows(
+        checks.offending_keys(warehouse, declared).select("column_name", "key_value", "nb_rows"),
+        [
+            ("code", "", 2),
+            ("id,code", "1,it's", 2),
+            ("id,code", "", 2),
+            ("id", "1", 3),
+            ("id", "9", 1),
+        ],
+    )
+
+
+def test_offending_keys_add_up_to_the_failures_of_the_suite(spark, messy_dir):
+    failures = collections.Counter()
+    for row in dq_offending_keys(spark, messy_dir).collect():
+        failures[row[:3]] += row.nb_rows if row.kind in ("not_null", "relationships") else 1
+    graded = connect(messy_dir).execute(twin_sql("quality_suite")).fetchall()
+    assert failures == {row[:3]: row[4] for row in graded if row[4]}
+
+
 @pytest.mark.parametrize(("severity", "status"), [("warn", "warn"), ("error", "fail")])
 def test_a_warning_is_no_failure(warehouse, severity, status):
     results = checks.run_checks(warehouse, checks.not_null("child", "id", severity=severity))
@@ -84,3 +111,31 @@ def test_one_cent_of_difference_is_tolerated(spark):
         payment_mismatches(warehouse).select("order_id", "difference", "issue"),
         [("a", -0.02, "underpaid"), ("d", 0.02, "overpaid")],
     )
+
+
+def test_a_spike_and_a_gap_are_unusual_but_noise_is_not(spark):
+    volumes = [20, 24, 17, 120, 22, 0, 29, 14]
+    orders = [
+        record("raw_orders", f"{day}-{number}", "c", None, at(f"2018-01-0{day} 12:00"))
+        for day, volume in enumerate(volumes, start=1)
+        for number in range(volume)
+    ]
+    unusual = unusual_order_volumes(warehouse_of(spark, raw_orders=orders)).collect()
+    assert [(row.day.day, row.nb_orders, row.usual_orders) for row in unusual] == [
+        (4, 120, 20.0),
+        (6, 0, 22.0),
+    ]
+
+
+def test_misplaced_points_are_diagnosed(spark):
+    faults = {
+        (0.0, 0.0): "zero",
+        (-45.0, -20.0): "swapped",
+        (20.0, -45.0): "wrong_sign",
+        (-20.0, 315.0): "out_of_range",
+        (-25.0, -45.0): "unexplained",
+    }
+    points = [*faults, *((-20 + step / 100, -45.0) for step in range(9)), (None, 7.0)]
+    rows = [record("raw_geolocation", "01037", *point) for point in points]
+    found = misplaced_points(warehouse_of(spark, raw_geolocation=rows)).collect()
+    assert {(row.latitude, row.longitude): row.fault for row in found} == faults

@@ -1,32 +1,71 @@
 """Every query that has a SQL twin returns what the twin returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartload.catalog import QUERIES
 from cartload.sql_twins import has_twin
 from tests.comparison import assert_matches_twin
+from tests.settings import as_if_large
 
 TWINNED = [name for name in QUERIES if has_twin(name)]
 
 
-@pytest.mark.parametrize("name", TWINNED)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_twin(QUERIES[name](spark, sample_dir), name, sample_dir)
+def run_selected(request, check):
+    """Run a check for each selected query of a test class; side by side, as they mostly wait."""
+    tests = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+class TestSampleData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, sample_dir):
+        def check(name):
+            assert_matches_twin(QUERIES[name](spark, sample_dir), name, sample_dir)
+
+        return run_selected(request, check)
+
+    @pytest.mark.parametrize("name", TWINNED)
+    def test_query(self, checks, name):
+        checks[name].result()
+
+
+class TestMessyDataOnTheRoutesForLargeTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, messy_dir):
+        def check(name):
+            assert_matches_twin(QUERIES[name](spark, messy_dir), name, messy_dir)
+
+        with as_if_large(spark):
+            return run_selected(request, check)
+
+    @pytest.mark.parametrize("name", TWINNED)
+    def test_query(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.parametrize("name", TWINNED)
-def test_messy_data_on_the_routes_for_large_tables(spark, at_scale, messy_dir, name):
-    assert_matches_twin(QUERIES[name](spark, messy_dir), name, messy_dir)
+class TestEmptySources:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, empty_dir):
+        def check(name):
+            result = QUERIES[name](spark, empty_dir)
+            if name == "staging_build":
+                assert [row[2:] for row in result.collect()] == [(0, 0, 0)] * 53
+            elif name == "recommendation_backtest":
+                assert result.collect() == [(0, 0, 0)]
+            elif has_twin(name):
+                assert_matches_twin(result, name, empty_dir)
+            else:
+                assert result.isEmpty()
 
+        return run_selected(request, check)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_sources(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name == "staging_build":
-        assert [row[2:] for row in result.collect()] == [(0, 0, 0)] * 53
-    elif name == "recommendation_backtest":
-        assert result.collect() == [(0, 0, 0)]
-    elif has_twin(name):
-        assert_matches_twin(result, name, empty_dir)
-    else:
-        assert result.isEmpty()
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, checks, name):
+        checks[name].result()
