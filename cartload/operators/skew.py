@@ -6,7 +6,6 @@ joins here have an aggregate on one side, so hot keys are found beforehand and s
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -45,7 +44,7 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Find the keys that would overload a task. There are fewer of them than shuffle partitions.
+    """Find the keys with more than one task's share of the rows, which are fewer than the tasks.
 
     The counts come from a sample of the key columns. They only steer how rows are spread over
     tasks; no result depends on them. Input within the broadcast threshold is not even sampled.
@@ -56,15 +55,11 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         return HotKeys(tuple(columns), {})
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SHARES)
     fraction = min(1.0, max(PROBE_FRACTION, MIN_PROBE_BYTES / max(size, 1)))
-    # The rollup adds a row with the total, which sorts first.
-    counts = keys.sample(fraction, seed=0).rollup("key").agg(F.count("*").alias("nb_rows"))
-    heaviest = counts.orderBy(F.desc("nb_rows"), F.asc_nulls_first("key")).take(tasks)
-    shares = {
-        row.key: math.ceil(row.nb_rows * tasks / heaviest[0].nb_rows)
-        for row in heaviest[1:]
-        if row.nb_rows >= MIN_PROBED_ROWS_PER_HOT_KEY
-    }
-    return HotKeys(tuple(columns), {key: held for key, held in shares.items() if held > 1})
+    counts = keys.sample(fraction, seed=0).groupBy("key").count()
+    shares = F.ceil(F.col("count") * tasks / counts.agg(F.sum("count")).scalar())
+    hot = counts.where((F.col("count") >= MIN_PROBED_ROWS_PER_HOT_KEY) & (shares > 1))
+    heaviest_first = sorted(hot.select("key", shares).collect(), key=lambda row: -row[1])
+    return HotKeys(tuple(columns), dict(heaviest_first))
 
 
 def lookup(

@@ -79,7 +79,7 @@ def pending_batches(
     pending = updates if since is None else updates.where(loaded_at >= instant(since))
     shares = [(index + 1) / nb_batches for index in range(nb_batches)]
     quantiles, last = pending.select(
-        F.percentile_approx(loaded_at, shares).cast("array<string>"),
+        F.percentile_approx(loaded_at, shares, accuracy=100).cast("array<string>"),
         F.max(loaded_at).cast("string"),
     ).first()
     if last is None:

@@ -12,16 +12,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartload.operators.frames import union_all
+from cartload.operators.ordered import running_totals
 from cartload.sources.exports import export_path, read_export
 from cartload.sources.schemas import COLUMNS, SOURCES
 from cartload.storage.files import FileSystem
 
 RECORDS_PER_BLOCK = 1024
+MIN_OVERSIZED_BYTES = 256 << 20
 
 _DIALECT = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "_misshapen"}
 _AS_WRITTEN = {
@@ -63,20 +65,19 @@ class PackedDelivery:
             # Splitting is cheap and typing is not, so a huge file is shared out before that.
             .repartition("file_name", F.expr(f"position DIV {RECORDS_PER_BLOCK}"))
         )
-        return _checked(records, F.from_csv("text", _text_schema(source), _DIALECT), source)
+        return _parsed(records, source)
 
 
 @dataclass(frozen=True)
 class FolderDelivery:
     """Files on disk: ``<folder>/<source>/*.csv``, or else ``<folder>/*<source>*.csv``.
 
-    A file whose values may hold line breaks is read by one task. Sources named in
-    ``single_line`` are known to have none, which lets Spark split their files.
+    Values may hold line breaks, so Spark's CSV reader gives each file to one task. A file that
+    exceeds a core's share of its source is read by lines instead, in parallel.
     """
 
     spark: SparkSession
     folder: str
-    single_line: frozenset[str] = frozenset()
 
     def arrivals(self) -> DataFrame:
         """One row per file: ``file_name``, ``source_name``, ``landed_at``."""
@@ -85,22 +86,37 @@ class FolderDelivery:
 
     def records(self, source: str) -> DataFrame:
         """The checked records of one source."""
-        reader = self.spark.read.format("csv").schema(_text_schema(source)).options(**_DIALECT)
-        reader.options(header=True, lineSep="\n", multiLine=source not in self.single_line)
-        # Records are split at LF, so that a file may mix line ends. That leaves the CR of a CRLF
-        # in the last field, and makes an empty line look like a misshapen record.
-        *leading, last = COLUMNS[f"raw_{source}"]
-        misshapen = F.btrim("_misshapen", F.lit("\r\n"))
-        fields = F.struct(
-            *leading, F.regexp_replace(last, r"\r\z", "").alias(last), misshapen.alias("_misshapen")
-        )
-        return _checked(self._load(reader, source).where(~misshapen.eqNullSafe("")), fields, source)
+        sizes = self._load(self.spark.read.format("binaryFile"), source)
+        total, largest = sizes.agg(F.sum("length"), F.max("length")).fillna(0).first()
+        limit = max(MIN_OVERSIZED_BYTES, total // self.spark.sparkContext.defaultParallelism)
+        is_oversized = F.col("_metadata.file_size") > limit
+        records = self._read_by_file(source, ~is_oversized)
+        if largest > limit:
+            records = records.unionByName(self._read_by_line(source, is_oversized))
+        return records
 
     def watch(self, source: str, files_per_batch: int = 1000) -> DataFrame:
         """A stream of the files of one source as they land, in the form of a packed delivery."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         return self._whole_files(reader, source)
 
+    def _read_by_file(self, source: str, files: Column) -> DataFrame:
+        reader = self.spark.read.format("csv").schema(_text_schema(source))
+        reader = reader.options(header=True, multiLine=True, lineSep="\n", **_DIALECT)
+        # Records are split at LF, so that a file may mix line ends. That leaves the CR of a CRLF
+        # in the last field, and makes an empty line look like a misshapen record.
+        *leading, last = COLUMNS[f"raw_{source}"]
+        misshapen = F.btrim("_misshapen", F.lit("\r\n"))
+        fields = F.struct(*leading, _without_cr(last).alias(last), misshapen.alias("_misshapen"))
+        records = self._load(reader, source).where(files & ~misshapen.eqNullSafe(""))
+        return _checked(records, fields, source)
+
+    def _read_by_line(self, source: str, files: Column) -> DataFrame:
+        lines = self._load(self.spark.read.format("text").option("lineSep", "\n"), source)
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        placed = lines.where(files).select("file_name", place.alias("place"), "value")
+        return _parsed(_join_lines(placed), source)
+
     def _whole_files(self, reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         return self._load(reader.format("binaryFile").schema(schema), source).select(
@@ -133,6 +149,38 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     return FolderDelivery(spark, folder)
 
 
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Turn the lines of files into the ``text`` of their records, without the headers.
+
+    Lines with an odd number of quotes alternately open and close a record of several lines, so
+    counting them along the file tells which record a line belongs to.
+    """
+    is_filled = _without_cr("value") != ""
+    counted = running_totals(
+        lines.withColumn("odd", F.regexp_count("value", F.lit('"')) % 2),
+        group_by=["file_name"],
+        order_by=["place"],
+        amounts={"odd": F.col("odd"), "filled": is_filled.cast("int")},
+    ).where("running_filled > 1")
+    is_piece = F.expr("odd = 1 OR running_odd % 2 = 1")
+    joined = (
+        counted.where(is_piece)
+        .groupBy("file_name", F.expr("(running_odd + 1) DIV 2"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("pieces"))
+        .select("file_name", F.array_join("pieces.value", "\n").alias("value"))
+    )
+    records = counted.where(~is_piece & is_filled).select("file_name", "value").union(joined)
+    return records.select("file_name", _without_cr("value").alias("text"))
+
+
+def _without_cr(text: str) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
+def _parsed(records: DataFrame, source: str) -> DataFrame:
+    return _checked(records, F.from_csv("text", _text_schema(source), _DIALECT), source)
+
+
 def _checked(records: DataFrame, fields: Column, source: str) -> DataFrame:
     """Type a struct of text ``fields``, and name the first thing that is wrong with a record."""
     columns = COLUMNS[f"raw_{source}"]

@@ -33,7 +33,8 @@ class Store:
 
     One job at a time may write to a store. Without a ``root``, a new folder in the cluster's
     shared folder is used. ``properties`` holds small JSON values that are published with the
-    tables, such as how far a feed has been applied.
+    tables. The one named after a table says how far a feed has been applied to it, and so goes
+    when the table is replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -75,10 +76,12 @@ class Store:
     def drop(self, name: str) -> None:
         """Leave a table, if it exists, out of the next version. Its files stay."""
         self._tables.pop(name, None)
+        self.properties.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame, **write_options: Any) -> DataFrame:
         """Make ``rows`` the whole table. Like all writes, returns the rows as written."""
         part = self._write(name, rows, **write_options)
+        self.drop(name)
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part]}
         return self._scan([part], rows.schema)
 
@@ -161,7 +164,7 @@ class Store:
         table = self._tables[name]
         base, *changes = (self._files.size(path) for path in self.paths(name))
         if sum(changes) > base:
-            self.replace(name, self.read(name))
+            table["parts"] = [self._write(name, self.read(name))]
         else:
             table["parts"][1:] = [self._write(name, _numbered(self._latest_changes(table), 1))]
 

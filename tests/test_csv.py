@@ -11,6 +11,7 @@ import pytest
 
 from cartload.plans.build import warehouse_from_csv
 from cartload.plans.load import csv_reviews_load, csv_sources_load
+from cartload.sources import deliveries
 from cartload.sources.deliveries import FolderDelivery, open_delivery
 from cartload.sources.schemas import COLUMNS, SOURCES
 from cartload.storage.store import Store
@@ -129,6 +130,26 @@ def test_awkward_records(spark, at_scale, deliver, source):
     assert_same_rows(rejected(records).select("file_name"), zip(bad))
 
 
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_oversized_files_are_split_even_inside_quoted_values(
+    spark, at_scale, small_splits, tmp_path, monkeypatch
+):
+    comment = '"' + 'a line\n\n""quoted"", and more\n' * 5 + '"'
+    lines = (f'r{n},o,{n},"two\nlines",{comment},,\r\n\r\ns{n},o,n/a,,,,\n' for n in range(500))
+    files = AWKWARD_FILES | {"reviews/huge.csv": f"\ufeff{REVIEW_HEADER}\n{''.join(lines)}"}
+    monkeypatch.setattr(deliveries, "MIN_OVERSIZED_BYTES", 0)
+    records = FolderDelivery(spark, as_folder(tmp_path, files)).records("reviews")
+    good, bad = parse(files, "reviews")
+    assert_same_rows(accepted(records), good)
+    assert_same_rows(rejected(records).select("file_name"), zip(bad))
+
+
 def test_rejected_records_keep_their_text_and_a_reason(spark, deliver):
     files = {"payments/a.csv": f'{PAYMENT_HEADER}\no1,1,boleto\no2,1,,1,"12,50"'}
     found = rejected(open_delivery(spark, deliver(files)).records("payments"))
@@ -143,7 +164,7 @@ def test_rejected_records_keep_their_text_and_a_reason(spark, deliver):
 
 def test_a_flat_folder_is_matched_by_file_name(spark, tmp_path):
     files = {"shop_order_payments_2018.csv": f"\ufeff{PAYMENT_HEADER}\r\no1,1,boleto,1,2.5"}
-    delivery = FolderDelivery(spark, as_folder(tmp_path, files), frozenset({"payments"}))
+    delivery = FolderDelivery(spark, as_folder(tmp_path, files))
     assert accepted(delivery.records("payments")).collect() == [(*files, "o1", 1, "boleto", 1, 2.5)]
     assert delivery.arrivals().drop("landed_at").collect() == [(*files, "payments")]
 

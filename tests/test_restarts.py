@@ -59,6 +59,13 @@ def test_the_refreshed_fact_equals_a_full_build_even_if_the_feed_comes_again(
     assert_same_rows(store.read("fct_orders"), rebuilt)
 
 
+def test_the_feed_is_applied_anew_after_a_full_rebuild(spark, messy_dir, output_dir):
+    changes.fct_orders_incremental(spark, messy_dir, output_dir, nb_batches=1)
+    QUERIES["fct_orders"](spark, messy_dir, output_dir)
+    refreshed = changes.fct_orders_incremental(spark, messy_dir, output_dir, nb_batches=1)
+    assert_matches_twin(refreshed, "fct_orders_incremental", messy_dir)
+
+
 def update(number, order_id, status, changed, bought="2018-01-15", promised=None):
     times = (at(bought), None, None, None, promised and at(promised), at(changed), at("2018-06-01"))
     return record("order_updates", number, order_id, "c", status, *times)
