@@ -1,9 +1,10 @@
 """Which products to offer each buyer next: an item-to-item recommender.
 
-Every product gets a *shelf*: the products its buyers are most likely to buy too. Most persons buy
-once, so counts of joint purchases are thin, and they are smoothed with a prior that mixes the
-best sellers of the product's category with those of the whole catalogue. A person is offered the
-best of the shelves of what they bought, leaving out what they have.
+Every product gets a *shelf*: the products its buyers are most likely to buy too. The evidence is
+what persons bought together with their first product, so it grows in line with the purchases,
+however much one person buys. Most persons buy once, so it is thin, and it is smoothed with a prior
+that mixes the best sellers of the product's category with those of the whole catalogue. A person
+is offered the best of the shelves of what they bought, leaving out what they have.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from cartload.functions.times import instant
 from cartload.learning.quality import LEARN_BEFORE
 from cartload.models.orders import is_sale, with_customer, with_details
 from cartload.models.warehouse import Warehouse
-from cartload.operators.pairs import recurring_pairs
 from cartload.operators.ranking import greatest_first, top, top_per_group
 from cartload.operators.skew import lookup
 from cartload.storage.scratch import materialize
@@ -41,11 +41,20 @@ def purchases(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def ownership(bought: DataFrame) -> DataFrame:
+    """One row per ``person`` and ``product``, and ``first_product`` for persons with several."""
+    products = bought.groupBy("person", "product")
+    owned = materialize(products.agg(F.min("order_purchased_at").alias("since")))
+    first = F.expr("IF(count(*) > 1, min(struct(since, product)).product, NULL) AS first_product")
+    firsts = owned.groupBy("person").agg(first).dropna()
+    return materialize(lookup(owned, firsts, "person", spread_by=["product"], how="left"))
+
+
 def build_shelves(owned: DataFrame, products: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
     """Per sold ``product``, its ``size`` likeliest offers: ``offer``, ``score`` and ``rank``.
 
-    ``owned`` has distinct rows (``person``, ``product``). Shelves are exact without scoring all
-    pairs: beyond the products bought together, only a best seller can score highest.
+    ``owned`` comes from ``ownership``. Shelves are exact without scoring all pairs of products:
+    beyond those bought together, only a best seller can score highest.
     """
     categories = products.selectExpr("product_id AS product", "product_category_name AS category")
     sold = materialize(_buyers(owned).join(categories, "product"))
@@ -71,9 +80,7 @@ def recommend(owned: DataFrame, shelves: DataFrame, nb_offers: int = NB_OFFERS)
     Most persons have one product, whose shelf is already their ranking. Only the others need
     several shelves added up and ranked again.
     """
-    has_several = owned.groupBy("person").count().where("count > 1")
-    marked = lookup(owned, has_several, "person", spread_by=["product"], how="left")
-    single, several = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
+    single, several = owned.where("first_product IS NULL"), owned.where("first_product IS NOT NULL")
 
     def offered(rows: DataFrame, on_show: DataFrame) -> DataFrame:
         joined = lookup(rows, on_show, "product", spread_by=["person"], keys_like=owned)
@@ -114,10 +121,10 @@ def product_recommendations(
     Persons who have bought nothing from the catalogue are offered the best sellers.
     """
     store, warehouse = Store(spark, output_dir), Warehouse.from_exports(spark, source_dir)
-    owned = materialize(purchases(warehouse).select("person", "product").distinct())
+    owned = ownership(purchases(warehouse))
     shelves = store.replace("product_shelves", build_shelves(owned, warehouse["stg_products"]))
     everyone = warehouse["stg_customers"].selectExpr("customer_unique_id AS person").distinct()
-    newcomers = everyone.join(owned.select("person").distinct(), "person", "left_anti")
+    newcomers = everyone.join(_persons(owned), "person", "left_anti")
     offers = (
         recommend(owned, shelves, nb_offers)
         .unionByName(best_seller_offers(newcomers, owned, nb_offers))
@@ -138,14 +145,17 @@ def recommendation_backtest(
     who would have if everyone had been offered the best sellers.
     """
     warehouse = Warehouse.from_exports(spark, source_dir)
-    is_earlier = F.min("order_purchased_at") < instant(learn_before)
-    firsts = materialize(
-        purchases(warehouse).groupBy("person", "product").agg(is_earlier.alias("is_earlier"))
+    bought = materialize(purchases(warehouse))
+    is_earlier = F.col("order_purchased_at") < instant(learn_before)
+    owned = ownership(bought.where(is_earlier))
+    later = materialize(
+        bought.where(~is_earlier)
+        .select("person", "product")
+        .distinct()
+        .join(owned, ["person", "product"], "left_anti")
+        .withColumnRenamed("product", "offer")
     )
-    owned = firsts.where("is_earlier").drop("is_earlier")
-    later = firsts.where("NOT is_earlier").selectExpr("person", "product AS offer")
-    spans_the_day = F.expr("min(is_earlier) < max(is_earlier) AS returned")
-    returning = materialize(firsts.groupBy("person").agg(spans_the_day).where("returned"))
+    returning = materialize(_persons(later).join(_persons(owned), "person"))
 
     def takers(offers: DataFrame) -> Column:
         return offers.join(later, ["person", "offer"]).agg(F.count_distinct("person")).scalar()
@@ -160,6 +170,10 @@ def recommendation_backtest(
     )
 
 
+def _persons(rows: DataFrame) -> DataFrame:
+    return rows.select("person").distinct()
+
+
 def _buyers(owned: DataFrame) -> DataFrame:
     return owned.groupBy("product").agg(F.count("*").alias("buyers"))
 
@@ -177,9 +191,14 @@ def _popular_candidates(sold: DataFrame, size: int) -> DataFrame:
 
 
 def _joint_candidates(sold: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each sold product with those that at least two of its buyers have too."""
-    pairs = recurring_pairs(owned.select("person", "product").toDF("basket", "item"))
-    pairs = materialize(pairs.toDF("product", "offer", "together"))
+    """Each sold product with those that go with it as a person's first or further product."""
+    both_ways = "stack(2, first_product, product, product, first_product) AS (product, offer)"
+    pairs = materialize(
+        owned.where("product != first_product")
+        .selectExpr(both_ways)
+        .groupBy("product", "offer")
+        .agg(F.count("*").alias("together"))
+    )
     described = lookup(pairs, sold, "product", spread_by=["offer"])
     offers = sold.toDF(*OFFER_COLUMNS)
     return lookup(described, offers, "offer", spread_by=["product"], keys_like=pairs)

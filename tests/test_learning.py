@@ -175,7 +175,10 @@ class TestZones:
 class TestRecommendations:
     def test_shelves_equal_scoring_all_pairs(self, spark, at_scale, messy_dir):
         warehouse = Warehouse.from_exports(spark, messy_dir)
-        owned = {row[:2] for row in recommendations.purchases(warehouse).collect()}
+        bought = recommendations.purchases(warehouse).dropna()
+        owned = {row[:2] for row in bought.collect()}
+        latest_first = sorted(bought.collect(), key=lambda row: (row[2], row[1]), reverse=True)
+        first = {row.person: row.product for row in latest_first}
         category = {row[0]: row[1] for row in warehouse["stg_products"].collect()}
         buyers = collections.defaultdict(set)
         for person, product in owned:
@@ -187,15 +190,16 @@ class TestRecommendations:
             prior = (1 - weight) * len(buyers[offer]) / len(owned)
             if category[offer] and category[offer] == category[product]:
                 prior += weight * len(buyers[offer]) / category_buyers[category[offer]]
-            together = len(buyers[product] & buyers[offer])
-            return (together * (together > 1) + pull * prior) / (len(buyers[product]) + pull)
+            both = buyers[product] & buyers[offer]
+            together = sum(first[person] in (product, offer) for person in both)
+            return (together + pull * prior) / (len(buyers[product]) + pull)
 
         expected = [
             (product, best)
             for product in buyers
             for best in sorted(score(product, offer) for offer in set(buyers) - {product})[-3:]
         ]
-        rows = literal_frame(spark, owned, "person string, product string")
+        rows = recommendations.ownership(bought)
         shelves = recommendations.build_shelves(rows, warehouse["stg_products"], size=3)
         assert_same_rows(shelves.select("product", "score"), expected)
 
