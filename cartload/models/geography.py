@@ -17,21 +17,17 @@ def zip_locations(warehouse: Warehouse) -> DataFrame:
 
     Medians are used because single points are often far off: swapped, mirrored, or at 0,0.
     """
-    usable = warehouse["stg_geolocation"].where("zip_code_prefix IS NOT NULL").where(is_on_globe())
-    return exact_medians(
-        usable, "zip_code_prefix", ["latitude", "longitude"], raw_or_staged_points(warehouse)
-    )
-
-
-def raw_or_staged_points(warehouse: Warehouse) -> DataFrame:
-    """The GPS points that can be read without a shuffle, which is enough to find hot prefixes."""
-    if warehouse.holds("stg_geolocation"):
-        return warehouse["stg_geolocation"]
-    return rename_geolocation(warehouse["raw_geolocation"])
+    points = warehouse["stg_geolocation"]
+    usable = points.where("zip_code_prefix IS NOT NULL").where(is_on_globe())
+    if not warehouse.holds("stg_geolocation"):
+        # Hot prefixes show in the raw rows too, which can be read without a shuffle.
+        points = rename_geolocation(warehouse["raw_geolocation"])
+    return exact_medians(usable, "zip_code_prefix", ["latitude", "longitude"], keys_like=points)
 
 
 def dim_zip_prefixes(warehouse: Warehouse) -> DataFrame:
     """One row per prefix: its location, usual city and state, and who is based there."""
+    warehouse = warehouse.holding("stg_geolocation")
     customers, sellers = warehouse["stg_customers"], warehouse["stg_sellers"]
     residents = customers.groupBy(F.expr("customer_zip_code_prefix AS zip_code_prefix")).agg(
         F.expr("count(DISTINCT customer_unique_id) AS nb_customers")

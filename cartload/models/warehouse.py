@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartload.models import marts, staging
 from cartload.sources.exports import read_export
 from cartload.sources.schemas import COLUMNS
+from cartload.storage.scratch import materialize
 from cartload.storage.store import Store
 
 
@@ -97,6 +98,10 @@ class Warehouse:
             self.unique_keys,
         )
 
+    def holding(self, name: str) -> Warehouse:
+        """A warehouse that holds a model, computed once now, for work that reads it repeatedly."""
+        return self if self.holds(name) else self.with_tables({name: materialize(self[name])})
+
     def holds(self, name: str) -> bool:
         """Whether a table can be read without deriving it."""
         return name in self._held

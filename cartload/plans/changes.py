@@ -204,6 +204,6 @@ def _catch_up(
         store.replace(table, initial_rows())
         store.publish()
     for batch, loaded_until in pending_batches(updates, store.properties.get(table), nb_batches):
-        apply_batch(batch)
-        store.publish({table: loaded_until})
+        with store.batch(table, loaded_until):
+            apply_batch(batch)
     return store.read(table)

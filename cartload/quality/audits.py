@@ -12,7 +12,7 @@ from cartload.functions.geo import great_circle_km, is_on_globe
 from cartload.functions.numbers import cents
 from cartload.functions.text import fold
 from cartload.functions.times import hours_between, instant
-from cartload.models.geography import raw_or_staged_points, zip_locations
+from cartload.models.geography import zip_locations
 from cartload.models.warehouse import Warehouse
 from cartload.operators.frames import literal_frame, union_all
 from cartload.operators.skew import lookup
@@ -161,13 +161,13 @@ def misplaced_points(warehouse: Warehouse) -> DataFrame:
         .when(~(is_far(-lat, lng) & is_far(lat, -lng) & is_far(-lat, -lng)), "wrong_sign")
         .otherwise("unexplained")
     )
+    warehouse = warehouse.holding("stg_geolocation")
     homes = zip_locations(warehouse).toDF("zip_code_prefix", "zip_latitude", "zip_longitude")
     points = lookup(
         warehouse["stg_geolocation"].where("latitude IS NOT NULL AND longitude IS NOT NULL"),
         materialize(homes),
         "zip_code_prefix",
         spread_by=["latitude", "longitude"],
-        keys_like=raw_or_staged_points(warehouse),
     )
     return points.where(~is_on_globe() | is_far(lat, lng)).withColumn("fault", fault)
 

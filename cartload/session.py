@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash instead of sorting where every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A build compiles several hundred classes, and the default cache keeps a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column doubles the time to build a plan.

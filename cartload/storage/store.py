@@ -11,9 +11,11 @@ leaves the last published state intact. Nothing is overwritten or removed.
 
 from __future__ import annotations
 
+import contextlib
+import copy
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -126,6 +128,17 @@ class Store:
         self._files.create_text(f"{self.root}/_manifests/{version:010d}.json", json.dumps(manifest))
         self.version = version
 
+    @contextlib.contextmanager
+    def batch(self, job: str, position: Any) -> Iterator[None]:
+        """Publish the writes of a block with a job's new position, or forget them on an error."""
+        before = copy.deepcopy((self._tables, self.properties))
+        try:
+            yield
+            self.publish({job: position})
+        except BaseException:
+            self._tables, self.properties = before
+            raise
+
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
 

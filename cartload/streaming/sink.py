@@ -47,8 +47,8 @@ def publish_batches(
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(batch)
-        store.publish({job: batch_id})
+        with store.batch(job, batch_id):
+            apply_batch(batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (

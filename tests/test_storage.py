@@ -41,6 +41,16 @@ def test_a_failed_write_leaves_the_published_table(spark, output_dir):
     assert Store(spark, output_dir).read("a").collect() == [(1, 10)]
 
 
+def test_a_failed_batch_can_be_retried_on_the_same_object(spark, output_dir):
+    store = Store(spark, output_dir)
+    with pytest.raises(InterruptedError), store.batch("job", 1):
+        store.append("a", prices(spark, [(1, 10)]))
+        raise InterruptedError
+    with store.batch("job", 1):
+        store.append("a", prices(spark, [(1, 10)]))
+    assert Store(spark, output_dir).read("a").collect() == [(1, 10)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, output_dir):
     first, second = Store(spark, output_dir), Store(spark, output_dir)
     first.publish()
