@@ -23,7 +23,7 @@ def linked_orders(warehouse: Warehouse) -> DataFrame:
     links = warehouse["stg_reviews"].select("review_id", "order_id").dropna()
     recurring = links.groupBy("review_id").count().where("count > 1")
     shared = materialize(
-        lookup(links, recurring, "review_id", spread_by=["order_id"], how="left_semi")
+        lookup(links, recurring, "review_id", how="left_semi")
         .groupBy("review_id", "order_id")
         .agg(F.count("*").alias("copies"))
     )

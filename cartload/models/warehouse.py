@@ -77,7 +77,7 @@ class Warehouse:
     def from_exports(
         cls, spark: SparkSession, source_dir: str, unique_keys: bool = True
     ) -> Warehouse:
-        """Derive everything from a folder of Parquet exports, which are of keyed tables."""
+        """Derive everything from a folder of Parquet exports, whose ids are normally unique."""
         return cls(COLUMNS, lambda name: read_export(spark, source_dir, name), unique_keys)
 
     @classmethod

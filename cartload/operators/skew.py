@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The sample is this fraction of the rows, or more where that would be less than a few megabytes.
 PROBE_FRACTION = 0.01
 MIN_PROBE_BYTES = 4 << 20
 MIN_PROBED_ROWS_PER_HOT_KEY = 20
+# However few the shuffle partitions, a hot key is cut into pieces of at most 1% of the table.
 MIN_SHARES = 100
 
 
@@ -67,7 +69,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -78,7 +80,8 @@ def lookup(
 
     Args:
         spread_by: columns that tell the rows of one key apart. The salt is their hash and not
-            a random number, so a retried task sends every row to the same place.
+            a random number, so a retried task sends every row to the same place. Rows that may be
+            exact copies have no such columns, and are spread by the partition they are read in.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         keys_like: a frame with the same hot keys as ``rows`` that is cheaper to read.
     """
@@ -88,7 +91,8 @@ def lookup(
     probed = rows if keys_like is None else keys_like
     if _is_broadcast(table) or not (hot := find_hot_keys(probed, keys)):
         return rows.join(table, keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), hot.pieces()))
+    spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
+    salted = rows.withColumn("_salt", F.pmod(spread, hot.pieces()))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -26,13 +26,7 @@ from cartload.storage.store import Store, publish_table
 DEFAULT_BATCHES = 3
 RECENCY = ("updated_at", "update_id")
 ORDER_COLUMNS = list(COLUMNS["raw_orders"])
-
-# Each table of order details, and the column that tells the rows of one order apart.
-ORDER_DETAILS = {
-    "stg_order_items": "order_item_id",
-    "stg_payments": "payment_sequential",
-    "stg_reviews": "review_id",
-}
+ORDER_DETAILS = ("stg_order_items", "stg_payments", "stg_reviews")
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
@@ -110,8 +104,7 @@ def merge_into_order_fact(store: Store, warehouse: Warehouse, batch: DataFrame)
     """Recompute in the stored ``fct_orders`` the orders that a batch touches, and no others."""
     order_ids, _, orders = log_batch(store, "fct_orders_log", newest_updates(batch))
     details = (
-        lookup(warehouse[table], order_ids, "order_id", spread_by=[line], how="left_semi")
-        for table, line in ORDER_DETAILS.items()
+        lookup(warehouse[table], order_ids, "order_id", how="left_semi") for table in ORDER_DETAILS
     )
     store.upsert("fct_orders", marts.fct_orders(stage_orders(orders), *details), "order_id")
 

@@ -152,12 +152,6 @@ def stream_overdue_orders(
 
 
 def _paid_for(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    theirs = lookup(
-        payments,
-        orders.select("order_id"),
-        "order_id",
-        spread_by=["payment_sequential"],
-        how="left_semi",
-    )
+    theirs = lookup(payments, orders.select("order_id"), "order_id", how="left_semi")
     paid = F.sum("payment_value").try_cast(EXACT_AMOUNT)
     return theirs.groupBy("order_id").agg(paid.alias("paid"))

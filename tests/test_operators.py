@@ -62,6 +62,12 @@ class TestLookup:
         assert largest_task_share(rows.join(table, "key", "left")) > 0.5
         assert largest_task_share(lookup(rows, table, "key", spread_by=["id"], how="left")) < 0.25
 
+    def test_spreads_exact_copies_by_their_partition(self, spark, at_scale, table):
+        copies = spark.range(4000, numPartitions=40).selectExpr("IF(id < 9, 'key0', 'hot') AS key")
+        joined = lookup(copies, table, "key", how="left_semi")
+        assert joined.count() == 4000
+        assert largest_task_share(joined) < 0.3
+
     def test_finds_only_the_hot_keys(self, at_scale, rows):
         hot = find_hot_keys(rows, ["key"])
         assert_same_rows(rows.where(hot.is_hot()).select("key").distinct(), [("hot",), (None,)])
