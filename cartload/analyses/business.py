@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from cartload.functions.numbers import cents, percent, two_decimals
 from cartload.functions.times import month_start
 from cartload.models.marts import customer_type, person_attributes
-from cartload.models.orders import count_orders, is_delivered, is_sale, with_customer, with_details
+from cartload.models.orders import (
+    count_orders,
+    is_delivered,
+    is_sale,
+    with_customer,
+    with_details,
+    with_purchase_date,
+)
 from cartload.models.warehouse import Warehouse
 from cartload.operators.ranking import greatest_first, top
 
@@ -64,7 +71,7 @@ def spending_per_person(warehouse: Warehouse, taken: Column | None = None) -> Da
     if taken is not None:
         paid = F.when(taken, paid)
     return (
-        with_customer(warehouse["fct_orders"], warehouse["stg_customers"])
+        with_customer(with_purchase_date(warehouse["fct_orders"]), warehouse["stg_customers"])
         .where("customer_unique_id IS NOT NULL")
         .groupBy("customer_unique_id")
         .agg(

@@ -25,7 +25,7 @@ from cartload.functions.display import (
     stars,
 )
 from cartload.functions.numbers import cents, percent, two_decimals
-from cartload.models.orders import is_delivered, is_sale, with_customer
+from cartload.models.orders import is_delivered, is_sale, with_customer, with_purchase_date
 from cartload.models.warehouse import Warehouse
 from cartload.operators.frames import literal_frame
 from cartload.operators.ranking import greatest_first, overall, ranked, share_of_total, top
@@ -55,7 +55,7 @@ def kpis(warehouse: Warehouse, selections: Mapping[str, Selection]) -> DataFrame
     selection without sales has 0 orders and null figures.
     """
     in_any_period = functools.reduce(operator.or_, (s.in_period() for s in selections.values()))
-    orders = warehouse["fct_orders"].where(is_sale() & in_any_period)
+    orders = with_purchase_date(warehouse["fct_orders"]).where(is_sale() & in_any_period)
     regional, memberships = [], []
     for index, (name, selection) in enumerate(selections.items()):
         selected = selection.in_period()

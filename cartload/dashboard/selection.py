@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.functions.times import instant
-from cartload.models.orders import with_customer
+from cartload.models.orders import PURCHASE_DATE, with_customer, with_purchase_date
 from cartload.models.warehouse import Warehouse
 
 
@@ -25,10 +24,8 @@ class Selection:
     states: tuple[str, ...] = ()
 
     def in_period(self) -> Column:
-        """A range on the bare purchase time, which Spark can push into the Parquet scan."""
-        purchased = F.col("order_purchased_at")
-        day_after = self.last_day + dt.timedelta(days=1)
-        return (purchased >= instant(self.first_day)) & (purchased < instant(day_after))
+        """Whether ``purchase_date`` lies in the period."""
+        return F.col(PURCHASE_DATE).between(self.first_day, self.last_day)
 
     def in_states(self) -> Column:
         """Whether ``customer_state`` is chosen. Without a choice even an unknown state is."""
@@ -40,7 +37,7 @@ class Selection:
 
     def orders(self, warehouse: Warehouse) -> DataFrame:
         """The selected order facts. The state is the order's own, not the person's latest."""
-        orders = warehouse["fct_orders"].where(self.in_period())
+        orders = with_purchase_date(warehouse["fct_orders"]).where(self.in_period())
         if not self.states:
             return orders
         chosen = warehouse["stg_customers"].where(self.in_states()).select("customer_id")

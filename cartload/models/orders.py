@@ -10,6 +10,7 @@ from cartload.operators.skew import lookup
 # Orders with these statuses bring in no revenue.
 LOST_STATUSES = ("canceled", "unavailable")
 DELIVERED = "delivered"
+PURCHASE_DATE = "purchase_date"
 
 
 def is_sale() -> Column:
@@ -26,6 +27,21 @@ def count_orders(unique_keys: bool) -> Column:
     return F.expr("count(*)" if unique_keys else "count(DISTINCT order_id)")
 
 
+def with_purchase_date(orders: DataFrame) -> DataFrame:
+    """Orders with their ``purchase_date``, which the stored order fact already has."""
+    if PURCHASE_DATE in orders.columns:
+        return orders
+    return orders.withColumn(PURCHASE_DATE, F.to_date("order_purchased_at"))
+
+
+def sorted_by_purchase_date(orders: DataFrame) -> DataFrame:
+    """The layout of the stored order fact, in which a period filter skips most Parquet pages.
+
+    It takes a date column: Spark doesn't use Parquet statistics of zoneless timestamps.
+    """
+    return with_purchase_date(orders).sortWithinPartitions(PURCHASE_DATE)
+
+
 def with_customer(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Orders with the person who placed them and the address they gave for that order."""
     return lookup(orders, customers, "customer_id", spread_by=["order_id"], how=how)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cartload.models import marts, staging
+from cartload.models.orders import sorted_by_purchase_date
 from cartload.sources.exports import read_export
 from cartload.sources.schemas import COLUMNS
 from cartload.storage.scratch import materialize
@@ -21,8 +22,8 @@ class Model(NamedTuple):
     inputs: tuple[str, ...]
     counts_orders: bool = False
     """Whether the function takes ``unique_keys``."""
-    stored_by: str | None = None
-    """The column that files are sorted by, so that a filter on it skips most Parquet pages."""
+    layout: Callable[[DataFrame], DataFrame] | None = None
+    """How to arrange the rows for storage."""
 
 
 STAGING = {
@@ -45,11 +46,9 @@ MARTS = {
     "fct_orders": Model(
         marts.fct_orders,
         ("stg_orders", "stg_order_items", "stg_payments", "stg_reviews"),
-        stored_by="order_purchased_at",
-    ),
-    "fct_order_items": Model(
-        marts.fct_order_items, ("stg_order_items", "stg_orders"), stored_by="order_purchased_at"
+        layout=sorted_by_purchase_date,
     ),
+    "fct_order_items": Model(marts.fct_order_items, ("stg_order_items", "stg_orders")),
 }
 
 MODELS = STAGING | MARTS
@@ -113,9 +112,9 @@ class Warehouse:
         return model.build(*(self[table] for table in model.inputs), **options)
 
     def for_storage(self, name: str) -> DataFrame:
-        """A freshly derived model, with its rows in the order they are best stored in."""
-        rows, column = self.derive(name), MODELS[name].stored_by
-        return rows.sortWithinPartitions(column) if column else rows
+        """A freshly derived model, in the layout that it is stored in."""
+        rows, layout = self.derive(name), MODELS[name].layout
+        return layout(rows) if layout else rows
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

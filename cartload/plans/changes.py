@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartload.functions.times import hours_between, instant
 from cartload.models import marts
+from cartload.models.orders import sorted_by_purchase_date
 from cartload.models.staging import stage_orders
 from cartload.models.warehouse import Warehouse
 from cartload.operators.ordered import collapse_runs
@@ -106,7 +107,8 @@ def merge_into_order_fact(store: Store, warehouse: Warehouse, batch: DataFrame)
     details = (
         lookup(warehouse[table], order_ids, "order_id", how="left_semi") for table in ORDER_DETAILS
     )
-    store.upsert("fct_orders", marts.fct_orders(stage_orders(orders), *details), "order_id")
+    facts = marts.fct_orders(stage_orders(orders), *details)
+    store.upsert("fct_orders", sorted_by_purchase_date(facts), "order_id")
 
 
 def orders_upsert(

@@ -33,7 +33,7 @@ def built(spark, built_dir, messy_dir):
 @pytest.mark.parametrize("model", MODELS)
 def test_failed_checks_stop_no_table(built, messy_dir, model):
     assert built.holds(model)
-    assert_matches_twin(built[model], model, messy_dir)
+    assert_matches_twin(built[model].drop("purchase_date"), model, messy_dir)
 
 
 def test_a_stopped_build_changes_nothing_and_can_be_run_again(
@@ -129,8 +129,8 @@ def test_any_query_can_be_published_from_the_command_line(spark, messy_dir, outp
     assert_matches_twin(Store(spark, output_dir).read(name), name, messy_dir)
 
 
-@pytest.mark.parametrize("fact", ["fct_orders", "fct_order_items"])
-def test_fact_files_are_sorted_by_purchase_time(built, fact):
-    for path in built[fact].inputFiles():
-        times = pq.read_table(path)["order_purchased_at"].drop_null().to_pylist()
-        assert times == sorted(times)
+def test_order_fact_files_are_sorted_by_purchase_date(built):
+    for path in built["fct_orders"].inputFiles():
+        orders = pq.read_table(path, columns=["purchase_date", "order_purchased_at"]).drop_null()
+        dates, times = orders.to_pydict().values()
+        assert dates == [time.date() for time in times] == sorted(dates)

@@ -1,11 +1,15 @@
 """Properties of the physical plans that matter on large tables."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from cartload.catalog import QUERIES
+from cartload.dashboard.selection import Selection
+from cartload.models.orders import sorted_by_purchase_date
 from cartload.models.warehouse import Warehouse
+from cartload.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -41,6 +45,16 @@ def test_the_dashboard_filter_reaches_the_scans(spark, sample_dir, plan_of):
     assert "In(customer_state, [KE,LU])" in pushed
 
 
+def test_a_period_reads_only_its_own_pages_of_the_stored_fact(spark):
+    bought = "to_timestamp_ntz(DATE '2017-01-01' + int(id % 700)) AS order_purchased_at"
+    orders = spark.range(700_000, numPartitions=1).selectExpr(bought)
+    warehouse = Warehouse.from_frames({"fct_orders": materialize(sorted_by_purchase_date(orders))})
+    march = Selection(dt.date(2018, 3, 1), dt.date(2018, 3, 31)).orders(warehouse)
+    assert len(march.collect()) == 31_000
+    scan = march._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_several_selections_share_one_pass(spark, sample_dir, plan_of):
     assert operators(plan_of(QUERIES["rpt_kpis"](spark, sample_dir)), "Scan") == 3
 

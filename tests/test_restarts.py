@@ -55,7 +55,7 @@ def test_the_refreshed_fact_equals_a_full_build_even_if_the_feed_comes_again(
 
     rewritten = spark.read.parquet(store.paths("fct_orders")[-1]).select("order_id")
     assert_same_rows(rewritten, exports["order_updates"].select("order_id").distinct())
-    rebuilt = exports.with_tables({"raw_orders": merged})["fct_orders"]
+    rebuilt = exports.with_tables({"raw_orders": merged}).for_storage("fct_orders")
     assert_same_rows(store.read("fct_orders"), rebuilt)
 
 
