@@ -106,7 +106,7 @@ def collapse_runs(
         )
 
     def in_slices(part: DataFrame) -> DataFrame:
-        pieces = windowed(_sliced(part, [group, time, tie_break]), _SLICE)
+        pieces = windowed(_task_per_slice(_sliced(part, [group, time, tie_break])), _SLICE)
         return _join_up_runs(pieces, group, values)
 
     needed = rows.select(group, time, tie_break, *values)
@@ -138,7 +138,8 @@ def _sliced_totals(
         corrected[f"running_{name}"] = F.col(f"running_{name}") + F.col(f"_before_{name}")
         corrected[f"total_{name}"] = F.col(f"_total_{name}")
     summaries = sliced.groupBy(*keys).agg(*(sums.alias(name) for name, sums in carried.items()))
-    joined = _with_summaries(_windowed_totals(sliced, keys, order_by, amounts), summaries, keys)
+    within_slices = _windowed_totals(_task_per_slice(sliced), keys, order_by, amounts)
+    joined = _with_summaries(within_slices, summaries, keys)
     return joined.withColumns(corrected).drop(_SLICE, *carried)
 
 
@@ -193,6 +194,12 @@ def _sliced(rows: DataFrame, order_by: Order) -> DataFrame:
     return materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    # A window's own hash shuffle would give some tasks several slices and others none.
+    nb_tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(nb_tasks, _SLICE)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -95,6 +95,11 @@ def test_running_totals(spark, at_scale, group_by):
     assert_same_rows(result, expected)
 
 
+def test_one_huge_group_is_windowed_in_even_tasks(spark, at_scale):
+    result = running_totals(spark.range(80_000), [], ["id"], {"rows": F.lit(1)})
+    assert largest_task_share(result.where("running_rows = id + 1")) < 0.2
+
+
 def test_exact_medians(spark, at_scale):
     rng = random.Random(3)
     rows = [(key, rng.random(), rng.choice([None, 0.0, 0.0, 1.0])) for key in skewed_keys(rng, 901)]

@@ -9,6 +9,7 @@ from cartload.catalog import QUERIES
 from cartload.dashboard.selection import Selection
 from cartload.models.orders import sorted_by_purchase_date
 from cartload.models.warehouse import Warehouse
+from cartload.operators.ranking import top_per_group
 from cartload.storage.scratch import materialize
 
 
@@ -64,3 +65,8 @@ def test_rankings_neither_sort_nor_broadcast_whole_tables(spark, sample_dir, pla
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert operators(plan, "TakeOrderedAndProject") == 1
     assert not re.search("SinglePartition|rangepartitioning|Broadcast|Cartesian", plan)
+
+
+def test_the_top_of_each_group_is_cut_before_the_shuffle(spark, plan_of):
+    rows = spark.range(100).selectExpr("id", "id % 2 AS side")
+    assert operators(plan_of(top_per_group(rows, "side", 3, [rows.id])), "WindowGroupLimit") == 2
