@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import contextlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -36,6 +37,20 @@ def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextlib.contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if settings[name] != before[name]]
+    for name in changed:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
+
+
 def for_each(
     spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
 ) -> dict[str, Result]:

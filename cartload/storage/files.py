@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,12 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    @contextlib.contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """Create a new folder under ``parent`` that is removed when the block ends."""
+        folder = self.create_temporary_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)

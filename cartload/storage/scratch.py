@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartload.session import overridden
 from cartload.storage.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Save = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +43,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     size. The files last as long as the application.
     """
     spark = frame.sparkSession
-    path = f"{_temporary_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    return _write_into(_temporary_folder(spark, shared_folder(spark)), frame)
+
+
+@contextlib.contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Save]:
+    """Give a function like ``materialize`` whose tables last only until the block ends."""
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).working_folder(f"{shared}/cartload") as folder:
+        yield functools.partial(_write_into, folder)
+
+
+def _write_into(folder: str, frame: DataFrame) -> DataFrame:
+    spark, path = frame.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    # Nothing reads the shuffle files behind a written table again.
+    with overridden(spark, _RELEASE_SHUFFLE_FILES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
