@@ -126,6 +126,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
+def distinct_per_group(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes of each group in ascending order, and the groups' new offsets."""
+    pairs = np.sort(owners(np.diff(offsets)) << 32 | codes)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs & 0xFFFFFFFF, pairs.searchsorted(np.arange(len(offsets)) << 32)
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

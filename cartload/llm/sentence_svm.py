@@ -4,14 +4,17 @@ A sentence is represented by its kernel values against a few hundred landmark wo
 Seeger, NIPS 2000). The landmarks are the words most typical of positive texts, and the words of
 negative texts that could be mistaken for them.
 
-Labels belong to texts. Every sentence of a negative text is negative, while a positive text
-vouches only for its worst sentence; as in MI-SVM (Andrews et al., NIPS 2002), choosing that
-sentence and fitting take turns. A text of one sentence is simply a labelled sentence.
+Labels belong to texts. Every sentence of a negative text is negative, while a positive text vouches
+only for some of its sentences. As in mi-SVM (Andrews et al., NIPS 2002), labelling those and
+fitting take turns. A text of one sentence is simply a labelled sentence.
+
+A text's margin is that of its worst sentence. Where that misjudges the training texts, as when an
+ambiguous word offends only if others join it, a correction is learned from the next worst ones.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import dataclasses
 
 import numpy as np
 import pyarrow as pa
@@ -26,30 +29,33 @@ from cartload.llm.string_kernel import (
 )
 
 _TURNS = 3
-_NEGATIVES_PER_TURN = 1500
+_SENTENCES_PER_TURN = 1200
+_POOLED_SENTENCES = 3
 _NEWTON_STEPS = 25
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class SentenceSvm:
-    """A sentence's margin is ``bias`` plus each landmark's coefficient times their kernel."""
+    """A sentence's margin is ``bias`` plus each landmark's coefficient times their kernel.
+
+    ``pooling`` weighs a text's worst margins, the logarithm of its number of sentences, and 1.
+    """
 
     landmarks: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
+    pooling: tuple[float, ...] = (1.0,) + (0.0,) * (_POOLED_SENTENCES + 1)
 
     def weights(self) -> np.ndarray:
         """The landmarks folded into one weight per subsequence, which makes scoring linear."""
         return feature_sums(pa.array(self.landmarks, pa.string()), np.array(self.coefficients))
 
-
-def worst_sentence_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """For each text, the highest score of a sentence; minus infinity if it has none."""
-    sentences = split_sentences(texts)
-    scores = _sentence_scores(sentences, word_scores(sentences.vocabulary, weights))
-    worst = np.full(len(texts), -np.inf)
-    np.maximum.at(worst, owners(np.diff(sentences.text_offsets)), scores)
-    return worst
+    def text_margins(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """Each text's margin, given this model's ``weights``; minus infinity without words."""
+        sentences = split_sentences(texts)
+        evidence = _evidence(sentences, word_scores(sentences.vocabulary, weights), self.bias)
+        margins = evidence @ self.pooling[:-1] + self.pooling[-1]
+        return np.where(_has_words(sentences), margins, -np.inf)
 
 
 def fit_sentence_svm(
@@ -57,33 +63,39 @@ def fit_sentence_svm(
 ) -> SentenceSvm:
     """Fit on labelled texts. Without words of both classes, every margin is negative."""
     sentences = split_sentences(texts)
+    usable = _has_words(sentences)
+    if positive[usable].all() or not positive[usable].any():
+        return SentenceSvm()
     text_of = owners(np.diff(sentences.text_offsets))
     in_positive = positive[text_of]
-    if in_positive.all() or not in_positive.any():
-        return SentenceSvm()
+    first_sentences = np.flatnonzero(np.diff(text_of, prepend=-1))
 
-    word_in_positive = np.repeat(in_positive, np.diff(sentences.word_offsets))
-    uses = [
-        np.bincount(sentences.codes[word_in_positive == label], minlength=len(sentences.vocabulary))
-        for label in (False, True)
-    ]
-    by_word = _suspicion(sentences.vocabulary, *uses)
-    typical = by_word * np.log1p(uses[True]) / (1 + uses[False])
-    landmarks = _highest(typical, uses[True] > 0, n_landmarks // 2)
-    all_negatives = np.flatnonzero(~in_positive)
-    negatives = all_negatives[:: max(1, len(all_negatives) // _NEGATIVES_PER_TURN)]
+    uses = _damped_uses(sentences, positive)
+    by_word, bias = 2 * _suspicion(sentences.vocabulary, *uses), -1.5
+    landmarks = _highest(by_word * np.log1p(uses[True]), uses[True] > 0, n_landmarks // 2)
+    negatives = _evenly(np.flatnonzero(~in_positive), _SENTENCES_PER_TURN)
 
     for _ in range(_TURNS):
         look_alikes = _highest(by_word, uses[False] > 0, n_landmarks // 2 // _TURNS)
         landmarks = np.union1d(landmarks, look_alikes)
-        scores = _sentence_scores(sentences, by_word)
-        negatives = np.union1d(negatives, _highest(scores, ~in_positive, _NEGATIVES_PER_TURN))
-        worst_first = np.lexsort((-scores, text_of))
-        worst = worst_first[np.flatnonzero(np.diff(text_of, prepend=-1))]
-        chosen = np.r_[worst[in_positive[worst]], negatives]
+        margins = _sentence_scores(sentences, by_word) + bias
+        negatives = np.union1d(negatives, _highest(margins, ~in_positive, _SENTENCES_PER_TURN))
+        offends = margins > 0
+        offends[np.lexsort((-margins, text_of))[first_sentences]] = True
+        offending = np.flatnonzero(offends & in_positive & usable[text_of])
+        chosen = np.r_[_evenly(offending, _TURNS * _SENTENCES_PER_TURN), negatives]
         model = _fit(sentences, chosen, in_positive[chosen], landmarks, cost)
-        by_word = word_scores(sentences.vocabulary, model.weights())
-    return model
+        by_word, bias = word_scores(sentences.vocabulary, model.weights()), model.bias
+
+    evidence = _evidence(sentences, by_word, bias)[usable]
+    correction = _linear_svm(evidence, positive[usable], cost, start=evidence[:, 0])
+    return dataclasses.replace(model, pooling=tuple((correction + model.pooling).tolist()))
+
+
+def _has_words(sentences: Sentences) -> np.ndarray:
+    """Whether each text has a letter or a digit."""
+    is_word = sentences.codes != sentences.vocabulary.index("").as_py()
+    return np.diff(np.r_[0, is_word.cumsum()][sentences.word_offsets[sentences.text_offsets]]) > 0
 
 
 def _sentence_scores(sentences: Sentences, by_word: np.ndarray) -> np.ndarray:
@@ -91,18 +103,43 @@ def _sentence_scores(sentences: Sentences, by_word: np.ndarray) -> np.ndarray:
     return np.bincount(owners(lengths), by_word[sentences.codes], len(lengths))
 
 
-def _highest(values: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
-    places = np.flatnonzero(allowed)
-    return places[np.argsort(-values[places], kind="stable")[:count]]
+def _evidence(sentences: Sentences, by_word: np.ndarray, bias: float) -> np.ndarray:
+    """A row per text, as ``pooling`` reads it. A missing sentence counts as an empty one."""
+    counts = np.diff(sentences.text_offsets)
+    scores = _sentence_scores(sentences, by_word)
+    worst_first = np.r_[scores[np.lexsort((-scores, owners(counts)))], 0]
+    rank = np.arange(_POOLED_SENTENCES)
+    places = np.where(rank < counts[:, None], sentences.text_offsets[:-1, None] + rank, -1)
+    return np.column_stack([worst_first[places] + bias, np.log1p(counts)])
+
+
+def _damped_uses(sentences: Sentences, positive: np.ndarray) -> list[np.ndarray]:
+    """How much negative and positive texts use each word; n uses in one text count as sqrt(n)."""
+    text_of_word = owners(np.diff(sentences.word_offsets[sentences.text_offsets]))
+    pairs, counts = np.unique(text_of_word << 32 | sentences.codes, return_counts=True)
+    label, size = positive[pairs >> 32], len(sentences.vocabulary)
+    return [np.bincount(pairs & 0xFFFFFFFF, np.sqrt(counts) * of, size) for of in (~label, label)]
 
 
 def _suspicion(words: pa.Array, negative_uses: np.ndarray, positive_uses: np.ndarray) -> np.ndarray:
-    """A first guess: by how much a word's subsequences are commoner in positive texts."""
+    """A first guess from 0 to 1, by how much commoner a word's parts are in positive texts."""
     seen = feature_sums(words.filter(positive_uses > 0), positive_uses[positive_uses > 0])
     rate = negative_uses[negative_uses > 0] * positive_uses.sum() / negative_uses.sum()
     expected = feature_sums(words.filter(negative_uses > 0), rate)
-    # Less than twice as common is put down to chance, or to the mix of topics and languages.
-    return word_scores(words, np.maximum(np.log((seen + 1) / (expected + 1) / 2), 0))
+    # Three standard deviations and a factor of two are put down to chance, topics and languages.
+    # What falls short of that only orders the words of a sample too small to be sure of any.
+    surely_seen = np.maximum(np.sqrt(seen) - 1.5, 0) ** 2
+    sure, possible = (np.log((count + 1) / (expected + 1) / 2) for count in (surely_seen, seen))
+    return np.tanh(word_scores(words, np.maximum(sure, 0) + np.maximum(possible, 0) / 50) / 5) ** 3
+
+
+def _evenly(places: np.ndarray, most: int) -> np.ndarray:
+    return places[:: len(places) // most + 1]
+
+
+def _highest(values: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
+    places = np.flatnonzero(allowed)
+    return places[np.argsort(-values[places], kind="stable")[:count]]
 
 
 def _fit(
@@ -117,18 +154,24 @@ def _fit(
     lengths = np.diff(sentences.word_offsets)[chosen]
     words = sentences.codes[ranges(sentences.word_offsets[chosen], lengths)]
     kernel = kernel_matrix(sentences.vocabulary.take(words), landmark_words, owners(lengths))
-    normal, bias = _linear_svm(kernel @ projection, np.where(labels, 1.0, -1.0), cost)
+    *normal, bias = _linear_svm(kernel @ projection, labels, cost).tolist()
     coefficients = tuple((projection @ normal).tolist())
     return SentenceSvm(tuple(landmark_words.to_pylist()), coefficients, bias)
 
 
-def _linear_svm(points: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Minimise the squared hinge loss by damped Newton steps (Keerthi and DeCoste, JMLR 2005)."""
-    points = np.column_stack([points, np.ones(len(points), np.float32)])
+def _linear_svm(
+    points: np.ndarray, labels: np.ndarray, cost: float, start: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """The weights and, last, the bias that are best added to the margins ``start``.
+
+    Minimises the squared hinge loss by damped Newton steps (Keerthi and DeCoste, JMLR 2005).
+    """
+    points = np.column_stack([points, np.ones(len(points), points.dtype)])
+    signs = np.where(labels, 1.0, -1.0)
     ridge = np.r_[np.full(points.shape[1] - 1, 1 / cost), 1e-6]
 
     def slack(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (points @ weights.astype(np.float32)), 0)
+        return np.maximum(1 - signs * (start + points @ weights.astype(points.dtype)), 0)
 
     def loss(weights: np.ndarray) -> float:
         return float(ridge @ weights**2 + (slack(weights) ** 2).sum())
@@ -136,10 +179,10 @@ def _linear_svm(points: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.
     weights = np.zeros(points.shape[1])
     for _ in range(_NEWTON_STEPS):
         violating = slack(weights) > 0
-        support = points[violating]
-        goal = np.linalg.solve(support.T @ support + np.diag(ridge), signs[violating] @ support)
+        support, missing = points[violating], (signs - start)[violating]
+        goal = np.linalg.solve(support.T @ support + np.diag(ridge), missing @ support)
         stepped = min((weights + (goal - weights) / 2**n for n in range(5)), key=loss)
         if loss(stepped) > 0.999 * loss(weights):
             break
         weights = stepped
-    return weights[:-1], float(weights[-1])
+    return weights

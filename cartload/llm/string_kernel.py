@@ -2,7 +2,7 @@
 
 Two words are similar by the four-character subsequences they share. A subsequence may skip up to
 two characters, and counts less for each, so "idxiot" stays close to "idiot". The ends of a word
-count as characters. The kernel of two sentences is the sum over all pairs of their words.
+count as characters. The kernel of two sentences is the sum over all pairs of their distinct words.
 
 Before that, words are put in lower case and lose all but their letters and digits, and letters
 spelled out one by one are joined: "I.D.I.O.T" and "i d i o t" are both "idiot".
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 
 from cartload.llm.batches import (
     bytes_and_offsets,
+    distinct_per_group,
     offsets_of,
     owners,
     ranges,
@@ -51,7 +52,7 @@ class Sentences(NamedTuple):
 
     Attributes:
         vocabulary: the distinct normalised words.
-        codes: for each word, its place in the vocabulary.
+        codes: the distinct words of each sentence, as places in the vocabulary.
         word_offsets: where each sentence begins among the words, and where the last ends.
         text_offsets: where each text begins among the sentences, and where the last ends.
     """
@@ -79,8 +80,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", "")
     plain = plain.dictionary_encode()
-    codes = plain.indices.to_numpy()[words.codes]
-    return Sentences(plain.dictionary, codes, word_offsets, word_offsets.searchsorted(words.offsets))
+    codes, offsets = distinct_per_group(plain.indices.to_numpy()[words.codes], word_offsets)
+    return Sentences(plain.dictionary, codes, offsets, word_offsets.searchsorted(words.offsets))
 
 
 def _join_spelled_out(texts: pa.Array) -> pa.Array:

@@ -1,8 +1,7 @@
 """Scoring documents for toxicity with a string-kernel classifier of sentences.
 
 The classifier is fitted on a bounded sample and applied to every sentence of every text, in one
-pass without a shuffle. A text is as toxic as its worst sentence, so no amount of harmless text
-hides an insult.
+pass without a shuffle. A text is judged by its worst sentences, wherever in it they stand.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm.batches import Chunks, Columns, map_chunks
 from cartload.llm.sampling import sample_labelled, within_bytes
-from cartload.llm.sentence_svm import SentenceSvm, fit_sentence_svm, worst_sentence_scores
+from cartload.llm.sentence_svm import SentenceSvm, fit_sentence_svm
 from cartload.llm.text import document_text, with_whole_row
 
 # A sentence on the classifier's margin scores about 0.95 or 0.05.
@@ -30,7 +29,7 @@ def train_toxicity_model(
     max_per_class: int = 1500,
     max_sample_bytes: int = 12 << 20,
     n_landmarks: int = 600,
-    cost: float = 1.0,
+    cost: float = 0.1,
 ) -> SentenceSvm:
     """Learn from labelled documents, or from labelled sentences given as documents.
 
@@ -76,5 +75,5 @@ def _scored(rows: DataFrame, model: SentenceSvm, carried: str) -> DataFrame:
 def _score_partition(chunks: Chunks, model: SentenceSvm, carried: str) -> Columns:
     weights = model.weights()
     for chunk in chunks:
-        margin = worst_sentence_scores(chunk["text"], weights) + model.bias
+        margin = model.text_margins(chunk["text"], weights)
         yield chunk[carried], (1 + np.tanh(_STEEPNESS * margin)) / 2
