@@ -162,9 +162,9 @@ class JaccardJoin:
             .selectExpr("least(cell, partner) AS cell", "greatest(cell, partner) AS partner")
             .distinct()
         )
-        pairs = cell_pairs.join(members.toDF("left", "cell"), "cell").join(
-            members.toDF("right", "partner"), "partner"
-        )
+        half_expanded = save(cell_pairs.join(members.toDF("left", "cell"), "cell").drop("cell"))
+        others = members.toDF("right", "partner")
+        pairs = lookup(half_expanded, others, "partner", spread_by=["left"])
         return self._verified(save(pairs.select("left", "right")))
 
     def _may_link(self, other_size: Column, other_remaining: Column) -> Column:
