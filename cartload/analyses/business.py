@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from cartload.functions.numbers import cents, percent, two_decimals
 from cartload.functions.times import month_start
 from cartload.models.marts import customer_type, person_attributes
-from cartload.models.orders import (
-    count_orders,
-    is_delivered,
-    is_sale,
-    with_customer,
-    with_details,
-    with_purchase_date,
-)
+from cartload.models.orders import count_orders, is_delivered, is_sale, with_customer, with_details
 from cartload.models.warehouse import Warehouse
 from cartload.operators.ranking import greatest_first, top
 
@@ -61,45 +54,42 @@ def totals_by_status(orders: DataFrame) -> DataFrame:
     )
 
 
-def spending_per_person(warehouse: Warehouse, taken: Column | None = None) -> DataFrame:
-    """The persons with an order that meets ``taken`` (default: any), and what those orders paid.
+def spending_per_person(warehouse: Warehouse) -> DataFrame:
+    """The columns of the customer dimension, plus what each person paid in ``nb_paid`` orders.
 
-    Has the columns of the customer dimension, which cover all of a person's orders, plus
-    ``nb_taken`` and ``revenue``. Both come from one aggregation, so the dimension isn't joined.
+    Both come from one aggregation, so the dimension isn't joined.
     """
-    paid = F.col("total_payment_value")
-    if taken is not None:
-        paid = F.when(taken, paid)
-    return (
-        with_customer(with_purchase_date(warehouse["fct_orders"]), warehouse["stg_customers"])
-        .where("customer_unique_id IS NOT NULL")
-        .groupBy("customer_unique_id")
-        .agg(
-            *person_attributes(warehouse.unique_keys),
-            F.count(paid).alias("nb_taken"),
-            F.sum(paid).alias("revenue"),
-        )
-        .where("nb_taken > 0")
-        .withColumn("customer_type", customer_type())
+    placed = with_customer(warehouse["fct_orders"], warehouse["stg_customers"])
+    persons = paid_per_person(placed, *person_attributes(warehouse.unique_keys))
+    return persons.withColumn("customer_type", customer_type())
+
+
+def paid_per_person(placed: DataFrame, *more_figures: Column) -> DataFrame:
+    """``nb_paid`` and ``revenue`` per person, from order facts joined to their customers."""
+    persons = placed.where("customer_unique_id IS NOT NULL").groupBy("customer_unique_id")
+    return persons.agg(
+        *more_figures,
+        F.expr("count(total_payment_value) AS nb_paid"),
+        F.expr("sum(total_payment_value) AS revenue"),
     )
 
 
-def revenue_by_customer_type(warehouse: Warehouse, taken: Column | None = None) -> DataFrame:
+def revenue_by_customer_type(warehouse: Warehouse) -> DataFrame:
     """One-time against returning customers: persons, revenue and mean basket per order."""
     return (
-        spending_per_person(warehouse, taken)
+        spending_per_person(warehouse)
         .groupBy("customer_type")
         .agg(
             F.expr("count(*) AS nb_customers"),
             F.expr("sum(revenue) AS revenue"),
-            two_decimals(F.expr("sum(revenue) / sum(nb_taken)")).alias("avg_basket"),
+            two_decimals(F.expr("sum(revenue) / sum(nb_paid)")).alias("avg_basket"),
         )
     )
 
 
-def top_customers(warehouse: Warehouse, size: int = 10, taken: Column | None = None) -> DataFrame:
+def top_customers(warehouse: Warehouse, size: int = 10) -> DataFrame:
     """The persons who paid the most, with their order count and latest state."""
-    persons = spending_per_person(warehouse, taken).select(
+    persons = spending_per_person(warehouse).select(
         "customer_unique_id", "nb_orders", "customer_state", "revenue"
     )
     return top(persons, size, greatest_first(cents("revenue"), "customer_unique_id"))
@@ -138,10 +128,14 @@ def category_lateness(warehouse: Warehouse, min_orders: int = MIN_CATEGORY_ORDER
     so a dominant category is never shuffled under a single key.
     """
     # The join to orders below drops unknown orders, so the item fact isn't worth deriving.
-    items = "fct_order_items" if warehouse.holds("fct_order_items") else "stg_order_items"
+    if warehouse.holds("fct_order_items"):
+        # Its own status is no filter here: the change feed refreshes only the order fact.
+        items = warehouse["fct_order_items"]
+    else:
+        items = warehouse["stg_order_items"]
     categories = warehouse["dim_products"].select("product_id", "product_category_name")
     baskets = (
-        with_details(warehouse[items], categories, "product_id")
+        with_details(items, categories, "product_id")
         .groupBy("order_id", "product_category_name")
         .agg(F.count("*").alias("units"))
     )

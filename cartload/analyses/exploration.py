@@ -10,7 +10,7 @@ from cartload.models.orders import is_delivered
 from cartload.models.staging import rename_geolocation
 from cartload.models.warehouse import Warehouse
 from cartload.operators.frames import union_all
-from cartload.operators.ranking import greatest_first, share_of_total, top
+from cartload.operators.ranking import greatest_first, share_of_total, sorted_summary, top
 from cartload.sources.schemas import SOURCES
 
 CARDINALITIES = {
@@ -47,12 +47,13 @@ def cardinality_histograms(warehouse: Warehouse) -> DataFrame:
         .selectExpr(f"'{measure}' AS measure", "count AS nb_rows")
         for measure, (table, key) in CARDINALITIES.items()
     )
-    return rows_per_key.groupBy("measure", "nb_rows").agg(F.count("*").alias("nb_keys"))
+    histograms = rows_per_key.groupBy("measure", "nb_rows").agg(F.count("*").alias("nb_keys"))
+    return sorted_summary(histograms, ["measure", "nb_rows"])
 
 
 def status_profile(warehouse: Warehouse) -> DataFrame:
     """Per order status: its share, the orders without a review, and those with odd dates."""
-    return (
+    statuses = (
         warehouse["fct_orders"]
         .groupBy("order_status")
         .agg(
@@ -68,6 +69,7 @@ def status_profile(warehouse: Warehouse) -> DataFrame:
             "nb_date_anomalies",
         )
     )
+    return sorted_summary(statuses, greatest_first("nb_orders", "order_status"))
 
 
 def order_health(warehouse: Warehouse) -> DataFrame:

@@ -97,7 +97,12 @@ def segments(warehouse: Warehouse, selection: Selection) -> DataFrame:
 
     A person's segment follows from all their orders, selected or not.
     """
-    return business.revenue_by_customer_type(warehouse, selection.matches()).select(
+    spending = business.paid_per_person(selection.orders_with_person(warehouse))
+    by_segment = spending.join(warehouse["dim_customers"], "customer_unique_id").groupBy(
+        "customer_type"
+    )
+    totals = by_segment.agg(F.expr("count(*) AS nb_customers"), F.expr("sum(revenue) AS revenue"))
+    return totals.select(
         "customer_type",
         labelled("customer_type", SEGMENT_LABELS).alias("label"),
         "nb_customers",
@@ -107,9 +112,14 @@ def segments(warehouse: Warehouse, selection: Selection) -> DataFrame:
     )
 
 
-def top_customers(warehouse: Warehouse, selection: Selection) -> DataFrame:
+def top_customers(warehouse: Warehouse, selection: Selection, size: int = 10) -> DataFrame:
     """Loyalty: the ten persons who paid the most for selected orders, without their ids."""
-    return business.top_customers(warehouse, taken=selection.matches()).drop("customer_unique_id")
+    spending = business.paid_per_person(selection.orders_with_person(warehouse))
+    leaders = top(spending, size, greatest_first(cents("revenue"), "customer_unique_id"))
+    # The broadcast side has at most `size` rows.
+    described = warehouse["dim_customers"].join(F.broadcast(leaders), "customer_unique_id")
+    shown = described.select("rank", "nb_orders", "customer_state", "revenue")
+    return shown.orderBy("rank").limit(size)
 
 
 def customers_by_state(warehouse: Warehouse, selection: Selection) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.models.orders import PURCHASE_DATE, with_customer, with_purchase_date
+from cartload.models.orders import PURCHASE_DATE, PURCHASE_MONTH, with_customer, with_purchase_date
 from cartload.models.warehouse import Warehouse
 
 
@@ -24,16 +24,18 @@ class Selection:
     states: tuple[str, ...] = ()
 
     def in_period(self) -> Column:
-        """Whether ``purchase_date`` lies in the period."""
-        return F.col(PURCHASE_DATE).between(self.first_day, self.last_day)
+        """Whether ``purchase_date`` lies in the period; the month prunes the stored fact."""
+        months = F.col(PURCHASE_MONTH).between(self.first_day.replace(day=1), self.last_day)
+        return months & F.col(PURCHASE_DATE).between(self.first_day, self.last_day)
 
     def in_states(self) -> Column:
         """Whether ``customer_state`` is chosen. Without a choice even an unknown state is."""
         return F.col("customer_state").isin(*self.states) if self.states else F.lit(True)
 
-    def matches(self) -> Column:
-        """The whole filter, for orders that are already joined to their customer."""
-        return self.in_period() & self.in_states()
+    def orders_with_person(self, warehouse: Warehouse) -> DataFrame:
+        """The selected order facts that have a customer row, with its columns."""
+        orders = with_purchase_date(warehouse["fct_orders"]).where(self.in_period())
+        return with_customer(orders, warehouse["stg_customers"].where(self.in_states()))
 
     def orders(self, warehouse: Warehouse) -> DataFrame:
         """The selected order facts. The state is the order's own, not the person's latest."""

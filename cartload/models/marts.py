@@ -6,12 +6,15 @@ multiplying another's figures, and shrinks a hot product, seller or order before
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.aggregates import latest_known
 from cartload.functions.times import calendar_days
 from cartload.models.orders import count_orders, with_customer, with_details
+from cartload.operators.skew import lookup
 
 
 def dim_customers(customers: DataFrame, orders: DataFrame, unique_keys: bool = False) -> DataFrame:
@@ -72,13 +75,22 @@ def dim_sellers(sellers: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def fct_orders(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """One row per order with its item, payment and review totals and its delivery time.
 
     All four inputs are shuffled once, by order, and the joins reuse that partitioning. A query
     that needs only some of the totals doesn't pay for the others: Catalyst drops their joins.
     """
+    return orders_with_totals(orders, order_totals(items, payments, reviews), unique_keys)
+
+
+def order_totals(items: DataFrame, payments: DataFrame, reviews: DataFrame) -> list[DataFrame]:
+    """Each of an order's three kinds of detail, reduced to one row per order id."""
     sold = items.groupBy("order_id").agg(
         F.expr("count(*) AS nb_items"),
         F.expr("sum(price) AS total_items_price"),
@@ -90,10 +102,22 @@ def fct_orders(
     rated = reviews.groupBy("order_id").agg(
         F.expr("avg(review_score) AS avg_review_score"), F.expr("count(*) AS nb_reviews")
     )
-    for totals in (sold, paid, rated):
-        orders = _with_totals(orders, totals, "order_id", means=("avg_review_score",))
+    return [sold, paid, rated]
+
+
+def orders_with_totals(
+    orders: DataFrame, all_totals: Iterable[DataFrame], unique_keys: bool
+) -> DataFrame:
+    """The order fact from ``order_totals``. Ids that may repeat, null included, may also be hot."""
+    facts = orders
+    for totals in all_totals:
+        if unique_keys:
+            facts = facts.join(totals, "order_id", "left")
+        else:
+            facts = lookup(facts, totals, "order_id", how="left", keys_like=orders)
+        facts = _with_zeros(facts, totals.columns[1:], means=("avg_review_score",))
     days = calendar_days("order_purchased_at", "order_delivered_customer_at")
-    return orders.withColumn("delivery_days", days.cast("bigint"))
+    return facts.withColumn("delivery_days", days.cast("bigint"))
 
 
 def fct_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -117,7 +141,11 @@ def fct_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 def _with_totals(
     rows: DataFrame, totals: DataFrame, key: str, means: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Attach per-key totals. Over nothing, counts and sums are 0 while ``means`` stay null."""
-    additive = [name for name in totals.columns if name not in (key, *means)]
-    zeros = {name: F.expr(f"coalesce({name}, 0)") for name in additive}
-    return rows.join(totals, key, "left").withColumns(zeros)
+    return _with_zeros(rows.join(totals, key, "left"), totals.columns[1:], means)
+
+
+def _with_zeros(rows: DataFrame, totals: Iterable[str], means: tuple[str, ...]) -> DataFrame:
+    """Over nothing, counts and sums are 0 while ``means`` stay null."""
+    return rows.withColumns(
+        {name: F.expr(f"coalesce({name}, 0)") for name in totals if name not in means}
+    )

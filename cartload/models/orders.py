@@ -10,7 +10,8 @@ from cartload.operators.skew import lookup
 # Orders with these statuses bring in no revenue.
 LOST_STATUSES = ("canceled", "unavailable")
 DELIVERED = "delivered"
-PURCHASE_DATE = "purchase_date"
+# The two columns that the stored order fact has for the sake of its layout.
+PURCHASE_DATE, PURCHASE_MONTH = LAYOUT_COLUMNS = ("purchase_date", "purchase_month")
 
 
 def is_sale() -> Column:
@@ -28,18 +29,21 @@ def count_orders(unique_keys: bool) -> Column:
 
 
 def with_purchase_date(orders: DataFrame) -> DataFrame:
-    """Orders with their ``purchase_date``, which the stored order fact already has."""
-    if PURCHASE_DATE in orders.columns:
+    """Orders with their ``purchase_date`` and ``purchase_month``, as in the stored order fact."""
+    if PURCHASE_MONTH in orders.columns:
         return orders
-    return orders.withColumn(PURCHASE_DATE, F.to_date("order_purchased_at"))
+    day = F.to_date("order_purchased_at")
+    return orders.withColumns({PURCHASE_DATE: day, PURCHASE_MONTH: F.trunc(day, "month")})
 
 
 def sorted_by_purchase_date(orders: DataFrame) -> DataFrame:
-    """The layout of the stored order fact, in which a period filter skips most Parquet pages.
+    """Arrange the order fact for a folder per month, in which a day filter skips most pages.
 
-    It takes a date column: Spark doesn't use Parquet statistics of zoneless timestamps.
+    A large month is shared among several tasks and files. Skipping takes a date column: Spark
+    doesn't use Parquet statistics of zoneless timestamps.
     """
-    return with_purchase_date(orders).sortWithinPartitions(PURCHASE_DATE)
+    by_month = with_purchase_date(orders).hint("rebalance", PURCHASE_MONTH)
+    return by_month.sortWithinPartitions(PURCHASE_MONTH, PURCHASE_DATE)
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartload.models import geography
-from cartload.models.orders import PURCHASE_DATE
-from cartload.models.warehouse import Warehouse
+from cartload.models.orders import LAYOUT_COLUMNS
+from cartload.models.warehouse import MARTS, Warehouse
 from cartload.storage.store import publish_table
 
 
@@ -92,4 +92,4 @@ def _publish_mart(
     spark: SparkSession, source_dir: str, output_dir: str | None, name: str
 ) -> DataFrame:
     mart = Warehouse.from_exports(spark, source_dir).for_storage(name)
-    return publish_table(name, mart, output_dir).drop(PURCHASE_DATE)
+    return publish_table(name, mart, output_dir, **MARTS[name].layout).drop(*LAYOUT_COLUMNS)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cartload.models import marts, staging
-from cartload.models.orders import sorted_by_purchase_date
+from cartload.models.orders import PURCHASE_MONTH, sorted_by_purchase_date
 from cartload.sources.exports import read_export
 from cartload.sources.schemas import COLUMNS
 from cartload.storage.scratch import materialize
@@ -20,10 +20,11 @@ class Model(NamedTuple):
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
-    counts_orders: bool = False
-    """Whether the function takes ``unique_keys``."""
-    layout: Callable[[DataFrame], DataFrame] | None = None
+    takes_unique_keys: bool = False
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
     """How to arrange the rows for storage."""
+    layout: Mapping[str, str] = {}
+    """The layout of the stored table."""
 
 
 STAGING = {
@@ -39,14 +40,16 @@ STAGING = {
 
 MARTS = {
     "dim_customers": Model(
-        marts.dim_customers, ("stg_customers", "stg_orders"), counts_orders=True
+        marts.dim_customers, ("stg_customers", "stg_orders"), takes_unique_keys=True
     ),
     "dim_products": Model(marts.dim_products, ("stg_products", "stg_order_items")),
     "dim_sellers": Model(marts.dim_sellers, ("stg_sellers", "stg_order_items")),
     "fct_orders": Model(
         marts.fct_orders,
         ("stg_orders", "stg_order_items", "stg_payments", "stg_reviews"),
-        layout=sorted_by_purchase_date,
+        takes_unique_keys=True,
+        arrange=sorted_by_purchase_date,
+        layout={"partition_by": PURCHASE_MONTH},
     ),
     "fct_order_items": Model(marts.fct_order_items, ("stg_order_items", "stg_orders")),
 }
@@ -97,6 +100,10 @@ class Warehouse:
             self.unique_keys,
         )
 
+    def without_assumptions(self) -> Warehouse:
+        """The same tables, without taking any id to be unique."""
+        return Warehouse(self._held, self._read)
+
     def holding(self, name: str) -> Warehouse:
         """A warehouse that holds a model, computed once now, for work that reads it repeatedly."""
         return self if self.holds(name) else self.with_tables({name: materialize(self[name])})
@@ -108,13 +115,12 @@ class Warehouse:
     def derive(self, name: str) -> DataFrame:
         """Build a model from its inputs, even if the warehouse holds a version of it."""
         model = MODELS[name]
-        options = {"unique_keys": self.unique_keys} if model.counts_orders else {}
+        options = {"unique_keys": self.unique_keys} if model.takes_unique_keys else {}
         return model.build(*(self[table] for table in model.inputs), **options)
 
     def for_storage(self, name: str) -> DataFrame:
         """A freshly derived model, in the layout that it is stored in."""
-        rows, layout = self.derive(name), MODELS[name].layout
-        return layout(rows) if layout else rows
+        return MODELS[name].arrange(self.derive(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -26,12 +26,13 @@ def running_totals(
     group_by: Sequence[str],
     order_by: Order,
     amounts: Mapping[str, Column],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per amount, its sum up to and including each row, and its sum over the row's group.
 
     The new columns are ``running_<name>`` and ``total_<name>``. Amounts must not be null.
     ``order_by`` should leave few ties, since tied rows stay in one slice. Without ``group_by``
-    the whole frame is one group.
+    the whole frame is one group. ``keys_like`` is as in ``exact_medians``.
     """
 
     def windowed(part: DataFrame) -> DataFrame:
@@ -40,7 +41,9 @@ def running_totals(
     def in_slices(part: DataFrame) -> DataFrame:
         return _sliced_totals(part, group_by, order_by, amounts)
 
-    return _by_group_size(rows, group_by, windowed, in_slices) if group_by else in_slices(rows)
+    if not group_by:
+        return in_slices(rows)
+    return _by_group_size(rows, group_by, windowed, in_slices, keys_like)
 
 
 def exact_medians(

@@ -39,6 +39,11 @@ def ranked(summary: DataFrame, order: Sequence[Column]) -> DataFrame:
     return summary.select(rank.alias("rank"), "*")
 
 
+def sorted_summary(summary: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort a summary in one task, which saves the sampling and the shuffle of a general sort."""
+    return summary.coalesce(1).sortWithinPartitions(*order)
+
+
 def overall(aggregate: Column) -> Column:
     """An aggregate over all rows of a summary, repeated in each of them."""
     return aggregate.over(Window.partitionBy())

@@ -6,8 +6,9 @@ joins here have an aggregate on one side, so hot keys are found beforehand and s
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +57,26 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     if size <= _broadcast_threshold(keys):
         return HotKeys(tuple(columns), {})
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SHARES)
-    fraction = min(1.0, max(PROBE_FRACTION, MIN_PROBE_BYTES / max(size, 1)))
-    counts = keys.sample(fraction, seed=0).groupBy("key").count()
-    shares = F.ceil(F.col("count") * tasks / counts.agg(F.sum("count")).scalar())
+    return HotKeys(tuple(columns), _hot_shares(_Probe(keys, keys.semanticHash(), size, tasks)))
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """Two probes are equal if they have the same plan over input of the same size."""
+
+    keys: DataFrame = field(compare=False)
+    plan: int
+    size: int
+    tasks: int
+
+
+@functools.lru_cache(maxsize=128)
+def _hot_shares(probe: _Probe) -> dict[int, int]:
+    fraction = min(1.0, max(PROBE_FRACTION, MIN_PROBE_BYTES / max(probe.size, 1)))
+    counts = probe.keys.sample(fraction, seed=0).groupBy("key").count()
+    shares = F.ceil(F.col("count") * probe.tasks / counts.agg(F.sum("count")).scalar())
     hot = counts.where((F.col("count") >= MIN_PROBED_ROWS_PER_HOT_KEY) & (shares > 1))
-    heaviest_first = sorted(hot.select("key", shares).collect(), key=lambda row: -row[1])
-    return HotKeys(tuple(columns), dict(heaviest_first))
+    return dict(sorted(hot.select("key", shares).collect(), key=lambda row: -row[1]))
 
 
 def lookup(

@@ -21,8 +21,6 @@ from cartload.quality.checks import all_passed, run_checks
 from cartload.quality.suite import ALL_CHECKS, MART_CHECKS, STAGING_CHECKS
 from cartload.session import for_each
 from cartload.sources.deliveries import open_delivery
-from cartload.sources.exports import verify_export
-from cartload.sources.schemas import SOURCES
 from cartload.storage.scratch import materialize
 from cartload.storage.store import Store
 
@@ -34,6 +32,8 @@ CONTROL_COLUMNS = {
     "fct_orders": "total_payment_value",
     "fct_order_items": "price",
 }
+# Where these ids are unique and filled, orders can be counted as rows.
+ORDER_KEYS = (("fct_orders", "order_id"), ("stg_customers", "customer_id"))
 
 
 @dataclass(frozen=True)
@@ -56,15 +56,6 @@ class Build:
             [(name, name in self.tables, name in CONTROL_COLUMNS) for name in MODELS],
             "model string, is_built boolean, is_mart boolean",
         )
-        amounts = union_all(
-            rows.selectExpr(
-                f"'{name}' AS model", f"double({CONTROL_COLUMNS.get(name, 'NULL')}) AS amount"
-            )
-            for name, rows in self.tables.items()
-        )
-        totals = amounts.groupBy("model").agg(
-            F.expr("count(*) AS counted"), F.expr("sum(amount) AS summed")
-        )
         findings = self.check_results.groupBy("model").agg(
             F.expr("count_if(status = 'fail') AS failed"),
             F.expr("count_if(status = 'warn') AS warned"),
@@ -76,7 +67,7 @@ class Build:
             ELSE 'passed'
         END"""
         return (
-            models.join(totals, "model", "left")
+            models.join(control_totals(self.tables), "model", "left")
             .join(findings, "model", "left")
             .selectExpr(
                 "model",
@@ -89,13 +80,26 @@ class Build:
         )
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``model`` that has rows: how many are ``counted``, and its control column ``summed``."""
+    amounts = union_all(
+        rows.selectExpr(f"'{name}' AS model", f"double({CONTROL_COLUMNS.get(name, 'NULL')}) AS x")
+        for name, rows in tables.items()
+    )
+    return amounts.groupBy("model").agg(F.expr("count(*) AS counted"), F.expr("sum(x) AS summed"))
+
+
 def write_models(warehouse: Warehouse, store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Write models that don't depend on each other, side by side; returns them as written."""
+    """Write models that don't depend on each other, side by side; returns them as written.
+
+    No id is taken to be unique, here or by later readers, until the checks have shown it.
+    """
+    unchecked = warehouse.without_assumptions()
 
     def write(name: str) -> DataFrame:
-        return store.replace(name, warehouse.for_storage(name))
+        return store.replace(name, unchecked.for_storage(name), **MODELS[name].layout)
 
-    store.properties["unique_keys"] = warehouse.unique_keys
+    store.properties["unique_keys"] = False
     return for_each(store.spark, names, write)
 
 
@@ -127,10 +131,12 @@ def build_gated(sources: Warehouse, store: Store) -> Build:
     return _publish(store, tables, results)
 
 
-def verified_exports(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The Parquet exports in a folder, after checking that each has its declared columns."""
-    for_each(spark, SOURCES, lambda source: verify_export(spark, source_dir, f"raw_{source}"))
-    return Warehouse.from_exports(spark, source_dir)
+def built_store(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Store:
+    """The store in ``warehouse_dir``, after building it from the exports if it is empty."""
+    store = Store(spark, warehouse_dir)
+    if not store.names():
+        build_all(Warehouse.from_exports(spark, source_dir), store)
+    return store
 
 
 def loaded_delivery(source_dir: str, store: Store) -> Warehouse:
@@ -141,7 +147,7 @@ def loaded_delivery(source_dir: str, store: Store) -> Warehouse:
 def staging_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the staging tables; returns the rows, nulls and distinct values of every column."""
     store = Store(spark, output_dir)
-    staged = write_models(verified_exports(spark, source_dir), store, STAGING)
+    staged = write_models(Warehouse.from_exports(spark, source_dir), store, STAGING)
     store.publish()
     return profile_columns(staged)
 
@@ -150,7 +156,7 @@ def warehouse_build(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build and check the whole warehouse; returns each table's rows and control total."""
-    build = build_all(verified_exports(spark, source_dir), Store(spark, output_dir))
+    build = build_all(Warehouse.from_exports(spark, source_dir), Store(spark, output_dir))
     return build.summary().select("model", "nb_rows", "control_total")
 
 
@@ -158,7 +164,7 @@ def warehouse_build_gated(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the warehouse but withhold marts with faulty inputs; returns each table's status."""
-    build = build_gated(verified_exports(spark, source_dir), Store(spark, output_dir))
+    build = build_gated(Warehouse.from_exports(spark, source_dir), Store(spark, output_dir))
     return build.summary().drop("control_total")
 
 
@@ -174,6 +180,13 @@ def warehouse_from_csv(
 
 
 def _publish(store: Store, tables: Mapping[str, DataFrame], check_results: DataFrame) -> Build:
-    build = Build(tables, store.replace("check_results", check_results))
+    results = check_results.collect()
+    graded = literal_frame(store.spark, results, check_results.schema).coalesce(1)
+    passed = {(row.model, row.column_name, row.kind) for row in results if row.status == "pass"}
+    build = Build(tables, store.replace("check_results", graded))
+    store.properties["unique_keys"] = all(
+        (*key, kind) in passed for key in ORDER_KEYS for kind in ("unique", "not_null")
+    )
+    store.properties["withheld"] = [name for name in MARTS if name not in tables]
     store.publish()
     return build

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartload.sources.schemas import COLUMNS, schema_of
+from cartload.storage.files import FileSystem
 
 
 class SchemaMismatch(ValueError):
@@ -16,16 +19,29 @@ def export_path(source_dir: str, table: str) -> str:
 
 
 def read_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """The declared columns of an exported table."""
-    return spark.read.schema(schema_of(table)).parquet(export_path(source_dir, table))
+    """The declared columns of an exported table; extra ones are fine.
 
+    Raises ``SchemaMismatch`` if one is missing, since a column renamed upstream would otherwise be
+    read as all null.
+    """
+    path = export_path(source_dir, table)
+    rows = spark.read.schema(schema_of(table)).parquet(path)
+    _verify(spark, path, table, FileSystem(spark, path).stamp(path))
+    return rows
 
-def verify_export(spark: SparkSession, source_dir: str, table: str) -> None:
-    """Raise ``SchemaMismatch`` unless the export has every declared column; extra ones are fine.
 
-    Without this check, a column renamed upstream would silently be read as all null.
-    """
-    found = dict(spark.read.parquet(export_path(source_dir, table)).dtypes)
+def export_files(spark: SparkSession, source_dir: str, table: str) -> dict[str, str]:
+    """The files of an export, each with a stamp that changes when the file does."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(export_path(source_dir, table))
+    stamp = "concat_ws(' ', length, unix_millis(modificationTime))"
+    return dict(sorted(files.selectExpr("_metadata.file_path", stamp).collect()))
+
+
+@functools.lru_cache(maxsize=256)
+def _verify(spark: SparkSession, path: str, table: str, stamp: tuple[int, int]) -> None:
+    """Read the footer, once for as long as the export keeps its ``stamp``."""
+    found = dict(spark.read.parquet(path).dtypes)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
         for name, kind in COLUMNS[table].items()

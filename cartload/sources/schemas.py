@@ -78,6 +78,13 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
     # Display labels of the product categories.
     "category_labels": {"category_name": "string", "label": "string"},
+    # What the members of the loyalty club buy in the club's own shop.
+    "member_purchases": {
+        "purchase_id": "bigint",
+        "customer_unique_id": "string",
+        "product_id": "string",
+        "purchased_at": "timestamp_ntz",
+    },
     # A CSV delivery packed into a table, one file per row.
     "source_files": {
         "file_name": "string",

@@ -24,6 +24,24 @@ class FileSystem:
         """Bytes of a file, or of everything in a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def stamp(self, path: str) -> tuple[int, int]:
+        """The length and the time of last change of a file or a folder's own entry."""
+        status = self._fs.getFileStatus(self._path(path))
+        return status.getLen(), status.getModificationTime()
+
+    def absolute(self, path: str) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, which means the same to any reader."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def matches(self, pattern: str) -> list[str]:
+        """The qualified paths that match a glob pattern, sorted."""
+        found = self._fs.globStatus(self._path(pattern)) or ()
+        return [status.getPath().toString() for status in found]
+
     def count_matches(self, pattern: str) -> int:
         """How many paths match a glob pattern."""
         return len(self._fs.globStatus(self._path(pattern)) or ())
@@ -53,6 +71,13 @@ class FileSystem:
         if not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def move(self, source: str, destination: str) -> None:
+        """Give a file or folder a path that isn't taken."""
+        target = self._path(destination)
+        self._fs.mkdirs(target.getParent())
+        if self.exists(destination) or not self._fs.rename(self._path(source), target):
+            raise FileExistsError(destination)
+
     def create_temporary_folder(self, parent: str) -> str:
         """Create a new folder under ``parent`` that is removed when the application ends."""
         folder = f"{parent}/temporary-{uuid.uuid4().hex}"

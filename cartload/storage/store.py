@@ -27,6 +27,7 @@ from cartload.storage.files import FileSystem
 from cartload.storage.scratch import new_output_folder
 
 MAX_CHANGE_SETS = 16
+ROWS_PER_SORTED_PAGE = 1000
 _SEQUENCE = "_change_set"
 
 
@@ -36,15 +37,23 @@ class Store:
     One job at a time may write to a store. Without a ``root``, a new folder in the cluster's
     shared folder is used. ``properties`` holds small JSON values that are published with the
     tables. The one named after a table says how far a feed has been applied to it, and so goes
-    when the table is replaced.
+    when the table is replaced. A ``version`` opens an earlier state, for reading only.
+
+    A table may have a *layout*: ``partition_by`` a column with few values, or ``sorted_by`` a key
+    whose rows are to be fetched cheaply.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = spark
         self.root = (root or new_output_folder(spark)).rstrip("/")
         self._files = FileSystem(spark, self.root)
         latest = self._files.last_match(f"{self.root}/_manifests/*.json")
         manifest = json.loads(self._files.read_text(latest)) if latest else {}
+        self._oldest_version: int = manifest.get("oldest_version", 1)
+        if version is not None:
+            if not self._oldest_version <= version <= manifest.get("version", 0):
+                raise KeyError(f"No version {version} in {self.root}")
+            manifest = json.loads(self._files.read_text(self._manifest_path(version)))
         self.version: int = manifest.get("version", 0)
         self.properties: dict[str, Any] = manifest.get("properties", {})
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
@@ -59,38 +68,62 @@ class Store:
         """The folders that make up a table now. Its other subfolders are no longer needed."""
         return [self._path(part) for part in self._table(name)["parts"]]
 
+    def unused_paths(self) -> list[str]:
+        """The folders of earlier versions and of stopped jobs, which a retention job may remove."""
+        used = {
+            self._files.qualified(self._path("/".join(part.split("/")[:2])))
+            for table in self._tables.values()
+            for part in table["parts"]
+        }
+        found = (path for name in self.names() for path in self._files.matches(self._path(f"{name}/*")))
+        return [path for path in found if path not in used]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         table = self._table(name)
         schema, parts = StructType.fromJson(table["schema"]), table["parts"]
-        if "key" not in table or len(parts) < 2:
+        if len(parts) < 2:
             return self._scan(parts, schema)
-        keys = self._scan(parts[1:], schema).select(table["key"])
-        untouched = self._scan(parts[:1], schema).join(keys, table["key"], "left_anti")
+        base, later = self._scan(parts[:1], schema), self._scan(parts[1:], schema)
+        if "key" not in table:
+            return base.unionByName(later)
+        untouched = base.join(later.select(table["key"]), table["key"], "left_anti")
         return self._latest_changes(table).unionByName(untouched)
 
-    def declare(self, name: str, schema: StructType | str) -> None:
+    def register_views(self) -> None:
+        """Make every table available to the session's SQL under its name."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+
+    def declare(self, name: str, schema: StructType | str, **layout: str) -> None:
         """Create an empty table, unless the table exists."""
         if name not in self._tables:
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._tables[name] = {"schema": struct.jsonValue(), "parts": []}
+            self._tables[name] = {"schema": struct.jsonValue(), "parts": [], "layout": layout}
 
     def drop(self, name: str) -> None:
         """Leave a table, if it exists, out of the next version. Its files stay."""
         self._tables.pop(name, None)
         self.properties.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame, **write_options: Any) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, **layout: str) -> DataFrame:
         """Make ``rows`` the whole table. Like all writes, returns the rows as written."""
-        part = self._write(name, rows, **write_options)
+        part = self._write(name, rows, **layout)
         self.drop(name)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part]}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part], "layout": layout}
         return self._scan([part], rows.schema)
 
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole of an existing table, keeping its layout and feed position."""
+        table = self._checked(name, rows)
+        table["parts"] = [self._write(name, rows, **table.get("layout", {}))]
+        return self._scan(table["parts"], rows.schema)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        table = self._extended_by(name, rows)
-        table["parts"].append(self._write(name, rows))
+        table = self._checked(name, rows)
+        self._compact(name)
+        table["parts"].append(self._write_part(name, rows, len(table["parts"])))
         return self._scan(table["parts"][-1:], rows.schema)
 
     def append_routed(self, rows: DataFrame, destination: Column, names: Sequence[str]) -> None:
@@ -102,6 +135,7 @@ class Store:
         rows.withColumn("table", destination).write.parquet(self._path(part), partitionBy="table")
         for name in names:
             if self._files.exists(self._path(f"{part}/table={name}")):
+                self._compact(name)
                 self._table(name)["parts"].append(f"{part}/table={name}")
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
@@ -109,12 +143,8 @@ class Store:
 
         Only these rows are written, so the cost follows the change and not the table.
         """
-        if len(self._extended_by(name, rows)["parts"]) > MAX_CHANGE_SETS:
-            self._compact(name)
-        table = self._tables[name]
-        part = self._write(name, _numbered(rows, len(table["parts"])))
-        table.update(key=key, parts=[*table["parts"], part])
-        return self._scan([part], rows.schema)
+        self._checked(name, rows)["key"] = key
+        return self.append(name, rows)
 
     def new_part(self, name: str) -> str:
         """An unused folder, relative to the root, for a table's next files or a saved model."""
@@ -124,10 +154,19 @@ class Store:
         """Make all writes so far visible at once, together with any new ``properties``."""
         self.properties.update(properties or {})
         version = self.version + 1
-        manifest = {"version": version, "properties": self.properties, "tables": self._tables}
-        self._files.create_text(f"{self.root}/_manifests/{version:010d}.json", json.dumps(manifest))
+        manifest = {
+            "version": version,
+            "oldest_version": self._oldest_version,
+            "properties": self.properties,
+            "tables": self._tables,
+        }
+        self._files.create_text(self._manifest_path(version), json.dumps(manifest))
         self.version = version
 
+    def retire_earlier_versions(self) -> None:
+        """From the next published version on, none before it can be opened."""
+        self._oldest_version = self.version + 1
+
     @contextlib.contextmanager
     def batch(self, job: str, position: Any) -> Iterator[None]:
         """Publish the writes of a block with a job's new position, or forget them on an error."""
@@ -142,50 +181,84 @@ class Store:
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:010d}.json"
+
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self._tables:
             raise KeyError(f"No table {name} in {self.root}")
         return self._tables[name]
 
-    def _extended_by(self, name: str, rows: DataFrame) -> dict[str, Any]:
+    def _checked(self, name: str, rows: DataFrame) -> dict[str, Any]:
         self.declare(name, rows.schema)
         stored = StructType.fromJson(self._tables[name]["schema"]).simpleString()
         if stored != rows.schema.simpleString():
             raise ValueError(f"{name} holds {stored}, not {rows.schema.simpleString()}")
         return self._tables[name]
 
-    def _write(self, name: str, rows: DataFrame, **options: Any) -> str:
-        part = self.new_part(name)
-        rows.write.options(**options).parquet(self._path(part))
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        sorted_by: str | None = None,
+    ) -> str:
+        part, writer = self.new_part(name), rows.write
+        if sorted_by:
+            # The hash shares a hot key among tasks.
+            ranges = rows.repartitionByRange(sorted_by, F.hash(*rows.columns))
+            writer = ranges.sortWithinPartitions(sorted_by).write
+            writer.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE)
+        writer.parquet(self._path(part), partitionBy=partition_by)
         return part
 
+    def _write_part(self, name: str, rows: DataFrame, index: int) -> str:
+        """Write a table's part of this index. Only the first, its base, is partitioned."""
+        table = self._tables[name]
+        layout = table.get("layout", {}) | ({"partition_by": None} if index else {})
+        return self._write(name, _numbered(rows, index) if "key" in table else rows, **layout)
+
     def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
         if not parts:
             return literal_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
-    def _latest_changes(self, table: dict[str, Any]) -> DataFrame:
+    def _latest_changes(self, table: dict[str, Any], first: int = 1) -> DataFrame:
         schema = StructType.fromJson(table["schema"]).add(StructField(_SEQUENCE, LongType()))
         # A key occurs at most once per change set, which bounds the window.
         newest_first = Window.partitionBy(table["key"]).orderBy(F.desc(_SEQUENCE))
-        changes = self._scan(table["parts"][1:], schema)
+        changes = self._scan(table["parts"][first:], schema)
         ranked = changes.withColumn(_SEQUENCE, F.row_number().over(newest_first))
         return ranked.where(f"{_SEQUENCE} = 1").drop(_SEQUENCE)
 
     def _compact(self, name: str) -> None:
-        """Fold the change sets into one, and into the base once they outweigh it."""
+        """Once a table has many parts, fold the newest ones into one.
+
+        An older part is folded in only if the newer ones together come near its size, so the
+        number of times that a row is rewritten grows with the logarithm of the table.
+        """
         table = self._tables[name]
-        base, *changes = (self._files.size(path) for path in self.paths(name))
-        if sum(changes) > base:
-            table["parts"] = [self._write(name, self.read(name))]
+        if len(table["parts"]) <= MAX_CHANGE_SETS:
+            return
+        sizes = [self._files.size(path) for path in self.paths(name)]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first == 0:
+            rows = self.read(name)
+        elif "key" in table:
+            rows = self._latest_changes(table, first)
         else:
-            table["parts"][1:] = [self._write(name, _numbered(self._latest_changes(table), 1))]
+            rows = self._scan(table["parts"][first:], StructType.fromJson(table["schema"]))
+        table["parts"][first:] = [self._write_part(name, rows, first)]
 
 
-def publish_table(name: str, rows: DataFrame, output_dir: str | None = None) -> DataFrame:
+def publish_table(
+    name: str, rows: DataFrame, output_dir: str | None = None, **layout: str
+) -> DataFrame:
     """Publish one table in the store at ``output_dir``, and return its rows as written."""
     store = Store(rows.sparkSession, output_dir)
-    written = store.replace(name, rows)
+    written = store.replace(name, rows, **layout)
     store.publish()
     return written
 

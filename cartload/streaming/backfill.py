@@ -1,38 +1,72 @@
-"""Reading an exported table as a stream, to run a streaming job over existing history."""
+"""Following an exported table as a stream.
+
+Spark's file source takes files whole, and never looks at a path twice. An export may be one huge
+file, and may grow by being written anew. So each run first *lands* the rows that it hasn't seen, in
+pieces of bounded size, and the stream reads the pieces.
+
+    <store>/_landed/<table>/0000000001/rows/part-….parquet
+    <store>/_landed/<table>/0000000001/export.json          the export's files at that time
+"""
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartload.sources.exports import export_path, read_export
+from cartload.functions.literals import is_among
+from cartload.sources.exports import export_files, export_path, read_export
+from cartload.sources.schemas import schema_of
 from cartload.storage.files import FileSystem
 from cartload.storage.store import Store
 
-DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 16 << 30
+MIN_BATCHES = 3
+_LANDINGS = "[0-9]*"
 
 
 def stream_export(
-    source_dir: str, table: str, store: Store, nb_batches: int = DEFAULT_BATCHES
+    source_dir: str, table: str, store: Store, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Stream an export in about ``nb_batches`` micro-batches, in no particular order.
+    """Stream every row of an export once over all runs on a store, in no particular order.
 
-    Spark makes micro-batches of whole files. An export with enough files is streamed where it
-    lies. Any other is cut into pieces once, and these are kept in the store so that a restarted
-    job sees the same ones. To follow a source that keeps growing, give the job a stream of it.
+    Micro-batches hold about ``max_batch_bytes`` at most, and what is new makes at least three. Rows
+    that leave the export are not taken back. A folder to which small files are only ever added
+    needs no landing: give the job a plain stream of it.
     """
-    spark, pieces = store.spark, f"backfill_{table}"
-    rows, folder = read_export(spark, source_dir, table), export_path(source_dir, table)
-    if pieces not in store and _count_files(spark, folder) < nb_batches:
-        store.replace(pieces, rows, maxRecordsPerFile=math.ceil(rows.count() / nb_batches))
-        store.publish()
-    if pieces in store:
-        [folder] = store.paths(pieces)
-    files_per_batch = math.ceil(_count_files(spark, folder) / nb_batches)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(rows.schema).parquet(folder)
-
-
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return FileSystem(spark, folder).count_matches(f"{folder}/[^_.]*")
+    spark, folder = store.spark, f"{store.root}/_landed/{table}"
+    latest = _land_new_rows(spark, source_dir, table, folder, max_batch_bytes)
+    share = math.ceil(FileSystem(spark, folder).size(f"{latest}/rows") / MIN_BATCHES)
+    reader = spark.readStream.option("maxBytesPerTrigger", max(1, min(max_batch_bytes, share)))
+    return reader.schema(schema_of(table)).parquet(f"{folder}/{_LANDINGS}/rows")
+
+
+def _land_new_rows(
+    spark: SparkSession, source_dir: str, table: str, folder: str, max_piece_bytes: int
+) -> str:
+    """Bring the landed rows up to date with the export; returns the latest landing."""
+    files = FileSystem(spark, folder)
+    latest = files.last_match(f"{folder}/{_LANDINGS}")
+    before = json.loads(files.read_text(f"{latest}/export.json")) if latest else {}
+    now = export_files(spark, source_dir, table)
+    if latest and now == before:
+        return latest
+
+    exported = read_export(spark, source_dir, table)
+    if before.items() <= now.items():
+        new = exported.where(is_among("_metadata.file_path", now.keys() - before.keys()))
+    else:
+        landed = spark.read.schema(exported.schema).parquet(f"{folder}/{_LANDINGS}/rows")
+        new = exported.where(is_among("_metadata.file_path", now)).exceptAll(landed)
+
+    path = export_path(source_dir, table)
+    fitting_rows = exported.count() * max_piece_bytes / max(FileSystem(spark, path).size(path), 1)
+    rows_per_piece = math.ceil(min(new.count() / MIN_BATCHES, fitting_rows))
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    new.write.option("maxRecordsPerFile", rows_per_piece).parquet(f"{draft}/rows")
+    files.create_text(f"{draft}/export.json", json.dumps(now))
+    landing = f"{folder}/{files.count_matches(f'{folder}/{_LANDINGS}') + 1:010d}"
+    files.move(draft, landing)
+    return landing

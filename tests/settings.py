@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from cartload.session import overridden
+
 SESSION = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
@@ -25,13 +26,5 @@ LARGE_TABLES = {
 }
 
 
-@contextlib.contextmanager
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in LARGE_TABLES}
-    for name, value in LARGE_TABLES.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def as_if_large(spark: SparkSession) -> AbstractContextManager[None]:
+    return overridden(spark, LARGE_TABLES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.frames import literal_frame
 from cartload.storage import store as store_module
-from cartload.storage.scratch import materialize, shared_folder
+from cartload.storage.scratch import materialize, shared_folder, working_tables
 from cartload.storage.store import Store, publish_table
 from tests.comparison import assert_same_rows
 
@@ -74,6 +74,24 @@ def test_upserts_survive_compaction(spark, output_dir, monkeypatch, base_rows):
     assert_same_rows(Store(spark, output_dir).read("a"), expected.items())
 
 
+def test_appended_parts_are_folded_together(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    store = Store(spark, output_dir)
+    for step in range(6):
+        store.append("a", prices(spark, [(1, step)]))
+        store.publish()
+    assert len(store.paths("a")) <= 3
+    assert_same_rows(store.read("a"), [(1, step) for step in range(6)])
+    assert Store(spark, output_dir, version=2).read("a").count() == 2
+
+
+def test_working_tables_end_with_their_block(spark):
+    with working_tables(spark) as save:
+        [path] = save(spark.range(3).coalesce(1)).inputFiles()
+        assert Path(path.removeprefix("file:")).exists()
+    assert not Path(path.removeprefix("file:")).exists()
+
+
 def test_rows_of_another_schema_are_refused(spark, output_dir):
     store = Store(spark, output_dir)
     store.declare("a", "id int, price double")
