@@ -12,6 +12,7 @@ from cartload.operators.profile import profile_columns
 from cartload.session import for_each
 from cartload.sources.deliveries import Delivery, open_delivery
 from cartload.sources.schemas import SOURCES, schema_of
+from cartload.storage.scratch import working_tables
 from cartload.storage.store import Store
 
 
@@ -27,7 +28,8 @@ def append_records(delivery: Delivery, source: str, store: Store) -> None:
     """Parse a source's files once, and add every record to one of the source's two tables."""
     good, bad = source_tables(source)
     destination = F.when(F.isnull("reason"), good).otherwise(bad)
-    store.append_routed(delivery.records(source), destination, [good, bad])
+    with working_tables(store.spark) as save:
+        store.append_routed(delivery.records(source, save), destination, [good, bad])
 
 
 def load_sources(

@@ -2,7 +2,7 @@
 
 The dialect: a header line, commas, LF or CRLF, double quotes around commas, line breaks and
 doubled quotes, and no backslash escapes. Byte-order marks and empty lines are skipped, nothing
-is trimmed, and an empty field is null.
+is trimmed, and an empty field is null. ``csv_records`` says what becomes of broken quoting.
 
 Every reader returns *checked records*: ``file_name``, the source's typed columns, and for a
 rejected record its ``reason`` and its text as ``record``.
@@ -10,21 +10,22 @@ rejected record its ``reason`` and its text as ``record``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cartload.functions.literals import is_among
 from cartload.operators.frames import union_all
-from cartload.operators.ordered import running_totals
+from cartload.sources.csv_records import blocks_of_contents, blocks_of_lines, split_records
 from cartload.sources.exports import export_path, read_export
 from cartload.sources.schemas import COLUMNS, SOURCES
 from cartload.storage.files import FileSystem
+from cartload.storage.scratch import Save, materialize
 
-RECORDS_PER_BLOCK = 1024
-MIN_OVERSIZED_BYTES = 256 << 20
-
+_CSV_NAME = r"(?i)\.csv(\.gz|\.bz2)?\z"
 _DIALECT = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "_misshapen"}
 _AS_WRITTEN = {
     **_DIALECT,
@@ -32,9 +33,6 @@ _AS_WRITTEN = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# One record: anything up to a line end that is outside quotes.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
-
 # The accepted spelling of each type. A cast alone would also let " 12", "1e3" and "2018" pass.
 _SPELLINGS = {
     "int": r"[+-]?\d+",
@@ -54,86 +52,65 @@ class PackedDelivery:
         """One row per file of a known source: ``file_name``, ``source_name``, ``landed_at``."""
         return self.files.where(F.col("source_name").isin(*SOURCES)).drop("content")
 
-    def records(self, source: str) -> DataFrame:
-        """The checked records of one source."""
-        text = F.regexp_replace("content", "\\A\ufeff", "")
-        split = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        records = (
-            self.files.where(F.col("source_name") == source)
-            .select("file_name", split.alias("position", "text"))
-            .where("position > 0")
-            # Splitting is cheap and typing is not, so a huge file is shared out before that.
-            .repartition("file_name", F.expr(f"position DIV {RECORDS_PER_BLOCK}"))
-        )
-        return _parsed(records, source)
+    def records(self, source: str, save: Save = materialize) -> DataFrame:
+        """The checked records of one source. ``save`` writes the table in between."""
+        blocks = blocks_of_contents(self.files.where(F.col("source_name") == source))
+        return _checked(split_records(blocks, save), source)
 
 
 @dataclass(frozen=True)
 class FolderDelivery:
-    """Files on disk: ``<folder>/<source>/*.csv``, or else ``<folder>/*<source>*.csv``.
+    """Files on disk, at any depth: all in ``<folder>/<source>/``, or else those named after it.
 
-    Values may hold line breaks, so Spark's CSV reader gives each file to one task. A file that
-    exceeds a core's share of its source is read by lines instead, in parallel.
+    A CSV file's name ends in ``.csv``, ``.csv.gz`` or ``.csv.bz2``, in any case. Every other file
+    of a source is reported as a rejected record. ``only`` narrows the delivery to some file names.
     """
 
     spark: SparkSession
     folder: str
+    only: Sequence[str] | None = None
 
     def arrivals(self) -> DataFrame:
         """One row per file: ``file_name``, ``source_name``, ``landed_at``."""
-        listings = (self._whole_files(self.spark.read, source) for source in SOURCES)
-        return PackedDelivery(union_all(listings)).arrivals()
-
-    def records(self, source: str) -> DataFrame:
-        """The checked records of one source."""
-        sizes = self._load(self.spark.read.format("binaryFile"), source)
-        total, largest = sizes.agg(F.sum("length"), F.max("length")).fillna(0).first()
-        limit = max(MIN_OVERSIZED_BYTES, total // self.spark.sparkContext.defaultParallelism)
-        is_oversized = F.col("_metadata.file_size") > limit
-        records = self._read_by_file(source, ~is_oversized)
-        if largest > limit:
-            records = records.unionByName(self._read_by_line(source, is_oversized))
-        return records
+        return union_all(self._listing(self.spark.read, source) for source in SOURCES)
+
+    def records(self, source: str, save: Save = materialize) -> DataFrame:
+        """The checked records of one source. ``save`` writes the table in between."""
+        is_csv = F.col("file_name").rlike(_CSV_NAME)
+        lines = self._load(self.spark.read.format("text").option("lineSep", "\n"), source)
+        records = _checked(split_records(blocks_of_lines(lines.where(is_csv)), save), source)
+        unread = self._listing(self.spark.read, source).where(~is_csv)
+        reported = unread.select("file_name", F.lit("not a CSV file").alias("reason"))
+        return records.unionByName(reported, allowMissingColumns=True)
 
     def watch(self, source: str, files_per_batch: int = 1000) -> DataFrame:
-        """A stream of the files of one source as they land, in the form of a packed delivery."""
+        """The arrivals of one source, as a stream."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return self._whole_files(reader, source)
-
-    def _read_by_file(self, source: str, files: Column) -> DataFrame:
-        reader = self.spark.read.format("csv").schema(_text_schema(source))
-        reader = reader.options(header=True, multiLine=True, lineSep="\n", **_DIALECT)
-        # Records are split at LF, so that a file may mix line ends. That leaves the CR of a CRLF
-        # in the last field, and makes an empty line look like a misshapen record.
-        *leading, last = COLUMNS[f"raw_{source}"]
-        misshapen = F.btrim("_misshapen", F.lit("\r\n"))
-        fields = F.struct(*leading, _without_cr(last).alias(last), misshapen.alias("_misshapen"))
-        records = self._load(reader, source).where(files & ~misshapen.eqNullSafe(""))
-        return _checked(records, fields, source)
-
-    def _read_by_line(self, source: str, files: Column) -> DataFrame:
-        lines = self._load(self.spark.read.format("text").option("lineSep", "\n"), source)
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        placed = lines.where(files).select("file_name", place.alias("place"), "value")
-        return _parsed(_join_lines(placed), source)
+        return self._listing(reader.option("maxFileAge", "36500d"), source)
 
-    def _whole_files(self, reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+    def _listing(self, reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         return self._load(reader.format("binaryFile").schema(schema), source).select(
             "file_name",
             F.lit(source).alias("source_name"),
             F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-            F.col("content").cast("string"),
         )
 
     def _load(self, reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
         """Read a source's files, and add each row's ``file_name`` relative to the folder."""
-        has_subfolder = FileSystem(self.spark, self.folder).exists(f"{self.folder}/{source}")
-        subfolder, pattern = (f"{source}/", "*.csv") if has_subfolder else ("", f"*{source}*.csv")
-        rows = reader.option("pathGlobFilter", pattern).load(f"{self.folder}/{subfolder}")
-        # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return rows.withColumn("file_name", F.concat(F.lit(subfolder), name))
+        files, reader = FileSystem(self.spark, self.folder), reader.option("recursiveFileLookup", True)
+        if files.exists(f"{self.folder}/{source}"):
+            rows = reader.load(f"{self.folder}/{source}")
+        else:
+            rows = reader.option("pathGlobFilter", f"*{source}*").load(self.folder)
+        # Spark reports the path as a URI, in which a plus sign stands for itself.
+        uri_path = F.regexp_replace("_metadata.file_path", "^[^:]+:(//[^/]*)?", "")
+        path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+        skipped = len(files.absolute(self.folder).rstrip("/")) + 1
+        named = rows.withColumn("file_name", F.substr(path, F.lit(skipped + 1)))
+        others = sorted(set(SOURCES) - {source})
+        own = named.where(~F.substring_index("file_name", "/", 1).isin(others))
+        return own if self.only is None else own.where(is_among("file_name", self.only))
 
 
 Delivery = PackedDelivery | FolderDelivery
@@ -149,40 +126,9 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     return FolderDelivery(spark, folder)
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Turn the lines of files into the ``text`` of their records, without the headers.
-
-    Lines with an odd number of quotes alternately open and close a record of several lines, so
-    counting them along the file tells which record a line belongs to.
-    """
-    is_filled = _without_cr("value") != ""
-    counted = running_totals(
-        lines.withColumn("odd", F.regexp_count("value", F.lit('"')) % 2),
-        group_by=["file_name"],
-        order_by=["place"],
-        amounts={"odd": F.col("odd"), "filled": is_filled.cast("int")},
-    ).where("running_filled > 1")
-    is_piece = F.expr("odd = 1 OR running_odd % 2 = 1")
-    joined = (
-        counted.where(is_piece)
-        .groupBy("file_name", F.expr("(running_odd + 1) DIV 2"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("pieces"))
-        .select("file_name", F.array_join("pieces.value", "\n").alias("value"))
-    )
-    records = counted.where(~is_piece & is_filled).select("file_name", "value").union(joined)
-    return records.select("file_name", _without_cr("value").alias("text"))
-
-
-def _without_cr(text: str) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
-
-
-def _parsed(records: DataFrame, source: str) -> DataFrame:
-    return _checked(records, F.from_csv("text", _text_schema(source), _DIALECT), source)
-
-
-def _checked(records: DataFrame, fields: Column, source: str) -> DataFrame:
-    """Type a struct of text ``fields``, and name the first thing that is wrong with a record."""
+def _checked(records: DataFrame, source: str) -> DataFrame:
+    """Type the ``text`` of each record, and name the first thing that is wrong with it."""
+    fields = F.from_csv("text", _text_schema(source), _DIALECT)
     columns = COLUMNS[f"raw_{source}"]
     values, faults = [], [f"WHEN _misshapen IS NOT NULL THEN 'not {len(columns)} fields'"]
     for name, kind in columns.items():

@@ -15,13 +15,17 @@ from cartload.streaming.sink import first_arrivals, publish_batches
 
 
 def keep_source_loaded(
-    files: DataFrame, source: str, store: Store, interval: str | None = None
+    files: DataFrame,
+    source: str,
+    store: Store,
+    interval: str | None = None,
+    folder: str | None = None,
 ) -> StreamingQuery:
     """Load each CSV file of one source exactly once, as it lands.
 
-    ``files`` is a stream of packed files, such as ``FolderDelivery.watch`` gives. Good records
-    go to ``raw_<source>``, bad ones to ``rejected_<source>``, and every file, even an empty one,
-    is logged in ``files_<source>``.
+    ``files`` is a stream of packed files, or of the arrivals in ``folder`` that
+    ``FolderDelivery.watch`` gives. Good records go to ``raw_<source>``, bad ones to
+    ``rejected_<source>``, and every file, even one without records, to ``files_<source>``.
     """
     log = f"files_{source}"
     store.declare(log, "file_name string, landed_at timestamp_ntz")
@@ -29,7 +33,11 @@ def keep_source_loaded(
         store.declare(name, schema)
 
     def apply_batch(batch: DataFrame) -> None:
-        append_records(PackedDelivery(batch), source, store)
+        if folder is None:
+            append_records(PackedDelivery(batch), source, store)
+        else:
+            names = [name for (name,) in batch.select("file_name").collect()]
+            append_records(FolderDelivery(store.spark, folder, only=names), source, store)
         store.append(log, batch.select("file_name", "landed_at"))
 
     own_files = files.where(F.col("source_name") == source)
@@ -52,10 +60,10 @@ def stream_file_ingest(
     """Load the payment files that have landed since the last run; returns one row per file."""
     store, delivery = Store(spark, output_dir), open_delivery(spark, source_dir)
     if isinstance(delivery, FolderDelivery):
-        files = delivery.watch("payments")
+        files, folder = delivery.watch("payments"), source_dir
     else:
-        files = stream_export(source_dir, "source_files", store)
-    keep_source_loaded(files, "payments", store).awaitTermination()
+        files, folder = stream_export(source_dir, "source_files", store), None
+    keep_source_loaded(files, "payments", store, folder=folder).awaitTermination()
 
     loaded = (
         store.read("raw_payments")

@@ -1,8 +1,9 @@
-"""Both CSV readers against Python's own CSV parser."""
+"""Packed and folder deliveries against Python's own CSV parser."""
 
 import collections
 import csv
 import datetime as dt
+import gzip
 import io
 import re
 
@@ -11,7 +12,7 @@ import pytest
 
 from cartload.plans.build import warehouse_from_csv
 from cartload.plans.load import csv_reviews_load, csv_sources_load
-from cartload.sources import deliveries
+from cartload.sources import csv_records
 from cartload.sources.deliveries import FolderDelivery, open_delivery
 from cartload.sources.schemas import COLUMNS, SOURCES
 from cartload.storage.store import Store
@@ -53,6 +54,9 @@ AWKWARD_FILES = {
     "payments/numbers.csv": PAYMENT_HEADER + "".join(f"\no,1,boleto,1,{n}" for n in AMOUNTS),
     "payments/header.csv": PAYMENT_HEADER + "\r\n",
     "sellers/zeros.csv": "a,b,c,d\ns1,01037,,LU\ns1,01037,,LU\n",
+    "sellers/one quote.csv": 'a,b,c,d\ns1,1,tela 12",LU\ns2,2,"x\ny",LU\ns3,3,z,LU\n',
+    "sellers/two quotes.csv": 'a,b,c,d\ns1,1,12",LU\ns2,2,x,LU\ns3,3,14",LU\ns4,4,y,LU',
+    "payments/stray quotes.csv": PAYMENT_HEADER + '\no,1,12",1,1\no,2,,1,2\no,3,a"b,1,3\no,4,,1,4',
     "returns/unknown.csv": "a\n1\n",
 }
 
@@ -137,19 +141,46 @@ def small_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_oversized_files_are_split_even_inside_quoted_values(
-    spark, at_scale, small_splits, tmp_path, monkeypatch
+@pytest.mark.parametrize("lines_per_block", [1, 7])
+def test_files_are_split_even_inside_quoted_values(
+    spark, at_scale, small_splits, deliver, monkeypatch, lines_per_block
 ):
     comment = '"' + 'a line\n\n""quoted"", and more\n' * 5 + '"'
-    lines = (f'r{n},o,{n},"two\nlines",{comment},,\r\n\r\ns{n},o,n/a,,,,\n' for n in range(500))
+    lines = (f'r{n},o,{n},"two\nlines",{comment},,\r\n\r\ns{n},o",n/a,,,,\n' for n in range(500))
     files = AWKWARD_FILES | {"reviews/huge.csv": f"\ufeff{REVIEW_HEADER}\n{''.join(lines)}"}
-    monkeypatch.setattr(deliveries, "MIN_OVERSIZED_BYTES", 0)
-    records = FolderDelivery(spark, as_folder(tmp_path, files)).records("reviews")
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", lines_per_block)
+    records = open_delivery(spark, deliver(files)).records("reviews")
     good, bad = parse(files, "reviews")
     assert_same_rows(accepted(records), good)
     assert_same_rows(rejected(records).select("file_name"), zip(bad))
 
 
+@pytest.mark.parametrize("lines_per_block", [3, 1000])
+def test_a_runaway_quote_costs_only_its_own_line(spark, deliver, monkeypatch, lines_per_block):
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", lines_per_block)
+    monkeypatch.setattr(csv_records, "MAX_RECORD_CHARS", 200)
+    start, good = 'a,b,c,d\nbad,1,"open,LU\n', "good,1,city,LU\n"
+    files = {
+        "sellers/never closed.csv": start + good * 5,
+        "sellers/closed far on.csv": start + good * 50 + 'good,1,12",LU\ngood,1,"a\nb",LU',
+    }
+    records = open_delivery(spark, deliver(files)).records("sellers")
+    counts = records.groupBy("seller_id", "record").count()
+    assert_same_rows(counts, [("good", None, 57), ("bad", 'bad,1,"open,LU', 2)])
+
+
+def test_every_file_of_a_source_is_loaded_or_reported(spark, tmp_path):
+    names = ("sellers/a.csv", "sellers/2018/a.csv", "sellers/c.CSV", "sellers/notes.txt")
+    folder = as_folder(tmp_path, dict.fromkeys(names, "a,b,c,d\ns,1,x,LU"))
+    (tmp_path / "sellers/d.csv.gz").write_bytes(gzip.compress(b"a,b,c,d\ns,1,x,LU"))
+    records = FolderDelivery(spark, folder).records("sellers")
+    loaded = [(name, "s", None) for name in (*names[:3], "sellers/d.csv.gz")]
+    assert_same_rows(
+        records.select("file_name", "seller_id", "reason"),
+        [*loaded, ("sellers/notes.txt", None, "not a CSV file")],
+    )
+
+
 def test_rejected_records_keep_their_text_and_a_reason(spark, deliver):
     files = {"payments/a.csv": f'{PAYMENT_HEADER}\no1,1,boleto\no2,1,,1,"12,50"'}
     found = rejected(open_delivery(spark, deliver(files)).records("payments"))
