@@ -1,13 +1,18 @@
 """Applying the order change feed to stored tables.
 
 Updates arrive late, out of order and more than once. An order is described by its newest update:
-the one with the greatest ``updated_at``, and then the greatest ``update_id``. Each job keeps a
-log of the updates it has seen, and rewrites the orders that a batch touches from the newest entry
-in that log. That makes applying a batch repeatable, and the split into batches irrelevant.
+the one with the greatest ``updated_at``, and then the greatest ``update_id``. Each job keeps a log
+of every order's newest update, and rewrites the orders that a batch touches from it. That makes
+applying a batch repeatable, and the split into batches irrelevant.
+
+The log and all else that a batch consults is stored sorted by order, so a small batch reads a few
+pages of it and not the whole history.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -16,18 +21,20 @@ from pyspark.sql import functions as F
 
 from cartload.functions.times import hours_between, instant
 from cartload.models import marts
-from cartload.models.orders import sorted_by_purchase_date
+from cartload.models.orders import with_purchase_date
 from cartload.models.staging import stage_orders
-from cartload.models.warehouse import Warehouse
+from cartload.models.warehouse import MARTS, Warehouse
+from cartload.operators.fetch import Fetch, fetcher
 from cartload.operators.ordered import collapse_runs
-from cartload.operators.skew import lookup
+from cartload.sources.exports import export_files
 from cartload.sources.schemas import COLUMNS
+from cartload.storage.scratch import Save, working_tables
 from cartload.storage.store import Store, publish_table
 
 DEFAULT_BATCHES = 3
 RECENCY = ("updated_at", "update_id")
 ORDER_COLUMNS = list(COLUMNS["raw_orders"])
-ORDER_DETAILS = ("stg_order_items", "stg_payments", "stg_reviews")
+ORDER_DETAILS = ("order_items", "payments", "reviews")
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
@@ -41,25 +48,24 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 
 class Revision(NamedTuple):
-    """The orders that a batch touches, with the newest update of each before and after it."""
+    """The newest update of each order that a batch touches, before and after it.
+
+    ``fetch`` gives the rows of these orders from any table.
+    """
 
-    order_ids: DataFrame
     before: DataFrame
     after: DataFrame
+    fetch: Fetch
 
 
-def log_batch(store: Store, log: str, newest: DataFrame) -> Revision:
-    """Append a batch's newest update per order to a log, and tell what that revises.
-
-    The batch is written first, so Spark knows its size. If it is small it is broadcast, and
-    neither the log nor any other large table is shuffled for it.
-    """
-    store.declare(log, newest.schema)
-    earlier = store.read(log)
-    logged = store.append(log, newest)
-    order_ids = logged.select("order_id")
-    history = earlier.join(order_ids, "order_id", "left_semi")
-    return Revision(order_ids, newest_updates(history), newest_updates(history.unionByName(logged)))
+def log_batch(store: Store, log: str, newest: DataFrame, save: Save) -> Revision:
+    """Merge a batch's newest update per order into a log, and tell what that revises."""
+    newest = save(newest)
+    fetch = fetcher(newest.select("order_id"))
+    store.declare(log, newest.schema, sorted_by="order_id")
+    before = save(fetch(store.read(log)))
+    after = store.upsert(log, newest_updates(before.unionByName(newest)), "order_id")
+    return Revision(before, after, fetch)
 
 
 def pending_batches(
@@ -84,31 +90,50 @@ def pending_batches(
         pending = updates.where(loaded_at > instant(end))
 
 
-def merge_into_orders(store: Store, exported: DataFrame, batch: DataFrame) -> None:
+def merge_into_orders(store: Store, batch: DataFrame) -> None:
     """Apply a batch to the stored ``orders``, noting how each now differs from the export."""
-    revision = log_batch(store, "orders_log", newest_updates(batch))
     row = F.struct(*ORDER_COLUMNS)
-    touched = exported.join(revision.order_ids, "order_id", "left_semi")
-    originals = touched.select("order_id", row.alias("original"))
     change = (
         F.when(F.isnull("original"), "inserted")
         .when(row.eqNullSafe(F.col("original")), "unchanged")
         .otherwise("updated")
     )
-    merged = revision.after.join(originals, "order_id", "left").select(
-        *ORDER_COLUMNS, F.col("update_id").alias("last_update_id"), change.alias("change")
-    )
-    store.upsert("orders", merged, "order_id")
+    # An order holds its exported row until its first update, and keeps it as `original` after it.
+    original = F.when(F.isnull("last_update_id"), row).otherwise(F.col("original"))
+    with working_tables(store.spark) as save:
+        _, after, fetch = log_batch(store, "orders_log", newest_updates(batch), save)
+        originals = fetch(store.read("orders")).select("order_id", original.alias("original"))
+        merged = after.join(originals, "order_id", "left").select(
+            *ORDER_COLUMNS,
+            F.col("update_id").alias("last_update_id"),
+            change.alias("change"),
+            "original",
+        )
+        store.upsert("orders", save(merged), "order_id")
+
+
+def merge_into_order_fact(store: Store, batch: DataFrame) -> None:
+    """Recompute in the stored ``fct_orders`` the orders that a batch touches, and no others."""
+    with working_tables(store.spark) as save:
+        _, after, fetch = log_batch(store, "fct_orders_log", newest_updates(batch), save)
+        totals = [fetch(store.read("order_totals"))]
+        facts = marts.orders_with_totals(stage_orders(after), totals, unique_keys=True)
+        store.upsert("fct_orders", with_purchase_date(facts), "order_id")
 
 
-def merge_into_order_fact(store: Store, warehouse: Warehouse, batch: DataFrame) -> None:
-    """Recompute in the stored ``fct_orders`` the orders that a batch touches, and no others."""
-    order_ids, _, orders = log_batch(store, "fct_orders_log", newest_updates(batch))
-    details = (
-        lookup(warehouse[table], order_ids, "order_id", how="left_semi") for table in ORDER_DETAILS
-    )
-    facts = marts.fct_orders(stage_orders(orders), *details)
-    store.upsert("fct_orders", sorted_by_purchase_date(facts), "order_id")
+def store_order_totals(store: Store, source_dir: str) -> None:
+    """Store the totals of every order id with details, unless their exports are unchanged.
+
+    Ids without an order are kept, since the feed may bring that order later.
+    """
+    files = [export_files(store.spark, source_dir, f"raw_{name}") for name in ORDER_DETAILS]
+    version = hashlib.sha256(json.dumps(files).encode()).hexdigest()
+    if store.properties.get("order_totals") != version:
+        exports = Warehouse.from_exports(store.spark, source_dir)
+        sold, paid, rated = marts.order_totals(*(exports[f"stg_{name}"] for name in ORDER_DETAILS))
+        totals = sold.join(paid, "order_id", "full").join(rated, "order_id", "full")
+        store.replace("order_totals", totals, sorted_by="order_id")
+        store.properties["order_totals"] = version
 
 
 def orders_upsert(
@@ -122,15 +147,15 @@ def orders_upsert(
     ``change`` tells whether an order was inserted, updated or left unchanged by the feed.
     """
     warehouse, store = Warehouse.from_exports(spark, source_dir), Store(spark, output_dir)
-    exported = warehouse["raw_orders"]
-    return _catch_up(
-        store,
-        "orders",
-        lambda: exported.selectExpr("*", "bigint(NULL) AS last_update_id", "'unchanged' AS change"),
-        lambda batch: merge_into_orders(store, exported, batch),
-        warehouse["order_updates"],
-        nb_batches,
-    )
+    if "orders" not in store:
+        exported = warehouse["raw_orders"]
+        untouched = exported.selectExpr(
+            "*", "bigint(NULL) AS last_update_id", "'unchanged' AS change"
+        ).withColumn("original", F.lit(None).cast(exported.schema))
+        store.replace("orders", untouched, sorted_by="order_id")
+        store.publish()
+    updates = warehouse["order_updates"]
+    return _catch_up(store, "orders", merge_into_orders, updates, nb_batches).drop("original")
 
 
 def fct_orders_incremental(
@@ -144,14 +169,12 @@ def fct_orders_incremental(
     The table ends up equal to a full build on the merged orders.
     """
     warehouse, store = Warehouse.from_exports(spark, source_dir), Store(spark, output_dir)
-    facts = _catch_up(
-        store,
-        "fct_orders",
-        lambda: warehouse.for_storage("fct_orders"),
-        lambda batch: merge_into_order_fact(store, warehouse, batch),
-        warehouse["order_updates"],
-        nb_batches,
-    )
+    store_order_totals(store, source_dir)
+    if "fct_orders" not in store:
+        store.replace("fct_orders", warehouse.for_storage("fct_orders"), **MARTS["fct_orders"].layout)
+    store.publish()
+    updates = warehouse["order_updates"]
+    facts = _catch_up(store, "fct_orders", merge_into_order_fact, updates, nb_batches)
     return facts.select(
         "order_id",
         "order_status",
@@ -189,16 +212,12 @@ def order_status_history(
 def _catch_up(
     store: Store,
     table: str,
-    initial_rows: Callable[[], DataFrame],
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[Store, DataFrame], None],
     updates: DataFrame,
     nb_batches: int,
 ) -> DataFrame:
     """Publish each batch together with its position in the feed, where a restart picks up."""
-    if table not in store:
-        store.replace(table, initial_rows())
-        store.publish()
     for batch, loaded_until in pending_batches(updates, store.properties.get(table), nb_batches):
         with store.batch(table, loaded_until):
-            apply_batch(batch)
+            apply_batch(store, batch)
     return store.read(table)

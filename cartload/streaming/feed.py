@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartload.functions.times import calendar_days, hours_between, instant, month_start
 from cartload.models.orders import DELIVERED, LOST_STATUSES, is_sale
-from cartload.operators.skew import lookup
+from cartload.operators.fetch import fetcher
 from cartload.plans.changes import log_batch, newest_updates
 from cartload.sources.exports import read_export
+from cartload.storage.scratch import working_tables
 from cartload.storage.store import Store
 from cartload.streaming.backfill import stream_export
 from cartload.streaming.sink import first_arrivals, publish_batches
@@ -27,8 +28,13 @@ def keep_monthly_revenue(
 
     For each order in a micro-batch, what it contributed before is taken out and what it
     contributes now is added. So an order that is canceled or redated stops counting where it did.
+    The ``payments`` are summed once, when the query starts.
     """
     table = "live_monthly_revenue"
+    per_order = payments.groupBy("order_id").agg(
+        F.sum("payment_value").try_cast(EXACT_AMOUNT).alias("paid")
+    )
+    paid = store.replace("paid_per_order", per_order, sorted_by="order_id")
     store.declare(table, f"month timestamp_ntz, nb_orders bigint, revenue {EXACT_AMOUNT}")
 
     def contributions(orders: DataFrame, sign: int) -> DataFrame:
@@ -37,20 +43,21 @@ def keep_monthly_revenue(
         )
 
     def apply_batch(batch: DataFrame) -> None:
-        newest = newest_updates(batch)
-        priced = newest.join(_paid_for(newest, payments), "order_id", "left")
-        revision = log_batch(store, f"{table}_log", priced)
-        totals = (
-            store.read(table)
-            .unionByName(contributions(revision.after, 1))
-            .unionByName(contributions(revision.before, -1))
-            .groupBy("month")
-            .agg(
-                F.sum("nb_orders").alias("nb_orders"),
-                F.sum("revenue").cast(EXACT_AMOUNT).alias("revenue"),
+        with working_tables(store.spark) as save:
+            newest = save(newest_updates(batch))
+            priced = newest.join(fetcher(newest.select("order_id"))(paid), "order_id", "left")
+            revision = log_batch(store, f"{table}_log", priced, save)
+            totals = (
+                store.read(table)
+                .unionByName(contributions(revision.after, 1))
+                .unionByName(contributions(revision.before, -1))
+                .groupBy("month")
+                .agg(
+                    F.sum("nb_orders").alias("nb_orders"),
+                    F.sum("revenue").cast(EXACT_AMOUNT).alias("revenue"),
+                )
             )
-        )
-        store.replace(table, totals.where("nb_orders > 0"))
+            store.replace(table, totals.where("nb_orders > 0"))
 
     month = month_start("order_purchase_timestamp").alias("month")
     needed = updates.select("order_id", "updated_at", "update_id", "order_status", month)
@@ -149,9 +156,3 @@ def stream_overdue_orders(
     updates = stream_export(source_dir, "order_updates", store)
     keep_overdue_orders(updates, store).awaitTermination()
     return store.read("overdue_orders")
-
-
-def _paid_for(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    theirs = lookup(payments, orders.select("order_id"), "order_id", how="left_semi")
-    paid = F.sum("payment_value").try_cast(EXACT_AMOUNT)
-    return theirs.groupBy("order_id").agg(paid.alias("paid"))

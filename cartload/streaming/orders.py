@@ -7,49 +7,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartload.functions.times import hours_between
-from cartload.models.marts import customer_type, person_attributes
-from cartload.models.orders import is_delivered
+from cartload.models.marts import customer_type
+from cartload.models.orders import is_delivered, with_customer
 from cartload.models.staging import stage_orders
+from cartload.operators.fetch import fetcher
 from cartload.operators.skew import lookup
 from cartload.sources.exports import read_export
+from cartload.storage.scratch import working_tables
 from cartload.storage.store import Store
 from cartload.streaming.backfill import stream_export
 from cartload.streaming.sink import publish_batches
 
 REVIEW_WINDOW_HOURS = 14 * 24
+PERSON = "customer_unique_id"
+ADDRESS = ("customer_city", "customer_state")
 
 
 def keep_dim_customers(
-    orders: DataFrame,
-    customers: DataFrame,
-    store: Store,
-    interval: str | None = None,
-    past_orders: DataFrame | None = None,
+    orders: DataFrame, customers: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``dim_customers`` current from a stream in which every raw order occurs once.
 
-    The aggregates are those of the batch dimension and don't depend on arrival order. Only the
-    persons that a micro-batch touches are written. A stream can't be probed for hot customer
-    ids, so they are taken from ``past_orders`` if given.
+    Each micro-batch is added to the stored ``person_totals``, which don't depend on arrival order.
+    Only the persons that it touches are read and written. The ``customers`` are read once, when
+    the query starts.
     """
     table, staged = "dim_customers", stage_orders(orders)
-    if past_orders is None:
-        placed = staged.join(customers, "customer_id")
-    else:
-        placed = lookup(
-            staged, customers, "customer_id", spread_by=["order_id"], keys_like=past_orders
-        )
-    persons = (
-        placed.groupBy("customer_unique_id")
-        .agg(*person_attributes(unique_keys=True))
-        .withColumn("customer_type", customer_type())
+    addresses = store.replace("customer_addresses", customers, sorted_by="customer_id")
+    store.declare(
+        "person_totals", _as_totals(staged.join(addresses, "customer_id")).schema, sorted_by=PERSON
     )
-    store.declare(table, persons.schema)
+    store.declare(table, _as_dimension(store.read("person_totals")).schema)
 
-    def apply_batch(changed: DataFrame) -> None:
-        store.upsert(table, changed, "customer_unique_id")
+    def apply_batch(batch: DataFrame) -> None:
+        with working_tables(store.spark) as save:
+            arrived = save(batch)
+            theirs = fetcher(arrived.select("customer_id"))(addresses)
+            new = save(_added_up(_as_totals(with_customer(arrived, theirs))))
+            earlier = fetcher(new.select(PERSON))(store.read("person_totals"))
+            totals = store.upsert("person_totals", save(_added_up(earlier.union(new))), PERSON)
+            store.upsert(table, _as_dimension(totals), PERSON)
 
-    return publish_batches(persons, store, table, apply_batch, interval)
+    needed = staged.select("order_id", "customer_id", "order_purchased_at")
+    return publish_batches(needed, store, table, apply_batch, interval)
 
 
 def keep_delivery_reviews(
@@ -59,8 +59,7 @@ def keep_delivery_reviews(
 
     Either side may arrive first, by any margin, which rules out a watermarked outer join. Both
     sides are kept in ``delivery_events``, and each micro-batch adds the pairs it completes: its
-    reviews with all deliveries, and its deliveries with the earlier reviews. A small micro-batch
-    is broadcast, so the history is scanned but not shuffled.
+    reviews with all deliveries, and its deliveries with the earlier reviews.
     """
     table, log = "delivery_reviews", "delivery_events"
     deliveries = orders.where(is_delivered()).selectExpr(
@@ -70,15 +69,15 @@ def keep_delivery_reviews(
         "order_id", "review_id", "review_score", "review_answer_timestamp AS answered_at"
     )
     events = deliveries.unionByName(answers, allowMissingColumns=True)
-    store.declare(log, events.schema)
+    store.declare(log, events.schema, sorted_by="order_id")
     store.declare(table, _pairs(store.read(log), store.read(log)).schema)
 
     def apply_batch(batch: DataFrame) -> None:
-        earlier = store.read(log)
-        order_ids = batch.select("order_id").distinct()
-        known = lookup(earlier, order_ids, "order_id", spread_by=["review_id"], how="left_semi")
-        new = store.append(log, batch.distinct().subtract(known))
-        store.append(table, _pairs(store.read(log), new).union(_pairs(new, earlier)))
+        with working_tables(store.spark) as save:
+            arrived = save(batch.distinct())
+            earlier = save(fetcher(arrived.select("order_id"))(store.read(log)))
+            new = store.append(log, arrived.subtract(earlier))
+            store.append(table, _pairs(earlier.union(new), new).union(_pairs(new, earlier)))
 
     timed = events.where("delivered_at IS NOT NULL OR answered_at IS NOT NULL")
     return publish_batches(timed, store, table, apply_batch, interval)
@@ -97,12 +96,9 @@ def stream_dim_customers(
 ) -> DataFrame:
     """Catch up with the exported orders, and return the customer dimension."""
     store = Store(spark, output_dir)
-    keep_dim_customers(
-        stream_export(source_dir, "raw_orders", store),
-        read_export(spark, source_dir, "raw_customers"),
-        store,
-        past_orders=read_export(spark, source_dir, "raw_orders"),
-    ).awaitTermination()
+    orders = stream_export(source_dir, "raw_orders", store)
+    customers = read_export(spark, source_dir, "raw_customers")
+    keep_dim_customers(orders, customers, store).awaitTermination()
     return store.read("dim_customers")
 
 
@@ -117,6 +113,32 @@ def stream_order_reviews(
     return reviewed_deliveries(store)
 
 
+def _as_totals(placed: DataFrame) -> DataFrame:
+    """Each order as its person's only one. An address part comes with the order it is from."""
+    latest = """IF({0} IS NULL OR order_purchased_at IS NULL, NULL,
+        struct(order_purchased_at, order_id, {0} AS value)) AS {0}"""
+    return placed.where(F.isnotnull(PERSON)).selectExpr(
+        PERSON,
+        "1L AS nb_orders",
+        "order_purchased_at AS first_order_at",
+        "order_purchased_at AS last_order_at",
+        *map(latest.format, ADDRESS),
+    )
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(PERSON).agg(
+        F.sum("nb_orders").alias("nb_orders"),
+        F.min("first_order_at").alias("first_order_at"),
+        *(F.max(name).alias(name) for name in ("last_order_at", *ADDRESS)),
+    )
+
+
+def _as_dimension(totals: DataFrame) -> DataFrame:
+    values = {name: F.col(f"{name}.value") for name in ADDRESS}
+    return totals.withColumns(values | {"customer_type": customer_type()})
+
+
 def _deliveries(events: DataFrame) -> DataFrame:
     return events.where("delivered_at IS NOT NULL").select("order_id", "delivered_at")
 

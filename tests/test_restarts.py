@@ -51,7 +51,7 @@ def test_the_refreshed_fact_equals_a_full_build_even_if_the_feed_comes_again(
     merged = changes.orders_upsert(spark, messy_dir, nb_batches=1)
     changes.fct_orders_incremental(spark, messy_dir, output_dir, nb_batches=2)
     store, exports = Store(spark, output_dir), Warehouse.from_exports(spark, messy_dir)
-    changes.merge_into_order_fact(store, exports, exports["order_updates"])
+    changes.merge_into_order_fact(store, exports["order_updates"])
 
     rewritten = spark.read.parquet(store.paths("fct_orders")[-1]).select("order_id")
     assert_same_rows(rewritten, exports["order_updates"].select("order_id").distinct())
