@@ -48,20 +48,34 @@ def return_rate_by_first_delivery(warehouse: Warehouse) -> DataFrame:
     """Whether a bad first experience costs repeat business.
 
     Persons are grouped by the month of their first order, since newer ones have had less time to
-    return, and by how that order went: on_time, late or undelivered.
+    return, and by how that order went: on_time, late, failed (lost, or still missing after its
+    promised date) or in_transit. The latest purchase in the data stands for today.
+
+    A person has returned if they ordered again once they knew the outcome: after the delivery, or
+    after the promised date of a failed one. Those still waiting have no rate.
     """
-    first_order = "min(struct(order_purchased_at, order_id, is_late_delivery)) AS first"
-    outcome = "decode(first.is_late_delivery, true, 'late', false, 'on_time', 'undelivered')"
+    first_order = """min(struct(order_purchased_at, order_id, order_status, is_late_delivery,
+        order_delivered_customer_at, order_estimated_delivery_at)) AS first"""
+    today = warehouse["fct_orders"].agg(F.max("order_purchased_at")).scalar()
+    outcome = (
+        F.when(F.col("is_late_delivery"), "late")
+        .when(~F.col("is_late_delivery"), "on_time")
+        .when(~is_sale() | (F.col("order_estimated_delivery_at") < today), "failed")
+        .otherwise("in_transit")
+    )
+    known_at = """greatest(order_purchased_at,
+        coalesce(order_delivered_customer_at, order_estimated_delivery_at))"""
+    is_known = F.col("first_delivery") != "in_transit"
+    returned = is_known & F.expr(f"last_purchase > {known_at}")
     return (
         _dated_orders(warehouse)
         .groupBy("customer_unique_id")
-        .agg(F.expr(first_order), F.expr("count(*) > 1 AS returned"))
-        .groupBy(
-            month_start("first.order_purchased_at").alias("cohort_month"),
-            F.expr(outcome).alias("first_delivery"),
-        )
-        .agg(F.count("*").alias("nb_customers"), F.count_if("returned").alias("nb_returned"))
-        .withColumn("pct_returned", percent("nb_returned", "nb_customers"))
+        .agg(F.expr(first_order), F.expr("max(order_purchased_at) AS last_purchase"))
+        .select("first.*", "last_purchase")
+        .withColumn("first_delivery", outcome)
+        .groupBy(month_start("order_purchased_at").alias("cohort_month"), "first_delivery")
+        .agg(F.count("*").alias("nb_customers"), F.count_if(returned).alias("nb_returned"))
+        .withColumn("pct_returned", F.when(is_known, percent("nb_returned", "nb_customers")))
     )
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.aggregates import sum_or_zero
+from cartload.functions.numbers import cents
+from cartload.models.orders import with_details
 from cartload.models.warehouse import Warehouse
+from cartload.operators.ordered import running_totals
 
 
 def payment_mix(warehouse: Warehouse) -> DataFrame:
@@ -34,3 +37,43 @@ def payment_mix(warehouse: Warehouse) -> DataFrame:
             sum_or_zero("by_voucher").alias("voucher_paid"),
         )
     )
+
+
+def payment_allocation(warehouse: Warehouse) -> DataFrame:
+    """Spread what each order paid over its items, in whole cents that add up exactly.
+
+    An item weighs its price plus freight, at least 0; if all of an order's weigh nothing, they
+    weigh the same. Shares are rounded down, and the cents left over go to the largest remainders,
+    ties to the earlier item. An order without items keeps its total in a row of its own.
+    """
+    amount = F.zeroifnull(cents("price")) + F.zeroifnull(cents("freight_value"))
+    # The product of two amounts in cents can exceed a bigint.
+    weight = F.greatest(amount, F.lit(0)).cast("decimal(19, 0)").alias("weight")
+    item_columns = ["order_id", "order_item_id", "product_id", "seller_id"]
+    items = warehouse["stg_order_items"].select(*item_columns, weight)
+    paid = warehouse["stg_payments"].groupBy("order_id").agg(F.sum(cents("payment_value")))
+    weighed = items.groupBy("order_id").agg(F.sum("weight"), F.count("*"))
+    orders = (
+        warehouse["stg_orders"]
+        .join(paid.toDF("order_id", "paid"), "order_id", "left")
+        .join(weighed.toDF("order_id", "weights", "nb_items"), "order_id", "left")
+        .selectExpr("order_id", "zeroifnull(paid) AS paid", "weights", "nb_items")
+    )
+
+    part, whole = "abs(paid) * IF(weights = 0, 1, weight)", "IF(weights = 0, nb_items, weights)"
+    shares = with_details(items, orders, "order_id").selectExpr(
+        *item_columns, "paid", f"({part}) DIV {whole} AS share", f"({part}) % {whole} AS remainder"
+    )
+    ranked = running_totals(
+        shares,
+        group_by=["order_id"],
+        order_by=[F.desc("remainder"), "order_item_id"],
+        amounts={"items": F.lit(1), "shares": F.col("share")},
+        keys_like=items,
+    )
+    extra_cent = "int(running_items <= abs(paid) - total_shares)"
+    allocated = f"IF(paid < 0, -1, 1) * (share + {extra_cent}) AS allocated_cents"
+    without_items = orders.where("nb_items IS NULL").selectExpr("order_id", "paid AS allocated_cents")
+    return ranked.selectExpr(*item_columns, allocated).unionByName(
+        without_items, allowMissingColumns=True
+    )

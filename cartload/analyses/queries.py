@@ -181,6 +181,11 @@ def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.payment_mix(Warehouse.from_exports(spark, source_dir))
 
 
+def payment_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's payments spread over its items to the cent."""
+    return payments.payment_allocation(Warehouse.from_exports(spark, source_dir))
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of products that share orders, for cross-selling."""
     return products.bought_together(Warehouse.from_exports(spark, source_dir))

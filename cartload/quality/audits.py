@@ -22,7 +22,9 @@ FRESH_HOURS = 24
 STALE_HOURS = 168
 TOLERATED_CENTS = 1
 BASELINE_DAYS = 28
+MIN_BASELINE_DAYS = 14
 UNUSUAL_DEVIATIONS = 4
+UNUSUAL_CHANGE = 0.25
 MISPLACED_KM = 100
 
 
@@ -126,20 +128,29 @@ def unusual_order_volumes(warehouse: Warehouse) -> DataFrame:
     """The days with far more or fewer orders than usual: a promotion, a double load or a gap.
 
     ``usual_orders`` is the median of the four weeks before, days without orders included.
-    ``deviations`` compares square roots, whose noise is the same for busy and for quiet periods.
+    ``deviations`` sets the day's difference from it against the spread of those weeks, which is
+    taken to be at least that of pure chance. A day is listed if it is off by over four deviations
+    and by over a quarter, and has two weeks of history.
     """
     daily = warehouse["stg_orders"].groupBy(F.expr("date(order_purchased_at) AS busy_day")).count()
     # From here on there is at most one row per calendar day.
     quiet_days = F.datediff(F.lead("busy_day").over(Window.orderBy("busy_day")), "busy_day") - 1
     weeks_before = Window.orderBy("day").rowsBetween(-BASELINE_DAYS, -1)
+    # Chance spreads the square root of a count by 0.5. The middle 80% span 2.563 deviations.
+    spread = "greatest((sqrt(deciles[2]) - sqrt(deciles[0])) / 2.563, 0.5)"
     return (
         daily.dropna()
         .withColumn("quiet_days", F.zeroifnull(quiet_days))
         .withColumn("since", F.expr("explode(sequence(0, quiet_days))"))
         .selectExpr("busy_day + since AS day", "IF(since = 0, count, 0) AS nb_orders")
-        .withColumn("usual_orders", F.percentile("nb_orders", 0.5).over(weeks_before))
-        .withColumn("deviations", F.expr("2 * (sqrt(nb_orders) - sqrt(usual_orders))"))
+        .withColumn("history", F.count("*").over(weeks_before))
+        .withColumn("deciles", F.percentile("nb_orders", [0.1, 0.5, 0.9]).over(weeks_before))
+        .where(F.col("history") >= MIN_BASELINE_DAYS)
+        .withColumn("usual_orders", F.expr("deciles[1]"))
+        .withColumn("deviations", F.expr(f"(sqrt(nb_orders) - sqrt(usual_orders)) / {spread}"))
         .where(F.abs("deviations") > UNUSUAL_DEVIATIONS)
+        .where(f"abs(nb_orders - usual_orders) > {UNUSUAL_CHANGE} * usual_orders")
+        .drop("history", "deciles")
     )
 
 
@@ -147,29 +158,33 @@ def misplaced_points(warehouse: Warehouse) -> DataFrame:
     """The GPS points that lie far from their zip prefix, with the likely ``fault``.
 
     That is out_of_range, zero (the point is 0,0), swapped or wrong_sign (undoing that brings the
-    point home), or else unexplained.
+    point home), or else unexplained. The first two are faults wherever the prefix lies, even if
+    that is unknown, and they have no say in where it lies.
     """
 
     def is_far(latitude: Column, longitude: Column) -> Column:
         return great_circle_km(latitude, longitude, "zip_latitude", "zip_longitude") > MISPLACED_KM
 
     lat, lng = F.col("latitude"), F.col("longitude")
+    is_zero = (lat == 0) & (lng == 0)
     fault = (
         F.when(~is_on_globe(), "out_of_range")
-        .when((lat == 0) & (lng == 0), "zero")
+        .when(is_zero, "zero")
         .when(~is_far(lng, lat), "swapped")
         .when(~(is_far(-lat, lng) & is_far(lat, -lng) & is_far(-lat, -lng)), "wrong_sign")
         .otherwise("unexplained")
     )
     warehouse = warehouse.holding("stg_geolocation")
-    homes = zip_locations(warehouse).toDF("zip_code_prefix", "zip_latitude", "zip_longitude")
+    located = warehouse["stg_geolocation"].where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    homes = zip_locations(warehouse.with_tables({"stg_geolocation": located.where(~is_zero)}))
     points = lookup(
-        warehouse["stg_geolocation"].where("latitude IS NOT NULL AND longitude IS NOT NULL"),
-        materialize(homes),
+        located,
+        materialize(homes.toDF("zip_code_prefix", "zip_latitude", "zip_longitude")),
         "zip_code_prefix",
         spread_by=["latitude", "longitude"],
+        how="left",
     )
-    return points.where(~is_on_globe() | is_far(lat, lng)).withColumn("fault", fault)
+    return points.where(~is_on_globe() | is_zero | is_far(lat, lng)).withColumn("fault", fault)
 
 
 def city_spellings(warehouse: Warehouse) -> DataFrame:

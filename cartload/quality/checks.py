@@ -3,23 +3,24 @@
 Every kind of check comes down to the same question: does a key occur more often than is
 tolerated? A null or an unlisted value is never tolerated, a unique key once, and a child's key
 never, unless a parent row vouches for it. So each table emits its keys for all its checks in one
-pass, and one aggregation counts them. Keys are combined before the shuffle and nothing is
-joined, which makes a hot key harmless.
+pass, and one aggregation counts them. Checks on the same parent key share its rows, with a counter
+each. Keys are combined before the shuffle and nothing is joined, which makes a hot key harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.functions.literals import sql_literal
 from cartload.models.warehouse import Warehouse
 from cartload.operators.frames import literal_frame, union_all
 
 ERROR, WARN = "error", "warn"
-_ANY_NUMBER = 2**63 - 1
 
 
 class ChecksFailed(RuntimeError):
@@ -47,6 +48,7 @@ class Check:
     counts_rows: bool = False
     """Whether failures are the offending rows, as opposed to their distinct keys."""
     parent: str | None = None
+    parent_column: str | None = None
 
     def __post_init__(self) -> None:
         if self.severity not in (ERROR, WARN):
@@ -71,7 +73,7 @@ def not_null(model: str, *columns: str, severity: str = ERROR) -> list[Check]:
 
 def unique(model: str, column: str, severity: str = ERROR) -> Check:
     """No value occurs twice; nulls are ignored. Failures are repeated values."""
-    return Check("unique", model, (column,), severity, f"`{column}` IS NOT NULL", tolerated=1)
+    return Check("unique", model, (column,), severity, _filled(column), tolerated=1)
 
 
 def unique_combination(model: str, *columns: str, severity: str = ERROR) -> Check:
@@ -83,24 +85,31 @@ def accepted_values(
     model: str, column: str, values: Sequence[str | int], severity: str = ERROR
 ) -> Check:
     """Every value is listed or null. Failures are distinct unlisted values."""
-    unlisted = " AND ".join(f"`{column}` != {_sql_literal(value)}" for value in values)
+    unlisted = " AND ".join(f"`{column}` != {sql_literal(value)}" for value in values)
     return Check("accepted_values", model, (column,), severity, unlisted)
 
 
-def relationship(model: str, column: str, parent: str, severity: str = ERROR) -> Check:
-    """Every non-null value is in the parent's column of the same name. Failures are rows."""
-    filled = f"`{column}` IS NOT NULL"
+def relationship(
+    model: str, column: str, parent: str, severity: str = ERROR, parent_column: str | None = None
+) -> Check:
+    """Every non-null value is in a column of the parent. Failures are rows.
+
+    That column has the same name, unless ``parent_column`` gives another.
+    """
     return Check(
-        "relationships", model, (column,), severity, filled, counts_rows=True, parent=parent
+        *("relationships", model, (column,), severity, _filled(column)),
+        counts_rows=True,
+        parent=parent,
+        parent_column=parent_column or column,
     )
 
 
 def run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     """One row per check, passed ones included.
 
-    Returns ``model``, ``column_name``, ``kind``, ``severity``, ``parent``, the offending rows and
-    their distinct keys as ``nb_rows`` and ``nb_keys``, ``failures``, and ``status``: pass, or
-    else warn or fail according to the severity.
+    Returns ``model``, ``column_name``, ``kind``, ``severity``, ``parent``, ``parent_column``, the
+    offending rows and their distinct keys as ``nb_rows`` and ``nb_keys``, ``failures``, and
+    ``status``: pass, or else warn or fail according to the severity.
     """
     findings = _offences(warehouse, checks).groupBy("check_id")
     totals = findings.agg(F.expr("sum(nb_rows) AS nb_rows"), F.expr("count(*) AS nb_keys"))
@@ -128,6 +137,18 @@ def offending_keys(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     return named.select("model", "column_name", "kind", key_value.alias("key_value"), "nb_rows")
 
 
+def checked_rows(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """Per ``model`` and ``column_name`` of some relationships, the rows that have a value."""
+    return union_all(
+        warehouse[model].select(
+            F.lit(model).alias("model"),
+            F.lit(column).alias("column_name"),
+            F.count(column).alias("nb_checked"),
+        )
+        for model, column in sorted({(check.model, check.column_name) for check in checks})
+    )
+
+
 def all_passed(results: DataFrame) -> bool:
     """Whether no check failed. Warnings are no failure."""
     return results.where("status = 'fail'").isEmpty()
@@ -137,47 +158,72 @@ def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return literal_frame(
         spark,
         [
-            (index, c.model, c.column_name, c.kind, c.severity, c.parent, c.counts_rows)
-            for index, c in enumerate(checks)
+            (n, c.model, c.column_name, c.kind, c.severity, c.parent, c.parent_column, c.counts_rows)
+            for n, c in enumerate(checks)
         ],
         "check_id int, model string, column_name string, kind string, severity string,"
-        " parent string, counts_rows boolean",
+        " parent string, parent_column string, counts_rows boolean",
     )
 
 
+class _Keys(NamedTuple):
+    """The keys of some rows of a table."""
+
+    table: str
+    columns: tuple[str, ...]
+    applies_to: str
+
+
 def _offences(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
-    """The keys that occur more often than their check tolerates."""
+    """The keys that occur more often than their check tolerates.
+
+    A *family* is a set of keys, in counter 0, and the keys that refer to it, in further counters.
+    """
+    families: dict[_Keys, list[_Keys]] = {}
+    verdicts = []
+    for check in checks:
+        own = head = _Keys(check.model, check.columns, check.applies_to)
+        if check.parent:
+            head = _Keys(check.parent, (check.parent_column,), _filled(check.parent_column))
+        members = families.setdefault(head, [head])
+        if own not in members:
+            members.append(own)
+        count = f"count_{members.index(own)}"
+        offends = f"family = {list(families).index(head)} AND {count} > {check.tolerated}"
+        verdicts.append((f"{offends} AND count_0 = 0" if check.parent else offends, count))
+
     keys = [f"key_{index}" for index in range(max(len(check.columns) for check in checks))]
     tables = sorted(set().union(*(check.tables for check in checks)))
+    counters = range(max(map(len, families.values())))
+    cells = ", ".join(f"{n}, {offends}, {count}" for n, (offends, count) in enumerate(verdicts))
     return (
-        union_all(_keys_to_count(warehouse, table, checks, keys) for table in tables)
-        .groupBy("check_id", *keys)
-        .agg(F.expr("count(*) AS nb_rows"), F.expr("max(tolerated) AS tolerated"))
-        .where("nb_rows > tolerated")
+        union_all(_keys_to_count(warehouse, table, families.values(), keys) for table in tables)
+        .groupBy("family", *keys)
+        .agg(*(F.expr(f"count_if(counter = {n}) AS count_{n}") for n in counters))
+        .where(" OR ".join(offends for offends, _ in verdicts))
+        .selectExpr(*keys, f"stack({len(checks)}, {cells}) AS (check_id, offends, nb_rows)")
+        .where("offends")
     )
 
 
 def _keys_to_count(
-    warehouse: Warehouse, table: str, checks: Sequence[Check], keys: Sequence[str]
+    warehouse: Warehouse, table: str, families: Iterable[list[_Keys]], keys: Sequence[str]
 ) -> DataFrame:
     """The keys that one table contributes to its own checks, and as a parent to those of others."""
     entries = []
-    for check_id, check in enumerate(checks):
-        values = [f"string(`{column}`)" for column in check.columns]
-        values += ["string(NULL)"] * (len(keys) - len(values))
-        if check.model == table:
-            entries.append([f"({check.applies_to})", str(check_id), f"{check.tolerated}L", *values])
-        if check.parent == table:
-            entries.append(["true", str(check_id), f"{_ANY_NUMBER}L", *values])
+    for family, members in enumerate(families):
+        for counter, member in enumerate(members):
+            if member.table == table:
+                values = [f"string(`{column}`)" for column in member.columns]
+                values += ["string(NULL)"] * (len(keys) - len(values))
+                entries.append([f"({member.applies_to})", str(family), str(counter), *values])
     # Filtering first lets Parquet statistics rule out nulls without reading the column.
     concerned = warehouse[table].where(" OR ".join(entry[0] for entry in entries))
     cells = ", ".join(cell for entry in entries for cell in entry)
-    columns = ", ".join(["applies", "check_id", "tolerated", *keys])
+    columns = ", ".join(["applies", "family", "counter", *keys])
     stacked = concerned.selectExpr(f"stack({len(entries)}, {cells}) AS ({columns})")
     return stacked.where("applies").drop("applies")
 
 
-def _sql_literal(value: str | int) -> str:
-    if isinstance(value, str):
-        return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))
-    return str(value)
+def _filled(column: str) -> str:
+    return f"`{column}` IS NOT NULL"

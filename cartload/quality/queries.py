@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartload.models.staging import rename_geolocation
 from cartload.models.warehouse import Warehouse
 from cartload.quality import audits
-from cartload.quality.checks import ChecksFailed, all_passed, offending_keys, run_checks
-from cartload.quality.suite import ALL_CHECKS
+from cartload.quality.checks import (
+    WARN,
+    ChecksFailed,
+    all_passed,
+    checked_rows,
+    offending_keys,
+    relationship,
+    run_checks,
+)
+from cartload.quality.suite import ALL_CHECKS, LOOKUP_REFERENCES
 from cartload.sources.deliveries import open_delivery
 from cartload.sources.exports import read_export
 from cartload.sources.schemas import SOURCES
@@ -60,6 +70,28 @@ def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def dq_lookup_references(
+    spark: SparkSession,
+    source_dir: str,
+    references: Sequence[tuple[str, str, str, str]] = LOOKUP_REFERENCES,
+) -> DataFrame:
+    """Per reference into a lookup table, the rows checked and those whose value it lacks."""
+    exports = Warehouse.from_exports(spark, source_dir)
+    checks = [
+        relationship(model, column, parent, WARN, parent_column)
+        for model, column, parent, parent_column in references
+    ]
+    if all(check.model != "stg_geolocation" for check in checks):
+        # Repeats in a parent change nothing, so the largest table need not be de-duplicated.
+        points = rename_geolocation(exports["raw_geolocation"])
+        exports = exports.with_tables({"stg_geolocation": points})
+    results = run_checks(exports, checks)
+    return results.join(checked_rows(exports, checks), ["model", "column_name"]).selectExpr(
+        *("model", "column_name", "parent", "parent_column", "nb_checked", "failures"),
+        "nb_keys AS nb_missing_keys",
+    )
+
+
 def dq_offending_keys(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -61,3 +61,12 @@ MART_CHECKS: tuple[Check, ...] = (
 )
 
 ALL_CHECKS = STAGING_CHECKS + MART_CHECKS
+
+# References into lookup tables: child, its column, parent, its column. Gaps in them are expected
+# and cost only a location or a label, so they are reported apart from the build.
+LOOKUP_REFERENCES = (
+    ("stg_customers", "customer_zip_code_prefix", "stg_geolocation", "zip_code_prefix"),
+    ("stg_sellers", "seller_zip_code_prefix", "stg_geolocation", "zip_code_prefix"),
+    ("stg_products", "product_category_name", "category_labels", "category_name"),
+    ("category_labels", "category_name", "raw_translation", "product_category_name_english"),
+)

@@ -113,18 +113,41 @@ def test_one_cent_of_difference_is_tolerated(spark):
     )
 
 
-def test_a_spike_and_a_gap_are_unusual_but_noise_is_not(spark):
-    volumes = [20, 24, 17, 120, 22, 0, 29, 14]
-    orders = [
-        record("raw_orders", f"{day}-{number}", "c", None, at(f"2018-01-0{day} 12:00"))
-        for day, volume in enumerate(volumes, start=1)
-        for number in range(volume)
+@pytest.mark.parametrize("usual", [100, 100_000])
+def test_a_doubled_and_an_empty_day_are_unusual_but_quiet_weekends_are_not(spark, usual):
+    volumes = [usual * 95 // 100 if day % 7 > 4 else usual for day in range(56)]
+    # The third day is doubled too, but has no history to be judged by.
+    volumes[2], volumes[30], volumes[44] = 2 * usual, 2 * usual, 0
+    orders = literal_frame(spark, enumerate(volumes), "day int, volume int").selectExpr(
+        "to_timestamp_ntz(DATE '2018-01-01' + day) AS order_purchased_at",
+        "explode(array_repeat(1, volume))",
+    )
+    unusual = unusual_order_volumes(Warehouse.from_frames({"stg_orders": orders})).collect()
+    assert [(str(row.day), row.nb_orders, row.usual_orders) for row in unusual] == [
+        ("2018-01-31", 2 * usual, usual),
+        ("2018-02-14", 0, usual),
     ]
-    unusual = unusual_order_volumes(warehouse_of(spark, raw_orders=orders)).collect()
-    assert [(row.day.day, row.nb_orders, row.usual_orders) for row in unusual] == [
-        (4, 120, 20.0),
-        (6, 0, 22.0),
+
+
+def test_faults_of_sparse_prefixes_are_listed_and_blame_no_good_point(spark):
+    points = [("1", 95.0, 0.0), ("2", 0.0, 0.0), ("3", 0.0, 0.0), ("3", -20.0, -45.0)]
+    rows = [record("raw_geolocation", *point) for point in points]
+    found = misplaced_points(warehouse_of(spark, raw_geolocation=rows))
+    expected = [("1", "out_of_range"), ("2", "zero"), ("3", "zero")]
+    assert_same_rows(found.select("zip_code_prefix", "fault"), expected)
+
+
+def test_a_relationship_may_name_another_parent_column(warehouse):
+    renamed = warehouse.with_tables({"parent": warehouse["parent"].toDF("number")})
+    declared = [
+        checks.relationship("child", "id", "parent", parent_column="number"),
+        checks.relationship("parent", "number", "child", parent_column="id"),
+        checks.unique("parent", "number"),
     ]
+    assert_same_rows(
+        checks.run_checks(renamed, declared).select("model", "kind", "failures"),
+        [("child", "relationships", 4), ("parent", "relationships", 1), ("parent", "unique", 1)],
+    )
 
 
 def test_misplaced_points_are_diagnosed(spark):
