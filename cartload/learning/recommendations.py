@@ -1,10 +1,12 @@
 """Which products to offer each buyer next: an item-to-item recommender.
 
 Every product gets a *shelf*: the products its buyers are most likely to buy too. The evidence is
-what persons bought together with their first product, so it grows in line with the purchases,
-however much one person buys. Most persons buy once, so it is thin, and it is smoothed with a prior
-that mixes the best sellers of the product's category with those of the whole catalogue. A person
-is offered the best of the shelves of what they bought, leaving out what they have.
+every pair of products that two or more persons have both bought, counted exactly over all that each
+person bought. Most persons buy once, so it is thin, and it is smoothed with a prior that mixes the
+best sellers of the product's category with those of the whole catalogue.
+
+A person is offered the best of the shelves of what they bought, leaving out what they have. If that
+leaves too few, the best sellers that they lack fill the list.
 """
 
 from __future__ import annotations
@@ -18,13 +20,17 @@ from cartload.functions.times import instant
 from cartload.learning.quality import LEARN_BEFORE
 from cartload.models.orders import is_sale, with_customer, with_details
 from cartload.models.warehouse import Warehouse
-from cartload.operators.ranking import greatest_first, top, top_per_group
+from cartload.operators.ordered import running_totals
+from cartload.operators.pairs import recurring_pairs
+from cartload.operators.ranking import greatest_first, top_per_group
 from cartload.operators.skew import lookup
 from cartload.storage.scratch import materialize
 from cartload.storage.store import Store
 
 NB_OFFERS = 5
-SHELF_SIZE = 10
+# A shelf holds this many products for each offer that is wanted.
+SHELF_DEPTH = 4
+MEMBERS_LEARN_BEFORE = dt.date(2018, 11, 1)
 # The prior weighs as much as this many buyers, and this share of it comes from the category.
 PRIOR_BUYERS = 20
 CATEGORY_WEIGHT = 0.1
@@ -41,16 +47,22 @@ def purchases(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def member_purchases(warehouse: Warehouse) -> DataFrame:
+    """The same for the catalogue products bought in the loyalty club's shop."""
+    bought = warehouse["member_purchases"].where("customer_unique_id IS NOT NULL")
+    products = warehouse["stg_products"]
+    listed = lookup(bought, products, "product_id", spread_by=["purchase_id"], how="left_semi")
+    return listed.selectExpr(
+        "customer_unique_id AS person", "product_id AS product", "purchased_at AS order_purchased_at"
+    )
+
+
 def ownership(bought: DataFrame) -> DataFrame:
-    """One row per ``person`` and ``product``, and ``first_product`` for persons with several."""
-    products = bought.groupBy("person", "product")
-    owned = materialize(products.agg(F.min("order_purchased_at").alias("since")))
-    first = F.expr("IF(count(*) > 1, min(struct(since, product)).product, NULL) AS first_product")
-    firsts = owned.groupBy("person").agg(first).dropna()
-    return materialize(lookup(owned, firsts, "person", spread_by=["product"], how="left"))
+    """One row per ``person`` and ``product``."""
+    return materialize(bought.select("person", "product").distinct())
 
 
-def build_shelves(owned: DataFrame, products: DataFrame, size: int = SHELF_SIZE) -> DataFrame:
+def build_shelves(owned: DataFrame, products: DataFrame, size: int) -> DataFrame:
     """Per sold ``product``, its ``size`` likeliest offers: ``offer``, ``score`` and ``rank``.
 
     ``owned`` comes from ``ownership``. Shelves are exact without scoring all pairs of products:
@@ -74,43 +86,46 @@ def build_shelves(owned: DataFrame, products: DataFrame, size: int = SHELF_SIZE)
     return top_per_group(scored, "product", size, greatest_first("score", "offer"))
 
 
-def recommend(owned: DataFrame, shelves: DataFrame, nb_offers: int = NB_OFFERS) -> DataFrame:
-    """Each buyer's best offers: ``person``, ``offer``, ``score`` and ``rank``.
+def recommend(
+    persons: DataFrame,
+    owned: DataFrame,
+    shelves: DataFrame,
+    ranking: DataFrame,
+    nb_offers: int = NB_OFFERS,
+) -> DataFrame:
+    """The best offers for some persons: ``person``, ``offer``, ``score`` and ``rank``.
 
-    Most persons have one product, whose shelf is already their ranking. Only the others need
-    several shelves added up and ranked again.
+    ``owned`` is what these persons have, and ``ranking`` comes from ``sales_ranking``. The score
+    adds up their shelves, and is 0 for an offer that only fills the list. A person gets fewer than
+    ``nb_offers`` only if the catalogue holds no more products that they lack.
     """
-    single, several = owned.where("first_product IS NULL"), owned.where("first_product IS NOT NULL")
-
-    def offered(rows: DataFrame, on_show: DataFrame) -> DataFrame:
-        joined = lookup(rows, on_show, "product", spread_by=["person"], keys_like=owned)
-        return joined.select("person", "offer", "score", "rank")
-
-    # What a person has is added without a score, and cancels that offer in the aggregation.
-    combined = (
-        offered(several, shelves)
-        .unionByName(several.selectExpr("person", "product AS offer"), allowMissingColumns=True)
+    on_shelves = lookup(owned, shelves.drop("rank"), "product", spread_by=["person"])
+    # What a person has is added as `is_owned`, and cancels that offer in the aggregation.
+    candidates = (
+        on_shelves.drop("product")
+        .unionByName(_best_sellers(persons, owned, ranking, nb_offers), allowMissingColumns=True)
+        .unionByName(
+            owned.selectExpr("person", "product AS offer", "true AS is_owned"),
+            allowMissingColumns=True,
+        )
         .groupBy("person", "offer")
-        .agg(F.expr("IF(count(score) = count(*), sum(score), NULL) AS score"))
-        .where("score IS NOT NULL")
+        .agg(
+            F.expr("zeroifnull(sum(score)) AS score"),
+            F.expr("min(place) AS place"),
+            F.expr("count(is_owned) > 0 AS is_owned"),
+        )
     )
     # Comparing at float precision keeps the order of the additions from deciding ties.
-    best_first = greatest_first(F.expr("float(score)"), "offer")
-    return top_per_group(combined, "person", nb_offers, best_first).unionByName(
-        offered(single, shelves.where(F.col("rank") <= nb_offers))
-    )
+    best_first = [F.expr("float(score)").desc(), F.asc_nulls_last("place"), F.asc("offer")]
+    best = top_per_group(candidates.where("NOT is_owned"), "person", nb_offers, best_first)
+    return best.select("person", "offer", "score", "rank")
 
 
-def best_seller_offers(
-    persons: DataFrame, owned: DataFrame, nb_offers: int = NB_OFFERS
-) -> DataFrame:
-    """The same offers for all ``persons``: the best sellers, scored by their share of purchases."""
-    best = top(_buyers(owned), nb_offers, greatest_first("buyers", "product")).select(
-        F.col("product").alias("offer"),
-        (F.col("buyers") / owned.agg(F.count("*")).scalar()).alias("score"),
-        F.col("rank").cast("int"),
-    )
-    return persons.select("person", F.inline(best.agg(F.expr("collect_list(struct(*))")).scalar()))
+def sales_ranking(owned: DataFrame, products: DataFrame) -> DataFrame:
+    """Every catalogue product as an ``offer``, with its ``place`` by number of buyers."""
+    catalogue = products.selectExpr("product_id AS product").join(_buyers(owned), "product", "left")
+    placed = running_totals(catalogue, [], greatest_first("buyers", "product"), {"n": F.lit(1)})
+    return materialize(placed.selectExpr("product AS offer", "running_n AS place"))
 
 
 def product_recommendations(
@@ -120,19 +135,18 @@ def product_recommendations(
 
     Persons who have bought nothing from the catalogue are offered the best sellers.
     """
-    store, warehouse = Store(spark, output_dir), Warehouse.from_exports(spark, source_dir)
-    owned = ownership(purchases(warehouse))
-    shelves = store.replace("product_shelves", build_shelves(owned, warehouse["stg_products"]))
-    everyone = warehouse["stg_customers"].selectExpr("customer_unique_id AS person").distinct()
-    newcomers = everyone.join(_persons(owned), "person", "left_anti")
-    offers = (
-        recommend(owned, shelves, nb_offers)
-        .unionByName(best_seller_offers(newcomers, owned, nb_offers))
-        .selectExpr("person AS customer_unique_id", "rank", "offer AS product_id", "score")
-    )
-    recommendations = store.replace("product_recommendations", offers)
-    store.publish()
-    return recommendations
+    warehouse = Warehouse.from_exports(spark, source_dir)
+    bought, customers = purchases(warehouse), warehouse["stg_customers"]
+    return _publish(Store(spark, output_dir), "product", warehouse, bought, customers, nb_offers)
+
+
+def member_recommendations(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, nb_offers: int = NB_OFFERS
+) -> DataFrame:
+    """Publish and return each loyalty-club member's ranked offers, from the club's purchases."""
+    warehouse = Warehouse.from_exports(spark, source_dir)
+    bought, members = member_purchases(warehouse), warehouse["member_purchases"]
+    return _publish(Store(spark, output_dir), "member", warehouse, bought, members, nb_offers)
 
 
 def recommendation_backtest(
@@ -142,34 +156,73 @@ def recommendation_backtest(
 
     One row: ``nb_returning`` counts earlier buyers who later bought something new to them,
     ``nb_hits`` those of them who bought an offered product, and ``nb_best_seller_hits`` those
-    who would have if everyone had been offered the best sellers.
+    who would have if each had been offered the best sellers that they lacked.
     """
     warehouse = Warehouse.from_exports(spark, source_dir)
-    bought = materialize(purchases(warehouse))
+    return _backtest(purchases(warehouse), warehouse["stg_products"], learn_before)
+
+
+def member_recommendation_backtest(
+    spark: SparkSession, source_dir: str, learn_before: dt.date = MEMBERS_LEARN_BEFORE
+) -> DataFrame:
+    """The figures of ``recommendation_backtest`` for the loyalty club's shop."""
+    warehouse = Warehouse.from_exports(spark, source_dir)
+    return _backtest(member_purchases(warehouse), warehouse["stg_products"], learn_before)
+
+
+def _publish(
+    store: Store,
+    prefix: str,
+    warehouse: Warehouse,
+    bought: DataFrame,
+    audience: DataFrame,
+    nb_offers: int,
+) -> DataFrame:
+    owned, products = ownership(bought), warehouse["stg_products"]
+    shelves = build_shelves(owned, products, SHELF_DEPTH * nb_offers)
+    offers = recommend(
+        _persons(audience.selectExpr("customer_unique_id AS person").dropna()),
+        owned,
+        store.replace(f"{prefix}_shelves", shelves),
+        sales_ranking(owned, products),
+        nb_offers,
+    ).selectExpr("person AS customer_unique_id", "rank", "offer AS product_id", "score")
+    recommendations = store.replace(f"{prefix}_recommendations", offers)
+    store.publish()
+    return recommendations
+
+
+def _backtest(bought: DataFrame, products: DataFrame, learn_before: dt.date) -> DataFrame:
+    bought = materialize(bought)
     is_earlier = F.col("order_purchased_at") < instant(learn_before)
     owned = ownership(bought.where(is_earlier))
-    later = materialize(
-        bought.where(~is_earlier)
-        .select("person", "product")
-        .distinct()
-        .join(owned, ["person", "product"], "left_anti")
-        .withColumnRenamed("product", "offer")
-    )
+    new_to_them = bought.where(~is_earlier).select("person", "product").subtract(owned)
+    later = materialize(new_to_them.toDF("person", "offer"))
     returning = materialize(_persons(later).join(_persons(owned), "person"))
+    theirs = materialize(lookup(owned, returning, "person", spread_by=["product"], how="left_semi"))
+    ranking = sales_ranking(owned, products)
 
-    def takers(offers: DataFrame) -> Column:
+    def takers(shelves: DataFrame) -> Column:
+        offers = recommend(returning, theirs, shelves, ranking)
         return offers.join(later, ["person", "offer"]).agg(F.count_distinct("person")).scalar()
 
-    shelves = materialize(build_shelves(owned, warehouse["stg_products"]))
-    theirs = lookup(owned, returning, "person", spread_by=["product"], how="left_semi")
+    learned = materialize(build_shelves(owned, products, SHELF_DEPTH * NB_OFFERS))
     return returning.agg(F.count("*").alias("nb_returning")).withColumns(
-        {
-            "nb_hits": takers(recommend(theirs, shelves)),
-            "nb_best_seller_hits": takers(best_seller_offers(returning, owned)),
-        }
+        {"nb_hits": takers(learned), "nb_best_seller_hits": takers(learned.where("false"))}
     )
 
 
+def _best_sellers(
+    persons: DataFrame, owned: DataFrame, ranking: DataFrame, nb_offers: int
+) -> DataFrame:
+    """For each person, so many best sellers that at least ``nb_offers`` are new to them."""
+    counted = persons.join(owned.groupBy("person").count(), "person", "left")
+    wanted = counted.selectExpr(
+        "person", f"explode(sequence(1, zeroifnull(count) + {nb_offers})) AS place"
+    )
+    return lookup(wanted, ranking, "place", spread_by=["person"])
+
+
 def _persons(rows: DataFrame) -> DataFrame:
     return rows.select("person").distinct()
 
@@ -191,14 +244,9 @@ def _popular_candidates(sold: DataFrame, size: int) -> DataFrame:
 
 
 def _joint_candidates(sold: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each sold product with those that go with it as a person's first or further product."""
-    both_ways = "stack(2, first_product, product, product, first_product) AS (product, offer)"
-    pairs = materialize(
-        owned.where("product != first_product")
-        .selectExpr(both_ways)
-        .groupBy("product", "offer")
-        .agg(F.count("*").alias("together"))
-    )
+    """Each sold product with those that at least two of its buyers have too."""
+    baskets = owned.selectExpr("person AS basket", "product AS item")
+    pairs = materialize(recurring_pairs(baskets).toDF("product", "offer", "together"))
     described = lookup(pairs, sold, "product", spread_by=["offer"])
     offers = sold.toDF(*OFFER_COLUMNS)
     return lookup(described, offers, "offer", spread_by=["product"], keys_like=pairs)

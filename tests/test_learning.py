@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from cartload.learning import categories, delivery, recommendations, reviews, zones
+from cartload.learning import categories, delivery, forecast, recommendations, reviews, zones
 from cartload.models.warehouse import Warehouse
 from cartload.operators.frames import literal_frame
 from cartload.sources.schemas import COLUMNS
@@ -177,8 +177,6 @@ class TestRecommendations:
         warehouse = Warehouse.from_exports(spark, messy_dir)
         bought = recommendations.purchases(warehouse).dropna()
         owned = {row[:2] for row in bought.collect()}
-        latest_first = sorted(bought.collect(), key=lambda row: (row[2], row[1]), reverse=True)
-        first = {row.person: row.product for row in latest_first}
         category = {row[0]: row[1] for row in warehouse["stg_products"].collect()}
         buyers = collections.defaultdict(set)
         for person, product in owned:
@@ -191,7 +189,7 @@ class TestRecommendations:
             if category[offer] and category[offer] == category[product]:
                 prior += weight * len(buyers[offer]) / category_buyers[category[offer]]
             both = buyers[product] & buyers[offer]
-            together = sum(first[person] in (product, offer) for person in both)
+            together = len(both) if len(both) > 1 else 0
             return (together + pull * prior) / (len(buyers[product]) + pull)
 
         expected = [
@@ -206,21 +204,60 @@ class TestRecommendations:
     def test_every_person_is_offered_products_they_lack(self, spark, sample_dir):
         warehouse = Warehouse.from_exports(spark, sample_dir)
         owned = {row[:2] for row in recommendations.purchases(warehouse).collect()}
-        offers = recommendations.product_recommendations(spark, sample_dir).toPandas()
+        offers = recommendations.product_recommendations(spark, sample_dir, nb_offers=20).toPandas()
         assert not owned & set(zip(offers.customer_unique_id, offers.product_id, strict=True))
         ranks = offers.groupby("customer_unique_id")["rank"].apply(sorted).to_dict()
-        assert ranks == {row[1]: [1, 2, 3, 4, 5] for row in warehouse["stg_customers"].collect()}
+        assert ranks == {row[1]: [*range(1, 21)] for row in warehouse["stg_customers"].collect()}
+
+    def test_the_owner_of_all_best_sellers_still_gets_offers(self, spark, tmp_path):
+        products = [record("raw_products", f"p{n:02d}") for n in range(30)]
+        bought = [record("member_purchases", n, "collector", f"p{n:02d}") for n in range(11)]
+        bought.append(record("member_purchases", 11, "other", "p29"))
+        source_dir = write_exports(tmp_path, raw_products=products, member_purchases=bought)
+        offers = recommendations.member_recommendations(spark, source_dir).sort("rank").collect()
+        theirs = [row.product_id for row in offers if row.customer_unique_id == "collector"]
+        assert theirs == ["p29", "p11", "p12", "p13", "p14"]
+
+    def test_learned_tastes_beat_the_best_sellers(self, spark, sample_dir):
+        [result] = recommendations.member_recommendation_backtest(spark, sample_dir).collect()
+        assert result.nb_hits > 1.2 * result.nb_best_seller_hits
 
     def test_the_backtest_finds_a_planted_habit(self, spark, tmp_path):
-        # Everyone buys one of twelve kits and then its refill; a fifth do so after the cutoff.
+        # Everyone buys a gift, one of twelve kits and then its refill, a fifth after the cutoff.
         tables = collections.defaultdict(list)
         for person in range(60):
             refilled = "2018-06-01" if person < 12 else "2018-02-01"
-            for kind, day in (("kit", "2018-01-01"), ("refill", refilled)):
+            for kind, day in (("gift", "2017-01-01"), ("kit", "2018-01-01"), ("refill", refilled)):
                 order, product = f"{kind} for {person}", f"{kind} {person % 12}"
+                product = f"gift {person // 5}" if kind == "gift" else product
                 tables["raw_orders"].append(record("raw_orders", order, order, "shipped", at(day)))
                 tables["raw_customers"].append(record("raw_customers", order, str(person)))
                 tables["raw_order_items"].append(record("raw_order_items", order, 1, product))
-                tables["raw_products"] += [record("raw_products", product)] * (person < 12)
+        catalogue = {row["product_id"] for row in tables["raw_order_items"]}
+        tables["raw_products"] = [record("raw_products", product) for product in catalogue]
         backtest = recommendations.recommendation_backtest(spark, write_exports(tmp_path, **tables))
         assert backtest.collect() == [(12, 12, 0)]
+
+
+class TestForecast:
+    def test_the_forecast_beats_repeating_the_last_week(self, spark, sample_dir, output_dir):
+        rows = forecast.order_forecast(spark, f"{sample_dir}/../sf0.1", output_dir).collect()
+        assert len(rows) == 62 * len({row.customer_state for row in rows})
+        assert all(row.forecast_orders >= 0 for row in rows)
+        quality = Store(spark, output_dir).read("order_forecast_quality").first()
+        errors = [(row.forecast_orders - row.nb_orders) ** 2 for row in rows]
+        assert quality.mean_squared_error == pytest.approx(np.mean(errors))
+        assert quality.mean_squared_error < 0.8 * quality.baseline_mean_squared_error
+
+    def test_orders_of_the_forecast_period_influence_no_forecast(self, spark):
+        first = dt.date(2018, 3, 1)
+        past = [(None, first - dt.timedelta(days), 10) for days in range(1, 60)]
+        future = [(None, first, 999), ("LU", first, 5)]
+        schema = "customer_state string, day date, nb_orders bigint"
+        daily = literal_frame(spark, past + future, schema)
+        assert_same_rows(forecast.forecast_orders(daily, first, first), [(None, first, 999, 10.0, 10)])
+
+    def test_weekdays_and_growth_carry_on(self):
+        days = np.arange(378)
+        truth = (100 + days) * np.where(days % 7 == 5, 0.5, 1.0)
+        assert forecast.forecast_total(truth[:364], 14) == pytest.approx(truth[364:], rel=0.04)
