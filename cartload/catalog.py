@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 
 from cartload.analyses import queries as analyses
 from cartload.dashboard import queries as dashboard
-from cartload.learning import categories, delivery, recommendations, reviews, zones
+from cartload.learning import categories, delivery, forecast, recommendations, reviews, zones
 from cartload.models import queries as models
-from cartload.plans import build, changes, load, reports
+from cartload.plans import build, changes, compare, erasure, load, publish, reports
 from cartload.quality import queries as quality
 from cartload.streaming import feed, ingest, orders
 
 _MODULES = (
-    *(load, build, reports, changes),
+    *(load, build, reports, changes, publish, compare, erasure),
     *(models, quality, analyses, dashboard),
     *(ingest, feed, orders),
-    *(zones, delivery, reviews, categories, recommendations),
+    *(zones, delivery, reviews, categories, recommendations, forecast),
 )
 
 

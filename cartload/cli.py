@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartload.catalog import QUERIES
 from cartload.dashboard.selection import Selection
 from cartload.models.warehouse import Warehouse
-from cartload.plans import build, reports
+from cartload.plans import build, compare, erasure, publish, reports
 from cartload.quality.checks import all_passed, run_checks
 from cartload.quality.suite import ALL_CHECKS
 from cartload.session import create_session
@@ -28,7 +28,7 @@ def build_warehouse(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.csv:
         sources = build.loaded_delivery(args.source_dir, store)
     else:
-        sources = build.verified_exports(spark, args.source_dir)
+        sources = Warehouse.from_exports(spark, args.source_dir)
     outcome = (build.build_gated if args.gated else build.build_all)(sources, store)
     _show(outcome.summary(), args)
     return _verdict(outcome.check_results, args)
@@ -55,11 +55,29 @@ def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(reports.publish_dashboard(warehouse, Store(spark, args.output_dir), selection), args)
 
 
+def publish_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a built warehouse into plain Parquet folders with a catalogue, for other tools."""
+    publish.publish_tables(Store(spark, args.warehouse_dir), args.output_dir)
+
+
+def compare_versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the rows in which the marts differ from those of an earlier version."""
+    old, new = Store(spark, args.warehouse_dir, args.since), Store(spark, args.warehouse_dir)
+    store = Store(spark, args.output_dir)
+    compare.publish_differences(old, new, store)
+    _show(store.read("diff_counts"), args)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase persons from a built warehouse, and print the old folders that you have to remove."""
+    store = Store(spark, args.warehouse_dir)
+    erasure.erase_persons(store, spark.read.parquet(args.persons))
+    print(*store.unused_paths(), sep="\n")
+
+
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL statements over the tables of a warehouse or any other output folder."""
-    store = Store(spark, args.warehouse_dir)
-    for name in store.names():
-        store.read(name).createOrReplaceTempView(name)
+    Store(spark, args.warehouse_dir).register_views()
     for statement in args.statements:
         _show(spark.sql(statement), args)
 
@@ -67,6 +85,7 @@ def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the published tables of an output folder, with the subfolders that hold them."""
     store = Store(spark, args.warehouse_dir)
+    print("version", store.version)
     for name in store.names():
         print(name, *store.paths(name))
 
@@ -125,6 +144,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--states", nargs="+", default=[], help="customer states; default: all")
     options.add_argument("--labels", help="a Parquet table of category_name and label")
 
+    add("publish", publish_warehouse, "warehouse_dir", "output_dir")
+    options = add("diff", compare_versions, "warehouse_dir", "output_dir")
+    options.add_argument("--since", type=int, required=True, help="the earlier version's number")
+    options = add("erase", erase, "warehouse_dir")
+    options.add_argument("persons", help="a Parquet table of customer_unique_id")
+
     add("sql", run_sql, "warehouse_dir").add_argument("statements", nargs="+")
     add("tables", list_tables, "warehouse_dir")
 

@@ -15,6 +15,7 @@ from cartload.models.warehouse import MARTS, Warehouse
 from cartload.operators.frames import union_all
 from cartload.plans.build import write_models
 from cartload.session import for_each
+from cartload.sources.exports import read_export
 from cartload.storage.store import Store
 
 Analysis = Callable[[Warehouse], DataFrame]
@@ -43,6 +44,10 @@ BUSINESS_ANALYSES: dict[str, tuple[Analysis, str]] = {
 }
 
 
+class MartWithheld(RuntimeError):
+    """A report needs a mart that a gated build refused to publish."""
+
+
 def publish_exploration(warehouse: Warehouse, store: Store) -> DataFrame:
     """Publish the profile of the sources; returns its single figures as metric and value."""
     results = _write_results(warehouse, store, EXPLORATIONS)
@@ -101,14 +106,18 @@ def exploration_report(
 
 
 def business_report(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Store the marts of some exports, then publish the business analyses from them.
+    """Publish the business analyses of the stored marts, which stay as they are.
 
-    For a warehouse that is already built, call ``publish_business``.
+    The marts are those in ``warehouse_dir``, or else in ``output_dir``; see ``stored_warehouse``.
     """
-    store = Store(spark, output_dir)
-    return publish_business(_stored_marts(source_dir, store, ["stg_customers"]), store)
+    tables = [*MARTS, "stg_customers"]
+    warehouse = stored_warehouse(spark, source_dir, warehouse_dir or output_dir, tables)
+    return publish_business(warehouse, Store(spark, output_dir))
 
 
 def dashboard_refresh(
@@ -116,19 +125,36 @@ def dashboard_refresh(
     source_dir: str,
     output_dir: str | None = None,
     selection: Selection = Selection(),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Store the marts of some exports, then publish the dashboard's tables from them.
+    """Publish the dashboard's tables from the stored marts, which stay as they are.
 
-    For a warehouse that is already built, call ``publish_dashboard``.
+    The marts are those in ``warehouse_dir``, or else in ``output_dir``; see ``stored_warehouse``.
     """
-    store = Store(spark, output_dir)
-    warehouse = _stored_marts(source_dir, store, ["stg_customers", "stg_reviews"])
-    return publish_dashboard(warehouse, store, selection)
+    tables = [*MARTS, "stg_customers", "stg_reviews"]
+    warehouse = stored_warehouse(spark, source_dir, warehouse_dir or output_dir, tables)
+    labels = {"category_labels": read_export(spark, source_dir, "category_labels")}
+    return publish_dashboard(warehouse.with_tables(labels), Store(spark, output_dir), selection)
 
 
-def _stored_marts(source_dir: str, store: Store, staging_tables: Sequence[str]) -> Warehouse:
-    exports = Warehouse.from_exports(store.spark, source_dir)
-    return exports.with_tables(write_models(exports, store, [*MARTS, *staging_tables]))
+def stored_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, needed: Sequence[str]
+) -> Warehouse:
+    """One version of the warehouse in a folder, which is only read.
+
+    Needed tables that were never built there are built from the exports, into a separate store.
+    A mart that a gated build withheld is not: without an earlier version, ``MartWithheld`` is
+    raised.
+    """
+    store = Store(spark, warehouse_dir)
+    missing = [name for name in needed if name not in store]
+    if not missing:
+        return Warehouse.from_store(store)
+    if withheld := [name for name in missing if name in store.properties.get("withheld", ())]:
+        raise MartWithheld(f"The inputs of {', '.join(withheld)} failed their checks")
+    stored = {name: store.read(name) for name in store.names()}
+    sources = Warehouse.from_exports(spark, source_dir, unique_keys=False).with_tables(stored)
+    return sources.with_tables(write_models(sources, Store(spark), missing))
 
 
 def _write_results(

@@ -1,14 +1,18 @@
 """Building a warehouse, and working with it from the command line."""
 
 import datetime as dt
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cartload.catalog import QUERIES
 from cartload.cli import main
+from cartload.dashboard import pages
 from cartload.dashboard.queries import FOCUS_STATES
 from cartload.dashboard.selection import Selection
+from cartload.models.orders import LAYOUT_COLUMNS
 from cartload.models.warehouse import MODELS, Warehouse
 from cartload.plans import build, reports
 from cartload.sources.exports import SchemaMismatch, read_export
@@ -33,7 +37,7 @@ def built(spark, built_dir, messy_dir):
 @pytest.mark.parametrize("model", MODELS)
 def test_failed_checks_stop_no_table(built, messy_dir, model):
     assert built.holds(model)
-    assert_matches_twin(built[model].drop("purchase_date"), model, messy_dir)
+    assert_matches_twin(built[model].drop(*LAYOUT_COLUMNS), model, messy_dir)
 
 
 def test_a_stopped_build_changes_nothing_and_can_be_run_again(
@@ -82,6 +86,24 @@ def test_an_export_with_other_columns_is_refused(spark, tmp_path):
         build.staging_build(spark, source_dir)
 
 
+def test_a_column_renamed_since_the_last_query_is_noticed(spark, tmp_path):
+    source_dir, path = write_exports(tmp_path), tmp_path / "raw_payments.parquet"
+    QUERIES["monthly_revenue"](spark, source_dir)
+    pq.write_table(pq.read_table(path).rename_columns({"payment_value": "amount"}), path)
+    with pytest.raises(SchemaMismatch, match="payment_value"):
+        QUERIES["monthly_revenue"](spark, source_dir)
+
+
+@pytest.mark.parametrize("page", [pages.segments, pages.top_customers, pages.monthly])
+def test_period_and_states_reach_the_scans_of_a_stored_warehouse(built, at_scale, capsys, page):
+    day = dt.date(2017, 10, 14)
+    page(built, Selection(day, day, ("LU",))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*purchase_month#\d+ >= 2017-10-01", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(purchase_date,2017-10-14\)", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(customer_state,LU\)", plan)
+
+
 def test_the_business_report_reads_the_stored_marts(spark, built_dir, messy_dir, output_dir):
     assert main(["report", built_dir, output_dir]) == 0
     store = Store(spark, output_dir)

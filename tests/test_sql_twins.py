@@ -57,8 +57,10 @@ class TestEmptySources:
             result = QUERIES[name](spark, empty_dir)
             if name == "staging_build":
                 assert [row[2:] for row in result.collect()] == [(0, 0, 0)] * 53
-            elif name == "recommendation_backtest":
+            elif name.endswith("recommendation_backtest"):
                 assert result.collect() == [(0, 0, 0)]
+            elif name == "customer_erasure":
+                assert [row[1:3] for row in result.collect()] == [(0, 0)] * 13
             elif has_twin(name):
                 assert_matches_twin(result, name, empty_dir)
             else:
