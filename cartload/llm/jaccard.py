@@ -5,9 +5,12 @@ a shingle. Sets with the same size and prefix pass and fail the same filters, so
 into a *group* (Bouros, Ge and Mamoulis, VLDB 2012). Pairs of groups are filtered by size and by
 position, and only then expanded into pairs of members, whose intersections are counted.
 
-A large family of near copies has too many links to list. Its components need few of them: every
-set is first compared with one central set, its *hub*, and sets that are linked to the same hub are
-never compared with each other. All other candidates are, so no component is split.
+A large family of near copies has too many links to list, and its components need few of them:
+
+* Sets that differ only in their private shingles are *kin*. They have the same links, so one of
+  them is joined for all.
+* Every set is first compared with one central set, its *hub*, and sets that are linked to the same
+  hub are never compared with each other. All other candidates are, so no component is split.
 """
 
 from __future__ import annotations
@@ -74,7 +77,7 @@ class JaccardJoin:
         )
 
     def one_of_each_component(self, docs: DataFrame) -> DataFrame:
-        """The rows of the joined ``docs`` that stay: of each component, one with the smallest id."""
+        """Of the ``docs`` that were joined, one row per component: that with the smallest id."""
         decided = self._components().where("component_size > 1")
         stays = (F.col("id_hash") == F.col("holder.id_hash")) & (
             F.col("text_hash") == F.col("holder.text_hash")
@@ -103,21 +106,36 @@ class JaccardJoin:
             )
 
     def _grouped(self) -> DataFrame:
-        """Each set's ``group``, the shared part of its ``prefix``, and its ``centrality``."""
+        """Each set's ``group``, ``kin``, ``centrality``, and the shared part of its ``prefix``."""
         n_private = F.col("size") - F.size("shared")
         length = spare_shingles(self.threshold) + 1 - n_private
         prefixed = self.sets.withColumn("prefix", F.slice("shared", 1, length.cast("int")))
-        group = F.unhex(F.md5(F.struct("size", "prefix").cast("string")))
         return prefixed.select(
             *("set_id", "size", "prefix"),
-            F.size("shared").alias("n_shared"),
-            group.alias("group"),
+            F.size("shared").cast("long").alias("n_shared"),
+            _digest("size", "prefix").alias("group"),
+            _digest("size", "shared").alias("kin"),
             _centrality().alias("centrality"),
         )
 
     def _spanning_links(self, save: Save) -> DataFrame:
-        """Links that connect exactly what all links connect."""
+        """Edges that connect exactly what all links connect.
+
+        Kin belong together if they are similar to each other, or else to any third set.
+        """
         grouped = save(self._grouped())
+        eldest = grouped.groupBy("kin").agg(F.min("set_id").alias("eldest"))
+        grouped = save(lookup(grouped, eldest, "kin", spread_by=["set_id"]))
+        links = self._links_by_hubs(grouped.where("set_id = eldest"), save)
+
+        linked = links.selectExpr("explode(array(`left`, `right`)) AS eldest", "true AS is_linked")
+        younger = grouped.where("set_id != eldest")
+        joining = lookup(younger, linked.distinct(), "eldest", spread_by=["set_id"], how="left")
+        are_similar = self._enough(F.col("n_shared"), 2 * F.col("size"))
+        return links.union(joining.where(F.col("is_linked") | are_similar)["set_id", "eldest"])
+
+    def _links_by_hubs(self, grouped: DataFrame, save: Save) -> DataFrame:
+        """Each set's link to its hub, and all links between sets that don't have the same one."""
         postings = save(_postings(grouped))
         most_central = F.max(F.struct("leader", "size", "remaining")).alias("top")
         pivots = postings.groupBy("shingle").agg(most_central)
@@ -134,7 +152,7 @@ class JaccardJoin:
         labels = save(labelled.selectExpr("set_id", "`group`", "coalesce(hub, set_id) AS label"))
         postings = postings.withColumn("pivot", F.col("top.leader.set_id"))
         others = self._links_across_labels(postings, labels, save)
-        return to_hubs.unionByName(others.select("left", "right"))
+        return to_hubs.unionByName(save(others.select("left", "right")))
 
     def _links_across_labels(self, postings: DataFrame, labels: DataFrame, save: Save) -> DataFrame:
         """All links between sets with different labels.
@@ -188,6 +206,10 @@ class JaccardJoin:
         )
 
 
+def _digest(*columns: str) -> Column:
+    return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))
+
+
 def _centrality() -> Column:
     """High for the text that a family of near copies varies on. It steers only the cost.
 
@@ -205,5 +227,5 @@ def _postings(grouped: DataFrame) -> DataFrame:
         F.max(F.struct("centrality", "set_id")).alias("leader")
     )
     exploded = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    remaining = (F.col("n_shared") - F.col("position")).cast("long").alias("remaining")
+    remaining = (F.col("n_shared") - F.col("position")).alias("remaining")
     return exploded.select("group", "leader", "shingle", "size", remaining)

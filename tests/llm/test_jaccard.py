@@ -27,6 +27,10 @@ def made_up_rows():
             texts.append(" ".join(words))
     chain = words_of(prose("chain", 200))
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 100, 5)]
+    # Texts that differ in their own endings only: alike, alike through a third, and unlike.
+    for family, n_own, with_original in (("a", 1, False), ("b", 5, True), ("c", 5, False)):
+        endings = [" ".join(f"{family}{copy}-{n}" for n in range(n_own)) for copy in range(25)]
+        texts += [f"{prose(family, 30)} {ending}" for ending in endings + [""] * with_original]
     # Ten shingles against eight of them is exactly the threshold, and against seven just under.
     texts += [" ".join(letters) for letters in ("abcdefghijkl", "abcdefghij", "mnopqrstuvwx")]
     texts += [" ".join("mnopqrstu"), "Two words", "two\nWORDS", "É", "é"]
