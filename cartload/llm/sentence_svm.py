@@ -19,7 +19,7 @@ import dataclasses
 import numpy as np
 import pyarrow as pa
 
-from cartload.llm.batches import owners, ranges
+from cartload.llm.batches import owners, ranges, scramble
 from cartload.llm.string_kernel import (
     Sentences,
     feature_sums,
@@ -69,20 +69,23 @@ def fit_sentence_svm(
     text_of = owners(np.diff(sentences.text_offsets))
     in_positive = positive[text_of]
     first_sentences = np.flatnonzero(np.diff(text_of, prepend=-1))
+    is_original = _is_original(sentences, in_positive)
+    is_negative = is_original & ~in_positive
+    may_offend = is_original & in_positive & usable[text_of]
 
-    uses = _damped_uses(sentences, positive)
+    uses = _damped_uses(sentences, is_original, positive)
     by_word, bias = 2 * _suspicion(sentences.vocabulary, *uses), -1.5
     landmarks = _highest(by_word * np.log1p(uses[True]), uses[True] > 0, n_landmarks // 2)
-    negatives = _evenly(np.flatnonzero(~in_positive), _SENTENCES_PER_TURN)
+    negatives = _evenly(np.flatnonzero(is_negative), _SENTENCES_PER_TURN)
 
     for _ in range(_TURNS):
         look_alikes = _highest(by_word, uses[False] > 0, n_landmarks // 2 // _TURNS)
         landmarks = np.union1d(landmarks, look_alikes)
         margins = _sentence_scores(sentences, by_word) + bias
-        negatives = np.union1d(negatives, _highest(margins, ~in_positive, _SENTENCES_PER_TURN))
+        negatives = np.union1d(negatives, _highest(margins, is_negative, _SENTENCES_PER_TURN))
         offends = margins > 0
         offends[np.lexsort((-margins, text_of))[first_sentences]] = True
-        offending = np.flatnonzero(offends & in_positive & usable[text_of])
+        offending = np.flatnonzero(offends & may_offend)
         chosen = np.r_[_evenly(offending, _TURNS * _SENTENCES_PER_TURN), negatives]
         model = _fit(sentences, chosen, in_positive[chosen], landmarks, cost)
         by_word, bias = word_scores(sentences.vocabulary, model.weights()), model.bias
@@ -113,10 +116,26 @@ def _evidence(sentences: Sentences, by_word: np.ndarray, bias: float) -> np.ndar
     return np.column_stack([worst_first[places] + bias, np.log1p(counts)])
 
 
-def _damped_uses(sentences: Sentences, positive: np.ndarray) -> list[np.ndarray]:
+def _is_original(sentences: Sentences, in_positive: np.ndarray) -> np.ndarray:
+    """Whether each sentence is the first of its class with its words.
+
+    Otherwise every word of a much-copied text would seem typical of that text's class.
+    """
+    hashed = scramble(sentences.codes.astype(np.uint64) + np.uint64(1))
+    digests = np.add.reduceat(hashed, sentences.word_offsets[:-1]) + in_positive
+    is_first = np.zeros(len(digests), bool)
+    is_first[np.unique(digests, return_index=True)[1]] = True
+    return is_first
+
+
+def _damped_uses(
+    sentences: Sentences, counted: np.ndarray, positive: np.ndarray
+) -> list[np.ndarray]:
     """How much negative and positive texts use each word; n uses in one text count as sqrt(n)."""
     text_of_word = owners(np.diff(sentences.word_offsets[sentences.text_offsets]))
-    pairs, counts = np.unique(text_of_word << 32 | sentences.codes, return_counts=True)
+    is_counted = np.repeat(counted, np.diff(sentences.word_offsets))
+    uses = (text_of_word << 32 | sentences.codes)[is_counted]
+    pairs, counts = np.unique(uses, return_counts=True)
     label, size = positive[pairs >> 32], len(sentences.vocabulary)
     return [np.bincount(pairs & 0xFFFFFFFF, np.sqrt(counts) * of, size) for of in (~label, label)]
 
