@@ -30,8 +30,9 @@ _STEPS = 80
 _MOMENTUM = 0.9
 # Letters of any script become "a", capitals "A" and digits "0". Other bytes stand for themselves.
 _BYTE_KINDS = np.arange(256, dtype=np.uint64)
-for _kind, _first, _last in (("a", "a", "z"), ("a", "\x80", "\xff"), ("A", "A", "Z"), ("0", "0", "9")):
-    _BYTE_KINDS[ord(_first) : ord(_last) + 1] = ord(_kind)
+_BYTE_KINDS[ord("a") : ord("z") + 1] = _BYTE_KINDS[0x80:] = ord("a")
+_BYTE_KINDS[ord("A") : ord("Z") + 1] = ord("A")
+_BYTE_KINDS[ord("0") : ord("9") + 1] = ord("0")
 
 
 class Features(NamedTuple):

@@ -10,7 +10,8 @@ WITH lines AS (
     FROM document_words
 ),
 judged AS (
-    SELECT *, line_key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY line_key) >= 10 AS dropped
+    SELECT *,
+        line_key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY line_key) >= 10 AS dropped
     FROM lines
 )
 SELECT

@@ -23,6 +23,7 @@ reachable (doc_id, other_id) AS (
     SELECT reachable.doc_id, links.other_id
     FROM reachable JOIN links ON links.doc_id = reachable.other_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other_id) AS component_id, count(*) AS component_size
+SELECT
+    doc_id, len(shingles) AS n_shingles, min(other_id) AS component_id, count(*) AS component_size
 FROM sets JOIN reachable USING (doc_id)
 GROUP BY ALL

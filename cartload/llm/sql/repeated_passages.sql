@@ -6,7 +6,9 @@ WITH word_rows AS (
 windows AS (
     SELECT doc_id, position, string_agg(word, ' ') OVER ahead AS passage
     FROM word_rows
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+    )
     QUALIFY position + 34 <= n
 ),
 repeated AS (

@@ -116,7 +116,7 @@ def feature_sums(words: pa.Array, factors: np.ndarray) -> np.ndarray:
 
 
 def kernel_matrix(words: pa.Array, landmarks: pa.Array, row_of_word: np.ndarray) -> np.ndarray:
-    """The kernel between sentences and landmarks; ascending ``row_of_word`` numbers the sentences."""
+    """The kernel of sentences with landmarks; the ascending ``row_of_word`` groups the words."""
     landmark, feature, value = _feature_entries(landmarks)
     order = feature.argsort(kind="stable")
     landmark, value = landmark[order], value[order]

@@ -34,16 +34,7 @@ class TextEncoder:
 
         vocabulary = tokenizer.get_vocab()
         added = tokenizer.get_added_tokens_decoder().values()
-        self._by_piece = (
-            isinstance(tokenizer.model, models.BPE)
-            and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
-            and tokenizer.normalizer is None
-            and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
-            and tokenizer.pre_tokenizer.use_regex
-            and not tokenizer.pre_tokenizer.add_prefix_space
-            and all(byte in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet())
-            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
-        )
+        self._by_piece = _keeps_words_apart(tokenizer)
         # A byte-level token is spelled with one character per byte; an added one is plain text.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -89,3 +80,19 @@ class TextEncoder:
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
+
+
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether tokens spell out the text's bytes, and none reaches over the space before a word."""
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+    )

@@ -35,7 +35,8 @@ def ids_of(tokenizer_file):
 @pytest.mark.parametrize("name", [recipe.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_plain_tokenizer(name, parse):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encoder, plain = TextEncoder(definition, parse_special_tokens=parse), Tokenizer.from_str(definition)
+    encoder = TextEncoder(definition, parse_special_tokens=parse)
+    plain = Tokenizer.from_str(definition)
     plain.encode_special_tokens = not parse
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)

@@ -26,7 +26,7 @@ def test_accuracies_are_recovered_without_true_labels():
     rng = np.random.default_rng(0)
     accuracies = np.array([0.95, 0.85, 0.7, 0.6, 0.55])
     good = rng.random(40_000) < 0.7
-    votes = np.where(rng.random((40_000, 5)) < accuracies, good[:, None], ~good[:, None]).astype(int)
+    votes = ((rng.random((40_000, 5)) < accuracies) == good[:, None]).astype(int)
     votes[rng.random(votes.shape) < 0.3] = ABSTAIN
 
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))

@@ -25,7 +25,8 @@ def test_base_counts_against_brute_force(spark):
     rng = random.Random(1)
     pieces = ("a ", "a ", "a ", "#🙂\n", "\n")
     rows = [(n, "".join(rng.choices(pieces, k=n))) for n in range(80)]
-    rows += [(80, "a " * 8), (81, "a " * 9), (82, "x\n x\nx\r\nx"), (83, "p q " * 20_000), *ODD_ROWS]
+    rows += [(80, "a " * 8), (81, "a " * 9), (82, "x\n x\nx\r\nx"), (83, "p q " * 20_000)]
+    rows += ODD_ROWS
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     found = text_statistics(documents(spark, rows), "doc_id").select("doc_id", *columns)
     assert_same_rows(found, [(row[0], *base_counts(row[1])) for row in rows])
@@ -47,7 +48,8 @@ def test_covering_recovers_a_conjunction_and_prunes_noise():
 
 def test_rules_from_labels_reject_unseen_junk_and_are_valid_sql(spark):
     # Deliberately corrupted text, made up for the test.
-    rows = [(n, prose(n, 30 + n % 9 * 20).replace(" ", " | " if n % 4 == 0 else " ")) for n in range(120)]
+    texts = (prose(n, 30 + n % 9 * 20) for n in range(120))
+    rows = [(n, text if n % 4 else text.replace(" ", " | ")) for n, text in enumerate(texts)]
     known = [(n, int(n % 4 != 0)) for n in range(60)] + [(1, None), (None, 0), (777, 0), (2, 1)]
     docs = documents(spark, rows + ODD_ROWS)
     rules = learn_quality_rules(docs, labels(spark, known), max_per_class=30)

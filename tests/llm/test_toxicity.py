@@ -48,7 +48,8 @@ def test_the_kernel_equals_its_definition():
 
 
 def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
-    disguises = ("DIMWIT", "d i m w i t", "s.c.o.u.n.d.r.e.l", "scouundrel", "numbskxull", "dim*wit")
+    disguises = ("DIMWIT", "d i m w i t", "s.c.o.u.n.d.r.e.l", "dim*wit")
+    disguises += ("scouundrel", "numbskxull")
     toxic = [insulting(1000 + n, word) for n, word in enumerate(disguises)]
     toxic.append(f"{prose('long', 20_000)} scoundrel")
     rows = [*enumerate(toxic), *((n, prose(n, 200)) for n in range(2000, 2100)), *ODD_ROWS]
