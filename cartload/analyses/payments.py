@@ -73,7 +73,6 @@ def payment_allocation(warehouse: Warehouse) -> DataFrame:
     )
     extra_cent = "int(running_items <= abs(paid) - total_shares)"
     allocated = f"IF(paid < 0, -1, 1) * (share + {extra_cent}) AS allocated_cents"
-    without_items = orders.where("nb_items IS NULL").selectExpr("order_id", "paid AS allocated_cents")
-    return ranked.selectExpr(*item_columns, allocated).unionByName(
-        without_items, allowMissingColumns=True
-    )
+    unsplit = orders.where("nb_items IS NULL").selectExpr("order_id", "paid AS allocated_cents")
+    split = ranked.selectExpr(*item_columns, allocated)
+    return split.unionByName(unsplit, allowMissingColumns=True)

@@ -29,7 +29,7 @@ DAMPING = 0.97
 
 
 def daily_orders(warehouse: Warehouse) -> DataFrame:
-    """The sales per ``customer_state`` and ``day``; an order without a customer has a null state."""
+    """The sales per ``customer_state`` and ``day``; without a customer, the state is null."""
     sales = warehouse["stg_orders"].where(is_sale() & F.isnotnull("order_purchased_at"))
     return (
         with_customer(sales, warehouse["stg_customers"], "left")
@@ -74,7 +74,8 @@ def forecast_orders(daily: DataFrame, first_day: dt.date, last_day: dt.date) ->
     weight = F.sum(F.col("nb_orders") * F.pow(2, F.col("ahead") / SHARE_HALF_LIFE))
     states = past.groupBy(F.struct("customer_state").alias("state")).agg(weight.alias("weight"))
     shares = states.withColumn("share", F.try_divide("weight", overall(F.sum("weight"))))
-    rows = shares.select("state", "share", F.posexplode(F.lit(totals.tolist())).alias("ahead", "all"))
+    each_day = F.posexplode(F.lit(totals.tolist())).alias("ahead", "total")
+    rows = shares.select("state", "share", each_day)
     counts = timed.select(F.struct("customer_state").alias("state"), "ahead", "nb_orders")
     return (
         rows.withColumn("week_before", F.expr("ahead % 7 - 7"))
@@ -84,7 +85,7 @@ def forecast_orders(daily: DataFrame, first_day: dt.date, last_day: dt.date) ->
             "state.customer_state",
             F.date_add(F.lit(first_day), "ahead").alias("day"),
             F.expr("zeroifnull(nb_orders) AS nb_orders"),
-            F.expr("zeroifnull(share * `all`) AS forecast_orders"),
+            F.expr("zeroifnull(share * total) AS forecast_orders"),
             F.expr("zeroifnull(repeated) AS baseline_orders"),
         )
     )

@@ -53,7 +53,9 @@ def member_purchases(warehouse: Warehouse) -> DataFrame:
     products = warehouse["stg_products"]
     listed = lookup(bought, products, "product_id", spread_by=["purchase_id"], how="left_semi")
     return listed.selectExpr(
-        "customer_unique_id AS person", "product_id AS product", "purchased_at AS order_purchased_at"
+        "customer_unique_id AS person",
+        "product_id AS product",
+        "purchased_at AS order_purchased_at",
     )
 
 

@@ -171,7 +171,8 @@ def fct_orders_incremental(
     warehouse, store = Warehouse.from_exports(spark, source_dir), Store(spark, output_dir)
     store_order_totals(store, source_dir)
     if "fct_orders" not in store:
-        store.replace("fct_orders", warehouse.for_storage("fct_orders"), **MARTS["fct_orders"].layout)
+        initial = warehouse.for_storage("fct_orders")
+        store.replace("fct_orders", initial, **MARTS["fct_orders"].layout)
     store.publish()
     updates = warehouse["order_updates"]
     facts = _catch_up(store, "fct_orders", merge_into_order_fact, updates, nb_batches)

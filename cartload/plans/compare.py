@@ -50,9 +50,9 @@ def differing_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def publish_differences(old: Store, new: Store, store: Store) -> DataFrame:
-    """Publish ``diff_<mart>`` for each mart of two stores, which are only read, and ``diff_counts``.
+    """Publish ``diff_<mart>`` and ``diff_counts`` for the marts of two stores, only reading those.
 
-    Returns the differing keys of all marts: ``model``, ``row_key``, ``change``, ``changed_columns``.
+    Returns all differing keys: ``model``, ``row_key``, ``change``, ``changed_columns``.
     """
 
     def compare(name: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Erasing persons from a stored warehouse, with their addresses, orders, payments and reviews.
 
 The tables are rewritten without them and published in one step, from which on no earlier version
-can be opened. The files of those versions are still on disk, because the library deletes nothing
-that it didn't make in the same run. They are listed in the table ``folders_to_purge``, and **an
-erasure is complete only once your retention job has removed them**.
+can be opened. The folders of those versions are listed in the table ``folders_to_purge``. The ones
+written in this same run are removed at once. The library deletes nothing else, so **on a warehouse
+from an earlier run, an erasure is complete only once your retention job has removed the rest**.
 
 Sources are not touched, so erase there too before the next build or feed merge. Nor are rejected
 CSV records, stream checkpoints and landed stream input, or copies published elsewhere.
@@ -59,6 +59,7 @@ def erase_persons(store: Store, persons: DataFrame) -> None:
     store.replace("folders_to_purge", unused.coalesce(1))
     store.retire_earlier_versions()
     store.publish()
+    store.remove_own_unused()
 
 
 def customer_erasure(

@@ -158,8 +158,9 @@ def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return literal_frame(
         spark,
         [
-            (n, c.model, c.column_name, c.kind, c.severity, c.parent, c.parent_column, c.counts_rows)
-            for n, c in enumerate(checks)
+            (index, c.model, c.column_name, c.kind, c.severity)
+            + (c.parent, c.parent_column, c.counts_rows)
+            for index, c in enumerate(checks)
         ],
         "check_id int, model string, column_name string, kind string, severity string,"
         " parent string, parent_column string, counts_rows boolean",

@@ -32,9 +32,8 @@ def blocks_of_contents(files: DataFrame) -> DataFrame:
 
 def blocks_of_lines(lines: DataFrame) -> DataFrame:
     """The blocks of a scan of text files, with its ``file_name``, ``value`` and ``_metadata``."""
-    numbered = lines.select(
-        "file_name", "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("n")
-    )
+    number = F.monotonically_increasing_id().alias("n")
+    numbered = lines.select("file_name", "value", "_metadata.file_block_start", number)
     block = F.expr(f"struct(file_block_start, n DIV {LINES_PER_BLOCK} AS part) AS block")
     in_order = F.sort_array(F.collect_list(F.struct("n", "value")))["value"]
     text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
@@ -101,21 +100,21 @@ def _resolved(summaries: DataFrame) -> DataFrame:
 
     closing = F.lead(F.expr("IF(begins_inside, closing_if_inside, 0)")).over(in_order)
     open_chars = F.expr("IF(begins_inside, open_if_inside, open_if_outside)")
+    ends_a_record = F.expr("NOT begins_inside OR closing_if_inside > 0")
     is_closed = F.bool_and(F.isnotnull("chars")).over(of_record)
+    fits = F.sum("chars").over(of_record) <= MAX_RECORD_CHARS
     return (
         summaries.withColumn("is_reversed", reversed_so_far)
         .withColumn("ends_inside", last_settled != F.col("is_reversed"))
         .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_order))
         .withColumns(
             {
-                "last_record": F.count_if(F.expr("NOT begins_inside OR closing_if_inside > 0")).over(
-                    so_far
-                ),
+                "last_record": F.count_if(ends_a_record).over(so_far),
                 "chars": open_chars + closing,
                 "has_header": F.col("is_filled") & (F.count_if("is_filled").over(so_far) == 1),
             }
         )
-        .withColumn("end_is_sound", is_closed & (F.sum("chars").over(of_record) <= MAX_RECORD_CHARS))
+        .withColumn("end_is_sound", is_closed & fits)
         .withColumn("start_is_sound", F.lag("end_is_sound").over(in_order))
     )
 

@@ -98,7 +98,8 @@ class FolderDelivery:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
         """Read a source's files, and add each row's ``file_name`` relative to the folder."""
-        files, reader = FileSystem(self.spark, self.folder), reader.option("recursiveFileLookup", True)
+        files = FileSystem(self.spark, self.folder)
+        reader = reader.option("recursiveFileLookup", True)
         if files.exists(f"{self.folder}/{source}"):
             rows = reader.load(f"{self.folder}/{source}")
         else:

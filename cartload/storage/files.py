@@ -78,6 +78,11 @@ class FileSystem:
         if self.exists(destination) or not self._fs.rename(self._path(source), target):
             raise FileExistsError(destination)
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder with all in it. Only for one that the caller made in this same run."""
+        self._fs.delete(self._path(folder), True)
+        self._fs.cancelDeleteOnExit(self._path(folder))
+
     def create_temporary_folder(self, parent: str) -> str:
         """Create a new folder under ``parent`` that is removed when the application ends."""
         folder = f"{parent}/temporary-{uuid.uuid4().hex}"
@@ -92,4 +97,4 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove(folder)

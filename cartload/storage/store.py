@@ -3,7 +3,8 @@
 Every write goes to a new subfolder of its table. A small JSON manifest names the subfolders
 that make up each table, and writing the next manifest is the one step that makes changes
 visible. So readers never see a half-written table or a mix of two builds, and a stopped job
-leaves the last published state intact. Nothing is overwritten or removed.
+leaves the last published state intact. Nothing is overwritten, and nothing that an earlier run wrote
+is removed.
 
     <root>/fct_orders/000001-9f2c41d7/part-….parquet
     <root>/_manifests/0000000001.json
@@ -37,7 +38,7 @@ class Store:
     One job at a time may write to a store. Without a ``root``, a new folder in the cluster's
     shared folder is used. ``properties`` holds small JSON values that are published with the
     tables. The one named after a table says how far a feed has been applied to it, and so goes
-    when the table is replaced. A ``version`` opens an earlier state, for reading only.
+    when the table is replaced. A ``version`` opens an earlier state, which cannot be published on.
 
     A table may have a *layout*: ``partition_by`` a column with few values, or ``sorted_by`` a key
     whose rows are to be fetched cheaply.
@@ -57,6 +58,7 @@ class Store:
         self.version: int = manifest.get("version", 0)
         self.properties: dict[str, Any] = manifest.get("properties", {})
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
+        self._written: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -70,13 +72,14 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """The folders of earlier versions and of stopped jobs, which a retention job may remove."""
-        used = {
-            self._files.qualified(self._path("/".join(part.split("/")[:2])))
-            for table in self._tables.values()
-            for part in table["parts"]
-        }
-        found = (path for name in self.names() for path in self._files.matches(self._path(f"{name}/*")))
-        return [path for path in found if path not in used]
+        used = {self._files.qualified(self._path(folder)) for folder in self._used_folders()}
+        found = (self._files.matches(self._path(f"{name}/*")) for name in self.names())
+        return [path for paths in found for path in paths if path not in used]
+
+    def remove_own_unused(self) -> None:
+        """Remove the folders that this very object wrote and that no table uses any more."""
+        for folder in self._written - self._used_folders():
+            self._files.remove(self._path(folder))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -181,6 +184,10 @@ class Store:
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
+    def _used_folders(self) -> set[str]:
+        parts = (part for table in self._tables.values() for part in table["parts"])
+        return {"/".join(part.split("/")[:2]) for part in parts}
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
 
@@ -210,6 +217,7 @@ class Store:
             writer = ranges.sortWithinPartitions(sorted_by).write
             writer.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE)
         writer.parquet(self._path(part), partitionBy=partition_by)
+        self._written.add(part)
         return part
 
     def _write_part(self, name: str, rows: DataFrame, index: int) -> str:

@@ -153,6 +153,7 @@ def test_any_query_can_be_published_from_the_command_line(spark, messy_dir, outp
 
 def test_order_fact_files_are_sorted_by_purchase_date(built):
     for path in built["fct_orders"].inputFiles():
-        orders = pq.read_table(path, columns=["purchase_date", "order_purchased_at"]).drop_null()
+        columns = ["purchase_date", "order_purchased_at"]
+        orders = pq.read_table(path, columns=columns, partitioning=None).drop_null()
         dates, times = orders.to_pydict().values()
         assert dates == [time.date() for time in times] == sorted(dates)

@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from cartload.analyses import business, customers, exploration, payments
+from cartload.analyses import business, customers, delivery, exploration, payments, sellers
 from cartload.dashboard import pages
 from cartload.dashboard.selection import Selection
 from tests.comparison import assert_same_rows
@@ -25,9 +25,8 @@ class Shop:
 
     def order(self, person, day, status="delivered", paid=(), items=(), state="LU", **more):
         order_id = f"o{len(self.tables['raw_orders']):03d}"
-        bought, arrived, promised = (
-            value and at(f"2018-{value}") for value in (day, more.get("arrived"), more.get("promised"))
-        )
+        days = (day, more.get("arrived"), more.get("promised"))
+        bought, arrived, promised = (value and at(f"2018-{value}") for value in days)
         self.add("raw_orders", order_id, order_id, status, bought, None, None, arrived, promised)
         self.add("raw_customers", order_id, person, None, None, state)
         for number, amount in enumerate(paid, start=1):
@@ -61,8 +60,8 @@ def shop(spark):
 def test_sales_leave_out_lost_orders_and_those_without_a_status(shop):
     months = [(JANUARY, 2, 125.0, 62.5), (FEBRUARY, 1, 50.0, 50.0)]
     assert business.monthly_revenue(shop).collect() == months
-    statuses = [("canceled", 1, 500.0), ("delivered", 2, 150.0), ("shipped", 1, 25.0), (None, 1, 0.0)]
-    assert business.revenue_by_status(shop).collect() == statuses
+    statuses = [("canceled", 1, 500.0), ("delivered", 2, 150.0), ("shipped", 1, 25.0)]
+    assert business.revenue_by_status(shop).collect() == [*statuses, (None, 1, 0.0)]
 
 
 def test_customer_figures_count_persons_and_every_status(shop):
@@ -75,11 +74,46 @@ def test_customer_figures_count_persons_and_every_status(shop):
 
 
 def test_product_and_seller_figures_use_item_prices(shop):
-    assert business.top_categories(shop).collect() == [(1, "vases", 2, 2, 90.0), (2, None, 1, 2, 50.0)]
+    categories = [(1, "vases", 2, 2, 90.0), (2, None, 1, 2, 50.0)]
+    assert business.top_categories(shop).collect() == categories
     assert business.dormant_products(shop).collect() == [(1, 33.33)]
     assert business.top_sellers(shop).collect() == [(1, "s1", "LU", 2, 120.0, 33.33)]
 
 
+def test_buyers_are_scored_by_how_many_are_worse(shop):
+    scores = [("ann", 0, 2, 150.0, 3, 3, 3), ("bob", 5, 1, 25.0, 1, 1, 1)]
+    assert_same_rows(customers.rfm_scores(shop), scores)
+
+
+def test_the_cube_counts_a_person_once_and_tells_totals_from_nulls(shop):
+    cells = customers.revenue_cube(shop).where("level IN (3, 5, 7) AND customer_state IS NULL")
+    assert_same_rows(
+        cells.drop("customer_state", "order_status"),
+        [
+            (3, JANUARY, 3, 3, 1, 625.0),
+            (3, FEBRUARY, 2, 2, 1, 50.0),
+            (5, None, 1, 1, 0, 0.0),
+            (7, None, 5, 4, 2, 675.0),
+        ],
+    )
+
+
+def test_the_scorecard_accumulates_delivered_sales(shop):
+    months = [(JANUARY, 1, 90.0, 90.0, 1, 0, 0, None), (FEBRUARY, 1, 30.0, 120.0, 1, 0, 1, None)]
+    assert_same_rows(sellers.monthly_scorecard(shop), [("s1", *month) for month in months])
+
+
+def test_an_order_is_open_from_its_purchase_until_the_day_it_arrives(spark):
+    shop = Shop()
+    shop.order("ann", "01-01 23:00", arrived="01-03 01:00", promised="01-02")
+    shop.order("bob", "01-01", arrived="01-01 18:00")
+    shop.order("cat", "01-04", "shipped")
+    shop.order("dan", "01-09", "canceled")
+    backlog = delivery.open_orders_daily(shop.open(spark))
+    days = [(row.day.day, *row[1:]) for row in backlog.collect()]
+    assert_same_rows(days, [(1, 2, 1, 0), (2, 0, 1, 1), (3, 0, 0, 0), (4, 1, 1, 0)])
+
+
 def test_the_late_rate_sets_all_late_orders_against_the_delivered_ones(shop):
     assert pages.kpis(shop, {"all": Selection()}).collect() == [("all", 3, 175.0, 58.33, 100.0)]
 
@@ -94,7 +128,8 @@ def test_the_loyalty_page_filters_orders_but_describes_whole_persons(shop):
 def test_lists_come_in_their_order(shop):
     assert [state for (state,) in pages.state_choices(shop).collect()] == ["AB", "KE", "VK"]
     statuses = [row[:3] for row in exploration.status_profile(shop).collect()]
-    assert statuses == [("delivered", 2, 40.0), *((s, 1, 20.0) for s in ("canceled", "shipped", None))]
+    rarer = [(status, 1, 20.0) for status in ("canceled", "shipped", None)]
+    assert statuses == [("delivered", 2, 40.0), *rarer]
     assert exploration.cardinality_histograms(shop).collect() == [
         *(("items_per_order", 1, 2), ("items_per_order", 2, 1)),
         *(("orders_per_person", 1, 3), ("orders_per_person", 2, 1)),
@@ -144,7 +179,12 @@ def test_only_an_order_placed_after_the_first_outcome_is_a_return(spark):
         shop.order(person, second_day)
     assert_same_rows(
         customers.return_rate_by_first_delivery(shop.open(spark)).drop("cohort_month"),
-        [("on_time", 2, 1, 50.0), ("late", 1, 0, 0.0), ("failed", 1, 1, 100.0), ("in_transit", 1, 0, None)],
+        [
+            ("on_time", 2, 1, 50.0),
+            ("late", 1, 0, 0.0),
+            ("failed", 1, 1, 100.0),
+            ("in_transit", 1, 0, None),
+        ],
     )
 
 

@@ -46,7 +46,7 @@ def streamed_batches(spark, source_dir, output_dir, **options):
 
 
 @pytest.mark.parametrize("nb_files", [1, 2, 3])
-def test_added_files_are_streamed_once_however_many_there_were(spark, tmp_path, output_dir, nb_files):
+def test_added_files_are_streamed_exactly_once(spark, tmp_path, output_dir, nb_files):
     folder = tmp_path / "raw_sellers.parquet"
     folder.mkdir()
     for numbers in (range(nb_files), (7, 8), ()):

@@ -255,7 +255,8 @@ class TestForecast:
         future = [(None, first, 999), ("LU", first, 5)]
         schema = "customer_state string, day date, nb_orders bigint"
         daily = literal_frame(spark, past + future, schema)
-        assert_same_rows(forecast.forecast_orders(daily, first, first), [(None, first, 999, 10.0, 10)])
+        expected = [(None, first, 999, 10.0, 10)]
+        assert_same_rows(forecast.forecast_orders(daily, first, first), expected)
 
     def test_weekdays_and_growth_carry_on(self):
         days = np.arange(378)

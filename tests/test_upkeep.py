@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cartload.cli import main
 from cartload.models.orders import LAYOUT_COLUMNS
 from cartload.models.warehouse import MODELS, Warehouse
 from cartload.operators.frames import literal_frame
@@ -100,7 +101,8 @@ def test_corrections_show_as_added_removed_and_changed_rows(spark, tmp_path, out
         ],
     )
     store = Store(spark, output_dir)
-    assert {("fct_orders", 1, 0, 1), ("dim_products", 0, 0, 0)} < {*store.read("diff_counts").collect()}
+    counts = set(store.read("diff_counts").collect())
+    assert {("fct_orders", 1, 0, 1), ("dim_products", 0, 0, 0)} < counts
     seller = store.read("diff_dim_sellers").first()
     assert (seller.old.total_revenue, seller.new.total_revenue) == (85.0, 90.0)
 
@@ -111,12 +113,19 @@ def test_doubles_differ_only_beyond_rounding_noise(spark):
     assert {row.row_key for row in compare.differing_rows(old, new, ["id"]).collect()} == {"3", "4"}
 
 
+def persons_on_disk(folders):
+    columns = (pq.read_table(folder)["customer_unique_id"].to_pylist() for folder in folders)
+    return set().union(*columns)
+
+
 def test_erasure_equals_a_build_without_the_persons(spark, tmp_path, messy_dir, output_dir):
     tables, persons = messy_marketplace(), {"person0000", "person0123", "unknown"}
-    customers = {r["customer_id"] for r in tables["raw_customers"] if r["customer_unique_id"] in persons}
+    theirs = (row for row in tables["raw_customers"] if row["customer_unique_id"] in persons)
+    customers = {row["customer_id"] for row in theirs}
     orders = {row["order_id"] for row in tables["raw_orders"] if row["customer_id"] in customers}
+    erased = customers | orders
     for table in ("raw_customers", "raw_orders", "raw_order_items", "raw_payments", "raw_reviews"):
-        tables[table] = [row for row in tables[table] if (customers | orders).isdisjoint(row.values())]
+        tables[table] = [row for row in tables[table] if not erased & {*row.values()}]
     without_them = write_exports(tmp_path / "exports", **tables)
 
     listed = literal_frame(spark, zip(persons), "customer_unique_id string")
@@ -129,10 +138,21 @@ def test_erasure_equals_a_build_without_the_persons(spark, tmp_path, messy_dir,
 
     with pytest.raises(KeyError, match="No version 1"):
         Store(spark, output_dir, version=1)
-    to_purge = {row.folder.removeprefix("file:") for row in store.read("folders_to_purge").collect()}
-    for folder in Path(output_dir).glob("stg_customers/*"):
-        holds_them = persons & set(pq.read_table(folder)["customer_unique_id"].to_pylist())
-        assert bool(holds_them) == (str(folder) in to_purge)
+    assert not persons & persons_on_disk(Path(output_dir).glob("*_customers/*"))
 
     erasure.erase_persons(store, listed)
     assert Store(spark, output_dir).version == 2
+
+
+def test_erasure_lists_the_folders_of_earlier_runs_and_deletes_none(spark, tmp_path, output_dir):
+    tables = clean_marketplace()
+    build.build_all(warehouse_of(spark, **tables), Store(spark, output_dir))
+    persons = f"{write_exports(tmp_path / 'exports', **tables)}/raw_customers.parquet"
+    assert main(["erase", output_dir, persons]) == 0
+
+    listed = Store(spark, output_dir).read("folders_to_purge").collect()
+    to_purge = {Path(row.folder.removeprefix("file:")) for row in listed}
+    folders = set(Path(output_dir).glob("*_customers/*"))
+    assert persons_on_disk(folders & to_purge) == {"u1"}
+    assert persons_on_disk(folders - to_purge) == set()
+    assert main(["diff", output_dir, str(tmp_path / "diff"), "--since", "2"]) == 0
