@@ -13,7 +13,8 @@ from cartload.llm.statistics import RATIOS, text_statistics
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-_FEATURES = ["n_words", *RATIOS]
+# Of two equally good thresholds the earlier wins, so what depends on a text's length comes late.
+_FEATURES = [*RATIOS, "n_words"]
 
 
 def learn_quality_rules(
