@@ -127,15 +127,12 @@ def category_lateness(warehouse: Warehouse, min_orders: int = MIN_CATEGORY_ORDER
     by items. Items are reduced to one row per order and category before they meet the orders,
     so a dominant category is never shuffled under a single key.
     """
-    # The join to orders below drops unknown orders, so the item fact isn't worth deriving.
-    if warehouse.holds("fct_order_items"):
-        # Its own status is no filter here: the change feed refreshes only the order fact.
-        items = warehouse["fct_order_items"]
-    else:
-        items = warehouse["stg_order_items"]
+    # The join to orders below drops unknown orders, so the item fact isn't worth deriving. Nor is
+    # its copy of the status a filter: the change feed refreshes only the order fact.
+    items = "fct_order_items" if warehouse.holds("fct_order_items") else "stg_order_items"
     categories = warehouse["dim_products"].select("product_id", "product_category_name")
     baskets = (
-        with_details(items, categories, "product_id")
+        with_details(warehouse[items], categories, "product_id")
         .groupBy("order_id", "product_category_name")
         .agg(F.count("*").alias("units"))
     )

@@ -11,8 +11,6 @@ pages of it and not the whole history.
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -26,7 +24,7 @@ from cartload.models.staging import stage_orders
 from cartload.models.warehouse import MARTS, Warehouse
 from cartload.operators.fetch import Fetch, fetcher
 from cartload.operators.ordered import collapse_runs
-from cartload.sources.exports import export_files
+from cartload.sources.exports import export_version
 from cartload.sources.schemas import COLUMNS
 from cartload.storage.scratch import Save, working_tables
 from cartload.storage.store import Store, publish_table
@@ -126,14 +124,11 @@ def store_order_totals(store: Store, source_dir: str) -> None:
 
     Ids without an order are kept, since the feed may bring that order later.
     """
-    files = [export_files(store.spark, source_dir, f"raw_{name}") for name in ORDER_DETAILS]
-    version = hashlib.sha256(json.dumps(files).encode()).hexdigest()
-    if store.properties.get("order_totals") != version:
-        exports = Warehouse.from_exports(store.spark, source_dir)
-        sold, paid, rated = marts.order_totals(*(exports[f"stg_{name}"] for name in ORDER_DETAILS))
-        totals = sold.join(paid, "order_id", "full").join(rated, "order_id", "full")
-        store.replace("order_totals", totals, sorted_by="order_id")
-        store.properties["order_totals"] = version
+    exports = Warehouse.from_exports(store.spark, source_dir)
+    version = export_version(store.spark, source_dir, *(f"raw_{name}" for name in ORDER_DETAILS))
+    sold, paid, rated = marts.order_totals(*(exports[f"stg_{name}"] for name in ORDER_DETAILS))
+    totals = sold.join(paid, "order_id", "full").join(rated, "order_id", "full")
+    store.refresh("order_totals", totals, version, sorted_by="order_id")
 
 
 def orders_upsert(

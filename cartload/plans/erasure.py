@@ -49,12 +49,12 @@ def erase_persons(store: Store, persons: DataFrame) -> None:
             store.rewrite(name, MODELS[name].arrange(kept) if name in MODELS else kept)
             return True
 
-        if not any(for_each(store.spark, tables, erase_from).values()):
+        if any(for_each(store.spark, tables, erase_from).values()):
+            remaining = Warehouse.from_store(store)
+            for name in filter(remaining.holds, _SALES_DIMENSIONS):
+                store.rewrite(name, remaining.for_storage(name))
+        elif not _in_earlier_versions(store, erased["customer_unique_id"]):
             return
-    remaining = Warehouse.from_store(store)
-    for name in _SALES_DIMENSIONS:
-        if name in store:
-            store.rewrite(name, remaining.for_storage(name))
     unused = literal_frame(store.spark, zip(store.unused_paths()), "folder string")
     store.replace("folders_to_purge", unused.coalesce(1))
     store.retire_earlier_versions()
@@ -107,3 +107,11 @@ def _ids_of(persons: DataFrame, tables: list[DataFrame], save: Save) -> dict[str
     customer_ids = follow(unique_ids, "customer_id")
     order_ids = follow(customer_ids, "order_id")
     return {"customer_unique_id": unique_ids, "customer_id": customer_ids, "order_id": order_ids}
+
+
+def _in_earlier_versions(store: Store, persons: DataFrame) -> bool:
+    folders = [path for path in store.unused_paths() if path.split("/")[-2] == "stg_customers"]
+    if not folders:
+        return False
+    known = store.spark.read.schema(persons.schema).parquet(*folders)
+    return not lookup(known, persons, "customer_unique_id", how="left_semi").isEmpty()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import functools
+import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,12 @@ def export_files(spark: SparkSession, source_dir: str, table: str) -> dict[str,
     return dict(sorted(files.selectExpr("_metadata.file_path", stamp).collect()))
 
 
+def export_version(spark: SparkSession, source_dir: str, *tables: str) -> str:
+    """A digest that changes whenever a file of these exports does."""
+    files = [export_files(spark, source_dir, table) for table in tables]
+    return hashlib.sha256(json.dumps(files).encode()).hexdigest()
+
+
 @functools.lru_cache(maxsize=256)
 def _verify(spark: SparkSession, path: str, table: str, stamp: tuple[int, int]) -> None:
     """Read the footer, once for as long as the export keeps its ``stamp``."""

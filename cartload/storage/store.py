@@ -37,8 +37,8 @@ class Store:
 
     One job at a time may write to a store. Without a ``root``, a new folder in the cluster's
     shared folder is used. ``properties`` holds small JSON values that are published with the
-    tables. The one named after a table says how far a feed has been applied to it, and so goes
-    when the table is replaced. A ``version`` opens an earlier state, which cannot be published on.
+    tables. The one named after a table says how far its sources have been applied to it, and so
+    goes when the table is replaced. A ``version`` opens an earlier state, to be read only.
 
     A table may have a *layout*: ``partition_by`` a column with few values, or ``sorted_by`` a key
     whose rows are to be fetched cheaply.
@@ -72,9 +72,11 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """The folders of earlier versions and of stopped jobs, which a retention job may remove."""
-        used = {self._files.qualified(self._path(folder)) for folder in self._used_folders()}
-        found = (self._files.matches(self._path(f"{name}/*")) for name in self.names())
-        return [path for paths in found for path in paths if path not in used]
+        parts = {part for table in self._tables.values() for part in table["parts"]}
+        used = {self._files.qualified(self._path(part)) for part in parts | self._used_folders()}
+        patterns = (f"{name}/{depth}" for name in self.names() for depth in ("*", "*/table=*"))
+        found = (path for pattern in patterns for path in self._files.matches(self._path(pattern)))
+        return [path for path in found if path not in used]
 
     def remove_own_unused(self) -> None:
         """Remove the folders that this very object wrote and that no table uses any more."""
@@ -116,6 +118,13 @@ class Store:
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part], "layout": layout}
         return self._scan([part], rows.schema)
 
+    def refresh(self, name: str, rows: DataFrame, version: str | None, **layout: str) -> DataFrame:
+        """Like ``replace``, unless the table was made from this ``version`` of its sources."""
+        if version is None or self.properties.get(name) != version:
+            self.replace(name, rows, **layout)
+            self.properties[name] = version
+        return self.read(name)
+
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of an existing table, keeping its layout and feed position."""
         table = self._checked(name, rows)

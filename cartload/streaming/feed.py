@@ -10,7 +10,7 @@ from cartload.functions.times import calendar_days, hours_between, instant, mont
 from cartload.models.orders import DELIVERED, LOST_STATUSES, is_sale
 from cartload.operators.fetch import fetcher
 from cartload.plans.changes import log_batch, newest_updates
-from cartload.sources.exports import read_export
+from cartload.sources.exports import export_version, read_export
 from cartload.storage.scratch import working_tables
 from cartload.storage.store import Store
 from cartload.streaming.backfill import stream_export
@@ -22,19 +22,23 @@ EXACT_AMOUNT = "decimal(28, 8)"
 
 
 def keep_monthly_revenue(
-    updates: DataFrame, payments: DataFrame, store: Store, interval: str | None = None
+    updates: DataFrame,
+    payments: DataFrame,
+    store: Store,
+    interval: str | None = None,
+    payments_version: str | None = None,
 ) -> StreamingQuery:
     """Keep ``live_monthly_revenue`` current: orders and revenue per purchase month.
 
     For each order in a micro-batch, what it contributed before is taken out and what it
     contributes now is added. So an order that is canceled or redated stops counting where it did.
-    The ``payments`` are summed once, when the query starts.
+    The ``payments`` are summed when the query starts, unless that ``payments_version`` was before.
     """
     table = "live_monthly_revenue"
     per_order = payments.groupBy("order_id").agg(
         F.sum("payment_value").try_cast(EXACT_AMOUNT).alias("paid")
     )
-    paid = store.replace("paid_per_order", per_order, sorted_by="order_id")
+    paid = store.refresh("paid_per_order", per_order, payments_version, sorted_by="order_id")
     store.declare(table, f"month timestamp_ntz, nb_orders bigint, revenue {EXACT_AMOUNT}")
 
     def contributions(orders: DataFrame, sign: int) -> DataFrame:
@@ -133,8 +137,9 @@ def stream_monthly_revenue(
     """Catch up with the exported feed, and return the monthly revenue of its orders."""
     store = Store(spark, output_dir)
     updates = stream_export(source_dir, "order_updates", store)
+    version = export_version(spark, source_dir, "raw_payments")
     payments = read_export(spark, source_dir, "raw_payments")
-    keep_monthly_revenue(updates, payments, store).awaitTermination()
+    keep_monthly_revenue(updates, payments, store, payments_version=version).awaitTermination()
     return store.read("live_monthly_revenue").withColumn("revenue", F.expr("double(revenue)"))
 
 

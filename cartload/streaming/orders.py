@@ -12,7 +12,7 @@ from cartload.models.orders import is_delivered, with_customer
 from cartload.models.staging import stage_orders
 from cartload.operators.fetch import fetcher
 from cartload.operators.skew import lookup
-from cartload.sources.exports import read_export
+from cartload.sources.exports import export_version, read_export
 from cartload.storage.scratch import working_tables
 from cartload.storage.store import Store
 from cartload.streaming.backfill import stream_export
@@ -24,16 +24,20 @@ ADDRESS = ("customer_city", "customer_state")
 
 
 def keep_dim_customers(
-    orders: DataFrame, customers: DataFrame, store: Store, interval: str | None = None
+    orders: DataFrame,
+    customers: DataFrame,
+    store: Store,
+    interval: str | None = None,
+    customers_version: str | None = None,
 ) -> StreamingQuery:
     """Keep ``dim_customers`` current from a stream in which every raw order occurs once.
 
     Each micro-batch is added to the stored ``person_totals``, which don't depend on arrival order.
-    Only the persons that it touches are read and written. The ``customers`` are read once, when
-    the query starts.
+    Only the persons that it touches are read and written. The ``customers`` are stored when the
+    query starts, unless that ``customers_version`` was before.
     """
     table, staged = "dim_customers", stage_orders(orders)
-    addresses = store.replace("customer_addresses", customers, sorted_by="customer_id")
+    addresses = store.refresh("addresses", customers, customers_version, sorted_by="customer_id")
     store.declare(
         "person_totals", _as_totals(staged.join(addresses, "customer_id")).schema, sorted_by=PERSON
     )
@@ -97,8 +101,9 @@ def stream_dim_customers(
     """Catch up with the exported orders, and return the customer dimension."""
     store = Store(spark, output_dir)
     orders = stream_export(source_dir, "raw_orders", store)
+    version = export_version(spark, source_dir, "raw_customers")
     customers = read_export(spark, source_dir, "raw_customers")
-    keep_dim_customers(orders, customers, store).awaitTermination()
+    keep_dim_customers(orders, customers, store, customers_version=version).awaitTermination()
     return store.read("dim_customers")
 
 

@@ -146,7 +146,9 @@ def test_erasure_equals_a_build_without_the_persons(spark, tmp_path, messy_dir,
 
 def test_erasure_lists_the_folders_of_earlier_runs_and_deletes_none(spark, tmp_path, output_dir):
     tables = clean_marketplace()
-    build.build_all(warehouse_of(spark, **tables), Store(spark, output_dir))
+    # The person has left the sources, and is in the first version only.
+    for sources in (tables, {}):
+        build.build_all(warehouse_of(spark, **sources), Store(spark, output_dir))
     persons = f"{write_exports(tmp_path / 'exports', **tables)}/raw_customers.parquet"
     assert main(["erase", output_dir, persons]) == 0
 
@@ -155,4 +157,4 @@ def test_erasure_lists_the_folders_of_earlier_runs_and_deletes_none(spark, tmp_p
     folders = set(Path(output_dir).glob("*_customers/*"))
     assert persons_on_disk(folders & to_purge) == {"u1"}
     assert persons_on_disk(folders - to_purge) == set()
-    assert main(["diff", output_dir, str(tmp_path / "diff"), "--since", "2"]) == 0
+    assert main(["diff", output_dir, str(tmp_path / "diff"), "--since", "3"]) == 0
