@@ -1 +1 @@
-SELECT DISTINCT ON (order_id) * FROM order_updates ORDER BY updated_at DESC, update_id DESC
+SELECT unnest(arg_max(order_updates, (updated_at, update_id))) FROM order_updates GROUP BY order_id
