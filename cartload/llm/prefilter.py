@@ -1,0 +1,25 @@
+"""Sparing a join the shuffle of texts that have no partner."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter is broadcast, and has at most this many rows of two numbers.
+FILTER_WORDS = 1 << 20
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``keys``, and few others, by a Bloom filter of 64-bit blocks.
+
+    Beyond some ten million keys the filter fills up and lets more and more rows through, so an
+    exact join has to follow.
+    """
+    hashed = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (0, 6, 12)))
+    words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    has_bits = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi")

@@ -30,6 +30,7 @@ from cartload.llm.batches import (
     span_hasher,
     split_words,
 )
+from cartload.llm.prefilter import possibly_among
 from cartload.llm.text import DOCUMENT_KEY, document_key, document_text
 from cartload.operators.skew import lookup
 from cartload.storage.scratch import materialize, working_tables
@@ -73,7 +74,7 @@ def shingle_sets(
 
 
 def spare_shingles(threshold: Fraction) -> Column:
-    """How many of its ``size`` shingles a set can lack in a partner and still reach the threshold."""
+    """How many of a set's ``size`` shingles a partner can lack and still reach the threshold."""
     spare = 1 - threshold
     return F.expr(f"size * {spare.numerator} div {spare.denominator}")
 
@@ -111,7 +112,8 @@ def _count_private(probes: DataFrame) -> DataFrame:
 
 def _whole_sets(texts: DataFrame, sets: DataFrame, shingle_words: int) -> DataFrame:
     """One row for each shingle of these sets."""
-    chosen = texts.join(sets, DOCUMENT_KEY).select(*DOCUMENT_KEY, "set_id", "size", "text")
+    likely = possibly_among(texts, sets, DOCUMENT_KEY)
+    chosen = likely.join(sets, DOCUMENT_KEY).select(*DOCUMENT_KEY, "set_id", "size", "text")
     whole = map_chunks(
         chosen.dropDuplicates(DOCUMENT_KEY),
         functools.partial(_list_shingles, shingle_words=shingle_words),
@@ -144,7 +146,8 @@ def _sorted_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
     starts = ranges(words.offsets[:-1], counts)
     lengths = np.repeat(np.minimum(n_words, shingle_words), counts)
-    for shingles in np.split(span_hasher(words)(starts, starts + lengths), offsets_of(counts)[1:-1]):
+    fingerprints = span_hasher(words)(starts, starts + lengths)
+    for shingles in np.split(fingerprints, offsets_of(counts)[1:-1]):
         shingles.sort()
         is_new = np.ones(len(shingles), bool)
         is_new[1:] = shingles[1:] != shingles[:-1]
