@@ -56,10 +56,17 @@ class Revision(NamedTuple):
     fetch: Fetch
 
 
-def log_batch(store: Store, log: str, newest: DataFrame, save: Save) -> Revision:
-    """Merge a batch's newest update per order into a log, and tell what that revises."""
-    newest = save(newest)
+def log_batch(
+    store: Store, log: str, batch: DataFrame, save: Save, details: DataFrame | None = None
+) -> Revision:
+    """Merge a batch's newest update per order into a log, and tell what that revises.
+
+    ``details``, with at most one row per order, are logged along with the updates.
+    """
+    newest = save(newest_updates(batch))
     fetch = fetcher(newest.select("order_id"))
+    if details is not None:
+        newest = newest.join(fetch(details), "order_id", "left")
     store.declare(log, newest.schema, sorted_by="order_id")
     before = save(fetch(store.read(log)))
     after = store.upsert(log, newest_updates(before.unionByName(newest)), "order_id")
@@ -99,7 +106,7 @@ def merge_into_orders(store: Store, batch: DataFrame) -> None:
     # An order holds its exported row until its first update, and keeps it as `original` after it.
     original = F.when(F.isnull("last_update_id"), row).otherwise(F.col("original"))
     with working_tables(store.spark) as save:
-        _, after, fetch = log_batch(store, "orders_log", newest_updates(batch), save)
+        _, after, fetch = log_batch(store, "orders_log", batch, save)
         originals = fetch(store.read("orders")).select("order_id", original.alias("original"))
         merged = after.join(originals, "order_id", "left").select(
             *ORDER_COLUMNS,
@@ -113,7 +120,7 @@ def merge_into_orders(store: Store, batch: DataFrame) -> None:
 def merge_into_order_fact(store: Store, batch: DataFrame) -> None:
     """Recompute in the stored ``fct_orders`` the orders that a batch touches, and no others."""
     with working_tables(store.spark) as save:
-        _, after, fetch = log_batch(store, "fct_orders_log", newest_updates(batch), save)
+        _, after, fetch = log_batch(store, "fct_orders_log", batch, save)
         totals = [fetch(store.read("order_totals"))]
         facts = marts.orders_with_totals(stage_orders(after), totals, unique_keys=True)
         store.upsert("fct_orders", with_purchase_date(facts), "order_id")

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartload.functions.times import calendar_days, hours_between, instant, month_start
 from cartload.models.orders import DELIVERED, LOST_STATUSES, is_sale
-from cartload.operators.fetch import fetcher
 from cartload.plans.changes import log_batch, newest_updates
 from cartload.sources.exports import export_version, read_export
 from cartload.storage.scratch import working_tables
@@ -48,9 +47,7 @@ def keep_monthly_revenue(
 
     def apply_batch(batch: DataFrame) -> None:
         with working_tables(store.spark) as save:
-            newest = save(newest_updates(batch))
-            priced = newest.join(fetcher(newest.select("order_id"))(paid), "order_id", "left")
-            revision = log_batch(store, f"{table}_log", priced, save)
+            revision = log_batch(store, f"{table}_log", batch, save, details=paid)
             totals = (
                 store.read(table)
                 .unionByName(contributions(revision.after, 1))
