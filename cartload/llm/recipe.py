@@ -30,7 +30,10 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Whether the document belongs to the fifth whose labels no model may learn from."""
+    """Whether the document belongs to the fifth whose labels no model may learn from.
+
+    Null for a null id, whose label is not learned from either.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
