@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working on a chunk takes some thirty times its size in memory.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -30,20 +31,23 @@ def map_chunks(
     *,
     carried: Sequence[str] = (),
     added: str,
-    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Run ``compute`` on each partition, in chunks of whole rows with about so much ``text``.
+    """Run ``compute`` on each partition, in chunks of whole rows with a few megabytes of ``text``.
 
     For each chunk, ``compute`` yields its output columns: those named in ``carried``, which have
     the type they have in ``rows``, and then those that ``added`` declares.
+
+    Spark's own Arrow batches are far larger, and are buffered in both the JVM and Python. A session
+    that hasn't chosen their size is therefore set to that of a chunk.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     schema = StructType([*rows.select(*carried).schema, *StructType.fromDDL(added)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Chunks) -> Chunks:
-        chunks = (
-            batch[part] for batch in batches for part in slices(batch["text"], chunk_bytes)
-        )
+        chunks = (batch[part] for batch in batches for part in slices(batch["text"]))
         for columns in compute(chunks):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 

@@ -24,8 +24,6 @@ from cartload.llm.tokenizing import TextEncoder
 from cartload.storage.scratch import materialize
 
 _ID_BYTES = 4
-# The larger a chunk, the more often its words repeat and the fewer have to be encoded.
-_CHUNK_BYTES = 6 << 20
 
 
 def tokenize(
@@ -56,7 +54,6 @@ def tokenize(
         encode,
         carried=["doc_id"],
         added="ids binary, doc_tokens long, local_offset long",
-        chunk_bytes=_CHUNK_BYTES,
     )
     tokens = materialize(encoded.withColumn("partition", F.spark_partition_id()))
 

@@ -19,7 +19,6 @@ from cartload.llm.text import document_text, with_whole_row
 
 # A sentence on the classifier's margin scores about 0.95 or 0.05.
 _STEEPNESS = 1.5
-_CHUNK_BYTES = 4 << 20
 
 
 def train_toxicity_model(
@@ -67,9 +66,7 @@ def _valid_text() -> Column:
 
 def _scored(rows: DataFrame, model: SentenceSvm, carried: str) -> DataFrame:
     score = functools.partial(_score_partition, model=model, carried=carried)
-    return map_chunks(
-        rows, score, carried=[carried], added="score double", chunk_bytes=_CHUNK_BYTES
-    )
+    return map_chunks(rows, score, carried=[carried], added="score double")
 
 
 def _score_partition(chunks: Chunks, model: SentenceSvm, carried: str) -> Columns:
