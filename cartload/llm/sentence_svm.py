@@ -15,11 +15,12 @@ ambiguous word offends only if others join it, a correction is learned from the
 from __future__ import annotations
 
 import dataclasses
+import itertools
 
 import numpy as np
 import pyarrow as pa
 
-from cartload.llm.batches import owners, ranges, scramble
+from cartload.llm.batches import offsets_of, owners, ranges, scramble
 from cartload.llm.string_kernel import (
     Sentences,
     feature_sums,
@@ -28,6 +29,7 @@ from cartload.llm.string_kernel import (
     word_scores,
 )
 
+_STEP_BYTES = 512 << 10
 _TURNS = 3
 _SENTENCES_PER_TURN = 1200
 _POOLED_SENTENCES = 3
@@ -62,7 +64,7 @@ def fit_sentence_svm(
     texts: pa.Array, positive: np.ndarray, *, n_landmarks: int, cost: float
 ) -> SentenceSvm:
     """Fit on labelled texts. Without words of both classes, every margin is negative."""
-    sentences = split_sentences(texts)
+    sentences = split_sentences(texts, _STEP_BYTES)
     usable = _has_words(sentences)
     if positive[usable].all() or not positive[usable].any():
         return SentenceSvm()
@@ -98,7 +100,8 @@ def fit_sentence_svm(
 def _has_words(sentences: Sentences) -> np.ndarray:
     """Whether each text has a letter or a digit."""
     is_word = sentences.codes != sentences.vocabulary.index("").as_py()
-    return np.diff(np.r_[0, is_word.cumsum()][sentences.word_offsets[sentences.text_offsets]]) > 0
+    is_filled = np.logical_or.reduceat(is_word, sentences.word_offsets[:-1])
+    return np.diff(offsets_of(is_filled)[sentences.text_offsets]) > 0
 
 
 def _sentence_scores(sentences: Sentences, by_word: np.ndarray) -> np.ndarray:
@@ -132,24 +135,28 @@ def _damped_uses(
     sentences: Sentences, counted: np.ndarray, positive: np.ndarray
 ) -> list[np.ndarray]:
     """How much negative and positive texts use each word; n uses in one text count as sqrt(n)."""
-    text_of_word = owners(np.diff(sentences.word_offsets[sentences.text_offsets]))
+    uses = np.zeros((2, len(sentences.vocabulary)))
     is_counted = np.repeat(counted, np.diff(sentences.word_offsets))
-    uses = (text_of_word << 32 | sentences.codes)[is_counted]
-    pairs, counts = np.unique(uses, return_counts=True)
-    label, size = positive[pairs >> 32], len(sentences.vocabulary)
-    return [np.bincount(pairs & 0xFFFFFFFF, np.sqrt(counts) * of, size) for of in (~label, label)]
+    spans = itertools.pairwise(sentences.word_offsets[sentences.text_offsets])
+    for label, (start, end) in zip(positive.astype(int), spans, strict=True):
+        used = sentences.codes[start:end][is_counted[start:end]]
+        words, counts = np.unique(used, return_counts=True)
+        uses[label, words] += np.sqrt(counts)
+    return list(uses)
 
 
 def _suspicion(words: pa.Array, negative_uses: np.ndarray, positive_uses: np.ndarray) -> np.ndarray:
     """A first guess from 0 to 1, by how much commoner a word's parts are in positive texts."""
-    seen = feature_sums(words.filter(positive_uses > 0), positive_uses[positive_uses > 0])
+    weights = feature_sums(words.filter(positive_uses > 0), positive_uses[positive_uses > 0])
+    present = np.flatnonzero(weights)
     rate = negative_uses[negative_uses > 0] * positive_uses.sum() / negative_uses.sum()
-    expected = feature_sums(words.filter(negative_uses > 0), rate)
+    seen, expected = weights[present], feature_sums(words.filter(negative_uses > 0), rate)[present]
     # Three standard deviations and a factor of two are put down to chance, topics and languages.
     # What falls short of that only orders the words of a sample too small to be sure of any.
     surely_seen = np.maximum(np.sqrt(seen) - 1.5, 0) ** 2
     sure, possible = (np.log((count + 1) / (expected + 1) / 2) for count in (surely_seen, seen))
-    return np.tanh(word_scores(words, np.maximum(sure, 0) + np.maximum(possible, 0) / 50) / 5) ** 3
+    weights[present] = np.maximum(sure, 0) + np.maximum(possible, 0) / 50
+    return np.tanh(word_scores(words, weights) / 5) ** 3
 
 
 def _evenly(places: np.ndarray, most: int) -> np.ndarray:
@@ -172,8 +179,9 @@ def _fit(
 
     lengths = np.diff(sentences.word_offsets)[chosen]
     words = sentences.codes[ranges(sentences.word_offsets[chosen], lengths)]
-    kernel = kernel_matrix(sentences.vocabulary.take(words), landmark_words, owners(lengths))
-    *normal, bias = _linear_svm(kernel @ projection, labels, cost).tolist()
+    examples = sentences.vocabulary.take(words)
+    points = kernel_matrix(examples, landmark_words, owners(lengths)) @ projection
+    *normal, bias = _linear_svm(points, labels, cost).tolist()
     coefficients = tuple((projection @ normal).tolist())
     return SentenceSvm(tuple(landmark_words.to_pylist()), coefficients, bias)
 

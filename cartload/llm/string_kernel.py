@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cartload.llm.batches import (
+    CHUNK_BYTES,
     bytes_and_offsets,
     distinct_per_group,
     offsets_of,
@@ -42,7 +43,7 @@ N_FEATURES = 1 << FEATURE_BITS
 
 _SPAN = SUBSEQUENCE_LENGTH + MAX_SKIPPED
 _PATTERNS = [(0, *rest) for rest in itertools.combinations(range(1, _SPAN), SUBSEQUENCE_LENGTH - 1)]
-_BLOCK_BYTES = 64 << 10
+_BLOCK_BYTES = 16 << 10
 _IS_LETTER = np.array([chr(byte).isalpha() and byte < 0x80 for byte in range(256)])
 _IS_IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 
@@ -63,8 +64,26 @@ class Sentences(NamedTuple):
     text_offsets: np.ndarray
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
-    """A sentence ends with a line, or with a word whose last character is one of ``.!?``."""
+def split_sentences(texts: pa.Array, step_bytes: int = CHUNK_BYTES) -> Sentences:
+    """A sentence ends with a line, or with a word whose last character is one of ``.!?``.
+
+    Smaller steps take less memory and more time.
+    """
+    parts = [_split_some(texts[part]) for part in slices(texts, step_bytes)]
+    if len(parts) < 2:
+        return parts[0] if parts else _split_some(texts)
+    vocabularies, codes, word_offsets, text_offsets = zip(*parts, strict=True)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    renamed = np.split(merged.indices.to_numpy(), np.cumsum([*map(len, vocabularies)])[:-1])
+    return Sentences(
+        merged.dictionary,
+        np.concatenate([new[old] for new, old in zip(renamed, codes, strict=True)]),
+        offsets_of(np.concatenate([*map(np.diff, word_offsets)])),
+        offsets_of(np.concatenate([*map(np.diff, text_offsets)])),
+    )
+
+
+def _split_some(texts: pa.Array) -> Sentences:
     texts = _join_spelled_out(pc.replace_substring(texts, "\n", ". "))
     words = split_words(texts)
     if (pc.max(pc.utf8_length(words.vocabulary)).as_py() or 0) > MAX_WORD_CHARS:
@@ -120,7 +139,9 @@ def kernel_matrix(words: pa.Array, landmarks: pa.Array, row_of_word: np.ndarray)
     landmark, feature, value = _feature_entries(landmarks)
     order = feature.argsort(kind="stable")
     landmark, value = landmark[order], value[order]
-    postings = offsets_of(np.bincount(feature, minlength=N_FEATURES))
+    postings = np.zeros(N_FEATURES + 1, np.int32)
+    np.add.at(postings, feature + 1, 1)
+    postings.cumsum(out=postings)
 
     matrix = np.zeros((row_of_word[-1] + 1, len(landmarks)), np.float32)
     for part in slices(words, _BLOCK_BYTES):
