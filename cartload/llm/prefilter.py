@@ -1,4 +1,4 @@
-"""Sparing a join the shuffle of texts that have no partner."""
+"""Sparing a join the shuffle of wide rows that have no partner."""
 
 from __future__ import annotations
 
@@ -17,9 +17,19 @@ def possibly_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     Beyond some ten million keys the filter fills up and lets more and more rows through, so an
     exact join has to follow.
     """
+    return _against_filter(rows, keys, on, "left_semi")
+
+
+def not_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An exact anti join that shuffles only the rows which are ``possibly_among`` the keys."""
+    doubtful = possibly_among(rows, keys, on).join(keys, list(on), "left_anti")
+    return _against_filter(rows, keys, on, "left_anti").unionByName(doubtful)
+
+
+def _against_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     hashed = f"xxhash64({', '.join(on)})"
     word = F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (0, 6, 12)))
     words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     has_bits = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), has_bits, "left_semi")
+    return rows.join(F.broadcast(words), has_bits, how)

@@ -30,7 +30,7 @@ from cartload.llm.batches import (
     span_hasher,
     split_words,
 )
-from cartload.llm.prefilter import possibly_among
+from cartload.llm.prefilter import not_among, possibly_among
 from cartload.llm.text import DOCUMENT_KEY, document_key, document_text
 from cartload.operators.skew import lookup
 from cartload.storage.scratch import materialize, working_tables
@@ -54,23 +54,20 @@ def shingle_sets(
     with working_tables(docs.sparkSession) as save:
         profiles = save(_profiles(texts, shingle_words, _PROBE_FACTOR * float(1 - threshold)))
         sets = save(_distinct_sets(profiles))
-        members = lookup(
-            profiles.drop("probes"),
-            sets.select("digest", "set_id"),
-            "digest",
-            spread_by=["row"],
-            how="left",
-        )
+        names = sets.select("digest", "set_id")
+        named = lookup(profiles.drop("probes"), names, "digest", spread_by=["row"], how="left")
+        members = materialize(named.drop("digest"))
 
-        probes = profiles.select(F.col("row").alias("set_id"), "probes")
-        private = _count_private(probes.join(sets, "set_id", "left_semi"))
+        copies = members.where("row != set_id")
+        originals = not_among(profiles.select("row", "probes"), copies, ["row"])
+        private = _count_private(originals.withColumnRenamed("row", "set_id"))
         screened = sets.join(private, "set_id", "left").fillna({"n_private": 0})
         suspects = save(screened.where(F.col("n_private") <= spare_shingles(threshold)))
 
         whole = save(_whole_sets(texts, suspects, shingle_words))
         ranked = _ranked(whole, save(_frequencies(whole)))
         linkable = ranked.where(F.col("size") - F.size("shared") <= spare_shingles(threshold))
-        return materialize(members.drop("digest", "row")), materialize(linkable)
+        return members.drop("row"), materialize(linkable)
 
 
 def spare_shingles(threshold: Fraction) -> Column:
