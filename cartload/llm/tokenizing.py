@@ -14,14 +14,15 @@ from cartload.llm.batches import as_lists, bytes_and_offsets, offsets_of
 # In UTF-8, every white space character begins with one of these bytes.
 _MAY_BEGIN_A_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _PIECES_PER_CALL = 512
+_MAX_REMEMBERED_BYTES = 16 << 20
 
 
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` definition gives, without adding special tokens.
 
     A byte-level BPE never merges across the space before a word. Its texts are therefore cut at
-    those spaces, and each distinct piece is encoded once, which is several times faster. Other
-    tokenizers get each text whole.
+    those spaces, and each distinct piece is encoded once and remembered, which is several times
+    faster. Other tokenizers get each text whole.
     """
 
     def __init__(self, definition: str, *, parse_special_tokens: bool):
@@ -43,6 +44,7 @@ class TextEncoder:
         for token in added:
             self._token_bytes[vocabulary[token.content]] = len(token.content.encode())
             self._begins_a_word[token.content.encode()[0]] = False
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
@@ -56,11 +58,24 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-        encoded = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+        encoded = self._encode_pieces(pieces)
         offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return encoded.flatten().to_numpy(), offsets.astype(np.int64)
 
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        n_known = len(self._known)
+        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
+        self._known = coded.dictionary
+        new_ids = self._encode_distinct(self._known[n_known:])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(coded.indices[n_known:])
+
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
         """Encode pieces in long runs, and tell their tokens apart by counting bytes."""
         data, offsets = bytes_and_offsets(pieces)
