@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartload.llm.text import WORD, document_text, let, lines, words
 
 REPEAT_WINDOW = 8
+_NON_LETTERS = r"[^\p{L}\x20\x09-\x0D\p{M}]+"
 
 # Each ratio's numerator and denominator.
 RATIOS = {
@@ -39,22 +40,26 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     """
     text = F.col("text")
     parts = docs.select(*carried, document_text().alias("text")).withColumns(
-        {"words": words(text), "lines": F.filter(lines(text), lambda line: line.rlike(WORD))}
+        {
+            "words": words(text),
+            "lines": F.filter(lines(text), lambda line: line.rlike(WORD)),
+            "non_letters": F.array_join(F.regexp_extract_all(text, F.lit(_NON_LETTERS), 0), ""),
+        }
     )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": _characters(text, "[#*$%&|<>]"),
+        "n_symbols": _characters("non_letters", "[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeat_words(F.col("words")),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_non_letters": _characters(text, r"[^\p{L}\x20\x09-\x0D\p{M}]"),
-        "n_capitals": _characters(text, r"\p{Lu}"),
-        "n_digits": _characters(text, "[0-9]"),
+        "n_non_letters": F.length("non_letters"),
+        "n_capitals": _characters("text", r"\p{Lu}"),
+        "n_digits": _characters("non_letters", "[0-9]"),
         "n_short_words": F.size(F.filter("words", lambda word: F.length(word).isin(2, 3))),
         "n_echoes": F.size(F.filter("words", lambda word, at: word == F.get("words", at - 1))),
         "n_lines": F.size("lines"),
-        "n_ended_lines": F.regexp_count(text, F.lit(r"[.!?…。][\"'»”)]?[ \t\r]*+(?:\n|\z)")),
+        "n_ended_lines": F.size(F.filter("lines", _ends_like_a_sentence)),
     }
     counted = parts.select(*carried, *(n.cast("long").alias(name) for name, n in counts.items()))
     return counted.withColumns(
@@ -65,23 +70,25 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _characters(text: Column, character_class: str) -> Column:
-    return F.regexp_count(text, F.lit(character_class))
+def _characters(column: str, character_class: str) -> Column:
+    return F.regexp_count(column, F.lit(character_class))
+
+
+def _ends_like_a_sentence(line: Column) -> Column:
+    return F.substring(line, -8, 8).rlike(r"[.!?…。][\"'»”)]?\s*\z")
 
 
 def _repeat_words(all_words: Column) -> Column:
     """Hashes rule out most texts cheaply; in the others, the windows themselves are compared."""
 
     def count(sequence: Column) -> Column:
-        def window(start: Column) -> list[Column]:
-            return [sequence[start + offset] for offset in range(REPEAT_WINDOW)]
-
         def placed(start: Column) -> Column:
-            return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+            window = (sequence[start + offset] for offset in range(REPEAT_WINDOW))
+            return F.struct(F.concat_ws(" ", *window).alias("text"), start.alias("start"))
 
         n_windows = F.size(sequence) - REPEAT_WINDOW + 1
         starts = F.sequence(F.lit(0), n_windows - 1)
-        hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+        hashes = F.slice(_window_hashes(sequence), 1, n_windows)
         repeated = let(F.sort_array(F.transform(starts, placed)), _starts_of_equal_neighbours)
         return (
             F.when(n_windows < 2, 0)
@@ -92,6 +99,19 @@ def _repeat_words(all_words: Column) -> Column:
     return let(all_words, count)
 
 
+def _window_hashes(sequence: Column) -> Column:
+    """For each word, a hash of it and the next seven; each step doubles the words covered."""
+
+    def doubled(hashes: Column, covered: int) -> Column:
+        def with_following(own: Column) -> Column:
+            following = F.slice(own, covered + 1, F.size(own))
+            return F.zip_with(own, following, lambda first, second: F.xxhash64(first, second))
+
+        return let(hashes, with_following)
+
+    return doubled(doubled(doubled(sequence, 1), 2), 4)
+
+
 def _starts_of_equal_neighbours(windows: Column) -> Column:
     def has_twin(window: Column, at: Column) -> Column:
         return window["text"].isin(F.get(windows, at - 1)["text"], F.get(windows, at + 1)["text"])
