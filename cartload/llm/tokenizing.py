@@ -20,9 +20,9 @@ _MAX_REMEMBERED_BYTES = 16 << 20
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` definition gives, without adding special tokens.
 
-    A byte-level BPE never merges across the space before a word. Its texts are therefore cut at
-    those spaces, and each distinct piece is encoded once and remembered, which is several times
-    faster. Other tokenizers get each text whole.
+    A byte-level BPE never merges across the space before a word, or the mark after it. Its texts
+    are therefore cut there, and each distinct piece is encoded once and remembered, which is
+    several times faster. Other tokenizers get each text whole.
     """
 
     def __init__(self, definition: str, *, parse_special_tokens: bool):
@@ -54,7 +54,7 @@ class TextEncoder:
 
         data, text_offsets = bytes_and_offsets(texts)
         is_cut = self._word_spaces(data)
-        is_cut[text_offsets] = True
+        is_cut[_marks_after_letters(data)] = is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
@@ -97,8 +97,14 @@ class TextEncoder:
         return np.array(encoding.ids, np.uint32)
 
 
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """The positions of the commas and full stops that follow one of a to z."""
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    return marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
+
+
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell out the text's bytes, and none reaches over the space before a word."""
+    """Whether tokens spell out the text's bytes, and none reaches over the edge of a word."""
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -109,5 +115,5 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any({*" ,."} & {*each.content} or each.lstrip or each.rstrip for each in added)
     )

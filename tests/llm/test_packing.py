@@ -17,7 +17,7 @@ from cartload.llm.tokenizing import TextEncoder
 from tests.llm.made_up import ODD_ROWS, documents, prose
 
 AWKWARD_PIECES = (" ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "'s")
-AWKWARD_PIECES += ("a", "the", "É", "12", "!", "’", "<", "🙂", "語", "<|endoftext|>")
+AWKWARD_PIECES += ("a", "the", "É", "12", "!", ".", ",", "’", "<", "🙂", "語", "<|endoftext|>")
 
 
 @pytest.fixture(scope="module")
