@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 
 from cartload.llm.batches import offsets_of, owners, ranges, scramble
+from cartload.llm.cut_words import CutWords
 from cartload.llm.string_kernel import (
     Sentences,
     feature_sums,
@@ -41,12 +42,14 @@ class SentenceSvm:
     """A sentence's margin is ``bias`` plus each landmark's coefficient times their kernel.
 
     ``pooling`` weighs a text's worst margins, the logarithm of its number of sentences, and 1.
+    ``cut_words`` holds the landmarks that come nearest to offending on their own.
     """
 
     landmarks: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
     pooling: tuple[float, ...] = (1.0,) + (0.0,) * (_POOLED_SENTENCES + 1)
+    cut_words: CutWords = CutWords()
 
     def weights(self) -> np.ndarray:
         """The landmarks folded into one weight per subsequence, which makes scoring linear."""
@@ -54,7 +57,7 @@ class SentenceSvm:
 
     def text_margins(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         """Each text's margin, given this model's ``weights``; minus infinity without words."""
-        sentences = split_sentences(texts)
+        sentences = split_sentences(texts, self.cut_words)
         evidence = _evidence(sentences, word_scores(sentences.vocabulary, weights), self.bias)
         margins = evidence @ self.pooling[:-1] + self.pooling[-1]
         return np.where(_has_words(sentences), margins, -np.inf)
@@ -64,7 +67,7 @@ def fit_sentence_svm(
     texts: pa.Array, positive: np.ndarray, *, n_landmarks: int, cost: float
 ) -> SentenceSvm:
     """Fit on labelled texts. Without words of both classes, every margin is negative."""
-    sentences = split_sentences(texts, _STEP_BYTES)
+    sentences = split_sentences(texts, CutWords(), _STEP_BYTES)
     usable = _has_words(sentences)
     if positive[usable].all() or not positive[usable].any():
         return SentenceSvm()
@@ -94,7 +97,13 @@ def fit_sentence_svm(
 
     evidence = _evidence(sentences, by_word, bias)[usable]
     correction = _linear_svm(evidence, positive[usable], cost, start=evidence[:, 0])
-    return dataclasses.replace(model, pooling=tuple((correction + model.pooling).tolist()))
+    worst_words = sentences.vocabulary.take(landmarks[by_word[landmarks] > abs(bias) / 2])
+    clean_words = sentences.vocabulary.filter(uses[False] > 0)
+    return dataclasses.replace(
+        model,
+        pooling=tuple((correction + model.pooling).tolist()),
+        cut_words=CutWords.learn(worst_words.to_pylist(), clean_words),
+    )
 
 
 def _has_words(sentences: Sentences) -> np.ndarray:

@@ -5,7 +5,8 @@ two characters, and counts less for each, so "idxiot" stays close to "idiot". Th
 count as characters. The kernel of two sentences is the sum over all pairs of their distinct words.
 
 Before that, words are put in lower case and lose all but their letters and digits, and letters
-spelled out one by one are joined: "I.D.I.O.T" and "i d i o t" are both "idiot".
+spelled out one by one are joined: "I.D.I.O.T" and "i d i o t" are both "idiot". So is "id iot", once
+the word is known to offend.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from cartload.llm.batches import (
     slices,
     split_words,
 )
+from cartload.llm.cut_words import CutWords
 
 SUBSEQUENCE_LENGTH = 4
 MAX_SKIPPED = 2
@@ -64,14 +66,16 @@ class Sentences(NamedTuple):
     text_offsets: np.ndarray
 
 
-def split_sentences(texts: pa.Array, step_bytes: int = CHUNK_BYTES) -> Sentences:
+def split_sentences(
+    texts: pa.Array, cut_words: CutWords, step_bytes: int = CHUNK_BYTES
+) -> Sentences:
     """A sentence ends with a line, or with a word whose last character is one of ``.!?``.
 
     Smaller steps take less memory and more time.
     """
-    parts = [_split_some(texts[part]) for part in slices(texts, step_bytes)]
+    parts = [_split_some(texts[part], cut_words) for part in slices(texts, step_bytes)]
     if len(parts) < 2:
-        return parts[0] if parts else _split_some(texts)
+        return parts[0] if parts else _split_some(texts, cut_words)
     vocabularies, codes, word_offsets, text_offsets = zip(*parts, strict=True)
     merged = pa.concat_arrays(vocabularies).dictionary_encode()
     renamed = np.split(merged.indices.to_numpy(), np.cumsum([*map(len, vocabularies)])[:-1])
@@ -83,7 +87,7 @@ def split_sentences(texts: pa.Array, step_bytes: int = CHUNK_BYTES) -> Sentences
     )
 
 
-def _split_some(texts: pa.Array) -> Sentences:
+def _split_some(texts: pa.Array, cut_words: CutWords) -> Sentences:
     texts = _join_spelled_out(pc.replace_substring(texts, "\n", ". "))
     words = split_words(texts)
     if (pc.max(pc.utf8_length(words.vocabulary)).as_py() or 0) > MAX_WORD_CHARS:
@@ -98,8 +102,9 @@ def _split_some(texts: pa.Array) -> Sentences:
     word_offsets = np.r_[np.flatnonzero(place % MAX_SENTENCE_WORDS == 0), len(words.codes)]
 
     plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", "")
+    plain, rejoined = cut_words.rejoin(plain, words.codes, is_boundary)
     plain = plain.dictionary_encode()
-    codes, offsets = distinct_per_group(plain.indices.to_numpy()[words.codes], word_offsets)
+    codes, offsets = distinct_per_group(plain.indices.to_numpy()[rejoined], word_offsets)
     return Sentences(plain.dictionary, codes, offsets, word_offsets.searchsorted(words.offsets))
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cartload.llm import string_kernel
+from cartload.llm.cut_words import CutWords
 from cartload.llm.sampling import sample_labelled, within_bytes
 from cartload.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.comparison import assert_same_rows
@@ -49,7 +50,7 @@ def test_the_kernel_equals_its_definition():
 
 def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     disguises = ("DIMWIT", "d i m w i t", "s.c.o.u.n.d.r.e.l", "dim*wit")
-    disguises += ("scouundrel", "numbskxull")
+    disguises += ("scouundrel", "numbskxull", "di mwit", "Sco - undrel", "nu mb sk ull")
     toxic = [insulting(1000 + n, word) for n, word in enumerate(disguises)]
     toxic.append(f"{prose('long', 20_000)} scoundrel")
     rows = [*enumerate(toxic), *((n, prose(n, 200)) for n in range(2000, 2100)), *ODD_ROWS]
@@ -60,6 +61,24 @@ def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     assert {row.score for row in scores if row.doc_id in (9001, 9002, 9003)} == {0.0}
 
 
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        (["you di mwit"], {"you", "dimwit"}),
+        (["dim - wi t"], {"dimwit"}),
+        (["a dim wit"], {"a", "dim", "wit"}),
+        (["di. mwit"], {"di", "mwit"}),
+        (["di", "mwit", "di"], {"di", "mwit"}),
+        (["di mwitted"], {"di", "mwitted"}),
+        ([""], set()),
+    ],
+)
+def test_parts_are_joined_within_a_sentence_unless_all_are_ordinary_words(texts, expected):
+    cut_words = CutWords.learn(INSULTS, pa.array(["a", "dim", "wit", "lamp"]))
+    sentences = string_kernel.split_sentences(pa.array(texts), cut_words)
+    assert set(sentences.vocabulary.take(sentences.codes).to_pylist()) == expected
+
+
 def test_dropping_leaves_the_other_rows_unchanged(spark, model):
     docs = documents(spark, [(1, insulting(1, "dimwit")), *ODD_ROWS])
     assert_same_rows(drop_toxic(docs, model), documents(spark, ODD_ROWS))
