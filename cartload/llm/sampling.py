@@ -1,4 +1,8 @@
-"""Bounded, repeatable samples on which the classifiers are fitted."""
+"""Bounded, repeatable samples on which the classifiers are fitted.
+
+Rows are chosen by their hashes and lengths. Their texts may be of any size, and so stay spread over
+the executors until a bound on their bytes has been applied.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cartload.llm.text import document_text
 from cartload.operators.frames import union_all
+from cartload.storage.scratch import materialize
+
+_ORDER = ["draw", "text_hash", "row"]
 
 
 def sample_documents(docs: DataFrame, max_rows: int) -> DataFrame:
@@ -39,11 +46,11 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_per_class: int) -> D
 
 
 def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
-    """The leading rows of a sample whose whole texts fit into ``max_bytes``."""
-    fitting = sample.where(F.octet_length("text") <= max_bytes)
-    so_far = Window.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    counted = fitting.withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-    return counted.where(F.col("bytes") <= max_bytes).drop("bytes")
+    """The leading rows of a sample whose whole texts fit into ``max_bytes``, in their order."""
+    fits = F.col("bytes") <= max_bytes
+    so_far = F.sum("bytes").over(Window.orderBy(*_ORDER))
+    leading = sample.where(fits).select("row", so_far.alias("bytes")).where(fits)
+    return _only(sample, leading).repartition(1).sortWithinPartitions(*_ORDER)
 
 
 def _draw() -> Column:
@@ -58,5 +65,16 @@ def _smallest_draws(rows: DataFrame, count: int, size: int) -> DataFrame:
 
 def _with_texts(docs: DataFrame, chosen: DataFrame, on: list[str], max_rows: int) -> DataFrame:
     texts = docs.select("doc_id", _draw(), document_text().alias("text"))
+    described = {
+        "row": F.monotonically_increasing_id(),
+        "text_hash": F.xxhash64("text"),
+        "bytes": F.octet_length("text"),
+    }
+    found = materialize(texts.join(F.broadcast(chosen), on).withColumns(described))
     # The second limit holds the bound where ids repeat.
-    return texts.join(F.broadcast(chosen), on).orderBy("draw", "text").limit(max_rows)
+    return _only(found, found.select(_ORDER).orderBy(*_ORDER).limit(max_rows))
+
+
+def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` that are ``chosen``, which never holds more than a sample."""
+    return rows.join(F.broadcast(chosen.select("row")), "row", "left_semi")

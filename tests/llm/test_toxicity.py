@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cartload.llm import string_kernel
 from cartload.llm.cut_words import CutWords
@@ -96,3 +97,14 @@ def test_the_training_sample_is_bounded_in_rows_and_bytes(spark):
     sample = sample_labelled(docs, labels(spark, [(n, int(n < 5)) for n in range(205)]), 20)
     assert_same_rows(sample.groupBy("label", "weight").count(), [(0, 10.0, 20), (1, 1.0, 5)])
     assert within_bytes(sample, 79).count() == 7
+
+
+def test_sampled_texts_stay_spread_until_their_bytes_are_bounded(spark):
+    rows = [(n, "x" * (100_000 if n % 2 else 10)) for n in range(40)] + [(0, "again")] * 100
+    sample = sample_labelled(documents(spark, rows), labels(spark, [(n, 0) for n in range(40)]), 65)
+    assert sample.count() == 130
+    assert sample.select(F.spark_partition_id()).distinct().count() > 1
+
+    kept = within_bytes(sample, 150).collect()
+    assert 140 < sum(len(row.text) for row in kept) <= 150
+    assert [row.draw for row in kept] == sorted(row.draw for row in kept)
