@@ -7,6 +7,9 @@ best sellers of the product's category with those of the whole catalogue.
 
 A person is offered the best of the shelves of what they bought, leaving out what they have. If that
 leaves too few, the best sellers that they lack fill the list.
+
+Candidates outnumber purchases many times over. So the jobs work on numbers in place of product ids,
+and shuffle a shelf as one row.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from cartload.functions.times import instant
 from cartload.learning.quality import LEARN_BEFORE
 from cartload.models.orders import is_sale, with_customer, with_details
 from cartload.models.warehouse import Warehouse
+from cartload.operators.codes import Codes
+from cartload.operators.lists import reduce_lists
 from cartload.operators.ordered import running_totals
 from cartload.operators.pairs import recurring_pairs
 from cartload.operators.ranking import greatest_first, top_per_group
@@ -72,20 +77,31 @@ def build_shelves(owned: DataFrame, products: DataFrame, size: int) -> DataFrame
     """
     categories = products.selectExpr("product_id AS product", "product_category_name AS category")
     sold = materialize(_buyers(owned).join(categories, "product"))
-    candidates = _popular_candidates(sold, size + 1).unionByName(_joint_candidates(sold, owned))
-
+    [all_buyers] = sold.agg(F.sum("buyers")).first()
     category_totals = sold.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
-    in_category = F.expr("IF(offer_category = category, offer_buyers / category_buyers, 0)")
-    in_catalogue = F.col("offer_buyers") / sold.agg(F.sum("buyers")).scalar()
-    prior = CATEGORY_WEIGHT * in_category + (1 - CATEGORY_WEIGHT) * in_catalogue
-    score = (F.col("together") + PRIOR_BUYERS * prior) / (F.col("buyers") + PRIOR_BUYERS)
-    scored = (
-        _by_category(candidates.where("offer != product"), category_totals, sold)
-        .withColumn("score", score)
-        .groupBy("product", "offer")
-        .agg(F.max("score").alias("score"))
+    sold = materialize(_by_category(sold, category_totals))
+    baskets = owned.selectExpr("person AS basket", "product AS item")
+    pairs = materialize(recurring_pairs(baskets).toDF("product", "offer", "together"))
+
+    def score(offer: Column) -> Column:
+        is_alike = offer.category == F.col("category")
+        in_category = F.when(is_alike, offer.buyers / F.col("category_buyers")).otherwise(0)
+        in_catalogue = offer.buyers / F.lit(all_buyers)
+        prior = CATEGORY_WEIGHT * in_category + (1 - CATEGORY_WEIGHT) * in_catalogue
+        return (offer.together + PRIOR_BUYERS * prior) / (F.col("buyers") + PRIOR_BUYERS)
+
+    def best(entries: DataFrame) -> DataFrame:
+        others = entries.where("offer != product").groupBy("product", "offer")
+        scored = others.agg(F.max("score").alias("score"))
+        return top_per_group(scored, "product", size, greatest_first("score", "offer"))
+
+    candidates = _popular_candidates(sold, size + 1).unionByName(_joint_candidates(sold, pairs))
+    lists = candidates.select(
+        "product",
+        F.col("offers.product").alias("offer"),
+        F.transform("offers", score).alias("score"),
     )
-    return top_per_group(scored, "product", size, greatest_first("score", "offer"))
+    return reduce_lists(lists, "product", best, keys_like=pairs)
 
 
 def recommend(
@@ -101,26 +117,29 @@ def recommend(
     adds up their shelves, and is 0 for an offer that only fills the list. A person gets fewer than
     ``nb_offers`` only if the catalogue holds no more products that they lack.
     """
-    on_shelves = lookup(owned, shelves.drop("rank"), "product", spread_by=["person"])
-    # What a person has is added as `is_owned`, and cancels that offer in the aggregation.
-    candidates = (
-        on_shelves.drop("product")
-        .unionByName(_best_sellers(persons, owned, ranking, nb_offers), allowMissingColumns=True)
-        .unionByName(
-            owned.selectExpr("person", "product AS offer", "true AS is_owned"),
-            allowMissingColumns=True,
-        )
-        .groupBy("person", "offer")
-        .agg(
+    packed = shelves.groupBy("product").agg(F.expr("collect_list(struct(offer, score)) AS shelf"))
+    # What a person has leads its shelf as `is_owned`, and cancels that offer in the aggregation.
+    on_shelves = lookup(owned, packed, "product", spread_by=["person"], how="left").selectExpr(
+        "person",
+        "concat(array(product), coalesce(shelf.offer, array())) AS offer",
+        "concat(array(NULL), shelf.score) AS score",
+        "array(true) AS is_owned",
+    )
+    # Comparing at float precision keeps the order of the additions from deciding ties.
+    best_first = [F.expr("float(score)").desc(), F.asc_nulls_last("place"), F.asc("offer")]
+
+    def best(entries: DataFrame) -> DataFrame:
+        candidates = entries.groupBy("person", "offer").agg(
             F.expr("zeroifnull(sum(score)) AS score"),
             F.expr("min(place) AS place"),
             F.expr("count(is_owned) > 0 AS is_owned"),
         )
-    )
-    # Comparing at float precision keeps the order of the additions from deciding ties.
-    best_first = [F.expr("float(score)").desc(), F.asc_nulls_last("place"), F.asc("offer")]
-    best = top_per_group(candidates.where("NOT is_owned"), "person", nb_offers, best_first)
-    return best.select("person", "offer", "score", "rank")
+        offers = top_per_group(candidates.where("NOT is_owned"), "person", nb_offers, best_first)
+        return offers.select("person", "offer", "score", "rank")
+
+    fillers = _best_sellers(persons, owned, ranking, nb_offers)
+    lists = on_shelves.unionByName(fillers, allowMissingColumns=True)
+    return reduce_lists(lists, "person", best, keys_like=owned)
 
 
 def sales_ranking(owned: DataFrame, products: DataFrame) -> DataFrame:
@@ -180,21 +199,31 @@ def _publish(
     audience: DataFrame,
     nb_offers: int,
 ) -> DataFrame:
-    owned, products = ownership(bought), warehouse["stg_products"]
-    shelves = build_shelves(owned, products, SHELF_DEPTH * nb_offers)
-    offers = recommend(
-        _persons(audience.selectExpr("customer_unique_id AS person").dropna()),
-        owned,
-        store.replace(f"{prefix}_shelves", shelves),
-        sales_ranking(owned, products),
-        nb_offers,
-    ).selectExpr("person AS customer_unique_id", "rank", "offer AS product_id", "score")
+    codes, bought, products = _encoded(bought["person", "product"], warehouse["stg_products"])
+    owned = ownership(bought)
+    shelves = materialize(build_shelves(owned, products, SHELF_DEPTH * nb_offers))
+    named = codes.decode(codes.decode(shelves, "offer"), "product", keys_like=shelves)
+    store.replace(f"{prefix}_shelves", named)
+
+    persons = materialize(_persons(audience.selectExpr("customer_unique_id AS person").dropna()))
+    best = recommend(persons, owned, shelves, sales_ranking(owned, products), nb_offers)
+    offers = codes.decode(materialize(best), "offer").selectExpr(
+        "person AS customer_unique_id", "rank", "offer AS product_id", "score"
+    )
     recommendations = store.replace(f"{prefix}_recommendations", offers)
     store.publish()
     return recommendations
 
 
+def _encoded(bought: DataFrame, products: DataFrame) -> tuple[Codes, DataFrame, DataFrame]:
+    """Numbers for the catalogue's ids, and the purchases and the catalogue under those numbers."""
+    codes = Codes.of(products, "product_id")
+    catalogue = codes.encode(products["product_id", "product_category_name"], "product_id")
+    return codes, codes.encode(materialize(bought), "product"), materialize(catalogue)
+
+
 def _backtest(bought: DataFrame, products: DataFrame, learn_before: dt.date) -> DataFrame:
+    _, bought, products = _encoded(bought, products)
     bought = materialize(bought)
     is_earlier = F.col("order_purchased_at") < instant(learn_before)
     owned = ownership(bought.where(is_earlier))
@@ -222,7 +251,9 @@ def _best_sellers(
     wanted = counted.selectExpr(
         "person", f"explode(sequence(1, zeroifnull(count) + {nb_offers})) AS place"
     )
-    return lookup(wanted, ranking, "place", spread_by=["person"])
+    return lookup(wanted, ranking, "place", spread_by=["person"]).selectExpr(
+        "person", "array(offer) AS offer", "array(place) AS place"
+    )
 
 
 def _persons(rows: DataFrame) -> DataFrame:
@@ -239,20 +270,21 @@ def _popular_candidates(sold: DataFrame, size: int) -> DataFrame:
     listed = F.expr("collect_list(struct(product, buyers, category, 0L AS together))")
     overall_leaders = sold.orderBy(*by_buyers).limit(size).agg(listed).scalar()
     categories = top_per_group(sold, "category", size, by_buyers).groupBy("category")
-    offers = F.inline(F.concat(overall_leaders, F.coalesce("leaders", F.array())))
-    return _by_category(sold, categories.agg(listed.alias("leaders")), sold).select(
-        *sold.columns, offers.alias(*OFFER_COLUMNS, "together")
+    offers = F.concat(overall_leaders, F.coalesce("leaders", F.array()))
+    return _by_category(sold, categories.agg(listed.alias("leaders"))).select(
+        *sold.columns, offers.alias("offers")
     )
 
 
-def _joint_candidates(sold: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each sold product with those that at least two of its buyers have too."""
-    baskets = owned.selectExpr("person AS basket", "product AS item")
-    pairs = materialize(recurring_pairs(baskets).toDF("product", "offer", "together"))
-    described = lookup(pairs, sold, "product", spread_by=["offer"])
-    offers = sold.toDF(*OFFER_COLUMNS)
-    return lookup(described, offers, "offer", spread_by=["product"], keys_like=pairs)
+def _joint_candidates(sold: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each sold product with those that at least two of its buyers have too, one in each row."""
+    offers = sold.select("product", "buyers", "category").toDF(*OFFER_COLUMNS)
+    offered = lookup(pairs, offers, "offer", spread_by=["product"])
+    offer = "struct(offer AS product, offer_buyers AS buyers, offer_category AS category, together)"
+    return lookup(offered, sold, "product", spread_by=["offer"], keys_like=pairs).selectExpr(
+        *sold.columns, f"array({offer}) AS offers"
+    )
 
 
-def _by_category(rows: DataFrame, table: DataFrame, sold: DataFrame) -> DataFrame:
-    return lookup(rows, table, "category", spread_by=["product"], how="left", keys_like=sold)
+def _by_category(sold: DataFrame, table: DataFrame) -> DataFrame:
+    return lookup(sold, table, "category", spread_by=["product"], how="left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.operators.codes import numbered
 from cartload.operators.skew import lookup
 from cartload.storage.scratch import materialize
 
@@ -24,7 +25,9 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     one lookup settles that.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = materialize(lookup(members, sizes, "basket", spread_by=["item"]))
+    # Every candidate names a basket, and a number is much shorter than an id.
+    known = lookup(members, numbered(sizes), "basket", spread_by=["item"])
+    sized = materialize(known.selectExpr("number AS basket", "item", "size"))
     largest = sized.groupBy("item").agg(F.expr("max(struct(size, basket)) AS set_aside"))
     kept = lookup(sized, largest, "item", spread_by=["basket"]).where("basket != set_aside.basket")
 
@@ -41,7 +44,8 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     membership = sized.selectExpr("basket AS open_basket", "item AS open_item", "1 AS missed")
     settled = lookup(
         candidates,
-        membership,
+        # Numbers are far larger in memory than in their files, which must not invite a broadcast.
+        membership.hint("merge"),
         ["open_basket", "open_item"],
         spread_by=["item", "other_item"],
         how="left",
