@@ -77,7 +77,7 @@ def build_shelves(owned: DataFrame, products: DataFrame, size: int) -> DataFrame
     """
     categories = products.selectExpr("product_id AS product", "product_category_name AS category")
     sold = materialize(_buyers(owned).join(categories, "product"))
-    [all_buyers] = sold.agg(F.sum("buyers")).first()
+    nb_sold, all_buyers = sold.agg(F.count("*"), F.sum("buyers")).first()
     category_totals = sold.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
     sold = materialize(_by_category(sold, category_totals))
     baskets = owned.selectExpr("person AS basket", "product AS item")
@@ -101,7 +101,8 @@ def build_shelves(owned: DataFrame, products: DataFrame, size: int) -> DataFrame
         F.col("offers.product").alias("offer"),
         F.transform("offers", score).alias("score"),
     )
-    return reduce_lists(lists, "product", best, keys_like=pairs)
+    nb_entries = nb_sold * 2 * (size + 1) + pairs.count()
+    return reduce_lists(lists, "product", best, nb_entries, keys_like=pairs)
 
 
 def recommend(
@@ -139,7 +140,8 @@ def recommend(
 
     fillers = _best_sellers(persons, owned, ranking, nb_offers)
     lists = on_shelves.unionByName(fillers, allowMissingColumns=True)
-    return reduce_lists(lists, "person", best, keys_like=owned)
+    nb_entries = owned.count() * (SHELF_DEPTH * nb_offers + 2) + persons.count() * nb_offers
+    return reduce_lists(lists, "person", best, nb_entries, keys_like=owned)
 
 
 def sales_ranking(owned: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.operators.skew import find_hot_keys
+from cartload.operators.skew import find_hot_keys, spread_for
 
 
 def reduce_lists(
     lists: DataFrame,
     group: str,
     reduce: Callable[[DataFrame], DataFrame],
+    nb_entries: int,
     keys_like: DataFrame,
 ) -> DataFrame:
     """Unfold lists into one row per entry, and ``reduce`` those rows within each ``group``.
@@ -21,7 +22,10 @@ def reduce_lists(
     The other columns of ``lists`` are arrays that are read side by side; a short or null one gives
     nulls. A group's lists are brought together first, so that aggregates and windows within the
     group shuffle nothing more. Hot groups are unfolded where they lie, and stay spread over tasks.
-    ``keys_like`` is a frame with the same hot groups that is cheap to read.
+
+    Args:
+        nb_entries: about how many entries there are in all. It only sets the number of tasks.
+        keys_like: a frame with the same hot groups that is cheap to read.
     """
     names = [name for name in lists.columns if name != group]
     entries = F.inline(F.arrays_zip(*(F.coalesce(name, F.array()) for name in names)))
@@ -30,7 +34,7 @@ def reduce_lists(
         return reduce(part.select(group, entries.alias(*names)))
 
     def gathered(part: DataFrame) -> DataFrame:
-        return unfolded(part.repartition(group))
+        return unfolded(spread_for(part, [group], nb_entries))
 
     if not (hot := find_hot_keys(keys_like, [group])):
         return gathered(lists)

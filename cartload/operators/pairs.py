@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.codes import numbered
-from cartload.operators.skew import lookup
+from cartload.operators.skew import lookup, spread_for
 from cartload.storage.scratch import materialize
 
 BLOCK_SIZE = 1000
@@ -31,8 +31,10 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     largest = sized.groupBy("item").agg(F.expr("max(struct(size, basket)) AS set_aside"))
     kept = lookup(sized, largest, "item", spread_by=["basket"]).where("basket != set_aside.basket")
 
+    nb_kept = F.count("*").alias("n")
+    [nb_meetings] = kept.groupBy("basket").agg(nb_kept).selectExpr("sum(n * n) div 2").first()
     candidates = materialize(
-        _meetings(kept, block_size)
+        _meetings(kept, block_size, nb_meetings or 0)
         .groupBy(
             "item",
             "other_item",
@@ -56,7 +58,7 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     )
 
 
-def _meetings(kept: DataFrame, block_size: int) -> DataFrame:
+def _meetings(kept: DataFrame, block_size: int, nb_meetings: int) -> DataFrame:
     """Pair the kept items of each basket, in square blocks so that a large one spans many tasks."""
     blocks = f"ceil(size / {block_size})"
     own_block = f"pmod(xxhash64(item), {blocks})"
@@ -71,4 +73,6 @@ def _meetings(kept: DataFrame, block_size: int) -> DataFrame:
         f"{every_block} AS block",
         f"{own_block} AS other_block",
     )
-    return left.join(right, ["basket", "block", "other_block"]).where("item < other_item")
+    keys = ["basket", "block", "other_block"]
+    left, right = (spread_for(side, keys, nb_meetings) for side in (left, right))
+    return left.join(right.hint("merge"), keys).where("item < other_item")

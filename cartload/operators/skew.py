@@ -19,6 +19,8 @@ MIN_PROBE_BYTES = 4 << 20
 MIN_PROBED_ROWS_PER_HOT_KEY = 20
 # However few the shuffle partitions, a hot key is cut into pieces of at most 1% of the table.
 MIN_SHARES = 100
+# A task that multiplies its rows is to end up with about this many.
+ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,15 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread_for(rows: DataFrame, keys: Sequence[str], nb_results: int) -> DataFrame:
+    """Partition rows by key for a step that multiplies them into about ``nb_results`` rows.
+
+    Spark sizes a task by what it reads, and so makes too few where little input yields much.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, nb_results // ROWS_PER_TASK + 1), *keys)
+
+
 def _is_broadcast(frame: DataFrame) -> bool:
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= _broadcast_threshold(frame)

@@ -3,6 +3,7 @@
 import pytest
 
 from cartload.learning import recommendations
+from cartload.operators import pairs, skew
 from cartload.operators.codes import Codes
 from cartload.operators.frames import literal_frame
 from cartload.storage.scratch import materialize
@@ -39,3 +40,16 @@ def test_codes_sort_like_their_ids_and_give_them_back(spark):
     encoded = codes.encode(frame, "key")
     assert_same_rows(encoded, list(enumerate([4, None, 3, 2, 4, 1])))
     assert_same_rows(codes.decode(encoded, "key"), rows)
+
+
+def test_more_candidate_offers_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5000)
+    offers = offers_for(spark, nb_persons=1000, nb_owned=10)
+    assert cost_of(spark, offers.collect).most_tasks >= 1000 * 10 * 20 / 5000
+
+
+def test_more_pairs_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    members = materialize(spark.range(4000).selectExpr("id div 20 AS basket", "id % 20 AS item"))
+    cost = cost_of(spark, lambda: pairs.recurring_pairs(members).collect())
+    assert cost.most_tasks >= 199 * 190 / 1000
