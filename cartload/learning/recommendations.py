@@ -35,6 +35,8 @@ from cartload.storage.store import Store
 NB_OFFERS = 5
 # A shelf holds this many products for each offer that is wanted.
 SHELF_DEPTH = 4
+# This many of the best sellers go to every task as one list. Few persons need more.
+LEADING_PLACES = 100
 MEMBERS_LEARN_BEFORE = dt.date(2018, 11, 1)
 # The prior weighs as much as this many buyers, and this share of it comes from the category.
 PRIOR_BUYERS = 20
@@ -250,11 +252,16 @@ def _best_sellers(
 ) -> DataFrame:
     """For each person, so many best sellers that at least ``nb_offers`` are new to them."""
     counted = persons.join(owned.groupBy("person").count(), "person", "left")
-    wanted = counted.selectExpr(
-        "person", f"explode(sequence(1, zeroifnull(count) + {nb_offers})) AS place"
+    wanted = materialize(counted.selectExpr("person", f"zeroifnull(count) + {nb_offers} AS reach"))
+    in_order = F.expr("sort_array(collect_list(struct(place, offer)))")
+    leaders = ranking.where(F.col("place") <= LEADING_PLACES).agg(in_order).scalar()
+    leading = wanted.withColumn("leaders", F.slice(leaders, 1, F.expr("int(reach)")))
+    places = wanted.where(F.col("reach") > LEADING_PLACES).selectExpr(
+        "person", f"explode(sequence({LEADING_PLACES + 1}, reach)) AS place"
     )
-    return lookup(wanted, ranking, "place", spread_by=["person"]).selectExpr(
-        "person", "array(offer) AS offer", "array(place) AS place"
+    further = lookup(places, ranking, "place", spread_by=["person"])
+    return leading.select("person", "leaders.offer", "leaders.place").unionByName(
+        further.selectExpr("person", "array(offer) AS offer", "array(place) AS place")
     )
 
 

@@ -53,3 +53,14 @@ def test_more_pairs_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     members = materialize(spark.range(4000).selectExpr("id div 20 AS basket", "id % 20 AS item"))
     cost = cost_of(spark, lambda: pairs.recurring_pairs(members).collect())
     assert cost.most_tasks >= 199 * 190 / 1000
+
+
+def test_the_best_sellers_are_not_shuffled_one_by_one(spark):
+    offers = offers_for(spark, nb_persons=5000, nb_owned=1, nb_offers=10)
+    assert cost_of(spark, offers.collect).shuffled_rows < 6 * 5000
+
+
+def test_a_list_is_filled_from_beyond_the_leading_best_sellers(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "LEADING_PLACES", 32)
+    offers = offers_for(spark, nb_persons=1, nb_owned=10, nb_offers=25).sort("rank").collect()
+    assert [row.offer for row in offers] == list(range(10, 35))
