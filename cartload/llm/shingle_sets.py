@@ -30,8 +30,8 @@ from cartload.llm.batches import (
     span_hasher,
     split_words,
 )
-from cartload.llm.prefilter import not_among, possibly_among
 from cartload.llm.text import DOCUMENT_KEY, document_key, document_text
+from cartload.operators.prefilter import not_among, possibly_among
 from cartload.operators.skew import lookup
 from cartload.storage.scratch import materialize, working_tables
 

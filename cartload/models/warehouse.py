@@ -104,6 +104,10 @@ class Warehouse:
         """The same tables, without taking any id to be unique."""
         return Warehouse(self._held, self._read)
 
+    def with_unique_keys(self) -> Warehouse:
+        """The same tables, whose order ids and customer ids are known to be unique."""
+        return Warehouse(self._held, self._read, unique_keys=True)
+
     def holding(self, name: str) -> Warehouse:
         """A warehouse that holds a model, computed once now, for work that reads it repeatedly."""
         return self if self.holds(name) else self.with_tables({name: materialize(self[name])})

@@ -20,10 +20,15 @@ def possibly_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     return _against_filter(rows, keys, on, "left_semi")
 
 
+def surely_not_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``possibly_among`` leaves out. They are not shuffled."""
+    return _against_filter(rows, keys, on, "left_anti")
+
+
 def not_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """An exact anti join that shuffles only the rows which are ``possibly_among`` the keys."""
     doubtful = possibly_among(rows, keys, on).join(keys, list(on), "left_anti")
-    return _against_filter(rows, keys, on, "left_anti").unionByName(doubtful)
+    return surely_not_among(rows, keys, on).unionByName(doubtful)
 
 
 def _against_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -16,6 +16,7 @@ from cartload.analyses.business import sales_by_month
 from cartload.models.warehouse import MARTS, MODELS, STAGING, Warehouse
 from cartload.operators.frames import literal_frame, union_all
 from cartload.operators.profile import profile_columns
+from cartload.operators.repeats import surely_distinct
 from cartload.plans.load import load_sources
 from cartload.quality.checks import all_passed, run_checks
 from cartload.quality.suite import ALL_CHECKS, MART_CHECKS, STAGING_CHECKS
@@ -92,12 +93,16 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 def write_models(warehouse: Warehouse, store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
     """Write models that don't depend on each other, side by side; returns them as written.
 
-    No id is taken to be unique, here or by later readers, until the checks have shown it.
+    No id is taken to be unique without proof, nor by later readers until the checks have shown it.
     """
     unchecked = warehouse.without_assumptions()
 
     def write(name: str) -> DataFrame:
-        return store.replace(name, unchecked.for_storage(name), **MODELS[name].layout)
+        sources = unchecked
+        # Counting a person's distinct orders shuffles all orders again; the proof costs far less.
+        if name == "dim_customers" and _has_unique_keys(unchecked):
+            sources = unchecked.with_unique_keys()
+        return store.replace(name, sources.for_storage(name), **MODELS[name].layout)
 
     store.properties["unique_keys"] = False
     return for_each(store.spark, names, write)
@@ -179,6 +184,14 @@ def warehouse_from_csv(
     return sales_by_month(orders, sources.unique_keys, *volumes).drop("avg_basket")
 
 
+def _has_unique_keys(warehouse: Warehouse) -> bool:
+    """Whether every order id is filled, and no order id or customer id occurs twice."""
+    orders = warehouse["stg_orders"].select("order_id")
+    customers = warehouse["stg_customers"].select("customer_id")
+    is_filled = orders.where("order_id IS NULL").isEmpty()
+    return is_filled and surely_distinct(orders) and surely_distinct(customers)
+
+
 def _publish(store: Store, tables: Mapping[str, DataFrame], check_results: DataFrame) -> Build:
     results = check_results.collect()
     graded = literal_frame(store.spark, results, check_results.schema).coalesce(1)

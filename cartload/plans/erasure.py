@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.times import instant
+from cartload.models.orders import LAYOUT_COLUMNS, PURCHASE_DATE, PURCHASE_MONTH
 from cartload.models.warehouse import MODELS, Warehouse
 from cartload.operators.frames import literal_frame, union_all
+from cartload.operators.prefilter import possibly_among, surely_not_among
 from cartload.operators.skew import lookup
 from cartload.plans.build import CONTROL_COLUMNS, built_store, control_totals
 from cartload.session import for_each
@@ -43,10 +45,9 @@ def erase_persons(store: Store, persons: DataFrame) -> None:
         def erase_from(name: str) -> bool:
             rows = tables[name]
             key = next((key for key in erased if key in rows.columns), None)
-            if key is None or lookup(rows, erased[key], key, how="left_semi").isEmpty():
+            if key is None or _join_suspects(rows, erased[key], "left_semi").isEmpty():
                 return False
-            kept = lookup(rows, erased[key], key, how="left_anti").select(rows.columns)
-            store.rewrite(name, MODELS[name].arrange(kept) if name in MODELS else kept)
+            store.rewrite(name, _without(name, rows, erased[key]))
             return True
 
         if any(for_each(store.spark, tables, erase_from).values()):
@@ -94,16 +95,33 @@ def customer_erasure(
     )
 
 
+def _join_suspects(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join the rows that may have one of the ``ids`` to them exactly, and shuffle no others."""
+    return lookup(possibly_among(rows, ids, ids.columns), ids, ids.columns, how=how, keys_like=rows)
+
+
+def _without(name: str, rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """A stored table without the rows that have one of the ``ids``, ready to be written."""
+    cleared = _join_suspects(rows, ids, "left_anti")
+    if name in MODELS:
+        cleared = MODELS[name].arrange(cleared)
+    kept = surely_not_among(rows, ids, ids.columns).unionByName(cleared)
+    if set(LAYOUT_COLUMNS) <= set(kept.columns):
+        # The rows that were not shuffled still lie together by month.
+        return kept.sortWithinPartitions(PURCHASE_MONTH, PURCHASE_DATE)
+    return kept
+
+
 def _ids_of(persons: DataFrame, tables: list[DataFrame], save: Save) -> dict[str, DataFrame]:
     """The ids to erase by column; a table is filtered on the first of these that it has."""
 
     def follow(known: DataFrame, wanted: str) -> DataFrame:
         [key] = known.columns
         links = (rows.select(key, wanted) for rows in tables if {key, wanted} <= set(rows.columns))
-        theirs = lookup(union_all(links), known, key, spread_by=[wanted], how="left_semi")
+        theirs = _join_suspects(union_all(links), known, "left_semi")
         return save(theirs.select(wanted).distinct())
 
-    unique_ids = save(persons.select("customer_unique_id").distinct())
+    unique_ids = save(persons.select(F.col("customer_unique_id").cast("string")).distinct())
     customer_ids = follow(unique_ids, "customer_id")
     order_ids = follow(customer_ids, "order_id")
     return {"customer_unique_id": unique_ids, "customer_id": customer_ids, "order_id": order_ids}

@@ -27,6 +27,8 @@ from cartload.operators.frames import literal_frame
 from cartload.storage.files import FileSystem
 from cartload.storage.scratch import new_output_folder
 
+# Ids are most of every table, and Spark's default codec leaves them at their full length.
+COMPRESSION = "zstd"
 MAX_CHANGE_SETS = 16
 ROWS_PER_SORTED_PAGE = 1000
 _SEQUENCE = "_change_set"
@@ -225,7 +227,7 @@ class Store:
             ranges = rows.repartitionByRange(sorted_by, F.hash(*rows.columns))
             writer = ranges.sortWithinPartitions(sorted_by).write
             writer.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE)
-        writer.parquet(self._path(part), partitionBy=partition_by)
+        writer.parquet(self._path(part), partitionBy=partition_by, compression=COMPRESSION)
         self._written.add(part)
         return part
 

@@ -1,6 +1,6 @@
 import pytest
 
-from cartload.llm import prefilter
+from cartload.operators import prefilter
 
 
 @pytest.mark.parametrize(("filter_words", "most_passed"), [(1 << 20, 1010), (4, 3000)])

@@ -1,12 +1,18 @@
 """How much the large jobs shuffle and write. All rows are made up for these tests."""
 
+from pathlib import Path
+
 import pytest
 
 from cartload.learning import recommendations
+from cartload.models.warehouse import Warehouse
 from cartload.operators import pairs, skew
 from cartload.operators.codes import Codes
 from cartload.operators.frames import literal_frame
+from cartload.plans import erasure
+from cartload.quality import checks
 from cartload.storage.scratch import materialize
+from cartload.storage.store import Store
 from tests.comparison import assert_same_rows
 from tests.costs import cost_of
 
@@ -64,3 +70,36 @@ def test_a_list_is_filled_from_beyond_the_leading_best_sellers(spark, monkeypatc
     monkeypatch.setattr(recommendations, "LEADING_PLACES", 32)
     offers = offers_for(spark, nb_persons=1, nb_owned=10, nb_offers=25).sort("rank").collect()
     assert [row.offer for row in offers] == list(range(10, 35))
+
+
+def wide_rows(spark, *id_columns):
+    """20,000 rows with these ids and some 250 bytes of text that hardly compresses."""
+    ids = (f"md5(concat('{name}', id)) AS {name}" for name in id_columns)
+    text = "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS text"
+    return spark.range(20_000).selectExpr(*ids, text)
+
+
+def test_erasure_does_not_shuffle_the_rows_that_stay(spark):
+    store = Store(spark)
+    customers = wide_rows(spark, "customer_id", "customer_unique_id")
+    persons = materialize(store.replace("stg_customers", customers).limit(100))
+    store.replace("stg_orders", wide_rows(spark, "order_id", "customer_id"))
+    store.publish()
+    assert cost_of(spark, lambda: erasure.erase_persons(store, persons)).shuffled_bytes < 3_000_000
+    assert store.read("stg_customers").count() == store.read("stg_orders").count() == 19_900
+
+
+def test_checks_do_not_shuffle_the_text_of_their_keys(spark):
+    warehouse = Warehouse.from_frames({"notes": wide_rows(spark, "note_id")})
+    results = checks.run_checks(warehouse, [checks.unique_combination("notes", "note_id", "text")])
+    assert cost_of(spark, results.collect).shuffled_bytes < 40 * 20_000
+    assert results.first().status == "pass"
+
+
+def bytes_in(folder):
+    return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+
+def test_stored_ids_take_less_room_than_their_text(spark, output_dir):
+    Store(spark, output_dir).replace("ids", wide_rows(spark, "order_id").select("order_id"))
+    assert 0 < bytes_in(output_dir) < 24 * 20_000
