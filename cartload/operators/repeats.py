@@ -1,10 +1,12 @@
-"""Finding repeated rows without shuffling them."""
+"""Finding and dropping repeated rows without shuffling the others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from cartload.functions.hashes import fingerprint
+from cartload.operators.prefilter import possibly_among, surely_not_among
+from cartload.storage.scratch import materialize
 
 
 def surely_distinct(rows: DataFrame) -> bool:
@@ -12,6 +14,15 @@ def surely_distinct(rows: DataFrame) -> bool:
     return _repeated_fingerprints(rows).isEmpty()
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Exactly ``rows.distinct()``, and cheaper where few rows are repeated."""
+    repeated = materialize(_repeated_fingerprints(rows))
+    marked = rows.withColumn("_fingerprint", fingerprint(rows.columns))
+    once = surely_not_among(marked, repeated, repeated.columns)
+    doubtful = possibly_among(marked, repeated, repeated.columns)
+    return once.unionByName(doubtful.distinct()).drop("_fingerprint")
+
+
 def _repeated_fingerprints(rows: DataFrame) -> DataFrame:
     counted = rows.groupBy(fingerprint(rows.columns).alias("_fingerprint")).count()
     return counted.where("count > 1").drop("count")

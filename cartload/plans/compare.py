@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.functions.hashes import fingerprint
 from cartload.models.orders import LAYOUT_COLUMNS
 from cartload.models.warehouse import Warehouse
 from cartload.operators.frames import union_all
+from cartload.operators.prefilter import not_among, possibly_among
+from cartload.operators.repeats import without_repeats
 from cartload.plans.build import write_models
 from cartload.plans.changes import ORDER_COLUMNS, newest_updates
 from cartload.session import for_each
@@ -32,9 +35,14 @@ def differing_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
 
     Returns ``row_key`` (its parts joined by commas), ``change``, ``changed_columns`` (sorted, and
     null unless the row changed), and the whole rows as the structs ``old`` and ``new``.
+
+    Rows are compared by fingerprint first, and only those that may differ are shuffled whole.
     """
+    unsettled = materialize(_unsettled_keys(old, new, key))
     sides = [
-        rows.select(F.struct(*key).alias("key"), F.struct(*old.columns).alias(side))
+        possibly_among(rows.withColumn("_key", _key_hash(key)), unsettled, ["_key"]).select(
+            F.struct(*key).alias("key"), F.struct(*old.columns).alias(side)
+        )
         for side, rows in (("old", old), ("new", new))
     ]
     differing = (F.when(~_same(name, kind), name) for name, kind in sorted(old.dtypes))
@@ -75,11 +83,12 @@ def publish_differences(old: Store, new: Store, store: Store) -> DataFrame:
 def corrected(exports: Warehouse) -> Warehouse:
     """The sources with the feed applied, and without repeated details or negative prices."""
     fed = materialize(newest_updates(exports["order_updates"]).select(ORDER_COLUMNS))
+    unfed = not_among(exports["raw_orders"], fed, ["order_id"])
     return exports.with_tables(
         {
-            "raw_orders": exports["raw_orders"].join(fed, "order_id", "left_anti").union(fed),
-            "raw_payments": exports["raw_payments"].distinct(),
-            "raw_reviews": exports["raw_reviews"].distinct(),
+            "raw_orders": materialize(unfed.union(fed)),
+            "raw_payments": without_repeats(exports["raw_payments"]),
+            "raw_reviews": without_repeats(exports["raw_reviews"]),
             "raw_order_items": exports["raw_order_items"].where("price IS NULL OR price >= 0"),
         }
     )
@@ -96,6 +105,23 @@ def warehouse_diff(
     return publish_differences(old, new, Store(spark, output_dir))
 
 
+def _unsettled_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hash ``_key`` of every key that one side lacks, or whose rows are not all alike."""
+    hashes = (_key_hash(key).alias("_key"), fingerprint(old.columns).alias("content"))
+    sides = union_all(
+        rows.select(*hashes, F.lit(side).alias("side")) for side, rows in enumerate((old, new))
+    )
+    is_settled = F.expr("min(side) < max(side) AND min(content) = max(content) AS is_settled")
+    # Keys are unique on each side, so combining before the shuffle would only widen the rows.
+    by_key = sides.repartition("_key").groupBy("_key")
+    return by_key.agg(is_settled).where("NOT is_settled").select("_key")
+
+
+def _key_hash(key: Sequence[str]) -> Column:
+    # Hashing the text keeps the two sides in step where their integer widths differ.
+    return F.xxhash64(*(F.col(part).cast("string") for part in key))
+
+
 def _same(name: str, kind: str) -> Column:
     before, after = F.col("old")[name], F.col("new")[name]
     if kind != "double":

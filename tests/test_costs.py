@@ -9,7 +9,8 @@ from cartload.models.warehouse import Warehouse
 from cartload.operators import pairs, skew
 from cartload.operators.codes import Codes
 from cartload.operators.frames import literal_frame
-from cartload.plans import erasure
+from cartload.operators.repeats import without_repeats
+from cartload.plans import compare, erasure
 from cartload.quality import checks
 from cartload.storage.scratch import materialize
 from cartload.storage.store import Store
@@ -103,3 +104,24 @@ def bytes_in(folder):
 def test_stored_ids_take_less_room_than_their_text(spark, output_dir):
     Store(spark, output_dir).replace("ids", wide_rows(spark, "order_id").select("order_id"))
     assert 0 < bytes_in(output_dir) < 24 * 20_000
+
+
+def test_a_comparison_does_not_shuffle_the_rows_that_are_equal(spark):
+    equal = wide_rows(spark, "id").selectExpr("*", "string(NULL) AS note")
+    old, new = (
+        equal.union(literal_frame(spark, [row], "id string, text string, note string"))
+        for row in (("moved", "x", None), ("moved", None, "x"))
+    )
+    found = []
+    cost = cost_of(spark, lambda: found.extend(compare.differing_rows(old, new, ["id"]).collect()))
+    assert cost.shuffled_bytes < 2 * 40 * 20_000
+    assert [row[:3] for row in found] == [("moved", "changed", "note,text")]
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_them(spark):
+    odd = [("a", None), (None, "a"), ("a", None), (None, None), (None, None)]
+    rows = wide_rows(spark, "id").union(literal_frame(spark, odd, "id string, text string"))
+    found = []
+    cost = cost_of(spark, lambda: found.extend(without_repeats(rows).collect()))
+    assert cost.shuffled_bytes < 40 * 20_000
+    assert len(found) == len(set(found)) == 20_003
