@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartload.functions.aggregates import latest_known
 from cartload.functions.times import calendar_days
 from cartload.models.orders import count_orders, with_customer, with_details
+from cartload.operators.repeats import without_repeats
 from cartload.operators.skew import lookup
 
 
@@ -65,13 +66,16 @@ def dim_products(products: DataFrame, items: DataFrame) -> DataFrame:
 
 def dim_sellers(sellers: DataFrame, items: DataFrame) -> DataFrame:
     """One row per seller with items and orders sold, revenue and freight; zeros without sales."""
-    sales = items.groupBy("seller_id").agg(
-        F.expr("count(*) AS nb_items_sold"),
-        F.expr("count(DISTINCT order_id) AS nb_orders"),
-        F.expr("sum(price) AS total_revenue"),
-        F.expr("sum(freight_value) AS total_freight_collected"),
+    return _sellers_with_sales(sellers, items, "count(*)", "count(DISTINCT order_id)")
+
+
+def dim_sellers_in_steps(sellers: DataFrame, items: DataFrame) -> DataFrame:
+    """The same rows, after a first pass that spares most order ids the shuffle."""
+    orders = without_repeats(items.select("seller_id", "order_id").dropna())
+    rows = items.withColumn("is_item", F.lit(True)).unionByName(
+        orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True
     )
-    return _with_totals(sellers.drop("seller_zip_code_prefix"), sales, "seller_id")
+    return _sellers_with_sales(sellers, rows, "count(is_item)", "count(is_order)")
 
 
 def fct_orders(
@@ -138,6 +142,18 @@ def fct_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _sellers_with_sales(
+    sellers: DataFrame, rows: DataFrame, nb_items: str, nb_orders: str
+) -> DataFrame:
+    sales = rows.groupBy("seller_id").agg(
+        F.expr(f"{nb_items} AS nb_items_sold"),
+        F.expr(f"{nb_orders} AS nb_orders"),
+        F.expr("sum(price) AS total_revenue"),
+        F.expr("sum(freight_value) AS total_freight_collected"),
+    )
+    return _with_totals(sellers.drop("seller_zip_code_prefix"), sales, "seller_id")
+
+
 def _with_totals(
     rows: DataFrame, totals: DataFrame, key: str, means: tuple[str, ...] = ()
 ) -> DataFrame:

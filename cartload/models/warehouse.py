@@ -25,6 +25,8 @@ class Model(NamedTuple):
     """How to arrange the rows for storage."""
     layout: Mapping[str, str] = {}
     """The layout of the stored table."""
+    build_in_steps: Callable[..., DataFrame] | None = None
+    """A way to the same rows that runs jobs of its own, which pays when all of it is stored."""
 
 
 STAGING = {
@@ -43,7 +45,11 @@ MARTS = {
         marts.dim_customers, ("stg_customers", "stg_orders"), takes_unique_keys=True
     ),
     "dim_products": Model(marts.dim_products, ("stg_products", "stg_order_items")),
-    "dim_sellers": Model(marts.dim_sellers, ("stg_sellers", "stg_order_items")),
+    "dim_sellers": Model(
+        marts.dim_sellers,
+        ("stg_sellers", "stg_order_items"),
+        build_in_steps=marts.dim_sellers_in_steps,
+    ),
     "fct_orders": Model(
         marts.fct_orders,
         ("stg_orders", "stg_order_items", "stg_payments", "stg_reviews"),
@@ -124,7 +130,10 @@ class Warehouse:
 
     def for_storage(self, name: str) -> DataFrame:
         """A freshly derived model, in the layout that it is stored in."""
-        return MODELS[name].arrange(self.derive(name))
+        model = MODELS[name]
+        if model.build_in_steps:
+            return model.arrange(model.build_in_steps(*(self[table] for table in model.inputs)))
+        return model.arrange(self.derive(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -22,7 +22,7 @@ from cartload.quality.suite import ALL_CHECKS
 from cartload.session import for_each
 from cartload.storage.files import FileSystem
 from cartload.storage.scratch import new_output_folder
-from cartload.storage.store import Store
+from cartload.storage.store import COMPRESSION, Store
 
 CATALOGUE = "catalogue"
 CATALOGUE_SCHEMA = """name string, location string, warehouse_version int,
@@ -30,13 +30,15 @@ CATALOGUE_SCHEMA = """name string, location string, warehouse_version int,
     checks array<struct<column_name: string, kind: string, severity: string, parent: string>>"""
 _MARK = "_PUBLISHED"
 
+# Each join swaps a long id for a short attribute, so the rows get narrower with every shuffle.
 DELIVERIES_BY_CATEGORY_AND_ROUTE = """
 WITH baskets AS (
-    SELECT order_id, customer_id, product_category_name, seller_state,
+    SELECT order_id, product_category_name, seller_state, customer_state,
         count(*) AS units, count_if(is_late_delivery) AS late_units, sum(price) AS amount
     FROM fct_order_items
-    LEFT JOIN dim_products USING (product_id)
     LEFT JOIN dim_sellers USING (seller_id)
+    LEFT JOIN stg_customers USING (customer_id)
+    LEFT JOIN dim_products USING (product_id)
     WHERE order_status = 'delivered'
     GROUP BY ALL
 )
@@ -47,7 +49,6 @@ SELECT product_category_name, seller_state, customer_state,
     coalesce(sum(amount), 0) AS revenue,
     sum(delivery_days * units) / sum(nvl2(delivery_days, units, NULL)) AS avg_delivery_days
 FROM baskets
-LEFT JOIN stg_customers USING (customer_id)
 LEFT JOIN (SELECT order_id, delivery_days FROM fct_orders) USING (order_id)
 GROUP BY ALL
 """
@@ -68,7 +69,7 @@ def publish_tables(store: Store, folder: str) -> None:
             raise FileExistsError(f"{folder}/{name} is not a published table")
 
     def write_draft(name: str) -> None:
-        tables[name].write.parquet(f"{folder}/_drafts/{run}/{name}")
+        tables[name].write.parquet(f"{folder}/_drafts/{run}/{name}", compression=COMPRESSION)
         files.create_text(f"{folder}/_drafts/{run}/{name}/{_MARK}", run)
 
     for_each(spark, tables, write_draft)

@@ -6,7 +6,8 @@ never, unless a parent row vouches for it. So each table emits its keys for all
 pass, and one aggregation counts them. Checks on the same parent key share its rows, with a counter
 each. Keys are combined before the shuffle and nothing is joined, which makes a hot key harmless.
 
-Where only counts are wanted, a key is shuffled as a fingerprint of 128 bits instead of its text.
+Where only counts are wanted, a key is shuffled as a fingerprint of 96 bits instead of its text.
+The chance that any two of a billion keys share one is below 1 in 10^11.
 """
 
 from __future__ import annotations
@@ -202,8 +203,8 @@ def _offences(warehouse: Warehouse, checks: Sequence[Check], as_text: bool) -> D
     cells = ", ".join(f"{n}, {offends}, {count}" for n, (offends, count) in enumerate(verdicts))
     rows = union_all(_keys_to_count(warehouse, table, families.values(), keys) for table in tables)
     if not as_text:
-        halves = {f"half_{seed}": fingerprint(keys, seed) for seed in range(2)}
-        rows, keys = rows.withColumns(halves), list(halves)
+        bits = {"high": fingerprint(keys), "low": F.shiftrightunsigned(fingerprint(keys, 1), 32)}
+        rows, keys = rows.withColumns(bits), list(bits)
     return (
         rows.groupBy("family", *keys)
         .agg(*(F.expr(f"count_if(counter = {n}) AS count_{n}") for n in counters))

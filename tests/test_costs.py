@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 
 from cartload.learning import recommendations
-from cartload.models.warehouse import Warehouse
+from cartload.models.warehouse import MODELS, Warehouse
 from cartload.operators import pairs, skew
 from cartload.operators.codes import Codes
 from cartload.operators.frames import literal_frame
 from cartload.operators.repeats import without_repeats
-from cartload.plans import compare, erasure
+from cartload.plans import compare, erasure, publish
 from cartload.quality import checks
 from cartload.storage.scratch import materialize
 from cartload.storage.store import Store
@@ -125,3 +125,29 @@ def test_only_repeated_rows_are_shuffled_to_drop_them(spark):
     cost = cost_of(spark, lambda: found.extend(without_repeats(rows).collect()))
     assert cost.shuffled_bytes < 40 * 20_000
     assert len(found) == len(set(found)) == 20_003
+
+
+def test_published_ids_take_less_room_than_their_text(spark, output_dir):
+    store = Store(spark)
+    for name in MODELS:
+        store.declare(name, "order_id string")
+    store.replace("stg_orders", wide_rows(spark, "order_id").select("order_id"))
+    publish.publish_tables(store, output_dir)
+    assert 0 < bytes_in(f"{output_dir}/stg_orders") < 24 * 20_000
+
+
+def test_stored_sellers_count_their_orders_without_shuffling_the_ids(spark):
+    sold = wide_rows(spark, "order_id").selectExpr("order_id", "'s1' AS seller_id")
+    odd = [("o1", "s1"), ("o1", "s1"), ("o1", "s2"), (None, "s2"), ("o2", None)]
+    items = sold.union(literal_frame(spark, odd, "order_id string, seller_id string"))
+    warehouse = Warehouse.from_frames(
+        {
+            "stg_sellers": literal_frame(spark, zip(["s1", "s2", "s3"]), "seller_id string"),
+            "stg_order_items": items.selectExpr("*", "2D AS price", "1D AS freight_value"),
+        }
+    )
+    found = []
+    cost = cost_of(spark, lambda: found.extend(warehouse.for_storage("dim_sellers").collect()))
+    assert cost.shuffled_bytes < 24 * 20_000
+    assert {row.seller_id: row.nb_orders for row in found} == {"s1": 20_001, "s2": 1, "s3": 0}
+    assert sorted(found) == sorted(warehouse["dim_sellers"].collect())
